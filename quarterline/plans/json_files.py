@@ -28,16 +28,11 @@ logger = logging.getLogger(__name__)
 
 NOTE = "ExplanatoryNote_CurrentYtd"
 
-SAVED_DOCUMENT = (
-    f"file_info {FILE_INFO}, {FILING_COLUMNS}, "
-    "facts map<string,struct<value:string,context:string,name:string>>, "
-    "processed_date struct<`$date`:string>"
-)
-# Files from elsewhere may hold any JSON value in any place, so those are typed after reading.
-_FOUND_DOCUMENT = (
-    f"file_info {FILE_INFO}, ticker variant, tahun variant, triwulan variant, "
-    "facts map<string,variant>, processed_date struct<`$date`:string>"
-)
+_FACT = "struct<value:string,context:string,name:string>"
+_BODY = f"facts map<string,{_FACT}>, processed_date struct<`$date`:string>"
+SAVED_DOCUMENT = f"file_info {FILE_INFO}, {FILING_COLUMNS}, {_BODY}"
+# Spark would read the number 2025 as a string too; a variant still tells which it was.
+_FOUND_DOCUMENT = f"file_info {FILE_INFO}, ticker variant, tahun variant, triwulan variant, {_BODY}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "quarterline_end_of_file"
 
@@ -116,16 +111,16 @@ def parse_json_files(json_files: DataFrame) -> DataFrame:
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
     def fact(member: Column) -> Column:
-        name, context, value = (
-            F.try_variant_get(member["value"], f"$.{part}", "string")
-            for part in ("name", "context", "value")
-        )
-        fields = zip((member["key"], name, context, value), FACT_FIELDS)
-        return F.struct(*(field.alias(alias) for field, alias in fields))
+        values = (member["key"], *(member["value"][part] for part in ("name", "context", "value")))
+        return F.struct(*(value.alias(field) for value, field in zip(values, FACT_FIELDS)))
 
+    # One member that is no object voids the typed map; only then is the text read again, loosely.
+    loose = F.from_json(text, "facts map<string,variant>", _STRICT_JSON)["facts"]
+    members = F.coalesce(found["facts"], F.transform_values(loose, lambda _, v: v.try_cast(_FACT)))
     parsed = json_files.select(
         F.col("file_id").alias("doc_id"),
         "file_name",
+        text,
         F.coalesce(_is_one_object(text), F.lit(False)).alias("is_object"),
         F.from_json(text, _FOUND_DOCUMENT, _STRICT_JSON).alias("found"),
     ).withColumns({name: string(found[name]) for name in FILING})
@@ -135,7 +130,7 @@ def parse_json_files(json_files: DataFrame) -> DataFrame:
     document = {
         **{name: F.col(name) for name in FILING},
         "file_info": found["file_info"],
-        "facts": F.transform(F.map_entries(found["facts"]), fact),
+        "facts": F.transform(F.map_entries(members), fact),
         "processed_at": parse_timestamp(found["processed_date"]["$date"]),
     }
     return parsed.withColumn("problem", problem).select(

@@ -16,6 +16,10 @@ FILING = ("ticker", *PERIOD)
 QUARTERS = ("TW1", "TW2", "TW3", "TW4")
 YEAR_PATTERN = "(?:19|20)[0-9]{2}"
 
+# What a period's raw filings and its published metrics are called; both take tahun and triwulan.
+SOURCE_NAME = "filings%s%s"
+TARGET_NAME = "filings_%s%s_transformed"
+
 
 class Period(NamedTuple):
     """One calendar quarter."""
@@ -32,12 +36,12 @@ class Period(NamedTuple):
     @property
     def source_name(self) -> str:
         """The name under which the quarter's raw filings are known."""
-        return f"filings{self}"
+        return SOURCE_NAME % self
 
     @property
     def target_name(self) -> str:
         """The name under which the quarter's metrics are published."""
-        return f"filings_{self}_transformed"
+        return TARGET_NAME % self
 
     def matches(self) -> Column:
         """True for rows of this period; prunes the partitions of a table kept by period."""

@@ -25,6 +25,8 @@ STORING = ("stored_at", "bar_id")
 FETCHING = ("fetched_at", "download_id")
 CORPORATE_ACTIONS = ("dividends", "stock_splits")
 MEASURES = (*PRICES, "volume", *CORPORATE_ACTIONS)
+# What the price feed and the published bars call the measures, in the same order.
+MEASURE_NAMES = ("Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits")
 
 # A share that halves or doubles in a day, splits allowed for, is taken for a bad print.
 PLAUSIBLE_GROWTH = (0.5, 2.0)

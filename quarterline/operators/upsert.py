@@ -4,10 +4,10 @@ import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quarterline.sources.files import cached
+from quarterline.sources.files import staged
 from quarterline.sources.tables import VersionedTable
 
 
@@ -43,6 +43,20 @@ def if_different(*columns: str) -> ReplaceRule:
     return ReplaceRule(columns, operator.ne)
 
 
+def _changed_keys(
+    stored: DataFrame, batch: DataFrame, keys: list[str], rule: ReplaceRule
+) -> DataFrame:
+    """The keys of the batch's rows that are new (`_is_new`) or win against the stored ones."""
+    compared = F.struct(F.lit(True).alias("_row"), *rule.columns)
+    new, old = F.col("_new"), F.col("_old")
+    return (
+        batch.select(*keys, compared.alias("_new"))
+        .join(stored.select(*keys, compared.alias("_old")), keys, "left")
+        .where(old.isNull() | rule.wins(new, old))
+        .select(*keys, old.isNull().alias("_is_new"))
+    )
+
+
 def upsert(
     table: VersionedTable,
     batch: DataFrame,
@@ -53,8 +67,12 @@ def upsert(
     """Merge a batch with one row per key into the table. Fields are never mixed between rows.
 
     The key must determine the partition. Only the batch's partitions are read, and only those in
-    which a row changes are written; a batch that changes nothing writes nothing. If the table has
-    an `action_column`, each written row says there whether it was an `insert` or an `update`.
+    which a row changes are written; a batch that changes nothing writes nothing. What changes is
+    settled on the keys and the rule's columns alone. If those keys are few, Spark broadcasts them
+    and the stored rows are copied without a shuffle.
+
+    If the table has an `action_column`, each written row says there whether it was an `insert` or
+    an `update`.
     """
 
     def marked(rows: DataFrame, is_new: Column) -> DataFrame:
@@ -64,19 +82,17 @@ def upsert(
     if table.is_empty():
         return UpsertCounts(inserted=table.replace_partitions(marked(batch, F.lit(True))))
 
-    keys, partition = list(keys), table.partition_by
-    compared, old = F.struct(F.lit(True).alias("_row"), *rule.columns), F.col("_old")
-    with cached(batch):
-        stored = table.read().where(table.in_partitions(batch.groupBy(*partition).count().collect()))
-        paired = batch.join(stored.select(*keys, compared.alias("_old")), keys, "left")
-        changes = marked(paired.where(old.isNull() | rule.wins(compared, old)), old.isNull())
-        changed = (
-            changes.groupBy(*partition)
-            .agg(F.count_if(old.isNull()).alias("inserted"), F.count(old).alias("replaced"))
-            .where("inserted + replaced > 0")
-            .collect()
-        )
-        if changed:
-            kept = stored.where(table.in_partitions(changed)).join(changes, keys, "left_anti")
-            table.replace_partitions(kept.unionByName(changes.select(*table.columns)))
-    return UpsertCounts(*(sum(part[count] for part in changed) for count in UpsertCounts._fields))
+    keys, is_new = list(dict.fromkeys([*keys, *table.partition_by])), F.col("_is_new")
+    partitions = F.collect_set(F.struct(*table.partition_by)).alias("partitions")
+    counts = F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("replaced")
+    arrived, changed = Observation(), Observation()
+    with staged(batch.observe(arrived, partitions)) as incoming:
+        stored = table.read().where(table.in_partitions(arrived.get["partitions"]))
+        changes = _changed_keys(stored, incoming, keys, rule).observe(changed, partitions, *counts)
+        with staged(changes) as winners:
+            if changed.get["partitions"]:
+                rewritten = stored.where(table.in_partitions(changed.get["partitions"]))
+                kept = rewritten.join(winners, keys, "left_anti")
+                taken = marked(incoming.join(winners, keys), is_new).select(*table.columns)
+                table.replace_partitions(kept.unionByName(taken))
+    return UpsertCounts(changed.get["inserted"], changed.get["replaced"])

@@ -8,16 +8,23 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.facts import FACT_FIELDS, count_facts
 from quarterline.functions.periods import FILING, PERIOD, Period, local_time
-from quarterline.operators.archives import ELEMENT_LIST, archive_documents, is_ok, of_tickers, unpack
+from quarterline.operators.archives import (
+    ELEMENT_LIST,
+    archive_documents,
+    is_ok,
+    of_tickers,
+    unpack,
+)
 from quarterline.operators.documents import explode_facts, filing_documents
 from quarterline.operators.upsert import if_different, upsert
 from quarterline.plans.json_files import export_documents
 from quarterline.plans.store import import_documents
+from quarterline.sources.files import staged
 from quarterline.sources.landing import read_landing
 from quarterline.sources.tables import AppendTable
 from quarterline.sources.tickers import read_tickers
@@ -59,6 +66,24 @@ def set_aside(warehouse: Warehouse, unpacked: DataFrame) -> int:
     return rejects.append(unpacked.where(~is_ok()).join(rejects.read(), FILE, "left_anti"))
 
 
+def _unpack_new_files(
+    progress: AppendTable, landed: DataFrame, tickers: DataFrame, period: Period | None
+) -> int:
+    """Open the tickers' files that the record of progress lacks, and add them to it.
+
+    They are chosen without their contents, which then pass through one join at most, and are not
+    read at all where they are older than the first new file.
+    """
+    listed = of_tickers(landed.drop("file_bytes"), tickers, keep_strays=period is None)
+    new, seen = listed.join(in_period(progress.read(), period), FILE, "left_anti"), Observation()
+    with staged(new.observe(seen, F.min("modified_at").alias("since")).select(*FILE)) as pending:
+        if seen.get["since"] is None:
+            return 0
+        recent = landed.where(F.col("modified_at") >= local_time(seen.get["since"]))
+        chosen = recent.join(pending, FILE, "left_semi")
+        return progress.append(unpack(chosen, ["file_size", "elements"]))
+
+
 def origin() -> Column:
     """Whether a stored document came from an `archive` or was in the `store` before."""
     return F.when(F.col("archive_id").isNotNull(), "archive").otherwise("store").alias("origin")
@@ -82,10 +107,7 @@ def extract(
     landed = read_landing(spark, sources.path("landing"), period)
     if modified_before:
         landed = landed.where(F.col("modified_at") < local_time(modified_before))
-    landed = of_tickers(landed, tickers, keep_strays=period is None)
-
-    pending = landed.join(in_period(progress.read(), period), FILE, "left_anti")
-    n_unpacked = progress.append(unpack(pending, ["file_size", "elements"]))
+    n_unpacked = _unpack_new_files(progress, landed, tickers, period)
 
     unpacked = in_period(progress.read(), period)
     n_rejected = set_aside(warehouse, unpacked)
@@ -93,7 +115,7 @@ def extract(
     documents = archive_documents(unpacked, F.localtimestamp()).join(tickers, "ticker", "left_semi")
     counts = upsert(warehouse.documents(), documents, FILING, if_different("archive_id"))
     if json_dir:
-        export_documents(in_period(warehouse.documents().read(), period), json_dir)
+        export_documents(warehouse.documents().read(), json_dir, period)
 
     report = ExtractReport(n_unpacked, n_rejected, *counts)
     logger.info("extracted %s: %s", period or "all periods", report)

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.facts import ASSETS, FACT_FIELDS, count_facts, distinct_facts
-from quarterline.functions.periods import FILING, iso_timestamp, names_filing, parse_timestamp
+from quarterline.functions.periods import (
+    FILING,
+    Period,
+    iso_timestamp,
+    names_filing,
+    parse_timestamp,
+)
 from quarterline.operators.documents import (
     PROCESSING,
     current_documents,
@@ -53,22 +59,47 @@ def as_saved_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def export_documents(documents: DataFrame, path: str) -> None:
-    """Write one line of UTF-8 JSON per document, replacing earlier exports of the same periods.
+def _fact_list(members: Column) -> Column:
+    """A saved document's keyed facts as the list that the store keeps."""
+
+    def fact(member: Column) -> Column:
+        values = (member["key"], *(member["value"][part] for part in ("name", "context", "value")))
+        return F.struct(*(value.alias(field) for value, field in zip(values, FACT_FIELDS)))
+
+    return F.transform(F.map_entries(members), fact)
+
+
+def from_saved_documents(saved: DataFrame) -> DataFrame:
+    """The inverse of `as_saved_documents`; any further columns stay."""
+    processed_at = parse_timestamp(F.col("processed_date")["$date"])
+    restored = {"facts": _fact_list(F.col("facts")), "processed_at": processed_at}
+    return saved.withColumns(restored).drop("processed_date")
+
+
+def export_documents(documents: DataFrame, path: str, period: Period | None = None) -> None:
+    """Write one line of UTF-8 JSON per document, replacing the last export, or with a `period`
+    only that part of it.
 
     The folders are `year=<tahun>/quarter=<triwulan>`. They have names of their own because Spark
     leaves partition columns out of the files, and each document should be complete in itself.
     """
+    saved = as_saved_documents(documents.where(period.matches()) if period else documents)
     folders = {"year": F.col("tahun"), "quarter": F.col("triwulan")}
-    writer = as_saved_documents(documents).withColumns(folders).write.partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "dynamic").json(
-        path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False
+    writer = saved.withColumns(folders).write.partitionBy(*folders)
+    writer.option("partitionOverwriteMode", "dynamic" if period else "static").json(
+        _export_folder(path), mode="overwrite", encoding="UTF-8", ignoreNullFields=False
     )
 
 
+def _export_folder(path: str) -> str:
+    """An export has a folder of its own, so that replacing it touches no other file at the path."""
+    return f"{path.rstrip('/')}/filings"
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The documents of an export. A line that is not one fails the read."""
-    return spark.read.schema(SAVED_DOCUMENT).json(path, mode="FAILFAST", recursiveFileLookup=True)
+    reader = spark.read.schema(SAVED_DOCUMENT)
+    return reader.json(_export_folder(path), mode="FAILFAST", recursiveFileLookup=True)
 
 
 def filing_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +141,6 @@ def parse_json_files(json_files: DataFrame) -> DataFrame:
     def string(value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    def fact(member: Column) -> Column:
-        values = (member["key"], *(member["value"][part] for part in ("name", "context", "value")))
-        return F.struct(*(value.alias(field) for value, field in zip(values, FACT_FIELDS)))
-
     # One member that is no object voids the typed map; only then is the text read again, loosely.
     loose = F.from_json(text, "facts map<string,variant>", _STRICT_JSON)["facts"]
     members = F.coalesce(found["facts"], F.transform_values(loose, lambda _, v: v.try_cast(_FACT)))
@@ -130,7 +157,7 @@ def parse_json_files(json_files: DataFrame) -> DataFrame:
     document = {
         **{name: F.col(name) for name in FILING},
         "file_info": found["file_info"],
-        "facts": F.transform(F.map_entries(members), fact),
+        "facts": _fact_list(members),
         "processed_at": parse_timestamp(found["processed_date"]["$date"]),
     }
     return parsed.withColumn("problem", problem).select(
@@ -166,5 +193,10 @@ def filing_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = restore_documents(Warehouse.scratch(spark), json_files)
     n_facts = F.when(F.col("problem").isNull(), count_facts(F.col("facts")))
     return with_numbers(restored.withColumn("n_facts", n_facts), {"total_assets": ASSETS}).select(
-        F.col("doc_id").alias("file_id"), "status", *FILING, "processed_at", "n_facts", "total_assets"
+        F.col("doc_id").alias("file_id"),
+        "status",
+        *FILING,
+        "processed_at",
+        "n_facts",
+        "total_assets",
     )

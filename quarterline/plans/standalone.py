@@ -49,7 +49,7 @@ def ingest_market(
     store = verbatim_store(warehouse, period)
     documents = archive_documents(opened, F.localtimestamp(), verbatim=True)
     counts = upsert(store, documents, ["ticker"], if_different("archive_id"))
-    export_documents(store.read(), json_dir)
+    export_documents(store.read(), json_dir, period)
 
     expected = tickers.withColumns({name: F.lit(value) for name, value in zip(PERIOD, period)})
     failed = account_for_filings(expected, opened).where(F.col("outcome") != "loaded")

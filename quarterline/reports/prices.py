@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.periods import month_label
 from quarterline.functions.prices import BAR, PRICES, has_valid_prices, valid_or
-from quarterline.operators.bars import MEASURES, by_day, closes, dated_bars, last_bars, with_growth
+from quarterline.operators.bars import (
+    MEASURE_NAMES,
+    MEASURES,
+    by_day,
+    closes,
+    dated_bars,
+    last_bars,
+    with_growth,
+)
 
-MEASURE_NAMES = ("Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits")
 ROLLING_BARS = 20
 EMA_SPANS = (12, 26)
 

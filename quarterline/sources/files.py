@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,21 +50,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, fixes any choice that
     Spark made by sampling, and tells the planner the rows' true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `materialize`, but the scratch table goes at once, as a long-running stream needs."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _write_and_read(rows, folder, partition_by)
+    finally:
+        file_system, location = _resolve(rows.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several writes in a row. Their lineage stays, so lost blocks are rebuilt."""
+    """Keep the rows for several passes. Their lineage stays, so lost blocks are rebuilt."""
     try:
         yield rows.persist()
     finally:

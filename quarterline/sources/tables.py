@@ -23,6 +23,12 @@ _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the planner knows to be empty, so that joins with it cost nothing."""
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 class _ParquetFolder:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
@@ -33,13 +39,9 @@ class _ParquetFolder:
         self.columns = self.schema.fieldNames()
         self.partition_by = tuple(partition_by)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
-
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.columns)
 
@@ -84,7 +86,8 @@ class Table(_ParquetFolder):
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        self._no_rows().write.mode("ignore").partitionBy(*self.partition_by).parquet(self.path)
+        writer = no_rows(self.spark, self.schema).write.mode("ignore")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table."""

@@ -35,11 +35,13 @@ class Sources:
     """The paths of a job's inputs; a job needs only those that it reads.
 
     A path that ends in `.parquet` is a table. Otherwise `ticker_lists` is a CSV file or a folder
-    of them, `landing` a folder of downloaded files, and the others are CSV files with a header.
+    of them, `landing` a folder of downloaded files, `saved_documents` a folder of JSON files, and
+    the others are CSV files with a header.
     """
 
     ticker_lists: str | None = None
     landing: str | None = None
+    saved_documents: str | None = None
     sector_map: str | None = None
     metric_rules: str | None = None
     bar_downloads: str | None = None
@@ -51,6 +53,7 @@ class Sources:
         return cls(
             ticker_lists=input_path(data_dir, "ticker_lines"),
             landing=input_path(data_dir, "filing_archives"),
+            saved_documents=input_path(data_dir, "filing_json"),
             sector_map=input_path(data_dir, "sector_map"),
             metric_rules=input_path(data_dir, "metric_rules"),
             bar_downloads=input_path(data_dir, "bar_downloads"),

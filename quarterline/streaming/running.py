@@ -1,16 +1,27 @@
 """Starting streaming jobs, and replaying a recorded table through one."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarterline.functions.periods import local_time
 from quarterline.sources.inputs import input_path, read_input, watch_input
 from quarterline.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+# The column in which each recorded table says when a row arrived.
+ARRIVAL_TIMES = {
+    "filing_archives": "modified_at",
+    "filing_docs": "processed_at",
+    "bar_downloads": "fetched_at",
+    "trade_ticks": "received_at",
+}
+N_DELIVERIES = 3
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -33,17 +44,25 @@ def run_available(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(
-    job: StreamingJob, warehouse: Warehouse, data_dir: str, table: str, n_deliveries: int = 3
-) -> None:
-    """Bring a streaming job's tables up to date with a recorded input table.
+def _time_spans(rows: DataFrame, time: Column) -> list[Column]:
+    """Conditions that cut all rows into consecutive spans of time with about as many rows each."""
+    shares = [n / N_DELIVERIES for n in range(1, N_DELIVERIES)]
+    moments = rows.agg(F.percentile_approx(time, shares, accuracy=100)).first()[0]
+    if not moments:
+        return [F.lit(True)]
+    cuts = [local_time(moment) for moment in moments]
+    inner = [(time > start) & (time <= end) for start, end in pairwise(cuts)]
+    return [time.isNull() | (time <= cuts[0]), *inner, time > cuts[-1]]
+
+
+def replay(job: StreamingJob, warehouse: Warehouse, data_dir: str, table: str) -> None:
+    """Build a streaming job's tables from a recorded input table, as if it had been running.
 
-    The rows reach the warehouse's inbox unchanged, in several deliveries and out of time order.
-    After each the job is started from its saved progress, catches up and stops.
+    All rows reach the warehouse's inbox unchanged, in a few deliveries in order of arrival. After
+    each the job is started from its saved progress, catches up and stops.
     """
     spark, inbox = warehouse.spark, warehouse.path("inbox")
     recorded = read_input(spark, data_dir, table)
-    delivery = F.pmod(F.xxhash64(recorded.columns[0]), F.lit(n_deliveries))
-    for number in range(n_deliveries):
-        recorded.where(delivery == number).write.parquet(f"{input_path(inbox, table)}/{number}")
+    for number, in_span in enumerate(_time_spans(recorded, F.col(ARRIVAL_TIMES[table]))):
+        recorded.where(in_span).write.parquet(f"{input_path(inbox, table)}/{number}")
         run_available(job(watch_input(spark, inbox, table), warehouse))

@@ -16,7 +16,6 @@ from quarterline.plans import daily_bars, json_files, price_history, quarterly,
 from quarterline.plans.extract import extract
 from quarterline.plans.load import load, published_table
 from quarterline.plans.standalone import ingest_market
-from quarterline.plans.store import import_documents
 from quarterline.plans.transform import handoff_table, transform
 from quarterline.session import start_session
 from quarterline.sources.database import ConnectedDatabase, Database, FolderDatabase
@@ -117,11 +116,9 @@ def _merge_corrections(run: Run) -> None:
 
 def _sync(run: Run) -> None:
     """Merge the quarter's filings with the database's, and publish its metrics and the bars."""
-    warehouse, database = run.warehouse, run.database
-    import_documents(warehouse, sync.read_filings(database, [run.period]))
-    sync.publish_filings(database, warehouse.documents().read().where(run.period.matches()))
-    sync.publish_metrics(database, run.sources, [run.period])
-    sync.publish_bars(database, daily_bars.appended_bars(warehouse).read())
+    sync.sync_filings(run.warehouse, run.database, run.period)
+    sync.publish_metrics(run.database, run.sources, [run.period])
+    sync.publish_bars(run.database, daily_bars.appended_bars(run.warehouse).read())
 
 
 JOBS: dict[str, Callable[[Run], None]] = {

@@ -40,8 +40,10 @@ def fact_entry(name: Column, context_ref: Column, value: Column) -> Column:
 
 def value_at(facts: Column, key: str | Column) -> Column:
     """The value of the last entry with that key, or null. Reads only keys and values."""
-    from_end = F.nullif(F.array_position(F.reverse(facts["fact_key"]), key), F.lit(0))
-    return F.try_element_at(facts["fact_value"], -from_end.cast("int"))
+    last_first = F.reverse(facts["fact_key"])
+    # A missing key has position 0, which points just past the end of the list.
+    index = F.size(last_first) - F.array_position(last_first, key).cast("int")
+    return F.get(facts["fact_value"], index)
 
 
 def distinct_keys(facts: Column) -> Column:

@@ -94,4 +94,6 @@ def score_filings(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
 
 def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing with a score of how unusual it is; review them from the highest down."""
-    return score_filings(filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map"))
+    return score_filings(
+        filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map")
+    )

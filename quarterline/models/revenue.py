@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions.facts import REVENUE
@@ -80,16 +80,18 @@ def forecast_errors(forecasts: DataFrame) -> ForecastErrors:
 
 
 def forecast_revenues(documents: DataFrame, year: int) -> DataFrame:
-    """Per ticker with a TW1 revenue a year earlier: that, the actual one if filed, and the forecast."""
+    """Per ticker with a TW1 revenue a year earlier: that, any actual one, and the forecast."""
     revenues = materialize(yearly_revenues(documents))
 
-    def first_quarter(of_year: int):
+    def first_quarter(of_year: int) -> Column:
         return F.max(F.when((F.col("year") == of_year) & (F.col("quarter") == 1), F.col("revenue")))
 
     filed = revenues.groupBy("ticker").agg(
-        first_quarter(year - 1).alias("year_ago_revenue"), first_quarter(year).alias("actual_revenue")
+        first_quarter(year - 1).alias("year_ago_revenue"),
+        first_quarter(year).alias("actual_revenue"),
     )
-    return filed.dropna(subset="year_ago_revenue").join(forecast_first_quarter(revenues, year), "ticker")
+    predicted = forecast_first_quarter(revenues, year)
+    return filed.dropna(subset="year_ago_revenue").join(predicted, "ticker")
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

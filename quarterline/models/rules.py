@@ -8,7 +8,7 @@ from quarterline.functions.numbers import binned_median, ratio, to_number
 from quarterline.functions.periods import FILING
 from quarterline.operators.documents import current_values, explode_facts, filing_documents
 from quarterline.operators.joins import lookup_join
-from quarterline.operators.metrics import metric_amounts, with_sector
+from quarterline.operators.metrics import metric_amounts
 from quarterline.operators.newest import newest
 from quarterline.sources.files import materialize
 from quarterline.sources.inputs import read_input
@@ -18,17 +18,19 @@ TOTAL_SHARE = 0.5
 NAME_WEIGHT = 0.75
 
 
-def name_words(key: Column) -> Column:
-    """The distinct words of a key's name, in lower case and without a plural s."""
-    name = F.regexp_replace(key, r"_[^_]*\z", "")
+def _name(key: str) -> Column:
+    return F.regexp_replace(key, r"_[^_]*\z", "")
+
+
+def _words(name: Column) -> Column:
+    """The distinct words of a name, in lower case and without a plural s."""
     words = F.regexp_extract_all(name, F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|\d+"), 0)
     return F.array_distinct(F.transform(words, lambda w: F.regexp_replace(F.lower(w), r"s\z", "")))
 
 
-def _with_words(keys: DataFrame, key: str, count_as: str) -> DataFrame:
-    """One row per word of each key's name, with the key's context and its number of words."""
-    worded = keys.withColumn("words", name_words(F.col(key)))
-    return worded.select(
+def _with_words(keys: DataFrame, key: str, description: Column, count_as: str) -> DataFrame:
+    """One row per word that describes a key, with the key's context and its number of words."""
+    return keys.withColumn("words", _words(description)).select(
         *keys.columns,
         F.substring_index(key, "_", -1).alias("context"),
         F.size("words").alias(count_as),
@@ -37,53 +39,61 @@ def _with_words(keys: DataFrame, key: str, count_as: str) -> DataFrame:
 
 
 def profile_sector_keys(documents: DataFrame, sector_map: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per sector and numeric key: its filings and tickers, its median `size` as the logarithm of
-    its share of total assets, and in what share of filings it just repeats a metric."""
-    filings, number = current_values(documents), F.col("number")
-    metrics = metric_amounts(filings, sector_map, rules).groupBy(*FILING).agg(
-        F.collect_set("amount").alias("amounts")
+    """Per sector and numeric key: its filings, its `size` as the mean logarithm of its share of
+    total assets, and in what share of filings it just repeats a metric."""
+    number = F.col("number")
+    metrics = (
+        metric_amounts(documents, sector_map, rules)
+        .groupBy(*FILING, "sector")
+        .agg(F.collect_set(F.col("amount").cast("double")).alias("amounts"))
     )
     described = (
-        with_sector(filings.join(metrics, list(FILING), "left"), sector_map)
+        current_values(documents)
+        .join(metrics, list(FILING))
         .withColumn("assets", value_at(F.col("facts"), ASSETS))
-        .withColumn("assets", to_number(F.col("assets")))
+        .withColumn("assets", to_number(F.col("assets")).cast("double"))
     )
-    repeats = F.coalesce(F.array_contains("amounts", number) & (number != 0), F.lit(False))
+    repeats = F.array_contains("amounts", number) & (number != 0)
     return (
         explode_facts(described)
-        .withColumn("number", to_number(F.col("fact_value")))
-        .where(number.isNotNull())
+        .withColumn("number", to_number(F.col("fact_value")).cast("double"))
         .groupBy("sector", "fact_key")
         .agg(
-            F.count("*").alias("n_filings"),
-            F.approx_count_distinct("ticker").alias("approx_tickers"),
-            binned_median(F.log10(F.abs(ratio(number, F.col("assets")))), places=2).alias("size"),
+            F.count(number).alias("n_filings"),
+            F.avg(F.log10(F.abs(ratio(number, F.col("assets"))))).alias("size"),
             F.avg(repeats.cast("double")).alias("repeat_share"),
         )
+        .where(F.col("n_filings") > 0)
     )
 
 
 def suggest_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """Per sector and unused key the metric that it fits best, with the term that it resembles.
 
-    `name_score` is the share of words that the two keys have in common, and `size_score` falls
-    from 1 as their usual sizes lie apart; the contexts must be the same. Keys meet only the terms
-    with which they share a word. Metrics that are a single reported total take no further terms,
-    and keys that are such totals are not proposed.
+    `name_score` is the share of words that the key has in common with a term and its metric, and
+    `size_score` falls from 1 as their usual sizes lie apart; the contexts must be the same. Keys
+    meet only the terms with which they share a word. Metrics that are a single reported total
+    take no further terms, and keys that are such totals are not proposed.
     """
     terms = rules.select("metric", "fact_key").distinct()
     sums = terms.groupBy("metric").count().where(F.col("count") > 1)
     sizes = profiles.groupBy("fact_key").agg(F.avg("size").alias("similar_size"))
-    known = terms.join(sums, "metric", "left_semi").join(sizes, "fact_key", "left")
-    known = _with_words(known.withColumnRenamed("fact_key", "similar_key"), "similar_key", "n_theirs")
-    unused = profiles.join(rules, ["sector", "fact_key"], "left_anti")
-    candidates = _with_words(unused.where(F.col("repeat_share") < TOTAL_SHARE), "fact_key", "n_own")
+    sized = terms.join(sums, "metric", "left_semi").join(sizes, "fact_key", "left")
+    known = _with_words(
+        sized.withColumnRenamed("fact_key", "similar_key"),
+        "similar_key",
+        F.concat_ws(" ", _name("similar_key"), "metric"),
+        "n_theirs",
+    )
+    key = ["sector", "fact_key"]
+    unused = profiles.join(rules, key, "left_anti").where(F.col("repeat_share") < TOTAL_SHARE)
+    candidates = _with_words(unused, "fact_key", _name("fact_key"), "n_own")
 
-    key, usage = ["sector", "fact_key"], ["n_filings", "approx_tickers"]
+    term = ["metric", "similar_key", "similar_size", "n_theirs"]
     shared, distance = F.col("count"), F.abs(F.col("size") - F.col("similar_size"))
     scored = (
-        lookup_join(candidates, known, ["word", "context"], key)
-        .groupBy(*key, *usage, "size", "n_own", "metric", "similar_key", "similar_size", "n_theirs")
+        lookup_join(candidates, materialize(known), ["word", "context"], key)
+        .groupBy(*key, "n_filings", "size", "n_own", *term)
         .count()
         .withColumn("name_score", shared / (F.col("n_own") + F.col("n_theirs") - shared))
         .withColumn("size_score", F.coalesce(F.exp(-distance), F.lit(0.0)))
@@ -91,7 +101,7 @@ def suggest_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
             "score", NAME_WEIGHT * F.col("name_score") + (1 - NAME_WEIGHT) * F.col("size_score")
         )
     )
-    columns = ["metric", "score", "name_score", "size_score", "similar_key", *usage]
+    columns = ["metric", "score", "name_score", "size_score", "similar_key", "n_filings"]
     return newest(scored, key, ["score", "metric", "similar_key"], columns)
 
 

@@ -7,8 +7,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import distinct_keys
-from quarterline.operators.documents import current_documents, filing_documents
+from quarterline.operators.documents import current_keys, filing_documents
 from quarterline.operators.metrics import OTHER_SECTOR, SECTORS, formula_sector
 from quarterline.sources.files import materialize
 from quarterline.sources.inputs import read_input
@@ -27,7 +26,7 @@ def describe_issuers(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
 
     The keys are those of one document per period, which bounds the list.
     """
-    filings = current_documents(documents.withColumn("keys", distinct_keys(F.col("facts"))), ["keys"])
+    filings = current_keys(documents)
     issuers = filings.groupBy("ticker").agg(
         F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys")
     )

@@ -146,7 +146,9 @@ def file_info(file_size: Column) -> Column:
     )
 
 
-def archive_documents(unpacked: DataFrame, processed_at: Column, verbatim: bool = False) -> DataFrame:
+def archive_documents(
+    unpacked: DataFrame, processed_at: Column, verbatim: bool = False
+) -> DataFrame:
     """One document per filing, from its newest ok archive, with one entry per fact key."""
     chosen = newest(unpacked.where(is_ok()), FILING, ARRIVAL, [*ARRIVAL, "file_size", "elements"])
     to_facts = verbatim_facts if verbatim else stripped_facts

@@ -34,7 +34,9 @@ PLAUSIBLE_GROWTH = (0.5, 2.0)
 
 def with_day(stored: DataFrame) -> DataFrame:
     """Stored bars with `bar_date` as a date, null if broken, and with 64-bit measures."""
-    widened = {name: F.col(name).cast("long" if name == "volume" else "double") for name in MEASURES}
+    widened = {
+        name: F.col(name).cast("long" if name == "volume" else "double") for name in MEASURES
+    }
     return stored.withColumns({"bar_date": bar_day(F.col("bar_date")), **widened})
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import distinct_facts, value_at
+from quarterline.functions.facts import distinct_facts, distinct_keys, value_at
 from quarterline.functions.numbers import to_number
 from quarterline.functions.periods import FILING, names_filing
 from quarterline.operators.newest import newest
@@ -24,15 +24,26 @@ def current_documents(documents: DataFrame, columns: Sequence[str] | None = None
     return newest(documents, FILING, PROCESSING, columns)
 
 
-def current_values(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each filing's newest `facts`, cut down to keys and values before they are read or moved,
-    and the columns named in `carry`."""
+def current_values(
+    documents: DataFrame, carry: Sequence[str] = (), keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Each filing's newest `facts`, and the columns named in `carry`.
+
+    Before they are shuffled, the facts are cut down to key and value, and to the given `keys`.
+    """
     pairs = F.arrays_zip(
         F.col("facts.fact_key").alias("fact_key"), F.col("facts.fact_value").alias("fact_value")
     )
+    if keys is not None:
+        pairs = F.filter(pairs, lambda pair: pair["fact_key"].isin(*keys))
     return current_documents(documents.withColumn("facts", pairs), ["facts", *carry])
 
 
+def current_keys(documents: DataFrame) -> DataFrame:
+    """The distinct fact `keys` of each filing's newest document; no value is read."""
+    return current_documents(documents.withColumn("keys", distinct_keys(F.col("facts"))), ["keys"])
+
+
 def explode_facts(documents: DataFrame) -> DataFrame:
     """One row per document and fact key: the list `facts` gives way to its entries' fields."""
     others = [name for name in documents.columns if name != "facts"]

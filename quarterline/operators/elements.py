@@ -15,6 +15,7 @@ from quarterline.functions.periods import FILING, names_filing
 from quarterline.functions.text import strip_or_empty
 from quarterline.operators.newest import newest
 from quarterline.operators.ordering import sequence_values
+from quarterline.sources.files import materialize
 from quarterline.sources.inputs import read_input
 
 VERSION = (*FILING, "received_at")
@@ -58,30 +59,34 @@ def version_numbers(elements: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     def last_number(key: str) -> Column:
         return F.max_by("number", F.when(_is_fact() & (F.col("fact_key") == key), F.col("pos")))
 
-    return typed.groupBy(*VERSION).agg(*(last_number(key).alias(name) for name, key in keys.items()))
+    columns = (last_number(key).alias(name) for name, key in keys.items())
+    return typed.groupBy(*VERSION).agg(*columns)
 
 
 def version_sequence(elements: DataFrame) -> DataFrame:
-    """One row per version: `version_no` from 0 within its filing, `previous_at` and `next_at`."""
+    """One row per version: `version_no` from 0 within its filing, `previous_at` and `next_at`.
+
+    It is written out, so that Spark knows whether it is small enough to broadcast.
+    """
     versions = sequence_values(elements.select(*VERSION).distinct(), FILING, "received_at")
-    return versions.select(
-        *VERSION,
-        F.col("rows_before").alias("version_no"),
-        F.col("previous").alias("previous_at"),
-        F.col("next").alias("next_at"),
-    )
+    names = {"rows_before": "version_no", "previous": "previous_at", "next": "next_at"}
+    return materialize(versions.select(*VERSION, *names).withColumnsRenamed(names))
 
 
 def assemble_documents(elements: DataFrame) -> DataFrame:
     """One row per filing: its newest version's `received_at` and `facts`, in order of key.
 
-    Copies collapse in the first aggregation, so the list that is gathered is one document's.
+    Copies collapse in the first aggregation, so the list that is gathered is one document's. If
+    the newest versions are few enough to broadcast, Spark drops the others even before that.
     """
-    facts = newest(element_facts(elements), VERSION_KEY, ["pos"], FACT_FIELDS[1:])
-    newest_versions = elements.groupBy(*FILING).agg(F.max("received_at").alias("received_at"))
+    latest = materialize(elements.groupBy(*FILING).agg(F.max("received_at").alias("received_at")))
+    # Elements that are no facts stay under a null key, so that a version without facts does too.
+    keyed = _with_key(elements).withColumn("fact_key", F.when(_is_fact(), F.col("fact_key")))
+    last = newest(keyed, VERSION_KEY, ["pos"], ["fact_name", "context_ref", "element_text"])
     entry = F.when(F.col("fact_key").isNotNull(), F.struct(*FACT_FIELDS))
     return (
-        newest_versions.join(facts, list(VERSION), "left")
+        last.join(latest, list(VERSION), "left_semi")
+        .withColumn("fact_value", strip_or_empty(F.col("element_text")))
         .groupBy(*VERSION)
         .agg(F.sort_array(F.collect_list(entry)).alias("facts"))
     )

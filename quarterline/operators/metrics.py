@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarterline.functions.facts import value_at
 from quarterline.functions.numbers import sum_amounts, to_number
 from quarterline.functions.periods import FILING, PERIOD
+from quarterline.operators.documents import current_values
 from quarterline.operators.joins import lookup_join
 
 # Sectors with formulas of their own. Every other issuer falls under OTHER_SECTOR.
@@ -33,6 +34,8 @@ PUBLISHED_METRICS = (
     "reserves",
 )
 
+_MAX_LISTED_RULES = 10_000
+
 
 def formula_sector(mapped: Column) -> Column:
     """The sector whose formulas apply to an issuer that is mapped to this value."""
@@ -47,16 +50,28 @@ def with_sector(rows: DataFrame, sector_map: DataFrame) -> DataFrame:
     return mapped.withColumn("sector", F.coalesce("sector", F.lit(OTHER_SECTOR)))
 
 
+def _listed_keys(rules: DataFrame) -> list[str] | None:
+    """The keys that the rules use; None, which keeps all facts, if they are too many to list."""
+    listed = rules.select("fact_key").take(_MAX_LISTED_RULES + 1)
+    keys = {row.fact_key for row in listed} - {None}
+    return sorted(keys) if len(listed) <= _MAX_LISTED_RULES else None
+
+
 def rule_terms(
-    documents: DataFrame, sector_map: DataFrame, rules: DataFrame, how: str = "inner"
+    documents: DataFrame,
+    sector_map: DataFrame,
+    rules: DataFrame,
+    how: str = "inner",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per document (one per filing) and distinct rule of its sector.
+    """One row per filing and distinct rule of its sector, with the columns named in `carry`.
 
-    `present` says whether the document has the rule's key, and `number` is the number there.
-    With `how="left"`, a document whose sector has no rule gives one row with a null metric.
+    `present` says whether the newest document has the rule's key, and `number` is the number
+    there. With `how="left"`, a filing whose sector has no rule gives one row with a null metric.
     """
     facts, key = F.col("facts"), F.col("fact_key")
-    paired = lookup_join(with_sector(documents, sector_map), rules.distinct(), ["sector"], FILING, how)
+    filings = with_sector(current_values(documents, carry, _listed_keys(rules)), sector_map)
+    paired = lookup_join(filings, rules.distinct(), ["sector"], FILING, how)
     looked_up = paired.withColumns(
         {"present": F.array_contains(facts["fact_key"], key), "number": value_at(facts, key)}
     )
@@ -69,7 +84,7 @@ def metric_amounts(
     """One row per filing and metric of its sector: `amount`, null without any number, and
     `n_terms`, the numbers in it. Columns named in `carry` are passed through."""
     return (
-        rule_terms(documents, sector_map, rules)
+        rule_terms(documents, sector_map, rules, carry=carry)
         .groupBy(*FILING, "metric", "sector", *carry)
         .agg(sum_amounts(F.col("number")).alias("amount"), F.count("number").alias("n_terms"))
     )
@@ -86,6 +101,7 @@ def metric_table(
     amounts = terms.groupBy(*FILING, "sector", "metric").agg(
         sum_amounts(F.col("number")).alias("amount")
     )
-    columns = (F.max(F.when(F.col("metric") == name, F.col("amount"))).alias(name) for name in metrics)
+    metric, amount = F.col("metric"), F.col("amount")
+    columns = (F.max(F.when(metric == name, amount)).alias(name) for name in metrics)
     wide = amounts.groupBy(*FILING, "sector").agg(*columns)
     return wide.select(F.col("ticker").alias("emiten"), *PERIOD, "sector", *metrics)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -16,9 +16,10 @@ def _pick(
 ) -> DataFrame:
     if columns is None:
         columns = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*columns), F.struct(*order)).alias("_chosen")
+    chosen = choose(F.struct(*dict.fromkeys([*order, *columns]))).alias("_chosen")
     extras = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return rows.groupBy(*keys).agg(chosen, *extras).select(*keys, "_chosen.*", *aggregates)
+    fields = (f"_chosen.{name}" for name in columns)
+    return rows.groupBy(*keys).agg(chosen, *extras).select(*keys, *fields, *aggregates)
 
 
 def newest(
@@ -34,7 +35,7 @@ def newest(
     key with a third of all rows costs no more than any other. Only `columns`, by default all, are
     read and shuffled.
     """
-    return _pick(F.max_by, rows, keys, order, columns, aggregates)
+    return _pick(F.max, rows, keys, order, columns, aggregates)
 
 
 def earliest(
@@ -45,4 +46,4 @@ def earliest(
     **aggregates: Column,
 ) -> DataFrame:
     """Like `newest`, for the row that is least in `order`."""
-    return _pick(F.min_by, rows, keys, order, columns, aggregates)
+    return _pick(F.min, rows, keys, order, columns, aggregates)

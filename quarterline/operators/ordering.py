@@ -40,9 +40,10 @@ def sequence_values(
         )
     )
     in_slice = Window.partitionBy(*group_slice).orderBy(value)
+    before_in_slice = F.sum("_weight").over(in_slice) - F.col("_weight")
     return sliced.join(summaries, group_slice).select(
         *rows.columns,
-        (F.col("_offset") + F.sum("_weight").over(in_slice) - F.col("_weight")).alias("rows_before"),
+        (F.col("_offset") + before_in_slice).alias("rows_before"),
         "group_rows",
         F.coalesce(F.lag(value).over(in_slice), "_below").alias("previous"),
         F.coalesce(F.lead(value).over(in_slice), "_above").alias("next"),

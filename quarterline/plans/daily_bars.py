@@ -79,7 +79,8 @@ def decide_outcomes(
     answers = type_downloads(downloads).where(
         F.col("bar_date").isNotNull() & (F.col("fetched_at") < local_time(next_day))
     )
-    latest = newest(answers, ["ticker"], ["bar_date", *FETCHING], ["bar_date", *FETCHING, *MEASURES])
+    recency = ["bar_date", *FETCHING]
+    latest = newest(answers, ["ticker"], recency, [*recency, *MEASURES])
     outcome = (
         F.when(F.col("bar_date").isNull(), "no_data")
         .when(F.col("volume").isNull(), "rejected")

@@ -94,18 +94,19 @@ def value_runs(elements: DataFrame, chunk: int = _VERSIONS_PER_CHUNK) -> DataFra
     Runs are first found within chunks of versions; then those that touch a chunk's edge are
     joined up. No window therefore holds all versions of a filing that was sent very often.
     """
+    versions = version_sequence(elements)
     steps = (
         last_values(elements)
-        .join(version_sequence(elements), list(VERSION))
+        .join(versions, list(VERSION))
         .withColumnsRenamed({"received_at": "valid_from", "next_at": "valid_to"})
         .withColumn("n_versions", F.lit(1))
     )
     first, end = F.col("version_no"), F.col("version_no") + F.col("n_versions")
-    in_chunks = _join_adjacent(steps, F.floor(first / chunk))
-    at_edge = (first % chunk == 0) | (end % chunk == 0)
-    return _join_adjacent(in_chunks, F.when(~at_edge, first)).select(
-        *FILING, "fact_key", "valid_from", "valid_to", "fact_value", "n_versions"
-    )
+    runs = _join_adjacent(steps, F.floor(first / chunk))
+    if not versions.where(first >= chunk).isEmpty():
+        at_edge = ((first % chunk == 0) & (first > 0)) | (end % chunk == 0)
+        runs = runs.where(~at_edge).unionByName(_join_adjacent(runs.where(at_edge), F.lit(0)))
+    return runs.select(*FILING, "fact_key", "valid_from", "valid_to", "fact_value", "n_versions")
 
 
 def write_value_history(warehouse: Warehouse, elements: DataFrame) -> Table:

@@ -28,6 +28,7 @@ from quarterline.plans.store import import_documents
 from quarterline.sources.files import materialize
 from quarterline.sources.inputs import FILE_INFO, input_path
 from quarterline.sources.landing import read_json_files
+from quarterline.sources.tables import Table
 from quarterline.sources.warehouse import FILING_COLUMNS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -168,14 +169,18 @@ def parse_json_files(json_files: DataFrame) -> DataFrame:
     )
 
 
+def broken_json_files(warehouse: Warehouse) -> Table:
+    """The files that the last restore could not use, each with its problem."""
+    return warehouse.table("broken_json_files", "doc_id bigint, file_name string, problem string")
+
+
 def restore_documents(warehouse: Warehouse, json_files: DataFrame) -> DataFrame:
     """Upsert each filing's newest saved document into the store and set aside the broken files.
 
     Returns every file's document with a `status`: current, superseded, bad_json or no_filing.
     """
     parsed = materialize(parse_json_files(json_files))
-    broken = warehouse.table("broken_json_files", "doc_id bigint, file_name string, problem string")
-    n_broken = broken.overwrite(parsed.where(F.col("problem").isNotNull()))
+    n_broken = broken_json_files(warehouse).overwrite(parsed.where(F.col("problem").isNotNull()))
     documents = parsed.where(F.col("problem").isNull()).drop("file_name", "problem")
     import_documents(warehouse, documents)
     logger.info("set aside %d broken JSON files", n_broken)

@@ -74,10 +74,12 @@ def compact(warehouse: Warehouse, sources: Sources) -> CompactionReport:
     Bars that the history holds in the same or a later state stay, so compacting again changes
     nothing and undoes no correction.
     """
-    stored = sources.read(warehouse.spark, "stored_bars")
-    n_undated = undated_bars(warehouse).overwrite(stored.where(bar_day(F.col("bar_date")).isNull()))
-    dated = with_day(stored).where(F.col("bar_date").isNotNull())
-    bars = dated.unionByName(appended_bars(warehouse).read().select(*dated.columns))
+    bars, n_undated = appended_bars(warehouse).read().select(*BAR, *STORING, *MEASURES), 0
+    if sources.stored_bars:
+        stored = sources.read(warehouse.spark, "stored_bars")
+        is_undated = bar_day(F.col("bar_date")).isNull()
+        n_undated = undated_bars(warehouse).overwrite(stored.where(is_undated))
+        bars = bars.unionByName(with_day(stored.where(~is_undated)))
 
     seen = Observation()
     compacted = (

@@ -5,11 +5,11 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.numbers import AMOUNT
-from quarterline.functions.periods import FILING, PERIOD, Period
+from quarterline.functions.periods import PERIOD, Period
 from quarterline.operators.metrics import metric_amounts
 from quarterline.plans.extract import (
     QUARTERLY_RUN_DATE,
@@ -79,7 +79,7 @@ def backfill(warehouse: Warehouse, sources: Sources) -> dict[Period, int]:
     """Extract and publish every period in one pass, and return the rows written per period."""
     extract(warehouse, sources)
     amounts = metric_amounts(
-        warehouse.documents().read().select(*FILING, origin(), "facts"),
+        warehouse.documents().read().select("*", origin()),
         sources.read(warehouse.spark, "sector_map"),
         sources.read(warehouse.spark, "metric_rules"),
         carry=["origin"],
@@ -115,7 +115,7 @@ def check_readiness(
     """
     published_table(warehouse).create()
 
-    def run(day: dt.date):
+    def run(day: dt.date) -> Column:
         period = Period.reported_on(day)
         names = {"source_name": period.source_name, "target_name": period.target_name}
         fields = {"run_date": day, **period._asdict(), **names}

@@ -46,12 +46,13 @@ def log_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     after = F.coalesce(new, old)
     dropped = F.when(old.isNotNull(), F.size(F.array_except(old["keys"], after["keys"])))
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "keep").otherwise("replace")
     return (
         side(stored, "old")
         .join(side(batch, "new"), list(FILING), "full")
         .select(
             *FILING,
-            F.when(old.isNull(), "insert").when(new.isNull(), "keep").otherwise("replace").alias("action"),
+            action.alias("action"),
             F.array_size(old["keys"]).cast("long").alias("n_facts_before"),
             F.array_size(after["keys"]).cast("long").alias("n_facts_after"),
             F.coalesce(dropped, F.lit(0)).cast("long").alias("n_facts_dropped"),
@@ -83,29 +84,30 @@ def ticker_store(warehouse: Warehouse) -> VersionedTable:
     return warehouse.store(
         "documents_by_ticker",
         f"{FILING_COLUMNS}, doc_id bigint, facts {FACT_LIST}, processed_at timestamp_ntz, "
-        "n_applied bigint, latest_period string",
+        "n_applied bigint, latest_period string, batch_no bigint",
     )
 
 
 def apply_by_ticker(store: VersionedTable, documents: DataFrame, batch_no: int) -> None:
-    """Apply batch number `batch_no`, from 0, to the store keyed by ticker alone.
+    """Apply a batch, numbered in ascending order, to the store keyed by ticker alone.
 
     Stored rows and new documents go through one aggregation, so the result does not depend on
-    where the batches are cut. Each batch makes one version, which is how a retry is recognised.
+    where the batches are cut. Every row notes the last batch, which is how a retry is recognised.
     """
-    if batch_no < len(store.versions()):
+    stored = store.read()
+    if not stored.where(F.col("batch_no") >= batch_no).isEmpty():
         logger.info("batch %d has been applied before", batch_no)
         return
     batch = documents.withColumns({"n_applied": F.lit(1), "latest_period": period_label()})
     merged = newest(
-        store.read().unionByName(batch.select(*store.columns)),
+        stored.unionByName(batch, allowMissingColumns=True),
         ["ticker"],
         PROCESSING,
         [*PERIOD, *PROCESSING, "facts"],
         n_applied=F.sum("n_applied"),
         latest_period=F.max("latest_period"),
     )
-    store.replace_partitions(merged)
+    store.replace_partitions(merged.withColumn("batch_no", F.lit(batch_no)))
 
 
 def upsert_by_ticker(

@@ -7,7 +7,6 @@ number of documents that it wrote to each collection.
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,17 +24,15 @@ from quarterline.functions.periods import (
 )
 from quarterline.functions.prices import bar_id
 from quarterline.operators.bars import MEASURE_NAMES, MEASURES, last_bars, with_default_actions
-from quarterline.operators.documents import current_values
 from quarterline.operators.metrics import metric_table
 from quarterline.plans.json_files import SAVED_DOCUMENT, as_saved_documents, from_saved_documents
+from quarterline.plans.store import import_documents
 from quarterline.sources.database import Database
 from quarterline.sources.files import staged
-from quarterline.sources.warehouse import Sources
+from quarterline.sources.warehouse import Sources, Warehouse
 
 logger = logging.getLogger(__name__)
 
-CONCURRENT_COLLECTIONS = 4
-
 
 def _write_collections(
     database: Database,
@@ -49,27 +46,22 @@ def _write_collections(
     A connector writes one collection at a time. The documents are therefore computed once into
     folders by collection, and each write reads its own. The calendar bounds their number.
     """
-    found = Observation()
-    named = documents.withColumn("collection", collection)
+    found, counts = Observation(), {}
+    named = documents.withColumn("collection", collection).hint("rebalance", "collection")
     observed = named.observe(found, F.collect_set("collection").alias("names"))
     with staged(observed, partition_by=["collection"]) as parts:
-
-        def write(name: str) -> int:
+        for name in sorted(found.get["names"]):
             part = prepare(parts.where(F.col("collection") == name).drop("collection"), name)
             written = Observation()
             database.write(part.observe(written, F.count("*").alias("rows")), name, mode)
-            return written.get["rows"]
-
-        names = sorted(found.get["names"])
-        with ThreadPoolExecutor(CONCURRENT_COLLECTIONS) as pool:
-            counts = dict(zip(names, pool.map(write, names)))
+            counts[name] = written.get["rows"]
     logger.info("documents written per collection: %s", counts or "none")
     return counts
 
 
 def publish_filings(database: Database, documents: DataFrame) -> dict[str, int]:
     """Replace the raw collections of the documents' quarters. Give one document per filing."""
-    saved = as_saved_documents(documents).withColumn("_id", F.concat_ws("_", *FILING))
+    saved = as_saved_documents(documents).withColumn("_id", F.concat_ws(" ", *FILING))
     return _write_collections(database, saved, F.format_string(SOURCE_NAME, *PERIOD), "overwrite")
 
 
@@ -81,27 +73,31 @@ def read_filings(database: Database, periods: Sequence[Period]) -> DataFrame:
     return from_saved_documents(saved).withColumn("doc_id", F.xxhash64("_id")).drop("_id")
 
 
+def sync_filings(warehouse: Warehouse, database: Database, period: Period) -> dict[str, int]:
+    """Give the store and the quarter's raw collection the later document of each filing."""
+    stored = warehouse.documents().read().where(period.matches())
+    theirs = read_filings(database, [period]).join(stored, [*FILING, "processed_at"], "left_anti")
+    import_documents(warehouse, theirs)
+    return publish_filings(database, warehouse.documents().read().where(period.matches()))
+
+
 def publish_metrics(
     database: Database, sources: Sources, periods: Sequence[Period]
 ) -> dict[str, int]:
-    """Transform the quarters' raw collections into their metric collections, sorted by issuer.
+    """Transform the quarters' raw collections into their metric collections.
 
-    A quarter without raw filings keeps the metrics that it has.
+    The ids start with the issuer, so a collection's index is in that order. A quarter without raw
+    filings keeps the metrics that it has.
     """
     if not periods:
         return {}
     metrics = metric_table(
-        current_values(read_filings(database, periods)),
+        read_filings(database, periods),
         sources.read(database.spark, "sector_map"),
         sources.read(database.spark, "metric_rules"),
     )
-    return _write_collections(
-        database,
-        metrics.withColumn("_id", F.concat_ws("_", "emiten", *PERIOD)),
-        F.format_string(TARGET_NAME, *PERIOD),
-        "overwrite",
-        lambda part, name: part.orderBy("emiten"),
-    )
+    keyed = metrics.withColumn("_id", F.concat_ws(" ", "emiten", *PERIOD))
+    return _write_collections(database, keyed, F.format_string(TARGET_NAME, *PERIOD), "overwrite")
 
 
 def publish_bars(database: Database, bars: DataFrame) -> dict[str, int]:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterline.functions.numbers import AMOUNT
-from quarterline.operators.documents import current_values, filing_documents
+from quarterline.operators.documents import filing_documents
 from quarterline.operators.metrics import PUBLISHED_METRICS, metric_table
 from quarterline.sources.tables import Table
 from quarterline.sources.warehouse import Sources, Warehouse
@@ -22,19 +22,16 @@ def handoff_table(warehouse: Warehouse) -> Table:
     return warehouse.table("handoff", METRIC_COLUMNS)
 
 
-def transform(
-    warehouse: Warehouse, sources: Sources, documents: DataFrame, has_repeats: bool = False
-) -> int:
-    """Replace the hand-off by the documents' metrics, and return the number of rows.
+def transform(warehouse: Warehouse, sources: Sources, documents: DataFrame) -> int:
+    """Replace the hand-off by the metrics of each filing's newest document; the rows written.
 
-    Documents from the store are one per filing. For others say `has_repeats`, and the newest
-    counts. Without any document the step is skipped with a warning and the hand-off stays.
+    Without any document the step is skipped with a warning and the hand-off stays.
     """
     if documents.isEmpty():
         logger.warning("there are no documents to transform; the hand-off is left as it is")
         return 0
     metrics = metric_table(
-        current_values(documents) if has_repeats else documents,
+        documents,
         sources.read(warehouse.spark, "sector_map"),
         sources.read(warehouse.spark, "metric_rules"),
     )
@@ -49,5 +46,5 @@ def sector_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     A metric is null, not zero, where the filing reports none of its terms.
     """
     warehouse, documents = Warehouse.scratch(spark), filing_documents(spark, data_dir)
-    transform(warehouse, Sources.in_folder(data_dir), documents, has_repeats=True)
+    transform(warehouse, Sources.in_folder(data_dir), documents)
     return handoff_table(warehouse).read()

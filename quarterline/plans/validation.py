@@ -29,7 +29,9 @@ from quarterline.sources.warehouse import FILING_COLUMNS, Warehouse
 logger = logging.getLogger(__name__)
 
 EXCERPT_LENGTH = 500
-FAILED_DOWNLOAD_COLUMNS = "download_id bigint, symbol string, fetched_at timestamp_ntz, status string"
+FAILED_DOWNLOAD_COLUMNS = (
+    "download_id bigint, symbol string, fetched_at timestamp_ntz, status string"
+)
 
 
 def check_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
@@ -130,10 +132,10 @@ def broken_rules(stored: DataFrame) -> DataFrame:
     """
     bars = with_day(stored)
     names = F.array(*(F.when(broken, name) for name, broken in _row_rules().items()))
-    own = bars.select("bar_id", F.explode(F.array_compact(names)).alias("rule_name"), "ticker")
+    own = bars.select("bar_id", F.explode(names).alias("rule_name"), "ticker")
     dated = bars.where(F.col("bar_date").isNotNull())
     superseded = dated.join(last_bars(dated, ["bar_id"]).select("bar_id"), "bar_id", "left_anti")
-    return own.unionByName(
+    return own.dropna(subset="rule_name").unionByName(
         superseded.select("bar_id", F.lit("superseded").alias("rule_name"), "ticker")
     )
 

@@ -52,6 +52,7 @@ def find_restatements(documents: DataFrame) -> DataFrame:
     """The comparative figures that differ from the number in the filing that they look back to.
 
     Only the few comparatives travel: each goes to the earlier document and is looked up there.
+    Most repeat its text exactly, and only the others are parsed.
     """
     filings, key = current_values(documents), F.col("fact_key")
     is_flow = key.endswith(PRIOR_YEAR_TO_DATE)
@@ -66,14 +67,16 @@ def find_restatements(documents: DataFrame) -> DataFrame:
             F.when(is_flow, F.col("triwulan")).otherwise("TW4").alias("triwulan"),
             key,
             F.concat(concept, F.when(is_flow, YEAR_TO_DATE).otherwise(INSTANT)).alias("first_key"),
-            to_number(F.col("fact_value")).alias("restated_amount"),
+            "fact_value",
         )
     )
     original, restated = F.col("original_amount"), F.col("restated_amount")
     return (
         comparatives.join(filings, list(FILING))
-        .withColumn("original_amount", value_at(F.col("facts"), F.col("first_key")))
-        .withColumn("original_amount", to_number(original))
+        .withColumn("first_value", value_at(F.col("facts"), F.col("first_key")))
+        .where(F.col("first_value") != F.col("fact_value"))
+        .withColumn("original_amount", to_number(F.col("first_value")))
+        .withColumn("restated_amount", to_number(F.col("fact_value")))
         .where(original != restated)
         .select(
             "ticker",

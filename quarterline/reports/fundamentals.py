@@ -15,12 +15,7 @@ from quarterline.functions.facts import (
 )
 from quarterline.functions.numbers import add_amounts, negate, ratio
 from quarterline.functions.periods import FILING, PERIOD, quarter_index, quarter_number
-from quarterline.operators.documents import (
-    current_facts,
-    current_numbers,
-    current_values,
-    filing_documents,
-)
+from quarterline.operators.documents import current_facts, current_numbers, filing_documents
 from quarterline.operators.metrics import metric_amounts, with_sector
 from quarterline.sources.inputs import read_input
 
@@ -80,7 +75,9 @@ def derive_ratios(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debt to equity, net margin, and return on assets and on equity for every filing."""
-    return derive_ratios(filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map"))
+    return derive_ratios(
+        filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map")
+    )
 
 
 def derive_bank_figures(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
@@ -126,6 +123,7 @@ def split_year_to_date(documents: DataFrame) -> DataFrame:
     earlier = {f"ago_{n}": _quarters_ago("ytd_amount", n, "fact_key") for n in (1, 2, 3, 4)}
     ytd, number = F.col("ytd_amount"), quarter_number()
     last_year = F.try_element_at(F.array(*earlier), number)
+    alone = F.try_subtract(ytd, "ago_1")
     trailing = add_amounts(ytd, F.col("last_year"), negate(F.col("ago_4")))
     return (
         flows.withColumns(earlier)
@@ -135,7 +133,7 @@ def split_year_to_date(documents: DataFrame) -> DataFrame:
             *FILING,
             "fact_key",
             ytd,
-            F.when(number == 1, ytd).otherwise(F.try_subtract(ytd, "ago_1")).alias("quarter_amount"),
+            F.when(number == 1, ytd).otherwise(alone).alias("quarter_amount"),
             F.when(number == 4, ytd).otherwise(trailing).alias("trailing_amount"),
         )
     )
@@ -168,7 +166,7 @@ def compare_with_year_ago(amounts: DataFrame) -> DataFrame:
 def metric_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sector metric against the same quarter a year earlier."""
     amounts = metric_amounts(
-        current_values(filing_documents(spark, data_dir)),
+        filing_documents(spark, data_dir),
         read_input(spark, data_dir, "sector_map"),
         read_input(spark, data_dir, "metric_rules"),
     )

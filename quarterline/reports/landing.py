@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.paths import FILING_URL, file_name, filing_url, has_ending, json_name
@@ -189,7 +189,7 @@ def reconcile_tickers(
     for source, rows in sightings.items():
         stacked = stacked.unionByName(rows.withColumn("source", F.lit(source)), True)
 
-    def seen(source: str):
+    def seen(source: str) -> Column:
         return F.count_if(F.col("source") == source)
 
     return stacked.groupBy("ticker").agg(

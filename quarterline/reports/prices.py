@@ -78,21 +78,22 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return compute_returns(closes(dated_bars(spark, data_dir)))
 
 
-def adjust_backwards(daily_closes: DataFrame) -> DataFrame:
-    """Each close in the terms of the ticker's last day: for later splits, and for payouts too."""
-    close = F.col("close_price")
+def _undo_later(amount: Column, factor: Column) -> Column:
+    """An amount per share over the product of a factor on all of the ticker's later days."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("bar_date"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return F.try_divide(amount, F.coalesce(F.product(factor).over(later), F.lit(1.0)))
 
-    def undo(price: Column, factor: Column) -> Column:
-        return F.try_divide(price, F.coalesce(F.product(factor).over(later), F.lit(1.0)))
 
-    for_splits = undo(close, F.col("split"))
+def adjust_backwards(daily_closes: DataFrame) -> DataFrame:
+    """Each close in the terms of the ticker's last day: for later splits, and for payouts too."""
+    close = F.col("close_price")
+    for_splits = _undo_later(close, F.col("split"))
     return daily_closes.select(
         *BAR,
         close,
         for_splits.alias("split_adjusted_close"),
-        undo(for_splits, 1 + F.col("dividend") / close).alias("adjusted_close"),
+        _undo_later(for_splits, 1 + F.col("dividend") / close).alias("adjusted_close"),
     )
 
 
@@ -101,6 +102,31 @@ def adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_backwards(closes(dated_bars(spark, data_dir)))
 
 
+def measure_yields(daily_closes: DataFrame) -> DataFrame:
+    """Per ticker: its last close, and the dividends of the twelve months up to it.
+
+    A dividend paid before a split is divided by it, so that all are per share of today.
+    """
+    last_day = F.max("bar_date").over(Window.partitionBy("ticker"))
+    adjusted = {"dividend": _undo_later(F.col("dividend"), F.col("split")), "as_of": last_day}
+    return (
+        daily_closes.withColumns(adjusted)
+        .where(F.col("bar_date") > F.add_months("as_of", -12))
+        .groupBy("ticker", "as_of")
+        .agg(
+            F.max_by("close_price", "bar_date").alias("close_price"),
+            F.count_if(F.col("dividend") > 0).alias("n_payouts"),
+            F.sum("dividend").alias("dividends"),
+        )
+        .withColumn("dividend_yield", F.col("dividends") / F.col("close_price"))
+    )
+
+
+def dividend_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each share has paid out over its last twelve months, as a fraction of its price."""
+    return measure_yields(closes(dated_bars(spark, data_dir)))
+
+
 def roll_statistics(daily_closes: DataFrame, n_bars: int = ROLLING_BARS) -> DataFrame:
     """Mean, greatest and least close and the standard deviation of growth over the last bars;
     each is null until there are enough of them."""
@@ -183,20 +209,19 @@ def ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_missing_days(bars: DataFrame) -> DataFrame:
     """Per ticker the runs of trading days without a bar, after its first.
 
-    The trading days are those on which any ticker has a bar. That calendar is small, so it is
-    numbered in one task and broadcast; gaps then show as jumps in a ticker's day numbers.
+    The trading days are those on which any ticker has a bar. That calendar is a short list, so it
+    is numbered and broadcast; gaps then show as jumps in a ticker's day numbers.
     """
-    days = bars.select(*BAR).distinct()
-    in_order = Window.orderBy("bar_date")
+    days, dates, place = bars.select(*BAR).distinct(), F.col("dates"), F.col("place")
     calendar = (
-        bars.select("bar_date")
-        .distinct()
+        bars.agg(F.sort_array(F.collect_set("bar_date")).alias("dates"))
+        .select(dates, F.posexplode(dates).alias("place", "bar_date"))
         .select(
             "bar_date",
-            F.row_number().over(in_order.orderBy(F.desc("bar_date"))).alias("days_left"),
-            F.lag("bar_date").over(in_order).alias("day_before"),
-            F.lead("bar_date").over(in_order).alias("from_date"),
-            F.max("bar_date").over(Window.partitionBy()).alias("last_day"),
+            (F.size(dates) - place).alias("days_left"),
+            F.get(dates, place - 1).alias("day_before"),
+            F.get(dates, place + 1).alias("from_date"),
+            F.element_at(dates, -1).alias("last_day"),
         )
     )
     resumed = F.lead("days_left", 1, 0).over(by_day())

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import distinct_keys
 from quarterline.functions.numbers import to_number
 from quarterline.functions.periods import (
     FILING,
@@ -15,12 +14,7 @@ from quarterline.functions.periods import (
     triwulan_of,
 )
 from quarterline.functions.text import strip_or_empty
-from quarterline.operators.documents import (
-    current_documents,
-    current_facts,
-    current_values,
-    filing_documents,
-)
+from quarterline.operators.documents import current_facts, current_keys, filing_documents
 from quarterline.operators.elements import VERSION_KEY, element_facts, filing_elements
 from quarterline.operators.metrics import rule_terms
 from quarterline.sources.inputs import read_input
@@ -77,7 +71,7 @@ def compare_key_use(documents: DataFrame) -> DataFrame:
         counts = rows.groupBy(*PERIOD, *keys).agg(F.count("*").alias("n"))
         return before_and_now(counts.withColumn("quarter", quarter_index()), *keys)
 
-    keyed = current_documents(documents.withColumn("keys", distinct_keys(F.col("facts"))), ["keys"])
+    keyed = current_keys(documents)
     uses = count_by_quarter(keyed.withColumn("fact_key", F.explode("keys")), "fact_key")
     filings = count_by_quarter(documents.select(*FILING).distinct())
     comparable = filings.toDF("quarter", "all_before", "all_now").where("all_before * all_now > 0")
@@ -99,10 +93,12 @@ def fact_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_key_use(filing_documents(spark, data_dir))
 
 
-def measure_rule_coverage(documents: DataFrame, sector_map: DataFrame, rules: DataFrame) -> DataFrame:
+def measure_rule_coverage(
+    documents: DataFrame, sector_map: DataFrame, rules: DataFrame
+) -> DataFrame:
     """Per distinct rule: its sector's filings, those with its key, and those with a number."""
     counts = (
-        rule_terms(current_values(documents), sector_map, rules)
+        rule_terms(documents, sector_map, rules)
         .groupBy(*rules.columns)
         .agg(
             F.count("*").alias("n_filings"),

@@ -56,7 +56,7 @@ def rank_leaders(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
     """
     assets, group = F.col("total_assets"), ["quarter", "sector"]
     filings = current_numbers(documents, {"total_assets": ASSETS}).where(assets > 0)
-    entrants = with_sector(filings, sector_map).withColumn("quarter", quarter_index())
+    entrants = materialize(with_sector(filings, sector_map).withColumn("quarter", quarter_index()))
     leaders = top_places(entrants, group, [assets.desc(), F.col("ticker")], N_LEADERS)
     totals = entrants.groupBy(*group).agg(sum_amounts(assets).alias("sector_assets"))
 
@@ -88,7 +88,9 @@ def rank_leaders(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
 
 def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league table of each sector and quarter by total assets."""
-    return rank_leaders(filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map"))
+    return rank_leaders(
+        filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map")
+    )
 
 
 def place_among_peers(rows: DataFrame, value: str) -> DataFrame:

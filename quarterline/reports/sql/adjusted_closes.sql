@@ -3,4 +3,5 @@ SELECT ticker, bar_date, close_price,
        split_adjusted_close / coalesce(product(1 + dividend / close_price) OVER later, 1)
            AS adjusted_close
 FROM closes
-WINDOW later AS (PARTITION BY ticker ORDER BY bar_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+WINDOW later AS (
+    PARTITION BY ticker ORDER BY bar_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)

@@ -9,5 +9,7 @@ WITH calendar AS (
 )
 SELECT ticker, min(bar_date) AS from_date, max(bar_date) AS to_date, count(*) AS n_missing,
        max(bar_date) = (SELECT max(bar_date) FROM calendar) AS ongoing
-FROM (SELECT *, day_no - row_number() OVER (PARTITION BY ticker ORDER BY day_no) AS run FROM missing)
+FROM (
+    SELECT *, day_no - row_number() OVER (PARTITION BY ticker ORDER BY day_no) AS run FROM missing
+)
 GROUP BY ticker, run

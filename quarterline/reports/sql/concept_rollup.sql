@@ -8,7 +8,8 @@ WITH RECURSIVE paths AS (
 ), reported AS (
     SELECT ticker, tahun, triwulan, regexp_replace(fact_key, '_Current(Instant|Ytd)$', '') AS name,
            first(number ORDER BY ends_with(fact_key, 'Ytd')) AS amount
-    FROM filing_facts WHERE regexp_matches(fact_key, '_Current(Instant|Ytd)$') AND number IS NOT NULL
+    FROM filing_facts
+    WHERE regexp_matches(fact_key, '_Current(Instant|Ytd)$') AND number IS NOT NULL
     GROUP BY ALL
 ), computed AS (
     SELECT ticker, tahun, triwulan, concept AS name, sum(weight * amount) AS computed_amount

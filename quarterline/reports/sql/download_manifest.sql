@@ -1,5 +1,6 @@
 WITH wanted AS (
-    SELECT ticker, tahun, triwulan FROM headed_tickers, (SELECT DISTINCT tahun, triwulan FROM documents)
+    SELECT ticker, tahun, triwulan
+    FROM headed_tickers, (SELECT DISTINCT tahun, triwulan FROM documents)
     EXCEPT SELECT ticker, tahun, triwulan FROM documents
 )
 SELECT ticker, tahun, triwulan,

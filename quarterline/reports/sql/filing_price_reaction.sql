@@ -2,7 +2,8 @@ WITH spans AS (
     SELECT ticker, tahun, triwulan, event_date,
            max(bar_date) FILTER (bar_date BETWEEN event_date - 7 AND event_date - 1) AS base_date,
            max(bar_date) FILTER (bar_date BETWEEN event_date AND event_date + 7) AS end_date
-    FROM (SELECT ticker, tahun, triwulan, min(processed_at)::DATE AS event_date FROM documents GROUP BY ALL)
+    FROM (SELECT ticker, tahun, triwulan, min(processed_at)::DATE AS event_date
+          FROM documents GROUP BY ALL)
     JOIN closes USING (ticker)
     GROUP BY ALL
 )

@@ -18,7 +18,8 @@ SKETCH_COUNTERS = 10_000
 def build_daily_bars(ticks: DataFrame) -> DataFrame:
     """Per ticker and day of trade: open, high, low, close, volume and volume-weighted price."""
     vwap = F.sum(F.col("price") * F.col("quantity")) / F.sum("quantity")
-    return ohlcv(distinct_trades(ticks), ["ticker", trade_day().alias("bar_date")], vwap.alias("vwap"))
+    keys = ["ticker", trade_day().alias("bar_date")]
+    return ohlcv(distinct_trades(ticks), keys, vwap.alias("vwap"))
 
 
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from quarterline.operators.elements import (
     assemble_documents,
     element_facts,
     filing_elements,
-    last_values,
     version_numbers,
     version_sequence,
 )
@@ -141,30 +140,26 @@ def diff_versions(elements: DataFrame) -> DataFrame:
     """Per re-filing and key that differs from the version before: added, removed or changed.
 
     Each fact takes part in two comparisons, as the new side of its own version's and the old side
-    of the next one's. Grouping by comparison brings the sides together without a self-join.
+    of the next one's. One aggregation by comparison finds the last fact of either side, so there
+    is no self-join, and filings with a single version never reach it.
     """
 
-    def side(later: str, earlier: str, value_as: str) -> Column:
-        values = (
-            (F.col("fact_value") if name == value_as else F.lit(None)).alias(name)
-            for name in ("old_value", "new_value")
-        )
-        return F.struct(
-            F.col(later).alias("received_at"), F.col(earlier).alias("previous_at"), *values
-        )
+    def side(later: str, earlier: str, is_new: bool) -> Column:
+        times = F.col(later).alias("received_at"), F.col(earlier).alias("previous_at")
+        return F.struct(*times, F.lit(is_new).alias("is_new"))
+
+    def last_value(on_side: Column) -> Column:
+        return F.max_by("fact_value", F.when(on_side, F.col("pos")))
 
     refiled = version_sequence(elements).where(F.coalesce("previous_at", "next_at").isNotNull())
-    sides = F.array(
-        side("received_at", "previous_at", "new_value"), side("next_at", "received_at", "old_value")
-    )
-    old, new = F.col("old_value"), F.col("new_value")
+    sides = F.array(side("received_at", "previous_at", True), side("next_at", "received_at", False))
+    old, new, is_new = F.col("old_value"), F.col("new_value"), F.col("is_new")
     differing = (
-        last_values(elements)
-        .join(refiled, list(VERSION))
-        .select(*FILING, "fact_key", F.inline(sides))
+        element_facts(elements.join(refiled, list(VERSION)))
+        .select(*FILING, "fact_key", "pos", "fact_value", F.inline(sides))
         .where(F.col("received_at").isNotNull() & F.col("previous_at").isNotNull())
         .groupBy(*VERSION_KEY, "previous_at")
-        .agg(F.max(old).alias("old_value"), F.max(new).alias("new_value"))
+        .agg(last_value(~is_new).alias("old_value"), last_value(is_new).alias("new_value"))
         .where(~old.eqNullSafe(new))
         .withColumn("difference", F.try_subtract(to_number(new), to_number(old)))
     )

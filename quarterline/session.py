@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes a file to each period or month, so larger tasks keep those from being tiny.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # The trades that a stream has seen belong on disk, not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

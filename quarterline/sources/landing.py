@@ -2,6 +2,7 @@
 
 Either comes as a folder of real files, or as a Parquet table that logs each delivered file with
 its content. The table is the better form for millions of small files, and keeps re-deliveries.
+Spark does not read a real file of zero bytes, so that counts as not delivered yet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +63,8 @@ def watch_landing(spark: SparkSession, path: str, **options) -> DataFrame:
     reader = spark.readStream.options(recursiveFileLookup=True, **options)
     if is_table_path(path):
         return with_filing(reader.schema(SCHEMAS["filing_archives"]).parquet(path))
-    return with_filing(_as_landed_files(reader.format("binaryFile").schema(_BINARY_FILE).load(path)))
+    binary_files = reader.format("binaryFile").schema(_BINARY_FILE).load(path)
+    return with_filing(_as_landed_files(binary_files))
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:

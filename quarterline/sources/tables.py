@@ -25,8 +25,7 @@ _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the planner knows to be empty, so that joins with it cost nothing."""
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class _ParquetFolder:

@@ -10,10 +10,13 @@ from collections.abc import Callable
 from pathlib import Path
 
 
+def with_shared(select: str) -> str:
+    """A complete statement from one that uses the shared subqueries."""
+    shared = Path(__file__).with_name("shared.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{select})"
+
+
 def statement_for(query: Callable) -> str | None:
     """The complete statement of a query function's result, or None if it has none."""
     own = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
-    if not own.exists():
-        return None
-    shared = Path(__file__).with_name("shared.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    return with_shared(own.read_text(encoding="utf-8")) if own.exists() else None

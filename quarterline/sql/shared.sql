@@ -3,8 +3,8 @@ WITH
 white_space AS (SELECT '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$' AS edges),
 number_syntax AS (SELECT '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?' AS syntax),
 periods AS (
-    SELECT year::VARCHAR AS tahun, 'TW' || quarter AS triwulan, year * 4 + quarter - 1 AS quarter_no,
-           quarter, year || 'TW' || quarter AS period,
+    SELECT year::VARCHAR AS tahun, 'TW' || quarter AS triwulan,
+           year * 4 + quarter - 1 AS quarter_no, quarter, year || 'TW' || quarter AS period,
            last_day(make_date(year, quarter * 3, 1)) AS period_end
     FROM range(1900, 2100) years(year), range(1, 5) quarters(quarter)
 ),
@@ -114,7 +114,8 @@ bars AS (
 ),
 closes AS (
     SELECT ticker, bar_date, close_price,
-           CASE WHEN isfinite(stock_splits) AND stock_splits > 0 THEN stock_splits ELSE 1 END AS split,
+           CASE WHEN isfinite(stock_splits) AND stock_splits > 0 THEN stock_splits
+                ELSE 1 END AS split,
            CASE WHEN isfinite(dividends) AND dividends > 0 THEN dividends ELSE 0 END AS dividend,
            row_number() OVER days AS bar_no, lag(bar_date) OVER days AS previous_date,
            lag(close_price) OVER days AS previous_close,

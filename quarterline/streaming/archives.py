@@ -74,7 +74,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_filings(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the filing store current: a newer archive replaces a document, a late old one does not."""
+    """Keep the filing store current: a newer archive replaces a document, an older one never."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -86,12 +86,17 @@ def upsert_filings(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return for_each_batch(unpacked, warehouse, "upsert_filings", write)
 
 
+def stored_facts(warehouse: Warehouse) -> DataFrame:
+    """One row per filing and fact key of the store, with the archive that it came from."""
+    facts = warehouse.documents().read().select(*FILING, "archive_id", F.inline("facts"))
+    return facts.select(*FILING, "fact_key", "archive_id", "fact_value")
+
+
 def stream_filing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed files into an empty store; the facts that it holds at the end."""
     warehouse = Warehouse.scratch(spark)
     replay(upsert_filings, warehouse, data_dir, "filing_archives")
-    facts = warehouse.documents().read().select(*FILING, "archive_id", F.inline("facts"))
-    return facts.select(*FILING, "fact_key", "archive_id", "fact_value")
+    return stored_facts(warehouse)
 
 
 def landing_counts(warehouse: Warehouse) -> VersionedTable:

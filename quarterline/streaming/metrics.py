@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quarterline.functions.numbers import AMOUNT, sum_amounts
 from quarterline.functions.periods import FILING, PERIOD, names_filing
-from quarterline.operators.documents import PROCESSING, current_values
+from quarterline.operators.documents import PROCESSING
 from quarterline.operators.metrics import rule_terms
 from quarterline.operators.upsert import if_greater, upsert
 from quarterline.sources.inputs import read_input
@@ -31,16 +31,17 @@ def sector_metric_totals(warehouse: Warehouse) -> VersionedTable:
     """Per period, sector and metric: the filings that have an amount, and their sum."""
     return warehouse.store(
         "sector_metric_totals",
-        f"tahun string, triwulan string, sector string, metric string, n_filings bigint, total {AMOUNT}",
+        "tahun string, triwulan string, sector string, metric string, "
+        f"n_filings bigint, total {AMOUNT}",
     )
 
 
 def _contributions_of(documents: DataFrame, sector_map: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per filing, also for a document without amounts, which must take the old ones back."""
+    """One row per filing, also for a document without amounts, which takes the old ones back."""
     document = [*FILING, *PROCESSING, "sector"]
     amount = F.when(F.col("amount").isNotNull(), F.struct("metric", "amount"))
     return (
-        rule_terms(current_values(documents, PROCESSING), sector_map, rules, "left")
+        rule_terms(documents, sector_map, rules, "left", carry=PROCESSING)
         .groupBy(*document, "metric")
         .agg(sum_amounts(F.col("number")).alias("amount"))
         .groupBy(*document)
@@ -60,7 +61,8 @@ def total_sector_metrics(
 
     def write(batch: DataFrame, _: int) -> None:
         touched = filings.in_partitions(batch.select(*PERIOD).distinct().collect())
-        upsert(filings, _contributions_of(batch, sector_map, rules), FILING, if_greater(*PROCESSING))
+        arrived = _contributions_of(batch, sector_map, rules)
+        upsert(filings, arrived, FILING, if_greater(*PROCESSING))
         fresh = (
             filings.read()
             .where(touched)

@@ -22,13 +22,15 @@ from quarterline.operators.newest import earliest
 from quarterline.operators.trades import TRADING, ohlcv, trade_day, valid_trades
 from quarterline.operators.upsert import if_greater, if_less, upsert
 from quarterline.plans.validation import FAILED_DOWNLOAD_COLUMNS
-from quarterline.sources.files import materialize
+from quarterline.sources.files import materialize, staged
 from quarterline.sources.tables import AppendTable, VersionedTable
 from quarterline.sources.warehouse import MEASURE_COLUMNS, Warehouse
 from quarterline.streaming.running import for_each_batch, replay
 
 BAR_MINUTES = 5
 ALERT_PERCENT = 5
+TICKER_DAY = ("ticker", "trade_date")
+ALERT = (*TICKER_DAY, "direction")
 
 
 def current_bars(warehouse: Warehouse) -> VersionedTable:
@@ -126,24 +128,27 @@ def close_spans(bars: DataFrame) -> DataFrame:
     return materialize(spans.select(*BAR, "close_price", "next_date"))
 
 
-def find_alerts(trades: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per ticker, day and direction the earliest trade over five percent off the previous close."""
-    day = ["ticker", "trade_date"]
-    trades = trades.withColumn("trade_date", trade_day())
+def previous_closes(trades: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per ticker and `trade_date` of the trades the last close before that day, however old."""
     first_day = trades.agg(F.min("trade_date")).scalar()
     states = spans.where(F.col("next_date").isNull() | (F.col("next_date") >= first_day)).select(
-        "ticker", F.col("bar_date").alias("known_on"), F.struct("bar_date", "close_price").alias("state")
-    )
-    previous_closes = as_of_day(trades.select(*day).distinct(), "trade_date", states).select(
-        *day, F.col("state.close_price").alias("previous_close")
+        "ticker",
+        F.col("bar_date").alias("known_on"),
+        F.struct("bar_date", "close_price").alias("state"),
     )
+    known = as_of_day(trades.select(*TICKER_DAY).distinct(), "trade_date", states)
+    return known.select(*TICKER_DAY, F.col("state.close_price").alias("previous_close"))
+
+
+def find_alerts(trades: DataFrame, closes_before: DataFrame) -> DataFrame:
+    """Per ticker, day and direction the earliest trade over five percent off the previous close."""
     scaled, previous = 100 * F.col("price"), F.col("previous_close")
     direction = F.when(scaled > (100 + ALERT_PERCENT) * previous, "up").when(
         scaled < (100 - ALERT_PERCENT) * previous, "down"
     )
-    moved = lookup_join(trades, previous_closes, day, ["trade_id"]).withColumn("direction", direction)
-    alerting = moved.where(F.col("direction").isNotNull())
-    return earliest(alerting, [*day, "direction"], TRADING, [*TRADING, "price", "previous_close"])
+    compared = lookup_join(trades, closes_before, TICKER_DAY, ["trade_id"])
+    alerting = compared.withColumn("direction", direction).dropna(subset="direction")
+    return earliest(alerting, ALERT, TRADING, [*TRADING, "price", "previous_close"])
 
 
 def raise_alerts(ticks: DataFrame, warehouse: Warehouse, spans: DataFrame) -> DataStreamWriter:
@@ -152,11 +157,13 @@ def raise_alerts(ticks: DataFrame, warehouse: Warehouse, spans: DataFrame) -> Da
     The earliest trade stays the earliest however often it is resent, so this needs no state.
     """
 
-    def write(batch: DataFrame, _: int) -> None:
-        keys = ["ticker", "trade_date", "direction"]
-        upsert(price_alerts(warehouse), find_alerts(batch, spans), keys, if_less(*TRADING))
+    def write(trades: DataFrame, _: int) -> None:
+        with staged(previous_closes(trades, spans)) as closes_before:
+            alerts = find_alerts(trades, closes_before)
+            upsert(price_alerts(warehouse), alerts, ALERT, if_less(*TRADING))
 
-    return for_each_batch(valid_trades(ticks), warehouse, "price_alerts", write)
+    dated = valid_trades(ticks).withColumn("trade_date", trade_day())
+    return for_each_batch(dated, warehouse, "price_alerts", write)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,4 +6,5 @@ SELECT * FROM (
     FROM trades t ASOF JOIN closes c ON t.ticker = c.ticker AND trade_date > bar_date
 )
 WHERE direction IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY ticker, trade_date, direction ORDER BY traded_at, trade_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY ticker, trade_date, direction ORDER BY traded_at, trade_id) = 1

@@ -15,7 +15,8 @@ NAN, INF = float("nan"), float("inf")
 
 TICKERS = ["AAA", "aaa", "BNKA", "BNKB", "FIN", "INS", "A B", "Z.JK", "\u00c9", "\U0001f4c8", "50%"]
 PERIODS = [(str(year), f"TW{q}") for year in (2023, 2024) for q in (1, 2, 3, 4)] + [("2025", "TW1")]
-BAD_PERIODS = [("2024", "Audit"), ("24", "TW1"), ("2100", "TW1"), ("2024", "tw1"), ("2024\n", "TW1")]
+BAD_PERIODS = [("2024", "Audit"), ("24", "TW1"), ("2100", "TW1")]
+BAD_PERIODS += [("2024", "tw1"), ("2024\n", "TW1")]
 
 NUMBERS = ["0", "1", "1.0", "+1", "7", "-7", "100", "700", "0.07", "1e2", "2.5E3", "5.", ".5", "-0"]
 NUMBERS += [" 42 ", "\u00a042\u3000", "\n\t9\r\n", "0.00005", "-0.00004", "123456789012345678.9"]
@@ -25,7 +26,8 @@ NOT_NUMBERS += ['say "\\n" \\', "two\nlines\u2028", "\U0001f600", "9" * 35]
 BALANCES = ["TotalAssets", "TotalLiabilities", "TotalEquity", "SharesOutstanding", "CashOnHand"]
 BALANCES += ["LoansGross", "LoanLossAllowance", "DemandDeposits", "TimeDeposits", "BondsIssued"]
 FLOWS = ["TotalRevenue", "NetProfit", "InterestIncome", "InterestExpense", "ExplanatoryNote"]
-CONCEPTS = [(name, "CurrentInstant") for name in BALANCES] + [(name, "CurrentYtd") for name in FLOWS]
+CONCEPTS = [(name, "CurrentInstant") for name in BALANCES]
+CONCEPTS += [(name, "CurrentYtd") for name in FLOWS]
 CONCEPTS += [("TotalAssets", "PriorYearEndInstant"), ("NetProfit", "PriorYtd")]
 CONCEPTS += [("CashOnHand", "CurrentYtd"), ("totalassets", "CurrentInstant")]
 CONCEPTS += [("A_B", "C"), ("A", "B_C"), ("A", " C"), ("TotalRevenue_Segment1", "CurrentYtd")]
@@ -71,7 +73,8 @@ def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 def _ticker_lines() -> list[tuple]:
     lines = ["\ufeffAAA", " aaa\u00a0,x", '"BNKA",x', '"FIN', "", ",none", '" A B "x"', "AAA", "\t"]
-    lines += ["Z.JK", "\u00c9", "\U0001f4c8", "50%", "NODATA", '"C,D"', ' "E"', "#F", "\ufeff\ufeffG"]
+    lines += ["Z.JK", "\u00c9", "\U0001f4c8", "50%", "NODATA"]
+    lines += ['"C,D"', ' "E"', "#F", "\ufeff\ufeffG"]
     lists = {"daily.csv": ["\ufeffemiten", *lines], "more.csv": ["", "AAA", "emiten"]}
     lists |= {"market.csv": ["BNKB", *lines[:12]], "only_header.csv": ["INS"]}
     return [
@@ -115,14 +118,22 @@ def _instance(rng: random.Random, ticker: str) -> bytes:
             + [f"<![CDATA[{text}]]>", f"{text}<!-- c -->5", f"{text}<?pi?>&#49;", "&lt;b&gt;"]
             + [f'{text}<b:In contextRef="CurrentYtd">2</b:In>tail', "<i/>late"]
         )
-        prefix, attribute = rng.choice(["a:", "b:", ""]), rng.choice(["contextRef"] * 9 + ["a:contextRef"])
-        return f'<{prefix}{name} {attribute}="{rng.choice([ref] * 12 + [""])}">{body}</{prefix}{name}>'
+        tag = rng.choice(["a:", "b:", ""]) + name
+        attribute = rng.choice(["contextRef"] * 9 + ["a:contextRef"])
+        return f'<{tag} {attribute}="{rng.choice([ref] * 12 + [""])}">{body}</{tag}>'
 
     def context(id_: str) -> str:
-        day = rng.choice(["2025-03-31", " 2024-02-29\n", "2023-02-29", "2025-3-31", "", "0000-01-01"])
-        period = rng.choice([f"<instant>{day}</instant>", f"<a:startDate>{day}</a:startDate><endDate/>"])
-        entity = rng.choice([f"<e><b:identifier> {ticker} </b:identifier></e>", "<identifier/>", ""])
-        return f'<a:context id="{id_}">{entity}<p>{period}</p><identifier>X</identifier></a:context>'
+        day = rng.choice(
+            ["2025-03-31", " 2024-02-29\n", "2023-02-29", "2025-3-31", "", "0000-01-01"]
+        )
+        period = rng.choice(
+            [f"<instant>{day}</instant>", f"<a:startDate>{day}</a:startDate><endDate/>"]
+        )
+        entity = rng.choice(
+            [f"<e><b:identifier> {ticker} </b:identifier></e>", "<identifier/>", ""]
+        )
+        body = f"{entity}<p>{period}</p><identifier>X</identifier>"
+        return f'<a:context id="{id_}">{body}</a:context>'
 
     parts = [element(*concept) for concept in rng.choices(CONCEPTS, k=rng.choice([0, 25, 25, 40]))]
     parts += [context(rng.choice(["CurrentInstant", "CurrentYtd", "Unused", ""])) for _ in range(4)]
@@ -182,10 +193,13 @@ def _archives(rng: random.Random) -> list[tuple]:
 def _json_files(rng: random.Random) -> list[tuple]:
     def document() -> str:
         ticker, tahun, triwulan = _filing(rng)
-        facts = {f"{n}_{c}": {"value": _value(rng), "context": c, "name": n} for n, c in CONCEPTS[:4]}
+        facts = {
+            f"{n}_{c}": {"value": _value(rng), "context": c, "name": n} for n, c in CONCEPTS[:4]
+        }
         facts |= rng.choice([{}, {}, {"": None}, {"Odd": [1]}, {"TotalAssets_CurrentInstant": "5"}])
         moment = rng.choice(MOMENTS).isoformat()
-        odd_times = [moment + "Z", "2025-02-30T00:00:00", "2025-01-01T24:00:00", moment[:10], 5, None]
+        odd_times = [moment + "Z", "2025-02-30T00:00:00", "2025-01-01T24:00:00"]
+        odd_times += [moment[:10], 5, None]
         members = {
             "file_info": rng.choice([{"file_size": 1}, {"file_size": "large"}, None, []]),
             "ticker": rng.choice([ticker] * 12 + [None, 5, [ticker]]),
@@ -205,14 +219,16 @@ def _json_files(rng: random.Random) -> list[tuple]:
     good = plain % (assets % 1)
     texts += [None, "", " ", "null", "5", '"text"', "{}", f" \n{good}\t", f"[{good}]", good[:-1]]
     texts += [good + good, f"{good},{good}", good + "]", good + " x", good.replace('"', "'")]
-    texts += ["\ufeff" + good, plain % '"a": NaN', plain % '"a": 01', plain % '"a": "\n"', plain % ","]
+    texts += ["\ufeff" + good, plain % '"a": NaN', plain % '"a": 01']
+    texts += [plain % '"a": "\n"', plain % ","]
     texts += [plain % f"{assets % 1}, {assets % 2}", plain % '"a": {"value": "1", "value": "2"}']
     texts += [plain % '"TotalAssets_CurrentInstant": {"value": "1", "value": "2"}']
     return [(file_id, "AAA.json", text) for file_id, text in enumerate(texts)]
 
 
 def _downloads(rng: random.Random) -> list[tuple]:
-    symbols = [f"{ticker}.JK" for ticker in TICKERS] * 3 + [".JK", "AAA", "AAA.jk", "AAA.JK ", "Z.JK"]
+    symbols = [f"{ticker}.JK" for ticker in TICKERS] * 3
+    symbols += [".JK", "AAA", "AAA.jk", "AAA.JK ", "Z.JK"]
     rows = [
         (
             download_id,
@@ -270,13 +286,15 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     ]
     links = "Liquid:CashOnHand:1 Liquid:TimeDeposits:1 Net:LoansGross:1 Net:LoanLossAllowance:-1"
     links += " TotalAssets:Liquid:1 TotalAssets:Net:1 TotalAssets:CashOnHand:-1 Net:Liquid:-1"
-    links += " Loop:Loop:1 Ring1:Ring2:1 Ring2:Ring1:1 Ring2:NetProfit:1 Feeder:Ring1:1 Feeder:Net:1"
+    links += " Loop:Loop:1 Ring1:Ring2:1 Ring2:Ring1:1 Ring2:NetProfit:1"
+    links += " Feeder:Ring1:1 Feeder:Net:1"
     links += " Deep0:TotalAssets:1" + "".join(f" Deep{n + 1}:Deep{n}:-1" for n in range(6))
+    triples = (link.split(":") for link in links.split())
     return {
         "ticker_lines": _ticker_lines(),
         "sector_map": list(sectors.items()),
         "metric_rules": rules + rules[:4],
-        "concept_links": [(*link.split(":")[:2], int(link.split(":")[2])) for link in links.split()],
+        "concept_links": [(parent, child, int(weight)) for parent, child, weight in triples],
         "filing_archives": _archives(rng),
         "xbrl_elements": _elements(rng),
         "filing_docs": _documents(rng),

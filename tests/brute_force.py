@@ -52,7 +52,7 @@ def _named(filing: tuple | None) -> dict:
 
 def _filing(ticker: object, tahun: object, triwulan: object) -> tuple | None:
     texts = all(isinstance(part, str) for part in (ticker, tahun, triwulan))
-    valid = texts and ticker and re.fullmatch(r"(19|20)\d\d/TW[1-4]", f"{tahun}/{triwulan}", re.ASCII)
+    valid = texts and ticker and re.fullmatch("(19|20)[0-9]{2}/TW[1-4]", f"{tahun}/{triwulan}")
     return (ticker, tahun, triwulan) if valid else None
 
 
@@ -61,7 +61,8 @@ def _listed(data_dir: str, headed: bool = True) -> set[str]:
     for row in read_rows(data_dir, "ticker_lines"):
         line = row["line_text"].removeprefix("\ufeff")
         if row["headed"] == headed and (row["line_no"] > 1 or not headed):
-            tickers.add((line.split('"')[1] if line.startswith('"') else line.split(",")[0]).strip())
+            field = line.split('"')[1] if line.startswith('"') else line.split(",")[0]
+            tickers.add(field.strip())
     return tickers - {""}
 
 
@@ -326,7 +327,9 @@ def stream_archive_ingest(data_dir):
         return {"n_facts": len(values), "n_numbers": len(values) - values.count(None)}
 
     return [
-        {"archive_id": file["archive_id"], "status": file["status"]} | _named(file["filing"]) | counts(file)
+        {"archive_id": file["archive_id"], "status": file["status"]}
+        | _named(file["filing"])
+        | counts(file)
         for file in _files(data_dir)
     ]
 
@@ -369,7 +372,8 @@ def filing_json_import(data_dir):
             row |= _named(filing) | {"status": "superseded"}
             row["processed_at"] = _parsed(moment, time_pattern, dt.datetime.fromisoformat)
             row["n_facts"] = len(facts) if isinstance(facts, dict) else 0
-            row["total_assets"] = number(member(member(facts, "TotalAssets_CurrentInstant"), "value"))
+            assets = member(facts, "TotalAssets_CurrentInstant")
+            row["total_assets"] = number(member(assets, "value"))
         elif isinstance(document, dict):
             row["status"] = "no_filing"
     good = [row for row in rows if row["ticker"]]

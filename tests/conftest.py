@@ -3,29 +3,35 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from quarterline.session import start_session
 from quarterline.sources.warehouse import Warehouse
 from tests import awkward
+from tests.market import write_market
 from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+def spark(tmp_path_factory):
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": 8,
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": False,
         # A zone with daylight saving time shows up any result that depends on the zone.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = start_session("tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def sources(tmp_path):
+    return write_market(tmp_path)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -54,3 +60,13 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "large_dir"])
+def market_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", params=["large_dir", "awkward_dir"])
+def any_size_dir(request):
+    return request.getfixturevalue(request.param)

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from quarterline.functions.facts import FACT_FIELDS
 from quarterline.sources.inputs import SCHEMAS, input_path
@@ -32,6 +32,10 @@ _ARROW_TYPES = {
     "array": _FACT_LIST,
 }
 
+# Settings under which small data takes the paths that large data would.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows, given as tuples in the order of the input table's columns."""
@@ -65,6 +69,15 @@ def collect(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
 
+def rows_of(table, *columns: str) -> list[Row]:
+    """A warehouse table's rows, sorted; all of its columns unless some are named."""
+    return sorted(table.read().select(*columns or "*").collect())
+
+
+def data_files(folder: str) -> list[Path]:
+    return sorted(file for file in Path(folder).rglob("*.parquet") if file.is_file())
+
+
 def zip_bytes(*members: tuple[str, bytes | str]) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

@@ -4,25 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterline.catalog import all_queries
-from quarterline.sql import statement_for
-from tests import brute_force
-from tests.tables import assert_same_rows, run_sql
+from tests.expected import expected_rows, is_exact
+from tests.tables import assert_same_rows
 
 QUERIES = all_queries()
-WITH_STATEMENT = [name for name, query in QUERIES.items() if statement_for(query)]
-WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]
 
 
-@pytest.mark.parametrize("name", WITH_STATEMENT)
-def test_query_returns_what_its_statement_says(spark, data_dir, name):
-    expected = run_sql(statement_for(QUERIES[name]), data_dir)
-    assert expected, "the data should give the query something to find"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
-
-
-@pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    expected, actual = getattr(brute_force, name)(data_dir), QUERIES[name](spark, data_dir)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if is_exact(query)])
+def test_query_returns_the_expected_rows(spark, data_dir, name):
+    expected, actual = expected_rows(QUERIES[name], data_dir), QUERIES[name](spark, data_dir)
     assert expected, "the data should give the query something to find"
     if "error" in actual.columns:
         assert actual.where(F.col("error").isNull() != (F.col("status") == "ok")).isEmpty()

@@ -8,21 +8,25 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from quarterline.catalog import all_queries
-from quarterline.functions.periods import Period
+from quarterline.functions.periods import Period, names_filing
+from quarterline.operators.bars import with_day
 from quarterline.plans import daily_bars, json_files, price_history, quarterly, sync
 from quarterline.plans.extract import extract
 from quarterline.plans.load import load, published_table
 from quarterline.plans.standalone import ingest_market
+from quarterline.plans.store import import_documents
 from quarterline.plans.transform import handoff_table, transform
 from quarterline.session import start_session
 from quarterline.sources.database import ConnectedDatabase, Database, FolderDatabase
+from quarterline.sources.inputs import watch_table
 from quarterline.sources.landing import read_json_files, watch_landing
 from quarterline.sources.warehouse import Sources, Warehouse
-from quarterline.streaming.archives import upsert_filings
-from quarterline.streaming.running import run_available
+from quarterline.streaming import archives, metrics, prices
+from quarterline.streaming.running import run_available, run_every
 
 INPUTS = [field.name for field in dataclasses.fields(Sources)]
 
@@ -44,6 +48,15 @@ class Run(NamedTuple):
     def json_folder(self) -> str:
         return self.json_dir or self.warehouse.path("json")
 
+    def read(self, table: str) -> DataFrame:
+        return self.sources.read(self.warehouse.spark, table)
+
+    def watch(self, table: str) -> DataFrame:
+        return watch_table(self.warehouse.spark, self.sources.path(table), table)
+
+    def watch_landing(self) -> DataFrame:
+        return watch_landing(self.warehouse.spark, self.sources.path("landing"))
+
 
 def _quarter(run: Run) -> None:
     """Extract, transform and load the quarter that is reported on the run date."""
@@ -76,12 +89,6 @@ def _ingest_market(run: Run) -> None:
     ingest_market(run.warehouse, run.sources, run.date, run.json_folder)
 
 
-def _ingest_new(run: Run) -> None:
-    """Stream the files that have landed since the last call into the store."""
-    landed = watch_landing(run.warehouse.spark, run.sources.path("landing"))
-    run_available(upsert_filings(landed, run.warehouse))
-
-
 def _export_json(run: Run) -> None:
     """Save all stored documents as JSON lines."""
     json_files.export_documents(run.warehouse.documents().read(), run.json_folder)
@@ -93,6 +100,11 @@ def _import_json(run: Run) -> None:
     json_files.restore_documents(run.warehouse, saved)
 
 
+def _import_documents(run: Run) -> None:
+    """Take the documents of an earlier store over."""
+    import_documents(run.warehouse, run.read("filing_docs").where(names_filing()))
+
+
 def _day(run: Run) -> None:
     """Append each listed ticker's latest price bar."""
     daily_bars.run_day(run.warehouse, run.sources, run.date)
@@ -110,8 +122,7 @@ def _compact(run: Run) -> None:
 
 def _merge_corrections(run: Run) -> None:
     """Merge late and revised downloads into the price history."""
-    downloads = run.sources.read(run.warehouse.spark, "bar_downloads")
-    price_history.merge_corrections(run.warehouse, downloads)
+    price_history.merge_corrections(run.warehouse, run.read("bar_downloads"))
 
 
 def _sync(run: Run) -> None:
@@ -128,9 +139,9 @@ JOBS: dict[str, Callable[[Run], None]] = {
     "load": _load,
     "backfill": _backfill,
     "ingest-market": _ingest_market,
-    "ingest-new": _ingest_new,
     "export-json": _export_json,
     "import-json": _import_json,
+    "import-documents": _import_documents,
     "day": _day,
     "catch-up": _catch_up,
     "compact": _compact,
@@ -139,6 +150,27 @@ JOBS: dict[str, Callable[[Run], None]] = {
 }
 
 
+def _sector_totals(run: Run) -> DataStreamWriter:
+    formulas = run.read("sector_map"), run.read("metric_rules")
+    return metrics.total_sector_metrics(run.watch("filing_docs"), run.warehouse, *formulas)
+
+
+def _alerts(run: Run) -> DataStreamWriter:
+    spans = prices.close_spans(with_day(run.read("stored_bars")).dropna(subset="bar_date"))
+    return prices.raise_alerts(run.watch("trade_ticks"), run.warehouse, spans)
+
+
+STREAMS: dict[str, Callable[[Run], DataStreamWriter]] = {
+    "facts": lambda run: archives.ingest_archives(run.watch_landing(), run.warehouse),
+    "filings": lambda run: archives.upsert_filings(run.watch_landing(), run.warehouse),
+    "landing-counts": lambda run: archives.monitor_landing(run.watch_landing(), run.warehouse),
+    "sector-totals": _sector_totals,
+    "daily-bars": lambda run: prices.upsert_bars(run.watch("bar_downloads"), run.warehouse),
+    "intraday": lambda run: prices.build_intraday_bars(run.watch("trade_ticks"), run.warehouse),
+    "alerts": _alerts,
+}
+
+
 def _job_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--warehouse", required=True, help="the folder of the jobs' tables")
@@ -159,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         commands.add_parser(name, parents=[_job_options()], help=job.__doc__)
+    stream = commands.add_parser("stream", parents=[_job_options()], help="Run a streaming job.")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help='such as "5 minutes"; default: catch up once and stop')
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a folder of input tables.")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -176,7 +211,13 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         database = FolderDatabase(spark, warehouse.path("collections"))
     sources = dataclasses.replace(defaults, **given)
-    JOBS[args.command](Run(warehouse, sources, args.run_date, args.json_dir, database))
+    run = Run(warehouse, sources, args.run_date, args.json_dir, database)
+    if args.command != "stream":
+        JOBS[args.command](run)
+    elif args.every:
+        run_every(STREAMS[args.name](run), args.every)
+    else:
+        run_available(STREAMS[args.name](run))
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,9 +5,15 @@ without a key are ignored, and of entries with one key the last counts. These fu
 inside the row, so reading a document's facts never costs a shuffle.
 """
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+KeyTest = Callable[[Column], Column]
+
 FACT_FIELDS = ("fact_key", "fact_name", "context_ref", "fact_value")
 
 # How the keys of a balance at the period's end, and of a flow over the year so far, end.
@@ -32,6 +38,11 @@ def fact_key(name: Column, context_ref: Column) -> Column:
     return F.concat(name, F.lit("_"), context_ref)
 
 
+def ending_in(*contexts: str) -> KeyTest:
+    """A test for the keys that have one of these endings."""
+    return lambda key: reduce(operator.or_, map(key.endswith, contexts))
+
+
 def fact_entry(name: Column, context_ref: Column, value: Column) -> Column:
     """One entry of a list of facts."""
     fields = (fact_key(name, context_ref), name, context_ref, value)

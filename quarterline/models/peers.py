@@ -34,11 +34,11 @@ def latest_profiles(documents: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame) -> KMeansModel:
-    """K-means from the first seed that leaves no cluster empty, if there is one."""
+    """K-means from the first seed that uses every cluster, or has no points left to part."""
     kmeans = KMeans(k=N_CLUSTERS, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
     for seed in SEEDS:
         model = kmeans.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if all(model.summary.clusterSizes) or model.summary.trainingCost < TOLERANCE**2:
             break
     return model
 

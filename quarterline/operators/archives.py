@@ -121,6 +121,24 @@ def of_tickers(landed: DataFrame, tickers: DataFrame, keep_strays: bool = False)
     return marked.where(F.col("_listed") | F.col("ticker").isNull()).drop("_listed")
 
 
+def account_for_filings(expected: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """Per expected filing the `outcome`: loaded, its newest file's failure, or no_download."""
+    deciding = newest(
+        unpacked.withColumn("ok", is_ok()),
+        FILING,
+        ["ok", *ARRIVAL],
+        ["status", "archive_id"],
+        n_files=F.count("*"),
+        n_failed=F.count_if(~F.col("ok")),
+    )
+    outcome = F.when(is_ok(), "loaded").otherwise(F.coalesce("status", F.lit("no_download")))
+    return (
+        expected.join(deciding, list(FILING), "left")
+        .select(*FILING, outcome.alias("outcome"), "archive_id", "n_files", "n_failed")
+        .fillna(0, ["n_files", "n_failed"])
+    )
+
+
 def stripped_facts(elements: Column) -> Column:
     """An instance's facts in document order, values stripped and empty if there is no text."""
     return F.transform(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import distinct_facts, distinct_keys, value_at
+from quarterline.functions.facts import KeyTest, distinct_facts, distinct_keys, value_at
 from quarterline.functions.numbers import to_number
 from quarterline.functions.periods import FILING, names_filing
 from quarterline.operators.newest import newest
@@ -25,17 +25,17 @@ def current_documents(documents: DataFrame, columns: Sequence[str] | None = None
 
 
 def current_values(
-    documents: DataFrame, carry: Sequence[str] = (), keys: Sequence[str] | None = None
+    documents: DataFrame, carry: Sequence[str] = (), keep: KeyTest | None = None
 ) -> DataFrame:
     """Each filing's newest `facts`, and the columns named in `carry`.
 
-    Before they are shuffled, the facts are cut down to key and value, and to the given `keys`.
+    Before they are shuffled, the facts are cut down to key and value, and to the keys to `keep`.
     """
     pairs = F.arrays_zip(
         F.col("facts.fact_key").alias("fact_key"), F.col("facts.fact_value").alias("fact_value")
     )
-    if keys is not None:
-        pairs = F.filter(pairs, lambda pair: pair["fact_key"].isin(*keys))
+    if keep:
+        pairs = F.filter(pairs, lambda pair: keep(pair["fact_key"]))
     return current_documents(documents.withColumn("facts", pairs), ["facts", *carry])
 
 
@@ -50,9 +50,9 @@ def explode_facts(documents: DataFrame) -> DataFrame:
     return documents.select(*others, F.inline(distinct_facts(F.col("facts"))))
 
 
-def current_facts(documents: DataFrame) -> DataFrame:
+def current_facts(documents: DataFrame, keep: KeyTest | None = None) -> DataFrame:
     """One row per filing and key of its newest document: fact_key, fact_value and `number`."""
-    facts = explode_facts(current_values(documents))
+    facts = explode_facts(current_values(documents, keep=keep))
     return facts.withColumn("number", to_number(F.col("fact_value")))
 
 

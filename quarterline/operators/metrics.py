@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import value_at
+from quarterline.functions.facts import KeyTest, value_at
 from quarterline.functions.numbers import sum_amounts, to_number
 from quarterline.functions.periods import FILING, PERIOD
 from quarterline.operators.documents import current_values
@@ -50,11 +50,13 @@ def with_sector(rows: DataFrame, sector_map: DataFrame) -> DataFrame:
     return mapped.withColumn("sector", F.coalesce("sector", F.lit(OTHER_SECTOR)))
 
 
-def _listed_keys(rules: DataFrame) -> list[str] | None:
-    """The keys that the rules use; None, which keeps all facts, if they are too many to list."""
+def _used_by(rules: DataFrame) -> KeyTest | None:
+    """A test for the rules' keys; None, which keeps all facts, if they are too many to list."""
     listed = rules.select("fact_key").take(_MAX_LISTED_RULES + 1)
-    keys = {row.fact_key for row in listed} - {None}
-    return sorted(keys) if len(listed) <= _MAX_LISTED_RULES else None
+    if len(listed) > _MAX_LISTED_RULES:
+        return None
+    keys = sorted({row.fact_key for row in listed} - {None})
+    return lambda key: key.isin(keys)
 
 
 def rule_terms(
@@ -70,7 +72,7 @@ def rule_terms(
     there. With `how="left"`, a filing whose sector has no rule gives one row with a null metric.
     """
     facts, key = F.col("facts"), F.col("fact_key")
-    filings = with_sector(current_values(documents, carry, _listed_keys(rules)), sector_map)
+    filings = with_sector(current_values(documents, carry, _used_by(rules)), sector_map)
     paired = lookup_join(filings, rules.distinct(), ["sector"], FILING, how)
     looked_up = paired.withColumns(
         {"present": F.array_contains(facts["fact_key"], key), "number": value_at(facts, key)}

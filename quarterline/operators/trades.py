@@ -1,7 +1,9 @@
 """Individual trades, and bars built from them. Works on tables and on streams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,20 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
     return valid_trades(ticks).distinct()
 
 
+def without_nearby_copies(trades: DataFrame) -> DataFrame:
+    """Drop the copies of a trade that are read together with it, without a shuffle.
+
+    A stream's `dropDuplicates` has no such step of its own, and would send every copy of a trade
+    that was resent very often to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["trade_id"], return_index=True)[1])
+
+    return trades.mapInArrow(first_of_each, trades.schema)
+
+
 def trade_day() -> Column:
     """The calendar day on which a trade was made, however late it arrived."""
     return F.col("traded_at").cast("date")

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.facts import FACT_FIELDS
 from quarterline.functions.periods import FILING, PERIOD, Period
-from quarterline.operators.archives import archive_documents, of_tickers, open_archives
+from quarterline.operators.archives import (
+    account_for_filings,
+    archive_documents,
+    of_tickers,
+    open_archives,
+)
 from quarterline.operators.upsert import UpsertCounts, if_different, upsert
 from quarterline.plans.extract import QUARTERLY_RUN_DATE
 from quarterline.plans.json_files import export_documents
-from quarterline.reports.landing import account_for_filings
 from quarterline.sources.files import materialize
 from quarterline.sources.landing import read_landing
 from quarterline.sources.tables import Table, VersionedTable

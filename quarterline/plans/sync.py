@@ -6,10 +6,9 @@ number of documents that it wrote to each collection.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterline.functions.periods import (
@@ -22,7 +21,7 @@ from quarterline.functions.periods import (
     month_label,
     names_filing,
 )
-from quarterline.functions.prices import bar_id
+from quarterline.functions.prices import BAR, bar_day, bar_id
 from quarterline.operators.bars import MEASURE_NAMES, MEASURES, last_bars, with_default_actions
 from quarterline.operators.metrics import metric_table
 from quarterline.plans.json_files import SAVED_DOCUMENT, as_saved_documents, from_saved_documents
@@ -34,27 +33,18 @@ from quarterline.sources.warehouse import Sources, Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _write_collections(
-    database: Database,
-    documents: DataFrame,
-    collection: Column,
-    mode: str,
-    prepare: Callable[[DataFrame, str], DataFrame] = lambda part, name: part,
+def _publish(
+    database: Database, documents: DataFrame, collection: Column, mode: str
 ) -> dict[str, int]:
-    """Write each document to the collection that it names, after `prepare(part, name)`.
+    """Write each document to the collection that it names. The calendar bounds their number.
 
-    A connector writes one collection at a time. The documents are therefore computed once into
-    folders by collection, and each write reads its own. The calendar bounds their number.
+    A connector writes one collection at a time, so the documents are first computed into folders
+    by collection. No collection is touched before all of them are ready.
     """
-    found, counts = Observation(), {}
     named = documents.withColumn("collection", collection).hint("rebalance", "collection")
-    observed = named.observe(found, F.collect_set("collection").alias("names"))
-    with staged(observed, partition_by=["collection"]) as parts:
-        for name in sorted(found.get["names"]):
-            part = prepare(parts.where(F.col("collection") == name).drop("collection"), name)
-            written = Observation()
-            database.write(part.observe(written, F.count("*").alias("rows")), name, mode)
-            counts[name] = written.get["rows"]
+    with staged(named, partition_by=["collection"]) as ready:
+        counts = dict(sorted(ready.groupBy("collection").count().collect()))
+        database.write(ready, list(counts), mode)
     logger.info("documents written per collection: %s", counts or "none")
     return counts
 
@@ -62,15 +52,17 @@ def _write_collections(
 def publish_filings(database: Database, documents: DataFrame) -> dict[str, int]:
     """Replace the raw collections of the documents' quarters. Give one document per filing."""
     saved = as_saved_documents(documents).withColumn("_id", F.concat_ws(" ", *FILING))
-    return _write_collections(database, saved, F.format_string(SOURCE_NAME, *PERIOD), "overwrite")
+    return _publish(database, saved, F.format_string(SOURCE_NAME, *PERIOD), "overwrite")
 
 
 def read_filings(database: Database, periods: Sequence[Period]) -> DataFrame:
-    """The documents in the raw collections of one or more quarters, in the store's shape."""
-    schema = f"_id string, {SAVED_DOCUMENT}"
-    parts = (database.read(p.source_name, schema).where(p.matches()) for p in periods)
-    saved = reduce(DataFrame.unionByName, parts).where(names_filing())
-    return from_saved_documents(saved).withColumn("doc_id", F.xxhash64("_id")).drop("_id")
+    """The filings in the quarters' raw collections, in the store's shape."""
+    names = [period.source_name for period in periods]
+    saved = database.read(names, f"_id string, {SAVED_DOCUMENT}").where(
+        names_filing() & (F.col("collection") == F.format_string(SOURCE_NAME, *PERIOD))
+    )
+    documents = from_saved_documents(saved).withColumn("doc_id", F.xxhash64("_id"))
+    return documents.drop("_id", "collection")
 
 
 def sync_filings(warehouse: Warehouse, database: Database, period: Period) -> dict[str, int]:
@@ -89,15 +81,13 @@ def publish_metrics(
     The ids start with the issuer, so a collection's index is in that order. A quarter without raw
     filings keeps the metrics that it has.
     """
-    if not periods:
-        return {}
     metrics = metric_table(
         read_filings(database, periods),
         sources.read(database.spark, "sector_map"),
         sources.read(database.spark, "metric_rules"),
     )
     keyed = metrics.withColumn("_id", F.concat_ws(" ", "emiten", *PERIOD))
-    return _write_collections(database, keyed, F.format_string(TARGET_NAME, *PERIOD), "overwrite")
+    return _publish(database, keyed, F.format_string(TARGET_NAME, *PERIOD), "overwrite")
 
 
 def publish_bars(database: Database, bars: DataFrame) -> dict[str, int]:
@@ -106,16 +96,15 @@ def publish_bars(database: Database, bars: DataFrame) -> dict[str, int]:
     Bars are matched by ticker and day, so those that others stored under any id count too.
     """
     day = F.col("bar_date")
-    documents = with_default_actions(last_bars(bars, MEASURES)).select(
+    months = bars.select(F.trunc(day, "month").alias("bar_date")).distinct()
+    names = [name for (name,) in months.select(month_label(day)).collect()]
+    stored = database.read(names, "ticker string, Date string")
+    stored_days = stored.select("ticker", bar_day(F.col("Date")).alias("bar_date")).distinct()
+    missing = last_bars(bars, MEASURES).join(stored_days, list(BAR), "left_anti")
+    documents = with_default_actions(missing).select(
         bar_id(F.col("ticker"), day).alias("_id"),
         iso_midnight(day).alias("Date"),
         *(F.col(measure).alias(name) for measure, name in zip(MEASURES, MEASURE_NAMES)),
         "ticker",
     )
-
-    def not_stored(part: DataFrame, name: str) -> DataFrame:
-        stored = database.read(name, "ticker string, Date string")
-        days = stored.select("ticker", iso_midnight(F.substring("Date", 1, 10)).alias("Date"))
-        return part.join(days.distinct(), ["ticker", "Date"], "left_anti").select(*part.columns)
-
-    return _write_collections(database, documents, month_label(F.col("Date")), "append", not_stored)
+    return _publish(database, documents, month_label(F.col("Date")), "append")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import INSTANT, YEAR_TO_DATE, value_at
+from quarterline.functions.facts import INSTANT, YEAR_TO_DATE, ending_in
 from quarterline.functions.numbers import magnitude, sum_amounts, to_number
 from quarterline.functions.periods import FILING, PERIOD, label_of, period_label, quarter_index
 from quarterline.operators.documents import (
@@ -51,29 +51,28 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_restatements(documents: DataFrame) -> DataFrame:
     """The comparative figures that differ from the number in the filing that they look back to.
 
-    Only the few comparatives travel: each goes to the earlier document and is looked up there.
-    Most repeat its text exactly, and only the others are parsed.
+    Each comparative meets at most one fact. Most repeat its text, and only the others are parsed.
     """
-    filings, key = current_values(documents), F.col("fact_key")
+
+    def facts_of(*contexts: str) -> DataFrame:
+        return explode_facts(current_values(documents, keep=ending_in(*contexts)))
+
+    key = F.col("fact_key")
     is_flow = key.endswith(PRIOR_YEAR_TO_DATE)
     concept = F.regexp_replace(key, rf"(?:{PRIOR_YEAR_TO_DATE}|{PRIOR_YEAR_END})\z", "")
-    comparatives = (
-        explode_facts(filings)
-        .where(is_flow | key.endswith(PRIOR_YEAR_END))
-        .select(
-            "ticker",
-            F.struct(*PERIOD).alias("later"),
-            (F.col("tahun").cast("int") - 1).cast("string").alias("tahun"),
-            F.when(is_flow, F.col("triwulan")).otherwise("TW4").alias("triwulan"),
-            key,
-            F.concat(concept, F.when(is_flow, YEAR_TO_DATE).otherwise(INSTANT)).alias("first_key"),
-            "fact_value",
-        )
+    comparatives = facts_of(PRIOR_YEAR_TO_DATE, PRIOR_YEAR_END).select(
+        "ticker",
+        F.struct(*PERIOD).alias("later"),
+        (F.col("tahun").try_cast("int") - 1).cast("string").alias("tahun"),
+        F.when(is_flow, F.col("triwulan")).otherwise("TW4").alias("triwulan"),
+        key,
+        F.concat(concept, F.when(is_flow, YEAR_TO_DATE).otherwise(INSTANT)).alias("first_key"),
+        "fact_value",
     )
+    originals = facts_of(YEAR_TO_DATE, INSTANT).toDF(*FILING, "first_key", "first_value")
     original, restated = F.col("original_amount"), F.col("restated_amount")
     return (
-        comparatives.join(filings, list(FILING))
-        .withColumn("first_value", value_at(F.col("facts"), F.col("first_key")))
+        comparatives.join(originals, [*FILING, "first_key"])
         .where(F.col("first_value") != F.col("fact_value"))
         .withColumn("original_amount", to_number(F.col("first_value")))
         .withColumn("restated_amount", to_number(F.col("fact_value")))
@@ -101,7 +100,7 @@ def find_scale_errors(documents: DataFrame) -> DataFrame:
     A history has one value per period. The comparisons use the two middle values as decimals, so
     a figure right on the limit is judged exactly.
     """
-    balances = current_facts(documents).where(F.col("fact_key").endswith(INSTANT))
+    balances = current_facts(documents, ending_in(INSTANT))
     number, history = F.col("number"), F.col("history")
     entry = F.when(number != 0, F.struct(magnitude(number).alias("size"), number, *PERIOD))
     histories = (
@@ -154,8 +153,7 @@ def roll_up_concepts(documents: DataFrame, links: DataFrame) -> DataFrame:
     is_balance = key.endswith(INSTANT)
     suffix_length = F.when(is_balance, len(INSTANT)).otherwise(len(YEAR_TO_DATE))
     figures = (
-        current_facts(documents)
-        .where(is_balance | key.endswith(YEAR_TO_DATE))
+        current_facts(documents, ending_in(INSTANT, YEAR_TO_DATE))
         .groupBy(*FILING, F.left(key, F.length(key) - suffix_length).alias("term"))
         .agg(F.max_by(number, F.when(number.isNotNull(), is_balance)).alias("number"))
         .where(number.isNotNull())

@@ -12,6 +12,7 @@ from quarterline.functions.facts import (
     PROFIT,
     REVENUE,
     YEAR_TO_DATE,
+    ending_in,
 )
 from quarterline.functions.numbers import add_amounts, negate, ratio
 from quarterline.functions.periods import FILING, PERIOD, quarter_index, quarter_number
@@ -115,8 +116,7 @@ def bank_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_year_to_date(documents: DataFrame) -> DataFrame:
     """Per year-to-date number: the amount of its quarter alone and of the last twelve months."""
     flows = (
-        current_facts(documents)
-        .where(F.col("fact_key").endswith(YEAR_TO_DATE))
+        current_facts(documents, ending_in(YEAR_TO_DATE))
         .select(*FILING, "fact_key", F.col("number").alias("ytd_amount"))
         .withColumn("quarter", quarter_index())
     )

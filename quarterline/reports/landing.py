@@ -18,9 +18,16 @@ from quarterline.functions.periods import (
     triwulan_of,
 )
 from quarterline.functions.prices import BAR
-from quarterline.operators.archives import ARRIVAL, is_ok, name_status, of_tickers, unpack
+from quarterline.operators.archives import (
+    ARRIVAL,
+    account_for_filings,
+    name_status,
+    of_tickers,
+    unpack,
+)
 from quarterline.operators.bars import dated_bars
 from quarterline.operators.documents import filing_documents
+from quarterline.operators.joins import fits_broadcast
 from quarterline.operators.newest import newest
 from quarterline.sources.inputs import read_input
 from quarterline.sources.landing import landed_files
@@ -142,30 +149,17 @@ def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_for_filings(expected: DataFrame, unpacked: DataFrame) -> DataFrame:
-    """Per expected filing the `outcome`: loaded, its newest file's failure, or no_download."""
-    deciding = newest(
-        unpacked.withColumn("ok", is_ok()),
-        FILING,
-        ["ok", *ARRIVAL],
-        ["status", "archive_id"],
-        n_files=F.count("*"),
-        n_failed=F.count_if(~F.col("ok")),
-    )
-    outcome = F.when(is_ok(), "loaded").otherwise(F.coalesce("status", F.lit("no_download")))
-    return (
-        expected.join(deciding, list(FILING), "left")
-        .select(*FILING, outcome.alias("outcome"), "archive_id", "n_files", "n_failed")
-        .fillna(0, ["n_files", "n_failed"])
-    )
+def report_runs(tickers: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per ticker and period that has any file: its outcome, its files and those that failed."""
+    filed = landed.where(F.col("ticker").isNotNull())
+    # With a long list, opening the unlisted tickers' files costs less than shuffling all contents.
+    opened = unpack(of_tickers(filed, tickers) if fits_broadcast(tickers) else filed)
+    return account_for_filings(expected_filings(tickers, filed), opened)
 
 
 def ticker_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed ticker in every landed quarter: loaded, failed and why, or not downloaded."""
-    tickers = listed_tickers(spark, data_dir)
-    landed = landed_files(spark, data_dir).where(F.col("ticker").isNotNull())
-    unpacked = unpack(of_tickers(landed, tickers))
-    return account_for_filings(expected_filings(tickers, landed), unpacked)
+    return report_runs(listed_tickers(spark, data_dir), landed_files(spark, data_dir))
 
 
 def reconcile_tickers(

@@ -20,6 +20,7 @@ from quarterline.operators.elements import (
     version_sequence,
 )
 from quarterline.operators.instances import INSTANCE_NAME
+from quarterline.operators.joins import fits_broadcast
 from quarterline.operators.metrics import with_sector
 from quarterline.operators.newest import newest
 from quarterline.sources.inputs import read_input
@@ -152,10 +153,13 @@ def diff_versions(elements: DataFrame) -> DataFrame:
         return F.max_by("fact_value", F.when(on_side, F.col("pos")))
 
     refiled = version_sequence(elements).where(F.coalesce("previous_at", "next_at").isNotNull())
+    facts = element_facts(elements).select(*VERSION_KEY, "pos", "fact_value")
+    # Copies do not change the result, but would skew a join that has to shuffle.
+    facts = facts if fits_broadcast(refiled) else facts.distinct()
     sides = F.array(side("received_at", "previous_at", True), side("next_at", "received_at", False))
     old, new, is_new = F.col("old_value"), F.col("new_value"), F.col("is_new")
     differing = (
-        element_facts(elements.join(refiled, list(VERSION)))
+        facts.join(refiled, list(VERSION))
         .select(*FILING, "fact_key", "pos", "fact_value", F.inline(sides))
         .where(F.col("received_at").isNotNull() & F.col("previous_at").isNotNull())
         .groupBy(*VERSION_KEY, "previous_at")

@@ -1,9 +1,12 @@
 """Named collections of documents, read and written by Spark's executors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterline.sources import files
@@ -11,15 +14,19 @@ from quarterline.sources.tables import no_rows
 
 
 class Database(Protocol):
-    """What the jobs need of a document database."""
+    """What the jobs need of a document database. A row's column `collection` says where it lies."""
 
     spark: SparkSession
 
-    def read(self, collection: str, schema: str) -> DataFrame:
-        """The collection's documents; none if it does not exist."""
+    def read(self, collections: Sequence[str], schema: str) -> DataFrame:
+        """The documents of those of the collections that exist."""
 
-    def write(self, documents: DataFrame, collection: str, mode: str) -> None:
-        """`overwrite` the collection or `append` to it, creating it if need be."""
+    def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
+        """`overwrite` or `append` to the collections, which are those that the documents name."""
+
+
+def _with_collection(schema: str) -> StructType:
+    return StructType.fromDDL(f"{schema}, collection string")
 
 
 @dataclass(frozen=True)
@@ -34,27 +41,38 @@ class ConnectedDatabase:
     name: str
     connector: str = "mongodb"
 
-    def read(self, collection: str, schema: str) -> DataFrame:
-        reader = self.spark.read.format(self.connector).schema(schema)
-        return reader.load(database=self.name, collection=collection)
+    def read(self, collections: Sequence[str], schema: str) -> DataFrame:
+        def read_one(collection: str) -> DataFrame:
+            reader = self.spark.read.format(self.connector).schema(schema)
+            documents = reader.load(database=self.name, collection=collection)
+            return documents.withColumn("collection", F.lit(collection))
 
-    def write(self, documents: DataFrame, collection: str, mode: str) -> None:
-        writer = documents.write.format(self.connector).mode(mode)
-        writer.save(database=self.name, collection=collection)
+        nothing = no_rows(self.spark, _with_collection(schema))
+        return reduce(DataFrame.unionByName, map(read_one, collections), nothing)
+
+    def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
+        for collection in collections:
+            part = documents.where(F.col("collection") == collection).drop("collection")
+            writer = part.write.format(self.connector).mode(mode)
+            writer.save(database=self.name, collection=collection)
 
 
 @dataclass(frozen=True)
 class FolderDatabase:
-    """One folder of JSON lines per collection, the form that databases import and export."""
+    """JSON lines, which databases import and export, in folders `collection=<name>`."""
 
     spark: SparkSession
     root: str
 
-    def read(self, collection: str, schema: str) -> DataFrame:
-        path = f"{self.root}/{collection}"
-        if not files.exists(self.spark, path):
-            return no_rows(self.spark, StructType.fromDDL(schema))
-        return self.spark.read.schema(schema).json(path, mode="FAILFAST")
-
-    def write(self, documents: DataFrame, collection: str, mode: str) -> None:
-        documents.write.json(f"{self.root}/{collection}", mode=mode, ignoreNullFields=False)
+    def read(self, collections: Sequence[str], schema: str) -> DataFrame:
+        present, wanted = files.glob(self.spark, f"{self.root}/collection=*"), set(collections)
+        folders = [folder for folder in present if folder.rpartition("=")[2] in wanted]
+        if not folders:
+            return no_rows(self.spark, _with_collection(schema))
+        reader = self.spark.read.schema(_with_collection(schema)).option("basePath", self.root)
+        return reader.json(folders, mode="FAILFAST")
+
+    def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
+        if collections:
+            writer = documents.write.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("collection").json(self.root, mode=mode, ignoreNullFields=False)

@@ -42,6 +42,9 @@ SCHEMAS = {
     ),
 }
 
+# By default a stream passes over files that are a week older than the newest that it has seen.
+WATCHING = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table."""
@@ -63,7 +66,11 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, table), table)
 
 
-def watch_input(spark: SparkSession, data_dir: str, table: str, **options) -> DataFrame:
-    """One table of a data folder as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options)
-    return reader.parquet(input_path(data_dir, table))
+def watch_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the named table's schema."""
+    return spark.readStream.schema(SCHEMAS[table]).options(**WATCHING).parquet(path)
+
+
+def watch_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table of a data folder as a stream."""
+    return watch_table(spark, input_path(data_dir, table), table)

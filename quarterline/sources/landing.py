@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarterline.functions.paths import path_filing
 from quarterline.functions.periods import Period
 from quarterline.sources import files
-from quarterline.sources.inputs import SCHEMAS, input_path, is_table_path, read_table
+from quarterline.sources.inputs import WATCHING, input_path, is_table_path, read_table, watch_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -58,13 +58,15 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, input_path(data_dir, "filing_archives"))
 
 
-def watch_landing(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The landed files as a stream, with the columns of `read_landing`."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+def watch_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The landed files as a stream, with the columns of `filing_archives`.
+
+    A stream reads each path once, so in a real folder a re-filing needs a file name of its own.
+    """
     if is_table_path(path):
-        return with_filing(reader.schema(SCHEMAS["filing_archives"]).parquet(path))
-    binary_files = reader.format("binaryFile").schema(_BINARY_FILE).load(path)
-    return with_filing(_as_landed_files(binary_files))
+        return watch_table(spark, path, "filing_archives")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**WATCHING)
+    return _as_landed_files(reader.load(path))
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:

@@ -36,7 +36,7 @@ class Sources:
 
     A path that ends in `.parquet` is a table. Otherwise `ticker_lists` is a CSV file or a folder
     of them, `landing` a folder of downloaded files, `saved_documents` a folder of JSON files, and
-    the others are CSV files with a header.
+    the other flat inputs are CSV files with a header.
     """
 
     ticker_lists: str | None = None
@@ -46,6 +46,8 @@ class Sources:
     metric_rules: str | None = None
     bar_downloads: str | None = None
     stored_bars: str | None = None
+    trade_ticks: str | None = None
+    filing_docs: str | None = None
 
     @classmethod
     def in_folder(cls, data_dir: str) -> "Sources":
@@ -58,6 +60,8 @@ class Sources:
             metric_rules=input_path(data_dir, "metric_rules"),
             bar_downloads=input_path(data_dir, "bar_downloads"),
             stored_bars=input_path(data_dir, "stored_bars"),
+            trade_ticks=input_path(data_dir, "trade_ticks"),
+            filing_docs=input_path(data_dir, "filing_docs"),
         )
 
     def path(self, name: str) -> str:

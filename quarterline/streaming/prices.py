@@ -17,9 +17,15 @@ from quarterline.operators.bars import (
     last_downloads,
     type_downloads,
 )
-from quarterline.operators.joins import as_of_day, lookup_join
+from quarterline.operators.joins import as_of_day, fits_broadcast, lookup_join
 from quarterline.operators.newest import earliest
-from quarterline.operators.trades import TRADING, ohlcv, trade_day, valid_trades
+from quarterline.operators.trades import (
+    TRADING,
+    ohlcv,
+    trade_day,
+    valid_trades,
+    without_nearby_copies,
+)
 from quarterline.operators.upsert import if_greater, if_less, upsert
 from quarterline.plans.validation import FAILED_DOWNLOAD_COLUMNS
 from quarterline.sources.files import materialize, staged
@@ -85,7 +91,7 @@ def build_intraday_bars(
     none is ever too late. A feed that promises a `max_lateness`, such as "7 days", lets Spark
     forget older trades and bars, and keeps the state from growing.
     """
-    trades = valid_trades(ticks)
+    trades = without_nearby_copies(valid_trades(ticks))
     identity = ["trade_id"]
     keys = ["ticker", interval_start(F.col("traded_at"), BAR_MINUTES).alias("bar_start")]
     if max_lateness:
@@ -146,6 +152,8 @@ def find_alerts(trades: DataFrame, closes_before: DataFrame) -> DataFrame:
     direction = F.when(scaled > (100 + ALERT_PERCENT) * previous, "up").when(
         scaled < (100 - ALERT_PERCENT) * previous, "down"
     )
+    # No salt can part a trade from its copies, so they go before any shuffle by ticker.
+    trades = trades if fits_broadcast(closes_before) else trades.distinct()
     compared = lookup_join(trades, closes_before, TICKER_DAY, ["trade_id"])
     alerting = compared.withColumn("direction", direction).dropna(subset="direction")
     return earliest(alerting, ALERT, TRADING, [*TRADING, "price", "previous_close"])

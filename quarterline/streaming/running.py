@@ -44,6 +44,11 @@ def run_available(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def run_every(writer: DataStreamWriter, interval: str) -> None:
+    """Process what has arrived at an interval such as "5 minutes", until the job is stopped."""
+    writer.trigger(processingTime=interval).start().awaitTermination()
+
+
 def _time_spans(rows: DataFrame, time: Column) -> list[Column]:
     """Conditions that cut all rows into consecutive spans of time with about as many rows each."""
     shares = [n / N_DELIVERIES for n in range(1, N_DELIVERIES)]

@@ -1,6 +1,7 @@
 """The commands as a scheduler would call them."""
 
 import dataclasses
+import shutil
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from quarterline.catalog import all_queries
 from quarterline.plans.load import published_table
 from quarterline.plans.price_history import price_history
 from tests.market import RUN_DATE, land
-from tests.tables import instance_zip, read_rows, rows_of
+from tests.tables import data_files, instance_zip, read_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +26,7 @@ def run(warehouse, sources):
 
     def run_commands(*commands):
         for command in commands:
-            cli.main([command, *flags])
+            cli.main([*command.split(), *flags])
 
     return run_commands
 
@@ -34,9 +35,9 @@ def test_the_quarterly_tasks_run_one_by_one(run, warehouse):
     run("extract", "transform", "load", "day", "sync")
     assert rows_of(published_table(warehouse), "emiten", "cash") == [("BANK", 15), ("SHOP", 7)]
     assert sorted(folder.name for folder in Path(warehouse.path("collections")).iterdir()) == [
-        "05_2025",
-        "filings2025TW1",
-        "filings_2025TW1_transformed",
+        "collection=05_2025",
+        "collection=filings2025TW1",
+        "collection=filings_2025TW1_transformed",
     ]
     run("sync")
     assert warehouse.documents().versions() == [1]
@@ -49,13 +50,31 @@ def test_the_price_tasks_build_one_history(run, warehouse):
 
 
 def test_new_files_of_a_landing_folder_are_streamed_in(run, warehouse, sources):
-    run("ingest-new")
+    run("stream filings")
     land(sources, "2025/TW1/NEW CO/instance.zip", instance_zip(Cash_Now=2), minute=9)
-    run("ingest-new")
+    run("stream filings")
     stored = rows_of(warehouse.documents(), "ticker")
     assert [row.ticker for row in stored] == ["BANK", "BANK", "GONE", "NEW CO", "SHOP"]
 
 
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_stream_catches_up_with_a_data_folder(warehouse, awkward_dir, tmp_path, name):
+    inbox = tmp_path / "inbox"
+    for table in Path(awkward_dir).iterdir():
+        (inbox / table.name).mkdir(parents=True)
+        shutil.copy(table, inbox / table.name)
+    cli.main(["stream", name, "--warehouse", warehouse.root, "--data-dir", str(inbox)])
+    assert data_files(warehouse.root)
+
+
+def test_every_job_runs_on_a_data_folder(warehouse, awkward_dir):
+    for name in cli.JOBS:
+        folders = ["--warehouse", warehouse.root, "--data-dir", awkward_dir]
+        cli.main([name, "--run-date", str(RUN_DATE), *folders])
+    filings = rows_of(warehouse.documents(), "ticker", "tahun", "triwulan")
+    assert filings and len(set(filings)) == len(filings)
+
+
 def test_a_job_names_the_input_that_it_lacks(warehouse):
     with pytest.raises(ValueError, match="ticker_lists"):
         cli.main(["extract", "--warehouse", warehouse.root])

@@ -17,7 +17,9 @@ WITH_LOOKUPS = [
     "build_filing_docs",
     "concept_rollup",
     "peer_percentiles",
+    "refiling_changes",
     "shared_archive_groups",
+    "stream_price_alerts",
     "ticker_run_report",
     "ticks_bar_reconciliation",
 ]

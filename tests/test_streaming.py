@@ -1,6 +1,7 @@
 """The streaming jobs with late, resent and replayed deliveries."""
 
 import datetime as dt
+import os
 from functools import partial
 from pathlib import Path
 
@@ -9,10 +10,12 @@ import pytest
 
 from quarterline.operators.bars import dated_bars
 from quarterline.sources.inputs import input_path, read_input, watch_input
+from quarterline.sources.landing import watch_landing
 from quarterline.streaming import archives, metrics, prices
 from quarterline.streaming.running import run_available
 from tests.expected import expected_rows
-from tests.tables import arrow_table, assert_same_rows, data_files, rows_of
+from tests.market import land
+from tests.tables import arrow_table, assert_same_rows, data_files, instance_zip, rows_of
 
 
 class Feed:
@@ -104,6 +107,17 @@ def test_an_earlier_trade_that_comes_late_takes_the_alert_over(spark, awkward_di
     check(job, "trade_ticks", prices.stream_price_alerts, table_reader(prices.price_alerts))
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_passed_over(spark, warehouse, sources):
+    def ingest():
+        run_available(archives.ingest_archives(watch_landing(spark, sources.landing), warehouse))
+        return len(rows_of(archives.ingested_files(warehouse)))
+
+    n_before, path = ingest(), "2023/TW1/SHOP/instance.zip"
+    land(sources, path, instance_zip(Cash_Now=1))
+    os.utime(Path(sources.landing, path), (86_400, 86_400))
+    assert ingest() == n_before + 1
+
+
 def test_trades_beyond_a_promised_lateness_are_dropped(warehouse):
     def trades(*days):
         times = [dt.datetime(2025, 6, day, 9) for day in days]

@@ -1,6 +1,5 @@
 """Publishing to collections, in folders and through a connector that stands in for a database."""
 
-import datetime as dt
 import pickle
 import uuid
 from pathlib import Path
@@ -83,18 +82,20 @@ def test_metrics_from_the_collections_equal_those_of_the_transform(spark, databa
     for _ in range(2):
         written = sync.publish_metrics(database, Sources.in_folder(awkward_dir), [period, empty])
         assert written == {"filings_2025TW1_transformed": len(expected)}
-    assert_same_rows(database.read(period.target_name, METRIC_COLUMNS), expected)
+    published = database.read([period.target_name], METRIC_COLUMNS)
+    assert_same_rows(published.drop("collection"), expected)
 
 
 def test_a_bar_is_published_once_whoever_stored_it(spark, database, warehouse, sources):
     daily_bars.catch_up(warehouse, sources)
     bars = daily_bars.appended_bars(warehouse).read()
-    theirs = [("their id", "2025-04-30T00:00:00+07:00", "BANK")]
-    database.write(spark.createDataFrame(theirs, ["_id", "Date", "ticker"]), "04_2025", "append")
+    their_bar = ("their id", "2025-04-30T00:00:00+07:00", "BANK", "04_2025")
+    theirs = spark.createDataFrame([their_bar], ["_id", "Date", "ticker", "collection"])
+    database.write(theirs, ["04_2025"], "append")
 
     assert sync.publish_bars(database, bars) == {"04_2025": 0, "05_2025": 1}
     assert sync.publish_bars(database, bars) == {"04_2025": 0, "05_2025": 0}
     measures = ", ".join(f"`{name}` double" for name in MEASURE_NAMES)
-    assert database.read("05_2025", f"Date string, {measures}").collect() == [
-        (dt.datetime(2025, 5, 1).isoformat(), 11, 13, 10, 12, 5e9, 0.5, 0)
+    assert database.read(["05_2025"], f"Date string, {measures}").collect() == [
+        ("2025-05-01T00:00:00", 11, 13, 10, 12, 5e9, 0.5, 0, "05_2025")
     ]

@@ -1,12 +1,13 @@
 """An expectation for each issuer's next first-quarter revenue."""
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import REVENUE
+from quarterline.functions.facts import ASSETS, REVENUE
 from quarterline.functions.numbers import binned_median
 from quarterline.functions.periods import quarter_number
 from quarterline.operators.documents import current_numbers, filing_documents
@@ -14,8 +15,10 @@ from quarterline.sources.files import materialize
 
 logger = logging.getLogger(__name__)
 
-# The market's growth counts as much as this many of an issuer's own year-on-year figures.
-MARKET_WEIGHT = 2
+# An issuer's turnover over whole years counts as much as this many of its first quarters.
+ALL_YEAR_WEIGHT = 0.5
+# A figure this many times above or below the issuer's median is taken to be in the wrong unit.
+IMPLAUSIBLE_FACTOR = 10
 
 
 class ForecastErrors(NamedTuple):
@@ -25,48 +28,55 @@ class ForecastErrors(NamedTuple):
     year_ago: float | None
 
 
-def yearly_revenues(documents: DataFrame) -> DataFrame:
-    """The positive year-to-date `revenue` of each filing, by `ticker`, `year` and `quarter`."""
-    filings = current_numbers(documents, {"revenue": REVENUE}).where(F.col("revenue") > 0)
-    year = F.col("tahun").cast("int").alias("year")
-    return filings.select("ticker", year, quarter_number().alias("quarter"), "revenue")
+def filed_figures(documents: DataFrame) -> DataFrame:
+    """Per `ticker`, `year` and `quarter`: year-to-date `revenue` and `assets`, where positive."""
+    keys = {"revenue": REVENUE, "assets": ASSETS}
+    return current_numbers(documents, keys).select(
+        "ticker",
+        F.col("tahun").try_cast("int").alias("year"),
+        quarter_number().alias("quarter"),
+        *(F.when(F.col(name) > 0, F.col(name)).alias(name) for name in keys),
+    )
+
+
+def _plausible(logarithm: Column) -> Column:
+    median = F.percentile_approx(logarithm, 0.5).over(Window.partitionBy("ticker"))
+    return F.when(F.abs(logarithm - median) < math.log(IMPLAUSIBLE_FACTOR), logarithm)
 
 
-def forecast_first_quarter(history: DataFrame, year: int) -> DataFrame:
-    """Per ticker with a revenue in the year before: `predicted_revenue` for the year's TW1.
+def forecast_first_quarter(figures: DataFrame, year: int) -> DataFrame:
+    """Per ticker `predicted_revenue` for the year's TW1; null if it had no revenue before.
 
-    Everything is in logarithms, and medians keep figures in the wrong unit from mattering. An
-    issuer's growth is that of its own year-on-year figures, drawn towards the market's. Each of
-    its filings of the year before is scaled to a first quarter by the market's seasonal pattern
-    and grown by a year; the forecast is the median of these, weighted by the months they cover.
+    Revenue is taken as size times turnover, in logarithms. Size is the assets last reported,
+    growing with the market. Seasons differ from issuer to issuer, so turnover is that of the
+    issuer's own first quarters, drawn towards that of its whole years. An issuer has one row per
+    period, so its windows are short.
     """
-    level, quarter = F.col("level"), F.col("quarter")
-    issuer = Window.partitionBy("ticker")
-    by_quarter = issuer.orderBy(F.col("year") * 4 + quarter)
-    same_year = Window.partitionBy("ticker", "year")
-    observed = materialize(
-        history.where(F.col("year") < year)
-        .withColumn("level", F.log("revenue"))
-        .withColumn("growth", level - F.first(level).over(by_quarter.rangeBetween(-4, -4)))
-        .withColumn("season", level - F.max(F.when(quarter == 1, level)).over(same_year))
+    time, quarter, pace = F.col("time"), F.col("quarter"), F.col("pace")
+    so_far = Window.partitionBy("ticker").orderBy(time)
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = figures.where(F.col("year") < year).select(
+        "ticker",
+        quarter,
+        ((F.col("year") - year) * 4 + quarter - 1).alias("time"),
+        _plausible(F.log("revenue") - F.log(quarter)).alias("pace"),
+        _plausible(F.log("assets")).alias("size"),
     )
-    market = observed.agg(
-        F.coalesce(binned_median(F.col("growth")), F.lit(0.0)),
-        *(binned_median(F.when(quarter == q, F.col("season"))) for q in (1, 2, 3, 4)),
-    ).first()
-    market_growth, seasons = market[0], F.array(*map(F.lit, market[1:])).cast("array<double>")
-
-    n_own = F.count("growth").over(issuer)
-    lead = F.coalesce(F.median("growth").over(issuer) - market_growth, F.lit(0.0))
-    # A year-to-date figure is centred half a quarter later with every quarter that it covers.
-    years_ahead = 1 - (quarter - 1) / 8
-    season = F.coalesce(F.try_element_at(seasons, quarter), F.log(quarter))
-    estimate = level - season + market_growth + lead * n_own / (n_own + MARKET_WEIGHT) * years_ahead
+    growths = history.select((pace - F.first(pace).over(so_far.rangeBetween(-4, -4))).alias("rate"))
+    yearly_growth = growths.agg(binned_median(F.col("rate"))).first()[0] or 0.0
+
+    trend = time * yearly_growth / 4
+    reported = F.col("size") - trend
+    nearest = F.last(reported, True).over(so_far), F.first(reported, True).over(ever), F.lit(0.0)
+    turnover = pace - trend - F.col("size")
+    own = F.when(quarter == 1, turnover)
+    all_year = F.sum(turnover * quarter) / F.sum(F.when(pace.isNotNull(), quarter))
+    trust = F.count(own) / (F.count(own) + ALL_YEAR_WEIGHT)
+    season = F.coalesce(trust * (F.avg(own) - all_year), F.lit(0.0))
     return (
-        observed.withColumn("estimate", estimate)
-        .where(F.col("year") == year - 1)
+        history.withColumn("size", F.coalesce(*nearest))
         .groupBy("ticker")
-        .agg(F.exp(F.percentile("estimate", F.lit(0.5), quarter)).alias("predicted_revenue"))
+        .agg(F.exp(F.max_by("size", time) + all_year + season).alias("predicted_revenue"))
     )
 
 
@@ -81,16 +91,16 @@ def forecast_errors(forecasts: DataFrame) -> ForecastErrors:
 
 def forecast_revenues(documents: DataFrame, year: int) -> DataFrame:
     """Per ticker with a TW1 revenue a year earlier: that, any actual one, and the forecast."""
-    revenues = materialize(yearly_revenues(documents))
+    figures = materialize(filed_figures(documents))
 
     def first_quarter(of_year: int) -> Column:
         return F.max(F.when((F.col("year") == of_year) & (F.col("quarter") == 1), F.col("revenue")))
 
-    filed = revenues.groupBy("ticker").agg(
+    filed = figures.groupBy("ticker").agg(
         first_quarter(year - 1).alias("year_ago_revenue"),
         first_quarter(year).alias("actual_revenue"),
     )
-    predicted = forecast_first_quarter(revenues, year)
+    predicted = forecast_first_quarter(figures, year)
     return filed.dropna(subset="year_ago_revenue").join(predicted, "ticker")
 
 

@@ -24,7 +24,7 @@ from quarterline.session import start_session
 from quarterline.sources.database import ConnectedDatabase, Database, FolderDatabase
 from quarterline.sources.inputs import watch_table
 from quarterline.sources.landing import read_json_files, watch_landing
-from quarterline.sources.warehouse import Sources, Warehouse
+from quarterline.sources.warehouse import MissingInput, Sources, Warehouse
 from quarterline.streaming import archives, metrics, prices
 from quarterline.streaming.running import run_available, run_every
 
@@ -230,7 +230,8 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The jobs report what they did through the log."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -238,7 +239,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = start_session(f"quarterline {args.command}")
-    if args.command == "query":
-        _run_query(spark, args)
-    else:
-        _run_job(spark, args)
+    command = _run_query if args.command == "query" else _run_job
+    try:
+        command(spark, args)
+    except MissingInput as error:
+        parser.error(str(error))

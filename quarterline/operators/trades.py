@@ -43,14 +43,17 @@ def trade_day() -> Column:
 
 
 def ohlcv(trades: DataFrame, keys: Sequence[str | Column], *more: Column) -> DataFrame:
-    """Per key: open, high, low and close price, volume, `n_trades` and any further aggregates."""
+    """Per key: open, high, low and close price, volume, `n_trades` and any further aggregates.
+
+    A volume beyond 64 bits is null, so that a few absurd trades cannot hold up a stream for good.
+    """
     order = F.struct(*TRADING)
     return trades.groupBy(*keys).agg(
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.max_by("price", order).alias("close_price"),
-        F.sum("quantity").alias("volume"),
+        F.try_sum("quantity").alias("volume"),
         F.count("*").alias("n_trades"),
         *more,
     )

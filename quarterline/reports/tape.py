@@ -17,7 +17,7 @@ SKETCH_COUNTERS = 10_000
 
 def build_daily_bars(ticks: DataFrame) -> DataFrame:
     """Per ticker and day of trade: open, high, low, close, volume and volume-weighted price."""
-    vwap = F.sum(F.col("price") * F.col("quantity")) / F.sum("quantity")
+    vwap = F.sum(F.col("price") * F.col("quantity")) / F.try_sum("quantity")
     keys = ["ticker", trade_day().alias("bar_date")]
     return ohlcv(distinct_trades(ticks), keys, vwap.alias("vwap"))
 
@@ -33,10 +33,11 @@ def reconcile_tape(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     Trades are summed per price before they meet the bars, and only the tape's days are read of
     the bars. A ticker's day that is still large after that is split over tasks by price.
     """
+    roomy_quantity = F.col("quantity").cast("decimal(19,0)")
     levels = (
         distinct_trades(ticks)
         .groupBy("ticker", trade_day().alias("bar_date"), "price")
-        .agg(F.count("*").alias("n_trades"), F.sum("quantity").alias("quantity"))
+        .agg(F.count("*").alias("n_trades"), F.sum(roomy_quantity).alias("quantity"))
     )
     recent = bars.where(F.col("bar_date") >= ticks.agg(F.min(trade_day())).scalar())
     ranges = last_bars(recent, ["low_price", "high_price", "volume"]).withColumn(
@@ -55,7 +56,7 @@ def reconcile_tape(ticks: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy(*BAR, "has_bar")
         .agg(
             F.sum("n_trades").alias("n_trades"),
-            F.sum("quantity").alias("tape_volume"),
+            F.sum("quantity").try_cast("long").alias("tape_volume"),
             F.max("volume").alias("bar_volume"),
             F.sum(F.when(is_valid(low) & is_valid(high), outside)).alias("n_outside"),
         )

@@ -10,6 +10,8 @@ from quarterline.sources.inputs import input_path, is_table_path, read_table
 
 # After an optional byte order mark: a quoted field, closed or not, or the text up to a comma.
 _FIRST_FIELD = r'(?s)\A\uFEFF?(?:"([^"]*+)|([^,]*+)).*'
+# CSV options under which a line is one field: no quotes, and a separator that no list holds.
+WHOLE_LINES = {"sep": "\x1d\x1e\x1f", "quote": ""}
 
 
 def line_ticker(line: Column) -> Column:
@@ -23,7 +25,7 @@ def read_csv_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
     Lines are not split by the CSV reader, because hand-kept lists have unclosed quotes and rows
     of any width that it would either drop or run together.
     """
-    reader = spark.read.schema("line_text string").options(header=header, sep="\x1f", quote="")
+    reader = spark.read.schema("line_text string").options(header=header, **WHOLE_LINES)
     return reader.csv(path).select(F.col("_metadata.file_path").alias("list_name"), "line_text")
 
 

@@ -30,6 +30,10 @@ DOCUMENT_COLUMNS = (
 )
 
 
+class MissingInput(ValueError):
+    """A job was not told where one of its inputs is."""
+
+
 @dataclass(frozen=True)
 class Sources:
     """The paths of a job's inputs; a job needs only those that it reads.
@@ -68,15 +72,16 @@ class Sources:
         """The path of an input that the job cannot do without."""
         path = getattr(self, name)
         if path is None:
-            raise ValueError(f"this job needs the input {name}")
+            raise MissingInput(f"this job needs the input {name}")
         return path
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """One of the tabular inputs, with its declared schema."""
+        """One of the tabular inputs, with its declared schema. A CSV header must agree with it."""
         path = self.path(table)
         if is_table_path(path):
             return read_table(spark, path, table)
-        return spark.read.schema(SCHEMAS[table]).csv(path, header=True, mode="FAILFAST")
+        reader = spark.read.schema(SCHEMAS[table])
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 @dataclass(frozen=True)

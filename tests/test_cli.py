@@ -75,9 +75,10 @@ def test_every_job_runs_on_a_data_folder(warehouse, awkward_dir):
     assert filings and len(set(filings)) == len(filings)
 
 
-def test_a_job_names_the_input_that_it_lacks(warehouse):
-    with pytest.raises(ValueError, match="ticker_lists"):
+def test_a_job_names_the_input_that_it_lacks(warehouse, capsys):
+    with pytest.raises(SystemExit):
         cli.main(["extract", "--warehouse", warehouse.root])
+    assert "needs the input ticker_lists" in capsys.readouterr().err
 
 
 def test_queries_can_be_listed_and_saved(spark, awkward_dir, tmp_path, capsys):

@@ -47,6 +47,12 @@ def test_a_missing_ticker_list_fails_the_extract(warehouse, sources):
         extract(warehouse, replace(sources, ticker_lists=sources.ticker_lists + ".gone"), QUARTER)
 
 
+def test_a_csv_file_with_its_columns_swapped_is_refused(spark, sources):
+    Path(sources.sector_map).write_text("sector,emiten\nbanks,BANK\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        sources.read(spark, "sector_map").collect()
+
+
 def test_a_quarter_is_published_and_a_second_run_changes_nothing(warehouse, sources):
     expected = [("2025", "BANK", "banks", 15), ("2025", "SHOP", "non_special", 7)]
     for extracted in ((4, 2, 2, 0), (0, 0, 0, 0)):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.facts import ASSETS, value_at
-from quarterline.functions.numbers import binned_median, ratio, to_number
+from quarterline.functions.numbers import ratio, to_number
 from quarterline.functions.periods import FILING
 from quarterline.operators.documents import current_values, explode_facts, filing_documents
 from quarterline.operators.joins import lookup_join

@@ -105,7 +105,7 @@ def value_runs(elements: DataFrame, chunk: int = _VERSIONS_PER_CHUNK) -> DataFra
     runs = _join_adjacent(steps, F.floor(first / chunk))
     if not versions.where(first >= chunk).isEmpty():
         at_edge = ((first % chunk == 0) & (first > 0)) | (end % chunk == 0)
-        runs = runs.where(~at_edge).unionByName(_join_adjacent(runs.where(at_edge), F.lit(0)))
+        runs = _join_adjacent(runs, F.when(~at_edge, first))
     return runs.select(*FILING, "fact_key", "valid_from", "valid_to", "fact_value", "n_versions")
 
 

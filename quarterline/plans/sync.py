@@ -107,4 +107,5 @@ def publish_bars(database: Database, bars: DataFrame) -> dict[str, int]:
         *(F.col(measure).alias(name) for measure, name in zip(MEASURES, MEASURE_NAMES)),
         "ticker",
     )
-    return _publish(database, documents, month_label(F.col("Date")), "append")
+    written = _publish(database, documents, month_label(F.col("Date")), "append")
+    return dict.fromkeys(sorted(names), 0) | written

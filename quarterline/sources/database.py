@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterline.sources import files
-from quarterline.sources.tables import no_rows
+from quarterline.sources.tables import MARK_COMPLETE, no_rows
 
 
 class Database(Protocol):
@@ -75,4 +75,5 @@ class FolderDatabase:
     def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
         if collections:
             writer = documents.write.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("collection").json(self.root, mode=mode, ignoreNullFields=False)
+            writer = writer.option(MARK_COMPLETE, False).partitionBy("collection")
+            writer.json(self.root, mode=mode, ignoreNullFields=False)

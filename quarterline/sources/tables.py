@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from quarterline.sources import files
 
 _COMPLETE = "_SUCCESS"
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -64,7 +64,7 @@ class _ParquetFolder:
         rows = rows.observe(written, F.count("*").alias("rows"))
         rows = rows.sortWithinPartitions(*order) if sort_by else rows
         writer = rows.write.mode(mode).option("partitionOverwriteMode", replacing)
-        writer.option(_MARK_COMPLETE, True).partitionBy(*folders).parquet(path)
+        writer.option(MARK_COMPLETE, True).partitionBy(*folders).parquet(path)
         return written.get["rows"]
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,6 +34,7 @@ from quarterline.sources.warehouse import MEASURE_COLUMNS, Warehouse
 from quarterline.streaming.running import for_each_batch, replay
 
 BAR_MINUTES = 5
+INTERVAL = ["ticker", "bar_start", "trade_date"]
 ALERT_PERCENT = 5
 TICKER_DAY = ("ticker", "trade_date")
 ALERT = (*TICKER_DAY, "direction")
@@ -82,30 +83,64 @@ def intraday_bars(warehouse: Warehouse) -> VersionedTable:
     )
 
 
+def trade_log(warehouse: Warehouse) -> AppendTable:
+    """The valid trades that have arrived, resent ones included, by day."""
+    return warehouse.log(
+        "trade_log",
+        "trade_id bigint, ticker string, traded_at timestamp_ntz, price double, quantity bigint, "
+        "bar_start timestamp_ntz, trade_date date",
+        ["trade_date"],
+    )
+
+
+def _bars_from_log(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Log each batch and rebuild the bars that it touches. Only the batch's days are read, and if
+    its intervals are few enough to broadcast, Spark drops the other trades before any shuffle."""
+    log, bars = trade_log(warehouse), intraday_bars(warehouse)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not log.append(batch, batch_id):
+            return
+        seen, days = Observation(), F.collect_set(F.struct("trade_date")).alias("days")
+        with staged(batch.select(*INTERVAL).distinct().observe(seen, days)) as touched:
+            in_days = bars.in_partitions(seen.get["days"])
+            rebuilt = ohlcv(log.read().where(in_days).distinct(), INTERVAL)
+            kept = bars.read().where(in_days).join(touched, INTERVAL, "left_anti")
+            bars.replace_partitions(kept.unionByName(rebuilt.join(touched, INTERVAL, "left_semi")))
+
+    return for_each_batch(trades, warehouse, "intraday_bars", write)
+
+
+def _bars_from_state(trades: DataFrame, warehouse: Warehouse, lateness: str) -> DataStreamWriter:
+    """Keep recent trades and open bars in the state store, until the watermark has passed them."""
+    bars = ohlcv(
+        without_nearby_copies(trades)
+        .withColumn("event_time", F.col("traded_at").cast("timestamp"))
+        .withWatermark("event_time", lateness)
+        .dropDuplicates(["trade_id", "event_time"]),
+        [*INTERVAL, F.window("event_time", f"{BAR_MINUTES} minutes")],
+    )
+
+    def write(changed: DataFrame, _: int) -> None:
+        upsert(intraday_bars(warehouse), changed, INTERVAL, if_greater("n_trades"))
+
+    return for_each_batch(bars, warehouse, "intraday_bars", write, "update")
+
+
 def build_intraday_bars(
     ticks: DataFrame, warehouse: Warehouse, max_lateness: str | None = None
 ) -> DataStreamWriter:
     """Write each five-minute bar as soon as it has a trade, and again whenever it gains one.
 
-    Resent trades are recognised from the state store. By default that remembers every trade, so
-    none is ever too late. A feed that promises a `max_lateness`, such as "7 days", lets Spark
-    forget older trades and bars, and keeps the state from growing.
+    A resent trade counts once. By default no trade is ever too late; all must then be remembered,
+    so they go to a table and not to a state that would grow for ever. A feed that promises a
+    `max_lateness`, such as "7 days", needs no such table. Keep to one way for a warehouse.
     """
-    trades = without_nearby_copies(valid_trades(ticks))
-    identity = ["trade_id"]
-    keys = ["ticker", interval_start(F.col("traded_at"), BAR_MINUTES).alias("bar_start")]
+    bar_start = interval_start(F.col("traded_at"), BAR_MINUTES)
+    trades = valid_trades(ticks).withColumns({"bar_start": bar_start, "trade_date": trade_day()})
     if max_lateness:
-        trades = trades.withColumn("event_time", F.col("traded_at").cast("timestamp"))
-        trades = trades.withWatermark("event_time", max_lateness)
-        identity.append("event_time")
-        keys.append(F.window("event_time", f"{BAR_MINUTES} minutes"))
-    bars = ohlcv(trades.dropDuplicates(identity), keys)
-
-    def write(changed: DataFrame, _: int) -> None:
-        dated = changed.withColumn("trade_date", F.col("bar_start").cast("date"))
-        upsert(intraday_bars(warehouse), dated, ["ticker", "bar_start"], if_greater("n_trades"))
-
-    return for_each_batch(bars, warehouse, "intraday_bars", write, "update")
+        return _bars_from_state(trades, warehouse, max_lateness)
+    return _bars_from_log(trades, warehouse)
 
 
 def stream_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from quarterline.operators.documents import current_documents, explode_facts, fi
 from quarterline.operators.elements import filing_elements
 from quarterline.plans import json_files, quarterly, standalone, store, validation
 from quarterline.plans.extract import extract
-from quarterline.plans.load import load, published_table
+from quarterline.plans.load import load, published_table, with_row_numbers
 from quarterline.plans.transform import handoff_table
 from quarterline.sources.landing import read_json_files
 from quarterline.sources.tickers import read_tickers
@@ -124,6 +124,8 @@ def test_a_load_is_sorted_across_its_files_and_never_empties_a_period(spark, war
     written = data_files(target.path)
     names = [name for file in written for name in pq.read_table(file)["emiten"].to_pylist()]
     assert len(written) > 1 and names == sorted(names)
+    numbered = with_row_numbers(target.read()).select("row_no", "emiten")
+    assert sorted(numbered.collect()) == list(enumerate(names, 1))
 
     handoff.overwrite(issuers.toDF("emiten", *PERIOD).limit(0))
     assert load(handoff, target, RUN_DATE) == 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterline.operators.upsert import if_different, if_greater, if_less, upsert
 from quarterline.sources import files
+from quarterline.sources.tables import MARK_COMPLETE
 from tests.tables import data_files, rows_of
 
 COLUMNS = "key string, part string, value int"
@@ -56,8 +57,7 @@ def test_failed_writes_show_nothing(warehouse, store, frame):
 
 def test_a_version_counts_only_once_it_is_complete(store, frame):
     before, earlier_reader = rows_of(store), store.read()
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    half_done = frame(("a", "01", 9)).write.options(**unmarked).partitionBy("part")
+    half_done = frame(("a", "01", 9)).write.option(MARK_COMPLETE, False).partitionBy("part")
     half_done.parquet(f"{store.path}/version=2")
     assert rows_of(store) == before
 

@@ -94,8 +94,13 @@ def _export_json(run: Run) -> None:
     json_files.export_documents(run.warehouse.documents().read(), run.json_folder)
 
 
+def _restore_json(run: Run) -> None:
+    """Restore the store from what export-json saved."""
+    json_files.restore_export(run.warehouse, run.json_folder)
+
+
 def _import_json(run: Run) -> None:
-    """Restore the store from JSON files that hold one document each."""
+    """Take JSON files that hold one document each into the store."""
     saved = read_json_files(run.warehouse.spark, run.sources.path("saved_documents"))
     json_files.restore_documents(run.warehouse, saved)
 
@@ -140,6 +145,7 @@ JOBS: dict[str, Callable[[Run], None]] = {
     "backfill": _backfill,
     "ingest-market": _ingest_market,
     "export-json": _export_json,
+    "restore-json": _restore_json,
     "import-json": _import_json,
     "import-documents": _import_documents,
     "day": _day,

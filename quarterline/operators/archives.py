@@ -46,7 +46,7 @@ _NAME_ERRORS = {
     "not_archive": "the name does not end in .zip",
 }
 # An archive unpacks to many times its size, so results go back in smaller batches than files came.
-_FILES_PER_BATCH = 256
+_UNPACKED_BYTES_PER_BATCH = 16 * 2**20
 _FILES_PER_TASK = 20_000
 
 
@@ -60,19 +60,24 @@ def open_archives(landed: DataFrame, fields: Sequence[str], root_only: bool = Fa
     kept = [name for name in landed.columns if name != "file_bytes"]
     added = StructType.fromDDL(", ".join(f"{name} {_FIELDS[name]}" for name in fields))
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
-    wanted, read_archive, step = frozenset(fields), instances.read_archive, _FILES_PER_BATCH
+    wanted, budget = frozenset(fields), _UNPACKED_BYTES_PER_BATCH
+    read_archive = instances.read_archive
+
+    def with_found(files: pa.RecordBatch, found: list[dict]) -> pa.RecordBatch:
+        for name, arrow_type in arrow_types.items():
+            values = pa.array([file.get(name) for file in found], arrow_type)
+            files = files.append_column(name, values)
+        return files.drop_columns("file_bytes")
 
     def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                contents = part.column("file_bytes").to_pylist()
-                found = [read_archive(content, wanted, root_only) for content in contents]
-                part = part.select(kept)
-                for name, arrow_type in arrow_types.items():
-                    values = pa.array([file.get(name) for file in found], arrow_type)
-                    part = part.append_column(name, values)
-                yield part
+            found, n_bytes = [], 0
+            for n_read, content in enumerate(batch["file_bytes"], 1):
+                found.append(read_archive(content.as_py(), wanted, root_only))
+                n_bytes += found[-1].get("file_size", 0)
+                if n_bytes >= budget or n_read == batch.num_rows:
+                    yield with_found(batch[n_read - len(found) : n_read], found)
+                    found, n_bytes = [], 0
 
     schema = StructType([*(landed.schema[name] for name in kept), *added])
     return landed.mapInArrow(open_batches, schema)

@@ -24,6 +24,7 @@ from quarterline.operators.documents import (
     with_numbers,
 )
 from quarterline.operators.newest import newest
+from quarterline.operators.upsert import UpsertCounts
 from quarterline.plans.store import import_documents
 from quarterline.sources.files import materialize
 from quarterline.sources.inputs import FILE_INFO, input_path
@@ -103,6 +104,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(_export_folder(path), mode="FAILFAST", recursiveFileLookup=True)
 
 
+def restore_export(warehouse: Warehouse, path: str) -> UpsertCounts:
+    """Take the documents of an export into the store, unless it holds them or later ones."""
+    documents = from_saved_documents(read_export(warehouse.spark, path))
+    return import_documents(warehouse, documents.withColumn("doc_id", F.lit(None).cast("long")))
+
+
 def filing_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each filing's newest document and describe it as read back from the files."""
     path = Warehouse.scratch(spark).path("json")

@@ -18,6 +18,7 @@ from quarterline.plans.load import load, published_table, with_row_numbers
 from quarterline.plans.transform import handoff_table
 from quarterline.sources.landing import read_json_files
 from quarterline.sources.tickers import read_tickers
+from quarterline.sources.warehouse import Warehouse
 from tests.market import RUN_DATE, land
 from tests.tables import MANY_TASKS, data_files, instance_zip, rows_of, settings
 
@@ -165,6 +166,15 @@ def test_an_export_replaces_its_period_or_everything(warehouse, sources, tmp_pat
     assert Path(sources.ticker_lists).exists()
 
 
+def test_an_export_restores_a_lost_store(spark, warehouse, sources, tmp_path):
+    folder, rebuilt = str(tmp_path / "json"), Warehouse.scratch(spark)
+    extract(warehouse, sources, json_dir=folder)
+    assert json_files.restore_export(warehouse, folder) == (0, 0)
+    assert json_files.restore_export(rebuilt, folder) == (3, 0)
+    columns = ("ticker", *PERIOD, "file_info", "facts", "processed_at")
+    assert rows_of(rebuilt.documents(), *columns) == rows_of(warehouse.documents(), *columns)
+
+
 def test_saved_documents_restore_the_store_unchanged(spark, warehouse, awkward_dir, tmp_path):
     originals = current_documents(filing_documents(spark, awkward_dir))
     json_files.export_documents(originals, warehouse.path("json"))

@@ -19,6 +19,7 @@ WITH_LOOKUPS = [
     "peer_percentiles",
     "refiling_changes",
     "shared_archive_groups",
+    "stream_intraday_bars",
     "stream_price_alerts",
     "ticker_run_report",
     "ticks_bar_reconciliation",
@@ -69,6 +70,12 @@ def test_results_hold_when_the_rules_are_too_many_to_list(spark, awkward_dir, mo
     assert_same_rows(query(spark, awkward_dir), expected_rows(query, awkward_dir))
 
 
+def test_results_hold_when_a_few_archives_fill_a_batch(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("quarterline.operators.archives._UNPACKED_BYTES_PER_BATCH", 10_000)
+    query = QUERIES["xbrl_facts"]
+    assert_same_rows(query(spark, awkward_dir), expected_rows(query, awkward_dir))
+
+
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
     expected = expected_rows(QUERIES[name], awkward_dir)

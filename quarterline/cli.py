@@ -14,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from quarterline.catalog import all_queries
 from quarterline.functions.periods import Period, names_filing
 from quarterline.operators.bars import with_day
-from quarterline.plans import daily_bars, json_files, price_history, quarterly, sync
+from quarterline.plans import daily_bars, json_files, price_history, quarterly, sync, validation
 from quarterline.plans.extract import extract
+from quarterline.plans.fact_tables import write_typed_facts
 from quarterline.plans.load import load, published_table
 from quarterline.plans.standalone import ingest_market
 from quarterline.plans.store import import_documents
@@ -23,7 +24,7 @@ from quarterline.plans.transform import handoff_table, transform
 from quarterline.session import start_session
 from quarterline.sources.database import ConnectedDatabase, Database, FolderDatabase
 from quarterline.sources.inputs import watch_table
-from quarterline.sources.landing import read_json_files, watch_landing
+from quarterline.sources.landing import read_json_files, read_landing, watch_landing
 from quarterline.sources.warehouse import MissingInput, Sources, Warehouse
 from quarterline.streaming import archives, metrics, prices
 from quarterline.streaming.running import run_available, run_every
@@ -110,6 +111,18 @@ def _import_documents(run: Run) -> None:
     import_documents(run.warehouse, run.read("filing_docs").where(names_filing()))
 
 
+def _fact_table(run: Run) -> None:
+    """Write the stored documents as a long table of typed facts."""
+    write_typed_facts(run.warehouse, run.warehouse.documents().read())
+
+
+def _check_filings(run: Run) -> None:
+    """Set aside the landed files that cannot be read and the filings that do not balance."""
+    warehouse = run.warehouse
+    validation.check_archives(warehouse, read_landing(warehouse.spark, run.sources.path("landing")))
+    validation.check_balance_sheets(warehouse, warehouse.documents().read())
+
+
 def _day(run: Run) -> None:
     """Append each listed ticker's latest price bar."""
     daily_bars.run_day(run.warehouse, run.sources, run.date)
@@ -130,6 +143,12 @@ def _merge_corrections(run: Run) -> None:
     price_history.merge_corrections(run.warehouse, run.read("bar_downloads"))
 
 
+def _check_prices(run: Run) -> None:
+    """Set aside the downloads that are no bars and the earlier bars that break a rule."""
+    validation.check_downloads(run.warehouse, run.read("bar_downloads"))
+    validation.check_bars(run.warehouse, run.read("stored_bars"))
+
+
 def _sync(run: Run) -> None:
     """Merge the quarter's filings with the database's, and publish its metrics and the bars."""
     sync.sync_filings(run.warehouse, run.database, run.period)
@@ -148,10 +167,13 @@ JOBS: dict[str, Callable[[Run], None]] = {
     "restore-json": _restore_json,
     "import-json": _import_json,
     "import-documents": _import_documents,
+    "fact-table": _fact_table,
+    "check-filings": _check_filings,
     "day": _day,
     "catch-up": _catch_up,
     "compact": _compact,
     "merge-corrections": _merge_corrections,
+    "check-prices": _check_prices,
     "sync": _sync,
 }
 
@@ -240,7 +262,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            summary, _, _ = inspect.getdoc(query).partition("\n\n")
+            print(f"{name}:", *summary.split())
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

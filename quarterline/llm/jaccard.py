@@ -164,7 +164,8 @@ def _split(
     """
     overlaps, cells = _overlaps(members, pivots), np.arange(len(pivots.side))
     linked = _at_least(overlaps, threshold)
-    _, family = least_connected(*np.nonzero(_at_least(_overlaps(pivots, pivots), threshold)))
+    related = _at_least(_overlaps(pivots, pivots), threshold) | (cells[:, None] == cells)
+    _, family = least_connected(*np.nonzero(related))
     connected = linked @ (family[:, None] == family)
     nearest = np.where(linked, overlaps[0] / overlaps[1], 0).argmax(axis=1)
     home = np.where(linked.any(axis=1) & (members.side != _RIGHT), nearest, len(cells))

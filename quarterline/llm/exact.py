@@ -182,3 +182,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by their text; of each group, the one with the largest id stays."""
     groups = deduplicate_files(spark, input_path(data_dir, "documents"))
     return groups.withColumnRenamed("digest", "text_sha256").drop("first_id")
+
+
+# What `exact_duplicates` returns, in DuckDB's dialect.
+EXACT_DUPLICATES_SQL = f"""
+WITH normalised AS (
+  SELECT doc_id,
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text
+  FROM documents
+)
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+  doc_id = max(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
+FROM normalised
+WINDOW equal AS (PARTITION BY text)
+"""

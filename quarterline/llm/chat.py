@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quarterline.llm.chat_template import BEGIN, escape, markers_of
-from quarterline.llm.steps import numbered, settle
+from quarterline.llm.steps import keeps_only_result, numbered, settle
 from quarterline.operators.joins import lookup_join
 from quarterline.operators.ordering import top_places
 
@@ -134,6 +134,7 @@ def _format(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+@keeps_only_result
 def format_reply_trees(
     messages: DataFrame, n_branches: int = 1, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:

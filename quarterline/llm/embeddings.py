@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.arrays import Ragged, least_connected
 from quarterline.llm.corpus import one_per_id, read_corpus_table
-from quarterline.llm.steps import numbered, settle, spread
+from quarterline.llm.steps import keeps_only_result, numbered, settle, spread
 from quarterline.operators.graphs import connected_components
 from quarterline.operators.joins import lookup_join
 
@@ -167,6 +167,7 @@ def _grid_order_join(
     )
 
 
+@keeps_only_result
 def embedding_components(
     embeddings: DataFrame, threshold: float = 0.95, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:

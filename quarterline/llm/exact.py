@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterline.llm.corpus import document_texts
-from quarterline.llm.steps import session_settings, settle
+from quarterline.llm.steps import keeps_only_result, session_settings, settle
 from quarterline.operators.joins import lookup_join
 from quarterline.sources.files import exists, glob, scratch_folder, staged
 from quarterline.sources.inputs import WATCHING, input_path
@@ -168,14 +168,14 @@ def deduplicate_files(spark: SparkSession, source: str) -> DataFrame:
     return read_groups(spark, folder)
 
 
+@keeps_only_result
 def deduplicate(documents: DataFrame) -> DataFrame:
     """The same for any DataFrame, whose texts are first written out to give them locators.
 
     Null and repeated ids, other columns and empty tables are treated as everywhere in this package.
     """
-    source = f"{scratch_folder(documents.sparkSession, 'arrivals')}/texts"
-    document_texts(documents).write.parquet(source)
-    return deduplicate_files(documents.sparkSession, source)
+    source, _, _ = settle(document_texts(documents)).inputFiles()[0].rpartition("/")
+    return deduplicate_files(documents.sparkSession, unquote(source))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.arrays import Ragged, least_connected, run_starts, scramble
 from quarterline.llm.corpus import document_texts, read_corpus_table
-from quarterline.llm.steps import settle, spread
+from quarterline.llm.steps import keeps_only_result, settle, spread
 from quarterline.llm.tallies import SHARD_BYTES, Tally, apply_with_tally, count_shards
 from quarterline.llm.words import split_words
 from quarterline.operators.graphs import connected_components
@@ -255,6 +255,7 @@ def _task_sized_parts(
         yield _tile(large)
 
 
+@keeps_only_result
 def jaccard_components(
     documents: DataFrame,
     threshold: float = 0.75,

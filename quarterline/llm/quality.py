@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.arrays import Ragged, slices
 from quarterline.llm.corpus import one_per_id, read_corpus_table
-from quarterline.llm.steps import settle
+from quarterline.llm.steps import keeps_only_result, settle
 from quarterline.llm.words import split_words
 from quarterline.operators.joins import lookup_join
 
@@ -159,6 +159,7 @@ def _with_site_priors(votes: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def score_quality(
     documents: DataFrame,
     labels: DataFrame,

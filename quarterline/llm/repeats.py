@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.arrays import Ragged, cut_out, run_starts, scramble
 from quarterline.llm.corpus import document_texts, one_per_id, read_corpus_table
-from quarterline.llm.steps import settle, spread
+from quarterline.llm.steps import keeps_only_result, settle, spread
 from quarterline.llm.suffix_array import TASK_SYMBOLS, sort_suffixes, suffix_ranks
 from quarterline.llm.tallies import SHARD_BYTES, Tally, apply_with_tally, count_shards
 from quarterline.operators.joins import lookup_join
@@ -229,6 +229,7 @@ def _without(content: Column, spans: Column) -> Column:
     return F.array_join(gaps, "")
 
 
+@keeps_only_result
 def find_repeats(
     documents: DataFrame,
     min_bytes: int = 200,
@@ -256,7 +257,7 @@ def find_repeats(
         .select("doc_id", "at", F.inline("spans"))
         .select("doc_id", *((F.col("at") + F.col(end)).alias(end) for end in ("start", "end")))
     )
-    return settle(_merge_spans(spans, "doc_id"))
+    return _merge_spans(spans, "doc_id")
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200, **plan: int) -> DataFrame:

@@ -1,13 +1,15 @@
 """Ending a step of a long job: its rows go to the shared folder, and its shuffle files go."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.sources.files import materialize
+from quarterline.sources.files import materialize, staged
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -18,6 +20,8 @@ _STEP_SETTINGS = {
 # monotonically_increasing_id() counts a partition's rows in its low bits.
 _ROW_BITS = 33
 
+_steps_of_job: ContextVar[ExitStack | None] = ContextVar("steps_of_job", default=None)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -41,8 +45,25 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of many steps then needs the disk of its largest step only, and a lost executor takes
     nothing of the finished steps with it.
     """
+    steps = _steps_of_job.get()
     with session_settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows)
+        return steps.enter_context(staged(rows)) if steps else materialize(rows)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job so that its result is settled, and the tables of its steps are removed."""
+
+    @wraps(job)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        with ExitStack() as steps:
+            outer = _steps_of_job.set(steps)
+            try:
+                result = job(*arguments, **options)
+            finally:
+                _steps_of_job.reset(outer)
+            return settle(result)
+
+    return run
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -21,7 +21,7 @@ _ANY_NUMBER = (
     r"([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
     rf"[{WHITE_SPACE}]*+\z"
 )
-_ROUNDS_TO_ZERO = 1e-5
+_ROUNDS_TO_ZERO, _CANNOT_FIT = 1e-5, 1e35
 
 
 def to_number(text: Column) -> Column:
@@ -32,11 +32,14 @@ def to_number(text: Column) -> Column:
     several times, so pass a projected column rather than a costly expression.
     """
     literal = F.regexp_extract(text, _ANY_NUMBER, 1)
-    # Rescaling 1e-999999999 as a decimal would build a billion digits, so ask the double first.
-    negligible = F.abs(literal.try_cast("double")) < _ROUNDS_TO_ZERO
+    # Rescaling 1e-999999999 or 1e999999999 as a decimal would build a billion digits, or fail in a
+    # way that try_cast does not catch, so ask the double first.
+    size = F.abs(literal.try_cast("double"))
     return (
         F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT))
-        .when(literal != "", F.when(negligible, 0).otherwise(literal.try_cast(AMOUNT)))
+        .when(literal == "", None)
+        .when(size < _ROUNDS_TO_ZERO, 0)
+        .when(size < _CANNOT_FIT, literal.try_cast(AMOUNT))
     )
 
 

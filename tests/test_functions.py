@@ -39,16 +39,18 @@ def test_numbers_are_parsed_like_exact_decimals(any_mode):
     values += awkward.NUMBERS + awkward.NOT_NUMBERS + [None, str(LARGEST), f"{LARGEST}5"]
     values += ["1e33", "1e34", "1e-999999999", "1e999999999", "0e999999999", "0" * 60 + "7"]
     values += ["0." + "0" * 50 + "1e52", "1" + "0" * 50 + "e-49", "5\n", "Infinity", "0x10", "1f"]
+    values += ["12e2147483646", "-1e2147483647", "1e-2147483648", "1e99999999999"]
     expected = [brute_force.number(value) for value in values]
     assert evaluate(any_mode, numbers.to_number, "string", values) == expected
 
 
-def test_value_kind_says_why_there_is_no_number(spark):
+def test_value_kind_says_why_there_is_no_number(any_mode):
     def kind(value):
         return numbers.value_kind(value, numbers.to_number(value))
 
-    kinds = evaluate(spark, kind, "string", [" 5 ", "1e40", None, "\u00a0", "1,000"])
-    assert kinds == ["number", "too_large", "empty", "empty", "text"]
+    values = [" 5 ", "1e40", "1e2147483647", "12e2147483646", None, "\u00a0", "1,000"]
+    kinds = evaluate(any_mode, kind, "string", values)
+    assert kinds == ["number", *["too_large"] * 3, "empty", "empty", "text"]
 
 
 def test_sums_are_exact_and_null_only_without_terms_or_room(any_mode):

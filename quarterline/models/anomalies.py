@@ -25,27 +25,30 @@ MIN_HISTORY = 3
 MAD_TO_SIGMA = 1.4826
 # Where nearly all filings agree, as on the balance gap, this is the least spread assumed.
 MIN_SIGMA = 0.01
-RATIO_LIMIT = 10.0
+# A median counts its values in bins. Those beyond this limit share the outermost, which leaves the
+# median as it is unless most lie there.
+_BINNED_UP_TO = 1_000.0
 
 
 def _figures() -> dict[str, Column]:
     assets, liabilities, equity, revenue, profit = (F.col(name).cast("double") for name in TOTALS)
     yearly_revenue = revenue * 4 / quarter_number()
-    ratios = {
-        "leverage": ratio(liabilities, assets),
-        "net_margin": ratio(profit, revenue),
-        "balance_gap": ratio(assets - liabilities - equity, assets),
-    }
     return {
         "log_assets": F.log10(assets),
         "log_revenue": F.log10(yearly_revenue),
         "log_turnover": F.log10(ratio(yearly_revenue, assets)),
-        **{name: clip(value, -RATIO_LIMIT, RATIO_LIMIT) for name, value in ratios.items()},
+        "leverage": ratio(liabilities, assets),
+        "net_margin": ratio(profit, revenue),
+        "balance_gap": ratio(assets - liabilities - equity, assets),
     }
 
 
+def _median(value: Column) -> Column:
+    return binned_median(clip(value, -_BINNED_UP_TO, _BINNED_UP_TO))
+
+
 def _sigma(distance: str) -> Column:
-    return F.greatest(binned_median(F.col(distance)) * MAD_TO_SIGMA, F.lit(MIN_SIGMA))
+    return F.greatest(_median(F.col(distance)) * MAD_TO_SIGMA, F.lit(MIN_SIGMA))
 
 
 def score_filings(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def score_filings(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
     )
 
     # Both summaries have one row per sector and figure.
-    centres = values.groupBy(*group).agg(binned_median(value).alias("centre"))
+    centres = values.groupBy(*group).agg(_median(value).alias("centre"))
     from_sector = F.when(~F.col("figure").isin(*SIZES), F.abs(value - F.col("centre")))
     distances = values.join(F.broadcast(centres), group).withColumn("from_sector", from_sector)
     spreads = distances.groupBy(*group).agg(

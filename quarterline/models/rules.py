@@ -1,114 +1,131 @@
-"""Suggestions for fact keys that the metric rules do not use yet."""
+"""Suggestions for fact keys that the metric rules do not use yet.
+
+A key is tried for a metric if its name has the same head noun as one of the metric's terms: an
+`IncomeTax` is a tax and no income. The filings then vote. A key belongs if adding it closes the gap
+to a total that the filing reports, and does not if the metric meets such a total without it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions.facts import ASSETS, value_at
-from quarterline.functions.numbers import ratio, to_number
 from quarterline.functions.periods import FILING
-from quarterline.operators.documents import current_values, explode_facts, filing_documents
+from quarterline.operators.documents import current_facts, filing_documents
 from quarterline.operators.joins import lookup_join
 from quarterline.operators.metrics import metric_amounts
 from quarterline.operators.newest import newest
 from quarterline.sources.files import materialize
 from quarterline.sources.inputs import read_input
 
-# A key that equals one of its filing's metrics this often is a total, and would count twice.
-TOTAL_SHARE = 0.5
-NAME_WEIGHT = 0.75
+# Where the values are silent, this much of a name must point to the metric.
+MIN_NAME_SCORE = 0.5
+
+_WORD = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|\d+"
+# Words at a name's end that only qualify it, and a phrase that follows its head noun.
+_QUALIFIERS = r"( (net|gross|\w+ed|\d+))+\z"
+_AFTER_HEAD = r" (of|on|for|from|to|in|at|per|with|and|before|after) .*"
+_KEY = ["sector", "fact_key"]
+
+
+def _named(keys: DataFrame, name: Column) -> DataFrame:
+    """Add the key's `context`, and the name's `words` and `head` in lower case and the singular."""
+    spelled = F.lower(F.array_join(F.regexp_extract_all(name, F.lit(_WORD), 0), " "))
+    phrase = F.regexp_replace(F.regexp_replace(spelled, _QUALIFIERS, ""), r"s\b", "")
+    return keys.withColumns(
+        {
+            "context": F.substring_index("fact_key", "_", -1),
+            "words": F.array_distinct(F.split(phrase, " ")),
+            "head": F.substring_index(F.regexp_replace(phrase, _AFTER_HEAD, ""), " ", -1),
+        }
+    )
 
 
-def _name(key: str) -> Column:
-    return F.regexp_replace(key, r"_[^_]*\z", "")
+def _match_names(keys: DataFrame, rules: DataFrame) -> DataFrame:
+    """The metrics that each key may belong to by its head noun and context, with a `name_score`.
 
+    That is the mean over the key's words of how surely each points to the metric: 1 for a word of
+    that metric alone, a half for one of two metrics, and so on. A metric that is a single reported
+    total takes no further terms, and a key that calls itself a total is no term.
+    """
+    name = F.regexp_replace("fact_key", r"_[^_]*\z", "")
+    terms = rules.select("metric", "fact_key").distinct()
+    described = materialize(_named(terms, name).union(_named(terms, F.col("metric"))))
+    uses = described.select("metric", F.explode("words").alias("word")).distinct()
+    weights = uses.join(uses.groupBy("word").agg((1 / F.count("*")).alias("weight")), "word")
+    sums = terms.groupBy("metric").count().where(F.col("count") > 1)
+    heads = described.join(sums, "metric", "left_semi").select("metric", "context", "head")
 
-def _words(name: Column) -> Column:
-    """The distinct words of a name, in lower case and without a plural s."""
-    words = F.regexp_extract_all(name, F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})|\d+"), 0)
-    return F.array_distinct(F.transform(words, lambda w: F.regexp_replace(F.lower(w), r"s\z", "")))
+    candidates = _named(keys, name).where(~F.array_contains("words", "total"))
+    paired = lookup_join(candidates, heads.distinct(), ["context", "head"], _KEY)
+    words = paired.select(*_KEY, "metric", F.explode("words").alias("word"))
+    return (
+        lookup_join(words, materialize(weights), ["metric", "word"], _KEY, "left")
+        .groupBy(*_KEY, "metric")
+        .agg(F.avg(F.coalesce("weight", F.lit(0.0))).alias("name_score"))
+    )
 
 
-def _with_words(keys: DataFrame, key: str, description: Column, count_as: str) -> DataFrame:
-    """One row per word that describes a key, with the key's context and its number of words."""
-    return keys.withColumn("words", _words(description)).select(
-        *keys.columns,
-        F.substring_index(key, "_", -1).alias("context"),
-        F.size("words").alias(count_as),
-        F.explode("words").alias("word"),
-    )
+def _count_votes(numbers: DataFrame, amounts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per match, the filings whose reported totals speak for it and against it."""
 
+    def reports(trials: DataFrame, total: Column, name: str) -> DataFrame:
+        totals = numbers.select(*FILING, F.col("number").alias("total"), F.lit(True).alias(name))
+        return trials.withColumn("total", total).join(totals.distinct(), [*FILING, "total"], "left")
 
-def profile_sector_keys(documents: DataFrame, sector_map: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per sector and numeric key: its filings, its `size` as the mean logarithm of its share of
-    total assets, and in what share of filings it just repeats a metric."""
-    number = F.col("number")
-    metrics = (
-        metric_amounts(documents, sector_map, rules)
-        .groupBy(*FILING, "sector")
-        .agg(F.collect_set(F.col("amount").cast("double")).alias("amounts"))
-    )
-    described = (
-        current_values(documents)
-        .join(metrics, list(FILING))
-        .withColumn("assets", value_at(F.col("facts"), ASSETS))
-        .withColumn("assets", to_number(F.col("assets")).cast("double"))
-    )
-    repeats = F.array_contains("amounts", number) & (number != 0)
-    return (
-        explode_facts(described)
-        .withColumn("number", to_number(F.col("fact_value")).cast("double"))
-        .groupBy("sector", "fact_key")
-        .agg(
-            F.count(number).alias("n_filings"),
-            F.avg(F.log10(F.abs(ratio(number, F.col("assets"))))).alias("size"),
-            F.avg(repeats.cast("double")).alias("repeat_share"),
-        )
-        .where(F.col("n_filings") > 0)
+    matched = lookup_join(numbers, matches, _KEY, FILING)
+    trials = matched.join(amounts, [*FILING, "sector", "metric"])
+    amount = F.nullif("amount", F.lit(0))
+    trials = reports(reports(trials, amount, "complete"), F.try_add(amount, "number"), "closes")
+    return trials.groupBy(*_KEY, "metric", "name_score").agg(
+        F.count_if(F.col("closes") & F.col("complete").isNull()).alias("n_for"),
+        F.count("complete").alias("n_against"),
     )
 
 
-def suggest_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per sector and unused key the metric that it fits best, with the term that it resembles.
+def suggest_rules(documents: DataFrame, sector_map: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per sector and numeric key that no rule names: the `metric` it belongs in, or null.
 
-    `name_score` is the share of words that the key has in common with a term and its metric, and
-    `size_score` falls from 1 as their usual sizes lie apart; the contexts must be the same. Keys
-    meet only the terms with which they share a word. Metrics that are a single reported total
-    take no further terms, and keys that are such totals are not proposed.
+    `reason` is closes_gap or name_only for a suggestion, and for none complete_without_it,
+    weak_name or no_such_term. `score` is the share of votes for the metric, in which the name
+    counts as two votes and can win one.
     """
-    terms = rules.select("metric", "fact_key").distinct()
-    sums = terms.groupBy("metric").count().where(F.col("count") > 1)
-    sizes = profiles.groupBy("fact_key").agg(F.avg("size").alias("similar_size"))
-    sized = terms.join(sums, "metric", "left_semi").join(sizes, "fact_key", "left")
-    known = _with_words(
-        sized.withColumnRenamed("fact_key", "similar_key"),
-        "similar_key",
-        F.concat_ws(" ", _name("similar_key"), "metric"),
-        "n_theirs",
+    amounts = materialize(metric_amounts(documents, sector_map, rules).drop("n_terms"))
+    sectors = amounts.select(*FILING, "sector").distinct()
+    facts = current_facts(documents).where(F.col("number") != 0).drop("fact_value")
+    unmapped = lookup_join(facts, rules.select("fact_key"), ["fact_key"], FILING, "left_anti")
+    numbers = materialize(lookup_join(unmapped, sectors, FILING, ["fact_key"]))
+    keys = numbers.groupBy(*_KEY).agg(F.count("*").alias("n_filings"))
+
+    n_for, n_against, name_score = F.col("n_for"), F.col("n_against"), F.col("name_score")
+    reason = (
+        F.when(n_for > n_against, "closes_gap")
+        .when(n_against > 0, "complete_without_it")
+        .when(name_score >= MIN_NAME_SCORE, "name_only")
+        .otherwise("weak_name")
+    )
+    judged = _count_votes(numbers, amounts, materialize(_match_names(keys, rules))).withColumns(
+        {
+            "reason": reason,
+            "belongs": reason.isin("closes_gap", "name_only"),
+            "score": (n_for + name_score) / (n_for + n_against + 2),
+        }
     )
-    key = ["sector", "fact_key"]
-    unused = profiles.join(rules, key, "left_anti").where(F.col("repeat_share") < TOTAL_SHARE)
-    candidates = _with_words(unused, "fact_key", _name("fact_key"), "n_own")
-
-    term = ["metric", "similar_key", "similar_size", "n_theirs"]
-    shared, distance = F.col("count"), F.abs(F.col("size") - F.col("similar_size"))
-    scored = (
-        lookup_join(candidates, materialize(known), ["word", "context"], key)
-        .groupBy(*key, "n_filings", "size", "n_own", *term)
-        .count()
-        .withColumn("name_score", shared / (F.col("n_own") + F.col("n_theirs") - shared))
-        .withColumn("size_score", F.coalesce(F.exp(-distance), F.lit(0.0)))
-        .withColumn(
-            "score", NAME_WEIGHT * F.col("name_score") + (1 - NAME_WEIGHT) * F.col("size_score")
-        )
+    best = newest(judged, _KEY, ["belongs", "score", "metric"])
+    return keys.join(best, _KEY, "left").select(
+        *_KEY,
+        F.when(F.col("belongs"), F.col("metric")).alias("metric"),
+        F.when(F.col("belongs"), F.col("score")).alias("score"),
+        F.coalesce("reason", F.lit("no_such_term")).alias("reason"),
+        "name_score",
+        "n_for",
+        "n_against",
+        "n_filings",
     )
-    columns = ["metric", "score", "name_score", "size_score", "similar_key", "n_filings"]
-    return newest(scored, key, ["score", "metric", "similar_key"], columns)
 
 
 def metric_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate terms for the sector formulas, for an accountant to accept from the best down."""
-    rules = read_input(spark, data_dir, "metric_rules")
-    profiles = profile_sector_keys(
-        filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map"), rules
+    return suggest_rules(
+        filing_documents(spark, data_dir),
+        read_input(spark, data_dir, "sector_map"),
+        read_input(spark, data_dir, "metric_rules"),
     )
-    return suggest_rules(materialize(profiles), rules)

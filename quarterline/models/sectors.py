@@ -1,35 +1,30 @@
 """Telling an issuer's sector from the facts that it reports."""
 
 import logging
+import math
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.operators.documents import current_keys, filing_documents
-from quarterline.operators.metrics import OTHER_SECTOR, SECTORS, formula_sector
+from quarterline.operators.joins import lookup_join
+from quarterline.operators.metrics import OTHER_SECTOR, formula_sector
 from quarterline.sources.files import materialize
 from quarterline.sources.inputs import read_input
 
 logger = logging.getLogger(__name__)
 
-# Issuers' own names say nothing about a sector, so a key must be used by this share of them.
-MIN_KEY_SHARE = 0.02
-SMOOTHING = 0.1
+# A key's rate in a sector is shrunk toward its rate in the market, which counts as so many issuers.
+SMOOTHING = 1.0
 # Tickers whose last character sorts before this one are kept out of training, to test on.
 HOLD_OUT_BELOW = "H"
 
 
 def describe_issuers(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """Per ticker: the `keys` of its filings, its `known_sector` if any, and whether it is held out.
-
-    The keys are those of one document per period, which bounds the list.
-    """
-    filings = current_keys(documents)
-    issuers = filings.groupBy("ticker").agg(
-        F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys")
-    )
+    """A row per ticker and `fact_key` of its filings, null for a filing that has none, with the
+    ticker's `known_sector` if any, and whether it is held out."""
+    keys = current_keys(documents).select("ticker", F.explode_outer("keys").alias("fact_key"))
+    issuers = keys.distinct()
     known = sector_map.where(F.col("sector").isNotNull()).select(
         F.col("emiten").alias("ticker"), formula_sector(F.col("sector")).alias("known_sector")
     )
@@ -37,32 +32,44 @@ def describe_issuers(documents: DataFrame, sector_map: DataFrame) -> DataFrame:
     return issuers.join(known, "ticker", "left").withColumn("held_out", held_out)
 
 
-def _sector_list(sectors: list[str]) -> Column:
-    return F.array(*map(F.lit, sectors))
+def _exact(weight: Column) -> Column:
+    """A weight whose sums do not depend on the order of rows, so that reruns agree."""
+    return weight.cast("decimal(18,9)")
+
+
+def _key_weights(training: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Per key and sector, the log probability that an issuer `lacks` it, and the log odds that it
+    `uses` it. Every key counts, however few issuers have it."""
+    counts = training.dropna(subset="fact_key").groupBy("fact_key")
+    in_market = (F.count("*") + 0.5) / (sum(sizes.values()) + 1)
+
+    def weights(sector: str) -> Column:
+        users = F.count_if(F.col("known_sector") == sector)
+        rate = (users + SMOOTHING * in_market) / (sizes[sector] + SMOOTHING)
+        lacks, uses = _exact(F.log1p(-rate)), _exact(F.log(rate / (1 - rate)))
+        return F.struct(lacks.alias("lacks"), uses.alias("uses")).alias(sector)
+
+    return materialize(counts.agg(*map(weights, sizes)))
 
 
 def predict_sectors(issuers: DataFrame) -> DataFrame:
-    """Add `predicted_sector`, by naive Bayes on which keys an issuer uses and which it does not."""
+    """Each ticker's `predicted_sector`, by naive Bayes on which keys it uses and which not."""
+    issuer = ["ticker", "known_sector", "held_out"]
     training = issuers.where(F.col("known_sector").isNotNull() & ~F.col("held_out"))
-    seen = {row.known_sector for row in training.select("known_sector").distinct().collect()}
-    sectors = [sector for sector in SECTORS if sector in seen]
-    if not sectors:
-        return issuers.withColumn("predicted_sector", F.lit(OTHER_SECTOR))
-
-    # A word that every issuer has keeps the vocabulary from being empty.
-    words = F.array_append("keys", "")
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True)
-    vocabulary = vectorizer.setMinDF(MIN_KEY_SHARE).fit(training.withColumn("words", words))
+    sizes = dict(training.groupBy("known_sector").agg(F.count_distinct("ticker")).collect())
+    if not sizes:
+        return issuers.select(*issuer, F.lit(OTHER_SECTOR).alias("predicted_sector")).distinct()
+    weights = _key_weights(training, sizes)
+    lacks_all = weights.agg(*(F.sum(f"{sector}.lacks").alias(sector) for sector in sizes)).first()
 
-    def with_features(rows: DataFrame) -> DataFrame:
-        return vocabulary.transform(rows.withColumn("words", words))
+    def likelihood(sector: str) -> Column:
+        base = math.log(sizes[sector]) + float(lacks_all[sector] or 0)
+        score = base + F.coalesce(F.sum(f"{sector}.uses"), F.lit(0))
+        return F.struct(score.alias("score"), F.lit(sector).alias("sector"))
 
-    label = F.array_position(_sector_list(sectors), F.col("known_sector")) - 1
-    labelled = with_features(training).withColumn("label", label.cast("double"))
-    model = NaiveBayes(modelType="bernoulli", smoothing=SMOOTHING).fit(labelled)
-    predicted = F.get(_sector_list(sectors), F.col("prediction").cast("int"))
-    scored = model.transform(with_features(issuers))
-    return scored.select(*issuers.columns, predicted.alias("predicted_sector"))
+    likeliest = F.array_max(F.array(*map(likelihood, sizes)))["sector"]
+    weighted = lookup_join(issuers, weights, ["fact_key"], ["ticker"], "left")
+    return weighted.groupBy(*issuer).agg(likeliest.alias("predicted_sector"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
@@ -76,6 +83,6 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     issuers = describe_issuers(
         filing_documents(spark, data_dir), read_input(spark, data_dir, "sector_map")
     )
-    predictions = predict_sectors(materialize(issuers)).drop("keys")
+    predictions = materialize(predict_sectors(materialize(issuers)))
     logger.info("sector accuracy on the held-out tickers: %s", held_out_accuracy(predictions))
     return predictions

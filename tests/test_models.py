@@ -10,11 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterline.functions.facts import ASSETS, LIABILITIES
 from quarterline.models import anomalies, peers, revenue, rules, sectors
 from quarterline.operators.documents import filing_documents
 from quarterline.operators.metrics import SECTORS
 from quarterline.sources.inputs import read_input
-from tests.tables import fact_list, write_tables
+from quarterline.sql import with_shared
+from tests.tables import assert_same_rows, fact_list, run_sql, write_tables
 
 PERIODS = [(str(year), f"TW{quarter}") for year in (2023, 2024) for quarter in (1, 2, 3, 4)]
 
@@ -50,6 +52,22 @@ def test_sectors_are_predicted_far_better_than_by_the_commonest(spark, large_dir
         assert errors <= sum(row.known_sector != commonest for row in tested) / 2
 
 
+def test_small_sectors_are_learned_and_the_accuracy_is_reported(spark, tmp_path, caplog):
+    rng, filings, sector_map = random.Random(2), {}, []
+    for number in range(1_000):
+        ticker = f"T{number}{'A' if number % 5 == 0 else 'Z'}"
+        sector = ["banks", "insurance", "retail"][min(number // 15, 2)]
+        names = ["Assets", f"Own{number}", *(f"Common{n}" for n in rng.sample(range(20), 10))]
+        names += [] if sector == "retail" else [f"{sector}One", f"{sector}Two"]
+        filings[ticker, *PERIODS[0]] = {f"{name}_Now": 1 for name in names}
+        sector_map.append((ticker, sector))
+    folder = write_filings(tmp_path, filings, sector_map=sector_map)
+    with caplog.at_level("INFO", "quarterline"):
+        rows = sectors.sector_classifier(spark, folder).collect()
+    assert all(row.predicted_sector == row.known_sector for row in rows)
+    assert "held-out tickers: 1.0" in caplog.text
+
+
 def test_held_out_sectors_are_never_learned_from(spark, sample_dir):
     sector_map = read_input(spark, sample_dir, "sector_map")
     issuers = sectors.describe_issuers(filing_documents(spark, sample_dir), sector_map)
@@ -76,6 +94,18 @@ def test_peer_clusters_are_compact_and_repeatable(spark, market_dir):
     assert sorted(peers.issuer_peer_clusters(spark, market_dir).collect()) == rows
 
 
+def test_peers_are_described_by_their_latest_filing(spark, data_dir):
+    statement = """
+        SELECT ticker, log10(assets::DOUBLE) AS log_assets,
+               least(greatest(liabilities::DOUBLE / assets::DOUBLE, 0), 2) AS leverage,
+               least(greatest(profit::DOUBLE / revenue::DOUBLE, -1), 1) AS net_margin
+        FROM (FROM filings QUALIFY quarter_no = max(quarter_no) OVER (PARTITION BY ticker))
+        WHERE assets > 0 AND revenue > 0 AND liabilities IS NOT NULL AND profit IS NOT NULL
+    """
+    found = peers.issuer_peer_clusters(spark, data_dir).drop("cluster_no")
+    assert_same_rows(found, run_sql(with_shared(statement), data_dir))
+
+
 def test_fewer_issuers_than_clusters_are_grouped_all_the_same(spark):
     profiles = [("A", 1.0, 0.5, 0.0), ("B", 1.0, 0.5, 0.0), ("C", 9.0, 0.5, 0.0)]
     frame = spark.createDataFrame(profiles, ["ticker", *peers.FEATURES])
@@ -138,6 +168,43 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
     assert causes["T7", *PERIODS[5]] == "balance_gap"
 
 
+def test_the_more_extreme_of_two_ratios_scores_higher(spark, tmp_path):
+    debts = {f"T{number}": 50 + number for number in range(9)} | {"BAD": 1e3, "WORSE": 1e5}
+    filings = {
+        (ticker, *PERIODS[0]): {ASSETS: 100, LIABILITIES: debt} for ticker, debt in debts.items()
+    }
+    rows = anomalies.filing_anomaly_scores(spark, write_filings(tmp_path, filings)).collect()
+    score = {row.ticker: row.anomaly_score for row in rows}
+    assert score["WORSE"] > 50 * score["BAD"] > 50 * score["T0"]
+
+
+def test_no_cost_tax_payable_or_total_is_suggested(spark, sample_dir):
+    rows = rules.metric_rule_suggestions(spark, sample_dir).collect()
+    names = "CostOfSales IncomeTax FinanceCosts InterestExpense TradePayables OtherAssets"
+    names += " TotalRevenue CashAndEquivalents Borrowings"
+    for name in names.split():
+        assert {row.metric for row in rows if row.fact_key.startswith(f"{name}_")} == {None}, name
+
+
+def test_the_values_decide_between_keys_with_like_names(spark, tmp_path):
+    facts = {"InterestIncome": 50, "FeeIncome": 7, "OtherIncome": 3, "TotalRevenue": 57}
+    complete = {"InterestIncome": 40, "OtherIncome": 2, "TotalRevenue": 40, "IncomeTax": 5}
+    filings = {
+        (ticker, *PERIODS[0]): {f"{name}_Ytd": value for name, value in own.items()}
+        for ticker, own in {"A": facts, "B": complete, "C": {"RentIncomeNet": 1}}.items()
+    }
+    terms = [("non_special", "revenue", f"{name}Income_Ytd") for name in ("Interest", "Lease")]
+    folder = write_filings(tmp_path, filings, metric_rules=terms)
+    found = rules.metric_rule_suggestions(spark, folder)
+    assert {row.fact_key: (row.metric, row.reason) for row in found.collect()} == {
+        "FeeIncome_Ytd": ("revenue", "closes_gap"),
+        "RentIncomeNet_Ytd": ("revenue", "name_only"),
+        "OtherIncome_Ytd": (None, "complete_without_it"),
+        "IncomeTax_Ytd": (None, "no_such_term"),
+        "TotalRevenue_Ytd": (None, "no_such_term"),
+    }
+
+
 def test_rules_that_are_held_out_are_suggested_again(spark, sample_dir):
     all_rules = read_input(spark, sample_dir, "metric_rules")
     is_held_out = (F.col("sector") == "non_special") & F.col("fact_key").isin(
@@ -145,9 +212,9 @@ def test_rules_that_are_held_out_are_suggested_again(spark, sample_dir):
     )
     held_out = all_rules.where(is_held_out)
     known = all_rules.join(held_out.select("fact_key"), "fact_key", "left_anti")
-    profiles = rules.profile_sector_keys(
+    suggestions = rules.suggest_rules(
         filing_documents(spark, sample_dir), read_input(spark, sample_dir, "sector_map"), known
     )
-    suggested = set(rules.suggest_rules(profiles, known).select(all_rules.columns).collect())
+    suggested = set(suggestions.select(all_rules.columns).collect())
     assert held_out.distinct().count() == 2 and set(held_out.collect()) <= suggested
     assert not suggested & set(known.select(all_rules.columns).collect())

@@ -16,26 +16,37 @@ from quarterline.operators.bars import (
 )
 from quarterline.sources.inputs import read_input
 
+# A close is held against the median of so many closes before it, itself and so many after it.
+NEARBY_BARS = 5
+
 
 def find_spikes(daily_closes: DataFrame) -> DataFrame:
     """The closes that jump implausibly far and straight back, splits allowed for.
 
-    `expected_close` is the geometric mean of the closes before and after, in that day's shares.
+    The closes before and after must be plausible next to each other, and the spike must also be
+    implausible next to the median of the nearby closes, which a good close between two spikes is
+    not. `expected_close` is the geometric mean of its neighbours, in that day's shares.
     """
     low, high = PLAUSIBLE_GROWTH
-    into, out_of = F.col("growth"), F.col("next_growth")
-    direction = F.when((into > high) & (out_of < low), "up").when(
-        (into < low) & (out_of > high), "down"
+    level, before, after, nearby = map(F.col, ("level", "before", "after", "nearby"))
+    middle = (F.size(nearby) - 1) / 2
+    median = (nearby[F.floor(middle).cast("int")] + nearby[F.ceil(middle).cast("int")]) / 2
+    direction = F.when(level > high * F.greatest(before, after, median), "up").when(
+        level < low * F.least(before, after, median), "down"
     )
+    around = by_day().rowsBetween(-NEARBY_BARS, NEARBY_BARS)
     return (
-        with_growth(daily_closes)
-        .withColumn("next_growth", F.lead("growth").over(by_day()))
-        .where(direction.isNotNull())
+        daily_closes.withColumn("shares", F.product("split").over(by_day()))
+        .withColumn("level", F.col("close_price") * F.col("shares"))
+        .withColumn("before", F.lag(level).over(by_day()))
+        .withColumn("after", F.lead(level).over(by_day()))
+        .withColumn("nearby", F.sort_array(F.collect_list(level).over(around)))
+        .where(after.between(low * before, high * before) & direction.isNotNull())
         .select(
             *BAR,
             direction.alias("direction"),
             "close_price",
-            (F.col("close_price") * F.sqrt(out_of / into)).alias("expected_close"),
+            F.try_divide(F.sqrt(before * after), "shares").alias("expected_close"),
         )
     )
 

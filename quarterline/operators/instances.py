@@ -4,50 +4,102 @@ This runs on the executors and is sent to them by value, so it imports nothing f
 It only reports what a file holds; keys, white space, numbers and repeats are left to Spark.
 """
 
+import codecs
 import hashlib
 import io
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import chain
 from xml.etree import ElementTree
 
 INSTANCE_NAME = "instance.xbrl"
 CONTEXT_PARTS = ("identifier", "startDate", "endDate", "instant")
 
-_DECLARED_ENCODING = re.compile(rb"<\?xml[^>]*?encoding\s*=\s*[\"']([\w.-]+)")
+_CHUNK_BYTES = 2**20
+_DECLARATION = re.compile(rb"<\?xml[^>]*?encoding\s*=\s*[\"']([\w.-]+)[^>]*>")
 
 
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
+class _Collector:
+    """A parser target that keeps the facts and contexts, and no tree and no other text.
 
+    An element's own text, that before its first child, is gathered as a list of pieces.
+    """
 
-def _parse(xml: bytes) -> ElementTree.Element:
+    def __init__(self):
+        self._facts, self._contexts = [], []
+        self._open_contexts, self._pieces = [], None
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        self._pieces = None
+        if not self._open_contexts:
+            self._open_contexts.append(())
+            return
+        name, pieces, within = tag.rpartition("}")[2], [], self._open_contexts[-1]
+        if context_ref := attributes.get("contextRef"):
+            self._facts.append((name, context_ref, pieces))
+            self._pieces = pieces
+        for parts in within:
+            if name in CONTEXT_PARTS and name not in parts:
+                parts[name] = self._pieces = pieces
+        if name == "context" and attributes.get("id"):
+            within = (*within, {})
+            self._contexts.append((attributes["id"], within[-1]))
+        self._open_contexts.append(within)
+
+    def data(self, text: str) -> None:
+        if self._pieces is not None:
+            self._pieces.append(text)
+
+    def end(self, _: str) -> None:
+        self._pieces = None
+        self._open_contexts.pop()
+
+    def close(self) -> dict:
+        return {
+            "elements": [(name, ref, "".join(pieces) or None) for name, ref, pieces in self._facts],
+            "contexts": [
+                (id_, *("".join(parts[name]) if name in parts else None for name in CONTEXT_PARTS))
+                for id_, parts in self._contexts
+            ],
+        }
+
+
+def _needs_decoding(declaration: bytes) -> bool:
+    """The parser leaves multi-byte encodings other than UTF-8 and UTF-16 to the caller."""
     try:
-        return ElementTree.fromstring(xml)
+        ElementTree.fromstring(declaration + b"<probe/>")
     except ValueError:
-        # The parser leaves multi-byte encodings other than UTF-8 and UTF-16 to the caller.
-        declared = _DECLARED_ENCODING.match(xml)
-        if not declared:
-            raise
-        return ElementTree.fromstring(xml.decode(declared.group(1).decode()))
+        return True
+    return False
+
 
+def _parse(chunks: Iterator[bytes]) -> dict:
+    first = next(chunks, b"")
+    declared, chunks = _DECLARATION.match(first), chain([first], chunks)
+    if declared and _needs_decoding(declared.group()):
+        chunks = codecs.iterdecode(chunks, declared.group(1).decode())
+    parser = ElementTree.XMLParser(target=_Collector())
+    for chunk in chunks:
+        parser.feed(chunk)
+    return parser.close()
 
-def _facts(root: ElementTree.Element) -> list[tuple]:
-    return [
-        (_local_name(element.tag), context_ref, element.text)
-        for element in root.iter()
-        if (context_ref := element.get("contextRef")) and element is not root
-    ]
 
+class _Unpacking:
+    """A member's bytes, a chunk at a time. Damage ends them, and is then found in `error`."""
 
-def _contexts(root: ElementTree.Element) -> list[tuple]:
-    def first_text(context: ElementTree.Element, name: str) -> str | None:
-        return context.findtext(f".//{{*}}{name}")
+    def __init__(self, member: io.BufferedIOBase):
+        self._member = member
+        self.size, self.digest, self.error = 0, hashlib.sha256(), None
 
-    return [
-        (context.get("id"), *(first_text(context, name) for name in CONTEXT_PARTS))
-        for context in root.iterfind(".//{*}context")
-        if context.get("id")
-    ]
+    def __iter__(self) -> Iterator[bytes]:
+        try:
+            while chunk := self._member.read(_CHUNK_BYTES):
+                self.size += len(chunk)
+                self.digest.update(chunk)
+                yield chunk
+        except Exception as error:
+            self.error = error
 
 
 def _failure(status: str, error: Exception) -> dict:
@@ -56,6 +108,22 @@ def _failure(status: str, error: Exception) -> dict:
     return {"status": status, "error": f"{type(error).__name__}: {error!a}"}
 
 
+def _read_instance(member: io.BufferedIOBase, wanted: frozenset[str]) -> dict:
+    """Parse the member as it unpacks, and read it to its end: a wrong checksum counts first."""
+    unpacking, found = _Unpacking(member), {}
+    chunks = iter(unpacking)
+    if not wanted.isdisjoint({"status", "error", "elements", "contexts"}):
+        try:
+            found = _parse(chunks) | {"status": "ok"}
+        except Exception as error:
+            found = _failure("bad_xml", error)
+    for _ in chunks:
+        pass
+    if unpacking.error:
+        raise unpacking.error
+    return found | {"file_size": unpacking.size, "content_sha256": unpacking.digest.hexdigest()}
+
+
 def read_archive(content: bytes | None, wanted: frozenset[str], root_only: bool) -> dict:
     """Describe one file: `status` and `error` always, and of the other fields those wanted.
 
@@ -71,26 +139,9 @@ def read_archive(content: bytes | None, wanted: frozenset[str], root_only: bool)
             matches = [m for m, name in zip(members, names) if name.lower() == INSTANCE_NAME]
             if not matches:
                 return {"status": "member_missing", "error": f"no member is named {INSTANCE_NAME}"}
-            xml = archive.read(matches[0])
+            with archive.open(matches[0]) as member:
+                found = _read_instance(member, wanted)
     except Exception as error:
         return _failure("bad_zip", error)
-
-    found = {
-        "member_name": matches[0].filename,
-        "file_size": len(xml),
-        "n_members": len(members),
-        "n_matches": len(matches),
-    }
-    if "content_sha256" in wanted:
-        found["content_sha256"] = hashlib.sha256(xml).hexdigest()
-    if wanted.isdisjoint({"status", "error", "elements", "contexts"}):
-        return found
-    try:
-        root = _parse(xml)
-    except Exception as error:
-        return found | _failure("bad_xml", error)
-    if "elements" in wanted:
-        found["elements"] = _facts(root)
-    if "contexts" in wanted:
-        found["contexts"] = _contexts(root)
-    return found | {"status": "ok"}
+    counts = {"n_members": len(members), "n_matches": len(matches)}
+    return found | counts | {"member_name": matches[0].filename}

@@ -1,5 +1,9 @@
 """Opening single archives. The documents and their damage are made up for the tests."""
 
+import io
+import tracemalloc
+import zipfile
+
 import pytest
 
 from quarterline.operators.instances import read_archive
@@ -68,3 +72,14 @@ def test_a_document_cannot_make_the_parser_read_other_files(tmp_path):
     other.write_text("not for the store")
     xml = f'<!DOCTYPE r [<!ENTITY e SYSTEM "{other.as_uri()}">]><r><A contextRef="C">&e;</A></r>'
     assert opened(zip_bytes(("instance.xbrl", xml)))["status"] == "bad_xml"
+
+
+def test_an_instance_that_unpacks_to_a_thousand_times_its_size_needs_little_memory():
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("instance.xbrl", f'<r>{" " * 2**26}<A contextRef="C">1</A></r>')
+    tracemalloc.start()
+    found = opened(content.getvalue())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["elements"] == [("A", "C", "1")] and peak < 2**24 < found["file_size"]

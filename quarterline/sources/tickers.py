@@ -10,8 +10,6 @@ from quarterline.sources.inputs import input_path, is_table_path, read_table
 
 # After an optional byte order mark: a quoted field, closed or not, or the text up to a comma.
 _FIRST_FIELD = r'(?s)\A\uFEFF?(?:"([^"]*+)|([^,]*+)).*'
-# CSV options under which a line is one field: no quotes, and a separator that no list holds.
-WHOLE_LINES = {"sep": "\x1d\x1e\x1f", "quote": ""}
 
 
 def line_ticker(line: Column) -> Column:
@@ -20,17 +18,25 @@ def line_ticker(line: Column) -> Column:
 
 
 def read_csv_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    """The data lines of CSV files, each whole, as `list_name` and `line_text`.
+    """The data lines of CSV files, each whole, as `list_name`, `place` and `line_text`.
 
-    Lines are not split by the CSV reader, because hand-kept lists have unclosed quotes and rows
-    of any width that it would either drop or run together.
+    `place` orders a file's lines. A header is the file's first line, even if that is blank. The
+    files are read as text, because hand-kept lists have unclosed quotes and rows of any width that
+    the CSV reader would either drop or run together.
     """
-    reader = spark.read.schema("line_text string").options(header=header, **WHOLE_LINES)
-    return reader.csv(path).select(F.col("_metadata.file_path").alias("list_name"), "line_text")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.schema("line_text string").text(path).select(
+        F.col("_metadata.file_path").alias("list_name"), place.alias("place"), "line_text"
+    )
+    if not header:
+        return lines
+    lines = files.materialize(lines)
+    headers = lines.groupBy("list_name").agg(F.min("place").alias("place"))
+    return lines.join(headers, headers.columns, "left_anti")
 
 
 def read_ticker_entries(spark: SparkSession, path: str, headed: bool) -> DataFrame:
-    """One row of `list_name` and `ticker` per line that names a ticker.
+    """One row of `list_name`, `place` in that list and `ticker` per line that names a ticker.
 
     The path is a CSV file, a folder of them, or a `ticker_lines` table that logs their lines. Only
     the caller can know whether the lists have a header; a wrong guess would lose a ticker.
@@ -40,9 +46,10 @@ def read_ticker_entries(spark: SparkSession, path: str, headed: bool) -> DataFra
     if is_table_path(path):
         lines = read_table(spark, path, "ticker_lines").where(F.col("headed") == headed)
         lines = lines.where(F.col("line_no") > 1) if headed else lines
+        lines = lines.withColumnRenamed("line_no", "place")
     else:
         lines = read_csv_lines(spark, path, header=headed)
-    entries = lines.select("list_name", line_ticker(F.col("line_text")).alias("ticker"))
+    entries = lines.select("list_name", "place", line_ticker(F.col("line_text")).alias("ticker"))
     return entries.where(F.col("ticker") != "")
 
 

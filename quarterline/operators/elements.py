@@ -13,6 +13,7 @@ from quarterline.functions.facts import FACT_FIELDS, fact_key, local_name
 from quarterline.functions.numbers import to_number
 from quarterline.functions.periods import FILING, names_filing
 from quarterline.functions.text import strip_or_empty
+from quarterline.operators.joins import lookup_join
 from quarterline.operators.newest import newest
 from quarterline.operators.ordering import sequence_values
 from quarterline.sources.files import materialize
@@ -73,19 +74,28 @@ def version_sequence(elements: DataFrame) -> DataFrame:
     return materialize(versions.select(*VERSION, *names).withColumnsRenamed(names))
 
 
+def newest_versions(elements: DataFrame) -> DataFrame:
+    """Each filing's newest version, written out so that Spark knows whether to broadcast them."""
+    return materialize(elements.groupBy(*FILING).agg(F.max("received_at").alias("received_at")))
+
+
 def assemble_documents(elements: DataFrame) -> DataFrame:
-    """One row per filing: its newest version's `received_at` and `facts`, in order of key.
+    """One row per filing: its newest version's `received_at` and `facts`, in order of key."""
+    return documents_of_versions(elements, newest_versions(elements))
+
+
+def documents_of_versions(elements: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row for each of the given versions, with its `facts` in order of key.
 
     Copies collapse in the first aggregation, so the list that is gathered is one document's. If
-    the newest versions are few enough to broadcast, Spark drops the others even before that.
+    the versions are few enough to broadcast, Spark drops the others even before that.
     """
-    latest = materialize(elements.groupBy(*FILING).agg(F.max("received_at").alias("received_at")))
     # Elements that are no facts stay under a null key, so that a version without facts does too.
     keyed = _with_key(elements).withColumn("fact_key", F.when(_is_fact(), F.col("fact_key")))
     last = newest(keyed, VERSION_KEY, ["pos"], ["fact_name", "context_ref", "element_text"])
     entry = F.when(F.col("fact_key").isNotNull(), F.struct(*FACT_FIELDS))
     return (
-        last.join(latest, list(VERSION), "left_semi")
+        lookup_join(last, versions, VERSION, ["fact_key"], "left_semi")
         .withColumn("fact_value", strip_or_empty(F.col("element_text")))
         .groupBy(*VERSION)
         .agg(F.sort_array(F.collect_list(entry)).alias("facts"))

@@ -22,7 +22,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key: `inner`, `left`, `left_semi`, `left_anti`.
 
@@ -36,7 +36,7 @@ def lookup_join(
 
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
+        .agg(F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("_shares"))
         .where(F.col("_shares") > 1)
         .orderBy(F.desc("_shares"), *keys)
         .limit(_HOT_KEYS)

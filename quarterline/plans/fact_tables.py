@@ -10,6 +10,7 @@ from quarterline.functions.periods import FILING, PERIOD
 from quarterline.operators.archives import all_archive_facts, unpack
 from quarterline.operators.documents import current_documents, explode_facts, filing_documents
 from quarterline.operators.elements import VERSION, filing_elements, last_values, version_sequence
+from quarterline.operators.joins import lookup_join
 from quarterline.plans.extract import set_aside
 from quarterline.sources.files import cached
 from quarterline.sources.landing import landed_files
@@ -96,8 +97,7 @@ def value_runs(elements: DataFrame, chunk: int = _VERSIONS_PER_CHUNK) -> DataFra
     """
     versions = version_sequence(elements)
     steps = (
-        last_values(elements)
-        .join(versions, list(VERSION))
+        lookup_join(last_values(elements), versions, VERSION, ["fact_key"])
         .withColumnsRenamed({"received_at": "valid_from", "next_at": "valid_to"})
         .withColumn("n_versions", F.lit(1))
     )

@@ -20,9 +20,10 @@ from quarterline.operators.elements import (
     version_sequence,
 )
 from quarterline.operators.instances import INSTANCE_NAME
-from quarterline.operators.joins import fits_broadcast
+from quarterline.operators.joins import fits_broadcast, lookup_join
 from quarterline.operators.metrics import with_sector
 from quarterline.operators.newest import newest
+from quarterline.sources.files import materialize
 from quarterline.sources.inputs import read_input
 
 HEADLINE_FIGURES = {
@@ -38,16 +39,13 @@ HEADLINE_FIGURES = {
 
 
 def keep_last_facts(elements: DataFrame) -> DataFrame:
-    """Per version and key the last fact, and how often the key occurs.
-
-    The set of positions is one instance's at most; replayed rows collapse before the shuffle.
-    """
+    """Per version and key the last fact, and how often the key occurs, not counting replays."""
     return newest(
         element_facts(elements),
         VERSION_KEY,
         ["pos"],
         ["fact_name", "context_ref", "fact_value", "pos"],
-        n_occurrences=F.size(F.collect_set("pos")).cast("long"),
+        n_occurrences=F.count_distinct("pos"),
     )
 
 
@@ -88,23 +86,20 @@ def fact_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_key_collisions(elements: DataFrame) -> DataFrame:
     """The keys that several facts of one version share, and how much those facts differ."""
-    rivals = F.col("rivals")
-
-    def count_distinct(values: Column) -> Column:
-        return F.size(F.array_distinct(values)).cast("long")
-
+    facts = element_facts(elements).select(*VERSION_KEY, "pos", "tag", "fact_value")
+    positions = facts.groupBy(*VERSION_KEY).agg((F.min("pos") < F.max("pos")).alias("shared"))
+    shared = materialize(positions.where("shared").drop("shared"))
+    # Copies do not change the result, but would skew a join that has to shuffle.
+    facts = facts if fits_broadcast(shared) else facts.distinct()
     return (
-        element_facts(elements)
+        lookup_join(facts, shared, VERSION_KEY, ["pos"], "left_semi")
         .groupBy(*VERSION_KEY)
-        .agg(F.collect_set(F.struct("pos", "tag", "fact_value")).alias("rivals"))
-        .where(F.size(rivals) > 1)
-        .select(
-            *VERSION_KEY,
-            F.size(rivals).cast("long").alias("n_facts"),
-            count_distinct(rivals["tag"]).alias("n_tags"),
-            count_distinct(F.transform(rivals["tag"], local_name)).alias("n_names"),
-            count_distinct(rivals["fact_value"]).alias("n_values"),
-            F.array_max(rivals)["fact_value"].alias("kept_value"),
+        .agg(
+            F.count_distinct("pos").alias("n_facts"),
+            F.count_distinct("tag").alias("n_tags"),
+            F.count_distinct(local_name(F.col("tag"))).alias("n_names"),
+            F.count_distinct("fact_value").alias("n_values"),
+            F.max_by("fact_value", "pos").alias("kept_value"),
         )
         .withColumn("conflicting", F.col("n_values") > 1)
     )
@@ -159,7 +154,7 @@ def diff_versions(elements: DataFrame) -> DataFrame:
     sides = F.array(side("received_at", "previous_at", True), side("next_at", "received_at", False))
     old, new, is_new = F.col("old_value"), F.col("new_value"), F.col("is_new")
     differing = (
-        facts.join(refiled, list(VERSION))
+        lookup_join(facts, refiled, VERSION, ["fact_key", "pos"])
         .select(*FILING, "fact_key", "pos", "fact_value", F.inline(sides))
         .where(F.col("received_at").isNotNull() & F.col("previous_at").isNotNull())
         .groupBy(*VERSION_KEY, "previous_at")

@@ -1,14 +1,15 @@
 """Insert or replace whole rows by key."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterline.sources.files import staged
-from quarterline.sources.tables import VersionedTable
+from quarterline.sources.tables import KeyedTable, VersionedTable
 
 
 class ReplaceRule(NamedTuple):
@@ -96,3 +97,26 @@ def upsert(
                 taken = marked(incoming.join(winners, keys), is_new).select(*table.columns)
                 table.replace_partitions(kept.unionByName(taken))
     return UpsertCounts(changed.get["inserted"], changed.get["replaced"])
+
+
+@contextmanager
+def winning_rows(
+    table: KeyedTable, batch: DataFrame, rule: ReplaceRule
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows of a batch, one per key, that are new or win; and the stored rows they replace."""
+    arrived, partitions = Observation(), F.collect_set(F.struct(*table.partition_by))
+    with staged(batch.observe(arrived, partitions.alias("partitions"))) as incoming:
+        stored = table.read().where(table.in_partitions(arrived.get["partitions"]))
+        with staged(_changed_keys(stored, incoming, table.keys, rule)) as changed:
+            yield tuple(rows.join(changed, table.keys, "left_semi") for rows in (incoming, stored))
+
+
+def amend(table: KeyedTable, batch: DataFrame, rule: ReplaceRule) -> int:
+    """Like `upsert`, for small and frequent batches: only the winning rows are written.
+
+    Of the stored rows, only the keys and the rule's columns in the batch's partitions are read.
+    """
+    if table.is_empty():
+        return table.replace_partitions(batch)
+    with winning_rows(table, batch, rule) as (winners, _):
+        return 0 if winners.isEmpty() else table.amend(winners)

@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes a file to each period or month, so larger tasks keep those from being tiny.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    # The recent trades that a stream remembers belong on disk, not on the executors' heap.
+    # What a stream remembers belongs on disk, not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -5,10 +5,14 @@ exchange time without a zone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 FILE_INFO = "struct<instance_filename:string,taxonomy_filename:string,file_size:bigint>"
 FACT_LIST = "array<struct<fact_key:string,fact_name:string,context_ref:string,fact_value:string>>"
 
+_VERSION = "ticker string, tahun string, triwulan string, received_at timestamp_ntz, pos int"
+_ELEMENTS = f"{_VERSION}, tag string, context_ref string, unit_ref string, element_text string"
+
 SCHEMAS = {
     "ticker_lines": "list_name string, line_no int, headed boolean, line_text string",
     "sector_map": "emiten string, sector string",
@@ -17,10 +21,9 @@ SCHEMAS = {
     "filing_archives": (
         "archive_id bigint, file_path string, modified_at timestamp_ntz, file_bytes binary"
     ),
-    "xbrl_elements": (
-        "ticker string, tahun string, triwulan string, received_at timestamp_ntz, pos int, "
-        "tag string, context_ref string, unit_ref string, element_text string"
-    ),
+    "xbrl_elements": _ELEMENTS,
+    "unit_elements": _ELEMENTS,
+    "unit_declarations": f"{_VERSION}, unit_id string, measure string, per_measure string",
     "filing_docs": (
         "doc_id bigint, ticker string, tahun string, triwulan string, "
         f"file_info {FILE_INFO}, facts {FACT_LIST}, processed_at timestamp_ntz"
@@ -44,6 +47,8 @@ SCHEMAS = {
 
 # By default a stream passes over files that are a week older than the newest that it has seen.
 WATCHING = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# A backlog is taken in micro-batches of about this size. That delays files, and drops none.
+BATCH_SIZE_SETTING, DEFAULT_BATCH_SIZE = "spark.quarterline.maxBytesPerTrigger", 8 << 30
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -66,9 +71,15 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, table), table)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of all files that ever arrive below a folder, at a bounded pace."""
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
+    return spark.readStream.options(**WATCHING, maxBytesPerTrigger=batch_size)
+
+
 def watch_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**WATCHING).parquet(path)
+    return file_stream(spark).schema(SCHEMAS[table]).parquet(path)
 
 
 def watch_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from quarterline.functions.paths import path_filing
 from quarterline.functions.periods import Period
 from quarterline.sources import files
-from quarterline.sources.inputs import WATCHING, input_path, is_table_path, read_table, watch_table
+from quarterline.sources.inputs import (
+    file_stream,
+    input_path,
+    is_table_path,
+    read_table,
+    watch_table,
+)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -65,7 +71,7 @@ def watch_landing(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table_path(path):
         return watch_table(spark, path, "filing_archives")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**WATCHING)
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
     return _as_landed_files(reader.load(path))
 
 

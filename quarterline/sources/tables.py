@@ -3,7 +3,7 @@
 * `Table` holds derived data. It is overwritten, whole or by partition.
 * `AppendTable` is a log. Every append has folders of its own.
 * `VersionedTable` holds data that is updated from itself. A change is written beside the old
-  rows and takes effect at once when it is complete.
+  rows and takes effect at once when it is complete. A `KeyedTable` can also change single rows.
 
 Each table expects one writer at a time. Writes return the number of rows, observed on the way.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quarterline.sources import files
 
-_COMPLETE = "_SUCCESS"
+COMPLETE = "_SUCCESS"
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -38,6 +38,15 @@ class _ParquetFolder:
         self.columns = self.schema.fieldNames()
         self.partition_by = tuple(partition_by)
 
+    def in_partitions(self, partitions: Iterable[Sequence[str]]) -> Column:
+        """A filter that prunes the table to the partitions with the given values."""
+
+        def matches(values: Sequence[str]) -> Column:
+            pairs = (F.col(name) == value for name, value in zip(self.partition_by, values))
+            return reduce(Column.__and__, pairs, F.lit(True))
+
+        return _any([matches(values) for values in partitions])
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -60,7 +69,11 @@ class _ParquetFolder:
         sort_by: Sequence[str] = (),
     ) -> int:
         written, order = Observation(), [*folders, *sort_by]
-        rows = rows.repartitionByRange(*order) if sort_by else rows
+        if sort_by:
+            rows = rows.repartitionByRange(*order)
+        elif spread_over := [name for name in folders if name != "write_id"]:
+            # Otherwise every task would write a file to every folder.
+            rows = rows.hint("rebalance", *spread_over)
         rows = rows.observe(written, F.count("*").alias("rows"))
         rows = rows.sortWithinPartitions(*order) if sort_by else rows
         writer = rows.write.mode(mode).option("partitionOverwriteMode", replacing)
@@ -77,7 +90,7 @@ class Table(_ParquetFolder):
 
     def is_complete(self) -> bool:
         """True if the last `overwrite` ran to its end."""
-        return files.exists(self.spark, f"{self.path}/{_COMPLETE}")
+        return files.exists(self.spark, f"{self.path}/{COMPLETE}")
 
     def read(self) -> DataFrame:
         """The table's rows; none if it does not exist yet."""
@@ -88,9 +101,9 @@ class Table(_ParquetFolder):
         writer = no_rows(self.spark, self.schema).write.mode("ignore")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
         """Replace the whole table."""
-        return self._write(self._conform(rows), self.path, self.partition_by)
+        return self._write(self._conform(rows), self.path, self.partition_by, sort_by=sort_by)
 
     def overwrite_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
         """Replace the partitions that the rows belong to, and leave the others.
@@ -113,6 +126,11 @@ class AppendTable(_ParquetFolder):
         """The table's rows as of now; none if it does not exist yet."""
         return self._read([self.path] if files.exists(self.spark, self.path) else [])
 
+    def read_partitions(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
+        """The rows of some existing partitions, named by dates or numbers. No others are listed."""
+        names = ("/".join(map("{}={}".format, self.partition_by, values)) for values in partitions)
+        return self._read([f"{self.path}/{name}" for name in names])
+
     def append(self, rows: DataFrame, write_id: int | str | None = None) -> int:
         """Add rows. Repeating a write with its id, as a replayed micro-batch does, adds none."""
         label = uuid.uuid4().hex if write_id is None else write_id
@@ -130,7 +148,7 @@ class VersionedTable(_ParquetFolder):
 
     def versions(self) -> list[int]:
         """The numbers of the complete versions, ascending."""
-        return sorted(map(self._number, self._glob(_COMPLETE)))
+        return sorted(map(self._number, self._glob(COMPLETE)))
 
     def read(self) -> DataFrame:
         """The table's rows as of now; none if nothing has been written."""
@@ -140,24 +158,20 @@ class VersionedTable(_ParquetFolder):
         """True if no complete version holds a partition."""
         return not self._live_folders()
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
         """Replace the partitions that the rows belong to; without partitions, the whole table."""
-        number = max(map(self._number, self._glob()), default=0) + 1
-        folder = f"{self.path}/version={number}"
-        return self._write(self._conform(rows), folder, self.partition_by, mode="errorifexists")
+        return self._write_version(rows, self.path, sort_by)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use. A retention job may expire them."""
         return sorted(set(self._complete_folders()) - self._live_folders())
 
-    def in_partitions(self, partitions: Iterable[Sequence[str]]) -> Column:
-        """A filter that prunes the table to the partitions with the given values."""
+    def _last_number(self) -> int:
+        return max(map(self._number, self._glob()), default=0)
 
-        def matches(values: Sequence[str]) -> Column:
-            pairs = (F.col(name) == value for name, value in zip(self.partition_by, values))
-            return reduce(Column.__and__, pairs, F.lit(True))
-
-        return _any([matches(values) for values in partitions])
+    def _write_version(self, rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
+        rows, folder = self._conform(rows), f"{path}/version={self._last_number() + 1}"
+        return self._write(rows, folder, self.partition_by, "errorifexists", sort_by=sort_by)
 
     def _glob(self, *below: str) -> list[str]:
         return files.glob(self.spark, "/".join([self.path, "version=*", *below]))
@@ -166,6 +180,10 @@ class VersionedTable(_ParquetFolder):
     def _number(path: str) -> int:
         return int(re.findall(r"/version=(\d+)", path)[-1])
 
+    @staticmethod
+    def _partition(path: str) -> str:
+        return re.split(r"/version=\d+", path)[-1]
+
     def _complete_folders(self) -> list[str]:
         complete = set(self.versions())
         folders = self._glob(*(f"{name}=*" for name in self.partition_by)) if complete else []
@@ -173,8 +191,65 @@ class VersionedTable(_ParquetFolder):
 
     def _live_folders(self) -> set[str]:
         oldest_first = sorted(self._complete_folders(), key=self._number)
-        newest = {re.split(r"/version=\d+", folder)[-1]: folder for folder in oldest_first}
-        return set(newest.values())
+        return set({self._partition(folder): folder for folder in oldest_first}.values())
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table with one row per key, to which a stream can write just what has changed.
+
+    Such amendments are versions in a folder beside the table's. They hide earlier rows with their
+    keys until their partition is next replaced, which `compact` does for all of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        keys: Sequence[str],
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.keys = list(dict.fromkeys([*keys, *partition_by]))
+        numbered = f"{schema}, version bigint"
+        self._amendments = VersionedTable(spark, f"{path}_amendments", numbered, partition_by)
+
+    def read(self) -> DataFrame:
+        rows, folders = super().read(), self._open_amendments()
+        if not folders:
+            return rows
+        amended = self._amendments._read(folders)
+        last = amended.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        current = amended.join(last, last.columns, "left_semi").select(*self.columns)
+        return current.unionByName(rows.join(amended.select(*self.keys), self.keys, "left_anti"))
+
+    def is_empty(self) -> bool:
+        return super().is_empty() and not self._open_amendments()
+
+    def amend(self, rows: DataFrame) -> int:
+        """Insert or replace the rows, one per key, and write nothing else."""
+        return self._write_version(rows, self._amendments.path)
+
+    def compact(self) -> int:
+        """Rewrite the partitions that have amendments, so that reading them needs no join."""
+        amended = self._amendments._read(self._open_amendments())
+        partitions = amended.select(*self.partition_by).distinct().collect()
+        if not partitions:
+            return 0
+        return self.replace_partitions(self.read().where(self.in_partitions(partitions)))
+
+    def superseded_folders(self) -> list[str]:
+        folded = set(self._amendments._complete_folders()) - set(self._open_amendments())
+        return [*super().superseded_folders(), *sorted(folded)]
+
+    def _last_number(self) -> int:
+        return max(super()._last_number(), self._amendments._last_number())
+
+    def _open_amendments(self) -> list[str]:
+        folders = self._amendments._complete_folders()
+        live = self._live_folders() if folders else ()
+        since = {self._partition(folder): self._number(folder) for folder in live}
+        return [f for f in folders if self._number(f) > since.get(self._partition(f), 0)]
 
 
 def _any(conditions: list[Column]) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterline.functions.periods import PERIOD
+from quarterline.functions.periods import FILING, PERIOD
 from quarterline.sources.files import scratch_folder
 from quarterline.sources.inputs import (
     FACT_LIST,
@@ -15,7 +15,7 @@ from quarterline.sources.inputs import (
     is_table_path,
     read_table,
 )
-from quarterline.sources.tables import AppendTable, Table, VersionedTable
+from quarterline.sources.tables import AppendTable, KeyedTable, Table, VersionedTable
 
 FILING_COLUMNS = "ticker string, tahun string, triwulan string"
 FACT_COLUMNS = "fact_key string, fact_name string, context_ref string, fact_value string"
@@ -52,6 +52,7 @@ class Sources:
     stored_bars: str | None = None
     trade_ticks: str | None = None
     filing_docs: str | None = None
+    xbrl_elements: str | None = None
 
     @classmethod
     def in_folder(cls, data_dir: str) -> "Sources":
@@ -66,6 +67,7 @@ class Sources:
             stored_bars=input_path(data_dir, "stored_bars"),
             trade_ticks=input_path(data_dir, "trade_ticks"),
             filing_docs=input_path(data_dir, "filing_docs"),
+            xbrl_elements=input_path(data_dir, "xbrl_elements"),
         )
 
     def path(self, name: str) -> str:
@@ -112,9 +114,15 @@ class Warehouse:
         """A table that is updated by key."""
         return VersionedTable(self.spark, self.path(name), schema, partition_by)
 
-    def documents(self) -> VersionedTable:
+    def keyed(
+        self, name: str, schema: str, partition_by: Sequence[str], keys: Sequence[str]
+    ) -> KeyedTable:
+        """A table that streams update by key as well."""
+        return KeyedTable(self.spark, self.path(name), schema, partition_by, keys)
+
+    def documents(self) -> KeyedTable:
         """The filing store: one document per ticker and period."""
-        return self.store("documents", DOCUMENT_COLUMNS, PERIOD)
+        return self.keyed("documents", DOCUMENT_COLUMNS, PERIOD, FILING)
 
     def rejects(self, name: str = "rejects") -> AppendTable:
         """The landed files that could not be used, each with its reason."""

@@ -16,7 +16,7 @@ from quarterline.operators.archives import (
     last_archive_facts,
     unpack,
 )
-from quarterline.operators.upsert import if_greater, upsert
+from quarterline.operators.upsert import amend, if_greater, upsert
 from quarterline.sources.files import cached
 from quarterline.sources.landing import with_filing
 from quarterline.sources.tables import AppendTable, VersionedTable
@@ -80,7 +80,7 @@ def upsert_filings(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         with cached(batch):
             warehouse.rejects(UPSERT_REJECTS).append(batch.where(~is_ok()), batch_id)
             documents = archive_documents(batch, F.localtimestamp())
-            upsert(warehouse.documents(), documents, FILING, if_greater(*ARRIVAL))
+            amend(warehouse.documents(), documents, if_greater(*ARRIVAL))
 
     unpacked = unpack(with_filing(landed), ["file_size", "elements"])
     return for_each_batch(unpacked, warehouse, "upsert_filings", write)

@@ -6,36 +6,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quarterline.functions.numbers import AMOUNT, sum_amounts
+from quarterline.functions.numbers import AMOUNT, negate, sum_amounts
 from quarterline.functions.periods import FILING, PERIOD, names_filing
 from quarterline.operators.documents import PROCESSING
 from quarterline.operators.metrics import rule_terms
-from quarterline.operators.upsert import if_greater, upsert
+from quarterline.operators.upsert import if_greater, winning_rows
 from quarterline.sources.inputs import read_input
-from quarterline.sources.tables import VersionedTable
+from quarterline.sources.tables import KeyedTable, VersionedTable
 from quarterline.sources.warehouse import FILING_COLUMNS, Warehouse
 from quarterline.streaming.running import for_each_batch, replay
 
+TOTAL = [*PERIOD, "sector", "metric"]
+# A running sum is kept as multiples of this and a rest, so that it can pass what an amount holds
+# and come back exactly.
+_UNIT = 10**16
 
-def contributions(warehouse: Warehouse) -> VersionedTable:
+
+def contributions(warehouse: Warehouse) -> KeyedTable:
     """What each filing's newest document so far adds to its sector's totals."""
-    return warehouse.store(
+    return warehouse.keyed(
         "metric_contributions",
         f"{FILING_COLUMNS}, processed_at timestamp_ntz, doc_id bigint, sector string, "
         f"amounts array<struct<metric:string,amount:{AMOUNT}>>",
         PERIOD,
+        FILING,
     )
 
 
 def sector_metric_totals(warehouse: Warehouse) -> VersionedTable:
-    """Per period, sector and metric: the filings that have an amount, and their sum."""
+    """Per period, sector and metric: the filings that have an amount, and their `total`.
+
+    `units` and `rest` are the running sum, and `batch_id` is the last batch in it.
+    """
     return warehouse.store(
         "sector_metric_totals",
         "tahun string, triwulan string, sector string, metric string, "
-        f"n_filings bigint, total {AMOUNT}",
+        f"n_filings bigint, total {AMOUNT}, units decimal(38,0), rest {AMOUNT}, batch_id bigint",
     )
 
 
+def current_totals(warehouse: Warehouse) -> DataFrame:
+    """The totals to which some filing adds."""
+    totals = sector_metric_totals(warehouse).read().where(F.col("n_filings") > 0)
+    return totals.select(*TOTAL, "n_filings", "total")
+
+
+def _steps(filings: DataFrame, sign: int) -> DataFrame:
+    """What adding or taking back the filings' amounts does to the running sums."""
+    amounts = filings.select(*PERIOD, "sector", F.inline("amounts"))
+    signed = amounts if sign > 0 else amounts.withColumn("amount", negate(F.col("amount")))
+    return signed.selectExpr(
+        *TOTAL, f"{sign} AS n_filings", f"amount DIV {_UNIT} AS units", f"amount % {_UNIT} AS rest"
+    )
+
+
+def _moved_totals(totals: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+    steps = _steps(added, 1).union(_steps(replaced, -1))
+    sums = (F.sum(name).alias(name) for name in ("n_filings", "units", "rest"))
+    moved = totals.select(*steps.columns).union(steps).groupBy(*TOTAL).agg(*sums)
+    return moved.withColumn("total", F.try_add(F.try_multiply("units", F.lit(_UNIT)), "rest"))
+
+
 def _contributions_of(documents: DataFrame, sector_map: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per filing, also for a document without amounts, which takes the old ones back."""
     document = [*FILING, *PROCESSING, "sector"]
@@ -54,23 +85,21 @@ def total_sector_metrics(
 ) -> DataStreamWriter:
     """Keep the sector totals current; a replaced document's amounts drop out of them.
 
-    The totals of a batch's periods are summed afresh from the filings' contributions, not changed
-    by differences, so a replay or a stop between the two writes cannot leave them wrong.
+    The totals move by the differences that a batch makes, and note that batch. They are written
+    before the filings' contributions, so a replay after a stop between the two completes the second
+    write without repeating the first.
     """
     filings, totals = contributions(warehouse), sector_metric_totals(warehouse)
 
-    def write(batch: DataFrame, _: int) -> None:
-        touched = filings.in_partitions(batch.select(*PERIOD).distinct().collect())
+    def write(batch: DataFrame, batch_id: int) -> None:
         arrived = _contributions_of(batch, sector_map, rules)
-        upsert(filings, arrived, FILING, if_greater(*PROCESSING))
-        fresh = (
-            filings.read()
-            .where(touched)
-            .select(*PERIOD, "sector", F.inline("amounts"))
-            .groupBy(*PERIOD, "sector", "metric")
-            .agg(F.count("*").alias("n_filings"), sum_amounts(F.col("amount")).alias("total"))
-        )
-        totals.replace_partitions(fresh.unionByName(totals.read().where(~touched)))
+        with winning_rows(filings, arrived, if_greater(*PROCESSING)) as (winners, replaced):
+            if winners.isEmpty():
+                return
+            if totals.read().where(F.col("batch_id") == batch_id).isEmpty():
+                moved = _moved_totals(totals.read(), winners, replaced)
+                totals.replace_partitions(moved.withColumn("batch_id", F.lit(batch_id)))
+            filings.amend(winners)
 
     return for_each_batch(documents.where(names_filing()), warehouse, "sector_metrics", write)
 
@@ -84,4 +113,4 @@ def stream_sector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         rules=read_input(spark, data_dir, "metric_rules"),
     )
     replay(job, warehouse, data_dir, "filing_docs")
-    return sector_metric_totals(warehouse).read()
+    return current_totals(warehouse)

@@ -19,17 +19,11 @@ from quarterline.operators.bars import (
 )
 from quarterline.operators.joins import as_of_day, fits_broadcast, lookup_join
 from quarterline.operators.newest import earliest
-from quarterline.operators.trades import (
-    TRADING,
-    ohlcv,
-    trade_day,
-    valid_trades,
-    without_nearby_copies,
-)
-from quarterline.operators.upsert import if_greater, if_less, upsert
+from quarterline.operators.trades import TRADING, ohlcv, trade_day, valid_trades
+from quarterline.operators.upsert import amend, if_greater, if_less
 from quarterline.plans.validation import FAILED_DOWNLOAD_COLUMNS
 from quarterline.sources.files import materialize, staged
-from quarterline.sources.tables import AppendTable, VersionedTable
+from quarterline.sources.tables import AppendTable, KeyedTable
 from quarterline.sources.warehouse import MEASURE_COLUMNS, Warehouse
 from quarterline.streaming.running import for_each_batch, replay
 
@@ -40,13 +34,14 @@ TICKER_DAY = ("ticker", "trade_date")
 ALERT = (*TICKER_DAY, "direction")
 
 
-def current_bars(warehouse: Warehouse) -> VersionedTable:
+def current_bars(warehouse: Warehouse) -> KeyedTable:
     """The download fetched last for each ticker and day, by the day's month."""
-    return warehouse.store(
+    return warehouse.keyed(
         "current_bars",
         f"ticker string, bar_date date, download_id bigint, {MEASURE_COLUMNS}, "
         "month_label string, fetched_at timestamp_ntz",
         ["month_label"],
+        BAR,
     )
 
 
@@ -61,7 +56,7 @@ def upsert_bars(downloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
         unusable_downloads(warehouse).append(batch.where(~is_usable()), batch_id)
         bars = last_downloads(batch).withColumn("month_label", month_label(F.col("bar_date")))
-        upsert(current_bars(warehouse), bars, BAR, if_greater(*FETCHING))
+        amend(current_bars(warehouse), bars, if_greater(*FETCHING))
 
     return for_each_batch(type_downloads(downloads), warehouse, "upsert_bars", write)
 
@@ -73,74 +68,55 @@ def stream_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(warehouse).read().drop("fetched_at")
 
 
-def intraday_bars(warehouse: Warehouse) -> VersionedTable:
+def intraday_bars(warehouse: Warehouse) -> KeyedTable:
     """Five-minute bars, by day."""
-    return warehouse.store(
+    return warehouse.keyed(
         "intraday_bars",
         "ticker string, bar_start timestamp_ntz, open_price double, high_price double, "
         "low_price double, close_price double, volume bigint, n_trades bigint, trade_date date",
         ["trade_date"],
+        INTERVAL,
     )
 
 
 def trade_log(warehouse: Warehouse) -> AppendTable:
-    """The valid trades that have arrived, resent ones included, by day."""
+    """The valid trades of each batch, by day and hour."""
     return warehouse.log(
         "trade_log",
         "trade_id bigint, ticker string, traded_at timestamp_ntz, price double, quantity bigint, "
-        "bar_start timestamp_ntz, trade_date date",
-        ["trade_date"],
+        "bar_start timestamp_ntz, trade_date date, hour int",
+        ["trade_date", "hour"],
     )
 
 
-def _bars_from_log(trades: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Log each batch and rebuild the bars that it touches. Only the batch's days are read, and if
-    its intervals are few enough to broadcast, Spark drops the other trades before any shuffle."""
+def build_intraday_bars(ticks: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Write each five-minute bar as soon as it has a trade, and again whenever it gains one.
+
+    A resent trade counts once, and no trade is ever too late. All must therefore be remembered, so
+    they go to a table and not to a state that would grow for ever. A batch reads the hours that it
+    touches, and aggregates and writes only its own intervals.
+    """
     log, bars = trade_log(warehouse), intraday_bars(warehouse)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not log.append(batch, batch_id):
+        if not log.append(batch.distinct(), batch_id):
             return
-        seen, days = Observation(), F.collect_set(F.struct("trade_date")).alias("days")
-        with staged(batch.select(*INTERVAL).distinct().observe(seen, days)) as touched:
-            in_days = bars.in_partitions(seen.get["days"])
-            rebuilt = ohlcv(log.read().where(in_days).distinct(), INTERVAL)
-            kept = bars.read().where(in_days).join(touched, INTERVAL, "left_anti")
-            bars.replace_partitions(kept.unionByName(rebuilt.join(touched, INTERVAL, "left_semi")))
-
-    return for_each_batch(trades, warehouse, "intraday_bars", write)
-
-
-def _bars_from_state(trades: DataFrame, warehouse: Warehouse, lateness: str) -> DataStreamWriter:
-    """Keep recent trades and open bars in the state store, until the watermark has passed them."""
-    bars = ohlcv(
-        without_nearby_copies(trades)
-        .withColumn("event_time", F.col("traded_at").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["trade_id", "event_time"]),
-        [*INTERVAL, F.window("event_time", f"{BAR_MINUTES} minutes")],
+        seen, hours = Observation(), F.collect_set(F.struct(*log.partition_by)).alias("hours")
+        intervals = batch.select(*INTERVAL, "hour").distinct().observe(seen, hours)
+        with staged(intervals.drop("hour")) as touched:
+            logged = log.read_partitions(seen.get["hours"])
+            trades = lookup_join(logged, touched, INTERVAL, ["trade_id"], "left_semi")
+            bars.amend(ohlcv(trades.distinct(), INTERVAL))
+
+    traded_at = F.col("traded_at")
+    trades = valid_trades(ticks).withColumns(
+        {
+            "bar_start": interval_start(traded_at, BAR_MINUTES),
+            "trade_date": trade_day(),
+            "hour": F.hour(traded_at),
+        }
     )
-
-    def write(changed: DataFrame, _: int) -> None:
-        upsert(intraday_bars(warehouse), changed, INTERVAL, if_greater("n_trades"))
-
-    return for_each_batch(bars, warehouse, "intraday_bars", write, "update")
-
-
-def build_intraday_bars(
-    ticks: DataFrame, warehouse: Warehouse, max_lateness: str | None = None
-) -> DataStreamWriter:
-    """Write each five-minute bar as soon as it has a trade, and again whenever it gains one.
-
-    A resent trade counts once. By default no trade is ever too late; all must then be remembered,
-    so they go to a table and not to a state that would grow for ever. A feed that promises a
-    `max_lateness`, such as "7 days", needs no such table. Keep to one way for a warehouse.
-    """
-    bar_start = interval_start(F.col("traded_at"), BAR_MINUTES)
-    trades = valid_trades(ticks).withColumns({"bar_start": bar_start, "trade_date": trade_day()})
-    if max_lateness:
-        return _bars_from_state(trades, warehouse, max_lateness)
-    return _bars_from_log(trades, warehouse)
+    return for_each_batch(trades, warehouse, "intraday_bars", write)
 
 
 def stream_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,13 +126,14 @@ def stream_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday_bars(warehouse).read().drop("trade_date")
 
 
-def price_alerts(warehouse: Warehouse) -> VersionedTable:
+def price_alerts(warehouse: Warehouse) -> KeyedTable:
     """The earliest trade of each ticker, day and direction that moved too far, by day."""
-    return warehouse.store(
+    return warehouse.keyed(
         "price_alerts",
         "ticker string, trade_date date, direction string, trade_id bigint, "
         "traded_at timestamp_ntz, price double, previous_close double",
         ["trade_date"],
+        ALERT,
     )
 
 
@@ -203,7 +180,7 @@ def raise_alerts(ticks: DataFrame, warehouse: Warehouse, spans: DataFrame) -> Da
     def write(trades: DataFrame, _: int) -> None:
         with staged(previous_closes(trades, spans)) as closes_before:
             alerts = find_alerts(trades, closes_before)
-            upsert(price_alerts(warehouse), alerts, ALERT, if_less(*TRADING))
+            amend(price_alerts(warehouse), alerts, if_less(*TRADING))
 
     dated = valid_trades(ticks).withColumn("trade_date", trade_day())
     return for_each_batch(dated, warehouse, "price_alerts", write)

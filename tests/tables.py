@@ -100,14 +100,17 @@ def fact_list(**values: object) -> list[tuple]:
 
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     try:
         for key, value in changed.items():
             spark.conf.set(key, str(value))
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _same(actual: object, expected: object) -> bool:

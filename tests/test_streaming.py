@@ -9,13 +9,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterline.operators.bars import dated_bars
-from quarterline.sources.inputs import input_path, read_input, watch_input
+from quarterline.plans import validation
+from quarterline.sources.inputs import BATCH_SIZE_SETTING, input_path, read_input, watch_input
 from quarterline.sources.landing import watch_landing
+from quarterline.sources.tables import KeyedTable
+from quarterline.sql import with_shared
 from quarterline.streaming import archives, metrics, prices
 from quarterline.streaming.running import run_available
 from tests.expected import expected_rows
 from tests.market import land
-from tests.tables import arrow_table, assert_same_rows, data_files, instance_zip, rows_of
+from tests.tables import (
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    fact_list,
+    instance_zip,
+    rows_of,
+    run_sql,
+    settings,
+)
+
+NINE = dt.datetime(2025, 6, 2, 9)
 
 
 class Feed:
@@ -71,9 +85,12 @@ def test_each_file_is_ingested_once(check):
     check(job, "filing_archives", query, archives.summarize_ingest)
 
 
-def test_a_late_old_archive_replaces_no_document(check):
+def test_a_late_old_archive_replaces_no_document(check, warehouse, awkward_dir):
     job, query = archives.upsert_filings, archives.stream_filing_upsert
     check(job, "filing_archives", query, archives.stored_facts)
+    statuses = expected_rows(validation.archive_status, awkward_dir)
+    failed = sorted((row["archive_id"], row["status"]) for row in statuses if row["status"] != "ok")
+    assert rows_of(warehouse.rejects(archives.UPSERT_REJECTS), "archive_id", "status") == failed
 
 
 def test_no_file_is_counted_twice_or_dropped(check):
@@ -87,18 +104,19 @@ def test_replaced_documents_drop_out_of_the_totals(spark, awkward_dir, check):
         sector_map=read_input(spark, awkward_dir, "sector_map"),
         rules=read_input(spark, awkward_dir, "metric_rules"),
     )
-    totals = table_reader(metrics.sector_metric_totals)
-    check(job, "filing_docs", metrics.stream_sector_metrics, totals)
+    check(job, "filing_docs", metrics.stream_sector_metrics, metrics.current_totals)
 
 
-def test_the_last_fetch_stands_whenever_it_arrives(check):
+def test_the_last_fetch_stands_whenever_it_arrives(check, warehouse, awkward_dir):
     bars = table_reader(prices.current_bars)
     check(prices.upsert_bars, "bar_downloads", prices.stream_bars_upsert, bars)
+    unusable = "SELECT download_id FROM downloads ANTI JOIN usable_downloads USING (download_id)"
+    set_aside = prices.unusable_downloads(warehouse).read().select("download_id").distinct()
+    assert_same_rows(set_aside, run_sql(with_shared(unusable), awkward_dir))
 
 
-@pytest.mark.parametrize("max_lateness", [None, "365 days"])
-def test_a_resent_trade_counts_once(check, max_lateness):
-    job = partial(prices.build_intraday_bars, max_lateness=max_lateness)
+def test_a_resent_trade_counts_once(check):
+    job = prices.build_intraday_bars
     check(job, "trade_ticks", prices.stream_intraday_bars, table_reader(prices.intraday_bars))
 
 
@@ -118,14 +136,75 @@ def test_a_file_that_lands_with_an_old_date_is_not_passed_over(spark, warehouse,
     assert ingest() == n_before + 1
 
 
-def test_trades_beyond_a_promised_lateness_are_dropped(warehouse):
-    def trades(*days):
-        times = [dt.datetime(2025, 6, day, 9) for day in days]
-        return arrow_table("trade_ticks", [(t.day, "AAA", t, t, 100.0, 1) for t in times])
+def archive(number, ticker):
+    return number, f"2025/TW1/T{ticker}/instance.zip", NINE, instance_zip(Cash_Now=number)
+
+
+def download(number, ticker):
+    return number, f"T{ticker}.JK", NINE, NINE.date(), 1.0, 1.0, 1.0, 1.0, number, None, None
+
+
+def trade(number, ticker):
+    return number, f"T{ticker}", NINE, NINE, 100.0, 1
+
+
+def document(number, ticker, cash=1):
+    return number, f"T{ticker}", "2025", "TW1", None, fact_list(Cash_Now=cash), NINE
+
+
+def cash_totals(documents, warehouse):
+    tables = {"sector_map": [], "metric_rules": [("non_special", "cash", "Cash_Now")]}
+    formulas = (warehouse.spark.createDataFrame(arrow_table(*table)) for table in tables.items())
+    return metrics.total_sector_metrics(documents, warehouse, *formulas)
+
 
-    job = partial(prices.build_intraday_bars, max_lateness="3 days")
-    feed = Feed(warehouse, job, "trade_ticks")
-    feed.deliver(trades(20))
-    feed.deliver(trades(2, 19))
-    bars = rows_of(prices.intraday_bars(warehouse), "bar_start")
-    assert [row.bar_start.day for row in bars] == [19, 20]
+@pytest.mark.parametrize(
+    ("job", "table", "make_row", "target"),
+    [
+        (archives.upsert_filings, "filing_archives", archive, lambda house: house.documents()),
+        (prices.upsert_bars, "bar_downloads", download, prices.current_bars),
+        (prices.build_intraday_bars, "trade_ticks", trade, prices.intraday_bars),
+        (cash_totals, "filing_docs", document, metrics.contributions),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row(warehouse, job, table, make_row, target):
+    feed, store = Feed(warehouse, job, table), target(warehouse)
+    feed.deliver(arrow_table(table, [make_row(n, n) for n in range(200)]))
+    feed.deliver(arrow_table(table, [make_row(200, 7)]))
+    own_files = [file for file in data_files(warehouse.root) if str(file).startswith(store.path)]
+    assert sum(pq.read_metadata(file).num_rows for file in own_files) == 201
+
+    before = rows_of(store)
+    assert (store.compact(), store.compact()) == (200, 0)
+    assert rows_of(store) == before and len(store.superseded_folders()) == 2
+
+
+def test_a_batch_reads_only_its_own_hours_and_no_trade_is_too_late(warehouse):
+    feed = Feed(warehouse, prices.build_intraday_bars, "trade_ticks")
+    feed.deliver(arrow_table("trade_ticks", [trade(1, 1)]))
+    for file in data_files(prices.trade_log(warehouse).path):
+        file.write_bytes(b"damaged for the test, so that reading it would fail")
+    late = [NINE.replace(hour=8), NINE.replace(year=2020)]
+    feed.deliver(arrow_table("trade_ticks", [(t.year, "T1", t, NINE, 100.0, 1) for t in late]))
+    assert len(rows_of(prices.intraday_bars(warehouse))) == 3
+
+
+def test_totals_survive_a_stop_between_the_writes_and_an_overflow(warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    feed, huge = Feed(warehouse, cash_totals, "filing_docs"), "9" * 34 + ".9999"
+    feed.deliver(arrow_table("filing_docs", [document(1, 1, huge), document(2, 2, huge)]))
+    assert metrics.current_totals(warehouse).first()[-2:] == (2, None)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(KeyedTable, "amend", stop)
+        feed.deliver(arrow_table("filing_docs", [document(3, 1, "-0.9999")]))
+    feed.run()
+    assert metrics.current_totals(warehouse).first()[-2:] == (2, 10**34 - 1)
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, warehouse, sources):
+    with settings(spark, {BATCH_SIZE_SETTING: 450}):
+        run_available(archives.ingest_archives(watch_landing(spark, sources.landing), warehouse))
+    assert len(list(Path(warehouse.path("progress")).glob("*/commits/[0-9]"))) > 1
+    assert archives.summarize_ingest(warehouse).count() == 6

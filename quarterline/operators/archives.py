@@ -1,10 +1,11 @@
 """From landed files to facts: validating, unpacking and flattening XBRL archives."""
 
+import datetime as dt
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -12,15 +13,19 @@ from pyspark.sql.types import StructType
 from quarterline.functions.facts import FACT_FIELDS, distinct_facts, fact_entry, fact_key
 from quarterline.functions.numbers import to_number
 from quarterline.functions.paths import has_ending
-from quarterline.functions.periods import FILING
+from quarterline.functions.periods import FILING, local_time
 from quarterline.functions.text import strip_or_empty
 from quarterline.operators import instances
 from quarterline.operators.joins import lookup_join
 from quarterline.operators.newest import newest
+from quarterline.operators.ordering import sequence_values
+from quarterline.sources.files import staged
 
 cloudpickle.register_pickle_by_value(instances)
 
 OK = "ok"
+FILE = ["archive_id", "file_path"]
+FILES_PER_SLICE = 250_000
 ARRIVAL = ("modified_at", "archive_id")
 TAXONOMY_NAME = "Taxonomy.xsd"
 ELEMENT_LIST = "array<struct<fact_name:string,context_ref:string,element_text:string>>"
@@ -126,6 +131,39 @@ def of_tickers(landed: DataFrame, tickers: DataFrame, keep_strays: bool = False)
     return marked.where(F.col("_listed") | F.col("ticker").isNull()).drop("_listed")
 
 
+def in_slices(files: DataFrame, chosen: DataFrame) -> Iterator[DataFrame]:
+    """All chosen files with their contents, a slice at a time, in order of arrival.
+
+    `chosen` needs only the columns that name a file and its time. A slice has at most
+    `FILES_PER_SLICE` of them, so their names are broadcast and the contents are never shuffled.
+    Contents outside the slice's span of time are not even read.
+    """
+    arrival, seen = F.col("modified_at"), Observation()
+    span = F.min(arrival).alias("first"), F.max(arrival).alias("last")
+
+    def contents(names: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+        recent = files.where(arrival.between(local_time(first), local_time(last)))
+        return recent.join(F.broadcast(names.select(*FILE)), FILE, "left_semi")
+
+    counted = chosen.select(*FILE, arrival).observe(seen, F.count("*").alias("n"), *span)
+    with staged(counted) as names:
+        n_files, *whole_span = (seen.get[name] for name in ("n", "first", "last"))
+        if n_files > FILES_PER_SLICE:
+            order = F.struct(*ARRIVAL, "file_path")
+            placed = sequence_values(names.withColumn("order", order), [], "order")
+            number = F.floor(F.col("rows_before") / FILES_PER_SLICE).alias("slice")
+            with staged(placed.select(*names.columns, number), ["slice"]) as sliced:
+                for number, *own_span in sorted(sliced.groupBy("slice").agg(*span).collect()):
+                    yield contents(sliced.where(F.col("slice") == number), *own_span)
+        elif n_files:
+            yield contents(names, *whole_span)
+
+
+def newest_archives(unpacked: DataFrame) -> DataFrame:
+    """The name and time of each filing's newest ok archive. No content is read."""
+    return newest(unpacked.where(is_ok()), FILING, ARRIVAL, [*ARRIVAL, "file_path"])
+
+
 def account_for_filings(expected: DataFrame, unpacked: DataFrame) -> DataFrame:
     """Per expected filing the `outcome`: loaded, its newest file's failure, or no_download."""
     deciding = newest(
@@ -169,11 +207,14 @@ def file_info(file_size: Column) -> Column:
     )
 
 
-def archive_documents(
-    unpacked: DataFrame, processed_at: Column, verbatim: bool = False
-) -> DataFrame:
-    """One document per filing, from its newest ok archive, with one entry per fact key."""
+def archive_documents(unpacked: DataFrame, processed_at: Column) -> DataFrame:
+    """One document per filing, from its newest ok archive."""
     chosen = newest(unpacked.where(is_ok()), FILING, ARRIVAL, [*ARRIVAL, "file_size", "elements"])
+    return as_documents(chosen, processed_at)
+
+
+def as_documents(chosen: DataFrame, processed_at: Column, verbatim: bool = False) -> DataFrame:
+    """Each unpacked archive as a document, with one entry per fact key."""
     to_facts = verbatim_facts if verbatim else stripped_facts
     return chosen.withColumn("facts", to_facts(F.col("elements"))).select(
         *FILING,

@@ -8,31 +8,33 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions.facts import FACT_FIELDS, count_facts
 from quarterline.functions.periods import FILING, PERIOD, Period, local_time
 from quarterline.operators.archives import (
     ELEMENT_LIST,
-    archive_documents,
+    FILE,
+    as_documents,
+    in_slices,
     is_ok,
+    newest_archives,
     of_tickers,
     unpack,
 )
 from quarterline.operators.documents import explode_facts, filing_documents
-from quarterline.operators.upsert import if_different, upsert
+from quarterline.operators.upsert import UpsertCounts, upsert
 from quarterline.plans.json_files import export_documents
 from quarterline.plans.store import import_documents
 from quarterline.sources.files import staged
 from quarterline.sources.landing import read_landing
-from quarterline.sources.tables import AppendTable
+from quarterline.sources.tables import AppendTable, VersionedTable
 from quarterline.sources.tickers import read_tickers
 from quarterline.sources.warehouse import FILING_COLUMNS, Sources, Warehouse
 
 logger = logging.getLogger(__name__)
 
-FILE = ["archive_id", "file_path"]
 QUARTERLY_RUN_DATE = dt.date(2025, 5, 1)
 
 
@@ -66,22 +68,34 @@ def set_aside(warehouse: Warehouse, unpacked: DataFrame) -> int:
     return rejects.append(unpacked.where(~is_ok()).join(rejects.read(), FILE, "left_anti"))
 
 
-def _unpack_new_files(
-    progress: AppendTable, landed: DataFrame, tickers: DataFrame, period: Period | None
+def unpack_new_files(
+    warehouse: Warehouse, landed: DataFrame, wanted: DataFrame, period: Period | None = None
 ) -> int:
-    """Open the tickers' files that the record of progress lacks, and add them to it.
+    """Open the wanted files that the record of progress lacks, and add them to it.
 
-    They are chosen without their contents, which then pass through one join at most, and are not
-    read at all where they are older than the first new file.
+    Each slice is recorded on its own, so a run that stops keeps the slices that it has finished.
     """
-    listed = of_tickers(landed.drop("file_bytes"), tickers, keep_strays=period is None)
-    new, seen = listed.join(in_period(progress.read(), period), FILE, "left_anti"), Observation()
-    with staged(new.observe(seen, F.min("modified_at").alias("since")).select(*FILE)) as pending:
-        if seen.get["since"] is None:
-            return 0
-        recent = landed.where(F.col("modified_at") >= local_time(seen.get["since"]))
-        chosen = recent.join(pending, FILE, "left_semi")
-        return progress.append(unpack(chosen, ["file_size", "elements"]))
+    progress = unpacked_files(warehouse)
+    new = wanted.join(in_period(progress.read(), period), FILE, "left_anti")
+    opened = (unpack(files, ["file_size", "elements"]) for files in in_slices(landed, new))
+    return sum(map(progress.append, opened))
+
+
+def store_newest(
+    store: VersionedTable, unpacked: DataFrame, winners: DataFrame, verbatim: bool = False
+) -> UpsertCounts:
+    """Upsert the documents of those winning archives that the store does not hold yet.
+
+    Which those are is settled on ids alone. No other document is built, and the elements of
+    archives older than the first of them are not read.
+    """
+    with staged(winners.join(store.read(), [*FILING, "archive_id"], "left_anti")) as missing:
+        since = missing.agg(F.min("modified_at")).first()[0]
+        if since is None:
+            return UpsertCounts()
+        recent = unpacked.where(F.col("modified_at") >= local_time(since))
+        chosen = recent.join(missing, FILE, "left_semi")
+        return upsert(store, as_documents(chosen, F.localtimestamp(), verbatim), FILING)
 
 
 def origin() -> Column:
@@ -107,13 +121,14 @@ def extract(
     landed = read_landing(spark, sources.path("landing"), period)
     if modified_before:
         landed = landed.where(F.col("modified_at") < local_time(modified_before))
-    n_unpacked = _unpack_new_files(progress, landed, tickers, period)
+    listed = of_tickers(landed.drop("file_bytes"), tickers, keep_strays=period is None)
+    n_unpacked = unpack_new_files(warehouse, landed, listed, period)
 
     unpacked = in_period(progress.read(), period)
     n_rejected = set_aside(warehouse, unpacked)
 
-    documents = archive_documents(unpacked, F.localtimestamp()).join(tickers, "ticker", "left_semi")
-    counts = upsert(warehouse.documents(), documents, FILING, if_different("archive_id"))
+    winners = newest_archives(unpacked).join(tickers, "ticker", "left_semi")
+    counts = store_newest(warehouse.documents(), unpacked, winners)
     if json_dir:
         export_documents(warehouse.documents().read(), json_dir, period)
 

@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from quarterline.functions.facts import FACT_FIELDS
 from quarterline.functions.periods import FILING, PERIOD, Period
 from quarterline.operators.archives import (
+    ELEMENT_LIST,
+    FILE,
     account_for_filings,
-    archive_documents,
+    in_slices,
+    newest_archives,
     of_tickers,
     open_archives,
 )
-from quarterline.operators.upsert import UpsertCounts, if_different, upsert
-from quarterline.plans.extract import QUARTERLY_RUN_DATE
+from quarterline.operators.upsert import UpsertCounts
+from quarterline.plans.extract import QUARTERLY_RUN_DATE, store_newest
 from quarterline.plans.json_files import export_documents
-from quarterline.sources.files import materialize
 from quarterline.sources.landing import read_landing
-from quarterline.sources.tables import Table, VersionedTable
+from quarterline.sources.tables import AppendTable, Table, VersionedTable
 from quarterline.sources.tickers import read_tickers
-from quarterline.sources.warehouse import DOCUMENT_COLUMNS, Sources, Warehouse
+from quarterline.sources.warehouse import DOCUMENT_COLUMNS, FILING_COLUMNS, Sources, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,15 @@ def verbatim_store(warehouse: Warehouse, period: Period) -> VersionedTable:
     return warehouse.store(f"verbatim/{period.source_name}", DOCUMENT_COLUMNS)
 
 
+def opened_files(warehouse: Warehouse, period: Period) -> AppendTable:
+    """The period's files that have been opened, so that a later ingest need not open them again."""
+    return warehouse.log(
+        f"verbatim/opened{period}",
+        f"archive_id bigint, file_path string, modified_at timestamp_ntz, {FILING_COLUMNS}, "
+        f"status string, file_size bigint, elements {ELEMENT_LIST}",
+    )
+
+
 def failed_tickers(warehouse: Warehouse, period: Period) -> Table:
     """The listed tickers for which the last ingest found no usable file, and why."""
     return warehouse.table(f"verbatim/failed{period}", "ticker string, outcome string")
@@ -44,16 +55,22 @@ def failed_tickers(warehouse: Warehouse, period: Period) -> Table:
 def ingest_market(
     warehouse: Warehouse, sources: Sources, run_date: dt.date, json_dir: str
 ) -> UpsertCounts:
-    """Upsert each listed ticker's newest usable file, and save the documents as JSON."""
+    """Upsert each listed ticker's newest usable file, and save the documents as JSON.
+
+    They go to the folder `verbatim` in `json_dir`, apart from any export of the filing store.
+    """
     spark, period = warehouse.spark, Period.reported_on(run_date)
     tickers = read_tickers(spark, sources.path("ticker_lists"), headed=False)
-    landed = of_tickers(read_landing(spark, sources.path("landing"), period), tickers)
-    opened = materialize(open_archives(landed, ["status", "file_size", "elements"], root_only=True))
+    landed = read_landing(spark, sources.path("landing"), period)
+    progress = opened_files(warehouse, period)
+    new = of_tickers(landed.drop("file_bytes"), tickers).join(progress.read(), FILE, "left_anti")
+    for files in in_slices(landed, new):
+        progress.append(open_archives(files, ["status", "file_size", "elements"], root_only=True))
 
-    store = verbatim_store(warehouse, period)
-    documents = archive_documents(opened, F.localtimestamp(), verbatim=True)
-    counts = upsert(store, documents, ["ticker"], if_different("archive_id"))
-    export_documents(store.read(), json_dir, period)
+    store, opened = verbatim_store(warehouse, period), progress.read()
+    winners = newest_archives(opened).join(tickers, "ticker", "left_semi")
+    counts = store_newest(store, opened, winners, verbatim=True)
+    export_documents(store.read(), f"{json_dir.rstrip('/')}/verbatim", period)
 
     expected = tickers.withColumns({name: F.lit(value) for name, value in zip(PERIOD, period)})
     failed = account_for_filings(expected, opened).where(F.col("outcome") != "loaded")

@@ -81,29 +81,35 @@ def rule_terms(
 
 
 def metric_amounts(
-    documents: DataFrame, sector_map: DataFrame, rules: DataFrame, carry: Sequence[str] = ()
+    documents: DataFrame,
+    sector_map: DataFrame,
+    rules: DataFrame,
+    carry: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
     """One row per filing and metric of its sector: `amount`, null without any number, and
-    `n_terms`, the numbers in it. Columns named in `carry` are passed through."""
+    `n_terms`, the numbers in it. `carry` and `how` are as in `rule_terms`."""
     return (
-        rule_terms(documents, sector_map, rules, carry=carry)
+        rule_terms(documents, sector_map, rules, how, carry)
         .groupBy(*FILING, "metric", "sector", *carry)
         .agg(sum_amounts(F.col("number")).alias("amount"), F.count("number").alias("n_terms"))
     )
 
 
+def pivot_metrics(amounts: DataFrame, metrics: Sequence[str] = PUBLISHED_METRICS) -> DataFrame:
+    """One row per filing, keyed by `emiten` and period, with its sector and a column per metric."""
+    metric, amount = F.col("metric"), F.col("amount")
+    columns = (F.max(F.when(metric == name, amount)).alias(name) for name in metrics)
+    wide = amounts.groupBy(*FILING, "sector").agg(*columns)
+    return wide.select(F.col("ticker").alias("emiten"), *PERIOD, "sector", *metrics)
+
+
 def metric_table(
     documents: DataFrame,
     sector_map: DataFrame,
     rules: DataFrame,
     metrics: Sequence[str] = PUBLISHED_METRICS,
 ) -> DataFrame:
-    """One row per filing, keyed by `emiten` and period, with its sector and a column per metric."""
-    terms = rule_terms(documents, sector_map, rules.where(F.col("metric").isin(*metrics)), "left")
-    amounts = terms.groupBy(*FILING, "sector", "metric").agg(
-        sum_amounts(F.col("number")).alias("amount")
-    )
-    metric, amount = F.col("metric"), F.col("amount")
-    columns = (F.max(F.when(metric == name, amount)).alias(name) for name in metrics)
-    wide = amounts.groupBy(*FILING, "sector").agg(*columns)
-    return wide.select(F.col("ticker").alias("emiten"), *PERIOD, "sector", *metrics)
+    """`pivot_metrics` of every filing's newest document, also where its sector has no rule."""
+    used = rules.where(F.col("metric").isin(*metrics))
+    return pivot_metrics(metric_amounts(documents, sector_map, used, how="left"), metrics)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.numbers import AMOUNT
 from quarterline.functions.periods import PERIOD, Period
-from quarterline.operators.metrics import metric_amounts
+from quarterline.operators.metrics import metric_amounts, pivot_metrics
 from quarterline.plans.extract import (
     QUARTERLY_RUN_DATE,
     ExtractReport,
@@ -20,7 +20,7 @@ from quarterline.plans.extract import (
 )
 from quarterline.plans.load import load, published_table
 from quarterline.plans.transform import handoff_table, transform
-from quarterline.sources.files import materialize
+from quarterline.sources.files import materialize, staged
 from quarterline.sources.inputs import read_input
 from quarterline.sources.tables import Table
 from quarterline.sources.warehouse import Sources, Warehouse
@@ -76,16 +76,23 @@ def amounts_table(warehouse: Warehouse) -> Table:
 
 
 def backfill(warehouse: Warehouse, sources: Sources) -> dict[Period, int]:
-    """Extract and publish every period in one pass, and return the rows written per period."""
+    """Extract and publish every period, and return the amounts written per period.
+
+    One pass over the documents fills both the long table of amounts and the published table.
+    """
     extract(warehouse, sources)
     amounts = metric_amounts(
         warehouse.documents().read().select("*", origin()),
         sources.read(warehouse.spark, "sector_map"),
         sources.read(warehouse.spark, "metric_rules"),
         carry=["origin"],
+        how="left",
     )
     target = amounts_table(warehouse)
-    target.overwrite_partitions(amounts.withColumnRenamed("ticker", "emiten"), ["emiten", "metric"])
+    with staged(amounts) as computed:
+        named = computed.dropna(subset="metric").withColumnRenamed("ticker", "emiten")
+        target.overwrite_partitions(named, ["emiten", "metric"])
+        published_table(warehouse).overwrite_partitions(pivot_metrics(computed), ["emiten"])
     counts = sorted(target.read().groupBy(*PERIOD).count().collect())
     written = {Period(tahun, triwulan): n_rows for tahun, triwulan, n_rows in counts}
     for period, n_rows in written.items():

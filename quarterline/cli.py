@@ -17,7 +17,9 @@ from quarterline.operators.bars import with_day
 from quarterline.plans import daily_bars, json_files, price_history, quarterly, sync, validation
 from quarterline.plans.extract import extract
 from quarterline.plans.fact_tables import write_typed_facts
+from quarterline.plans.fetch_list import write_fetch_list
 from quarterline.plans.load import load, published_table
+from quarterline.plans.refresh import refresh_metrics
 from quarterline.plans.standalone import ingest_market
 from quarterline.plans.store import import_documents
 from quarterline.plans.transform import handoff_table, transform
@@ -30,6 +32,7 @@ from quarterline.streaming import archives, metrics, prices
 from quarterline.streaming.running import run_available, run_every
 
 INPUTS = [field.name for field in dataclasses.fields(Sources)]
+DATABASES = ("filings", "metrics", "bars")
 
 
 class Run(NamedTuple):
@@ -39,7 +42,8 @@ class Run(NamedTuple):
     sources: Sources
     date: dt.date
     json_dir: str | None
-    database: Database
+    url_template: str | None
+    databases: dict[str, Database]
 
     @property
     def period(self) -> Period:
@@ -59,6 +63,13 @@ class Run(NamedTuple):
         return watch_landing(self.warehouse.spark, self.sources.path("landing"))
 
 
+def _manifest(run: Run) -> None:
+    """Write the addresses from which the downloader is to fetch the quarter's filings."""
+    if not run.url_template:
+        raise MissingInput("this job needs --url-template")
+    write_fetch_list(run.warehouse, run.sources, run.date, run.url_template)
+
+
 def _quarter(run: Run) -> None:
     """Extract, transform and load the quarter that is reported on the run date."""
     quarterly.run_quarter(run.warehouse, run.sources, run.date, run.json_dir)
@@ -85,6 +96,11 @@ def _backfill(run: Run) -> None:
     quarterly.backfill(run.warehouse, run.sources)
 
 
+def _refresh(run: Run) -> None:
+    """Publish the metrics of the logged versions that are new, and log which figures changed."""
+    refresh_metrics(run.warehouse, run.sources)
+
+
 def _ingest_market(run: Run) -> None:
     """Store the quarter's filings of a headerless ticker list exactly as they were written."""
     ingest_market(run.warehouse, run.sources, run.date, run.json_folder)
@@ -151,17 +167,39 @@ def _check_prices(run: Run) -> None:
 
 def _sync(run: Run) -> None:
     """Merge the quarter's filings with the database's, and publish its metrics and the bars."""
-    sync.sync_filings(run.warehouse, run.database, run.period)
-    sync.publish_metrics(run.database, run.sources, [run.period])
-    sync.publish_bars(run.database, daily_bars.appended_bars(run.warehouse).read())
+    raw = run.databases["filings"]
+    sync.sync_filings(run.warehouse, raw, run.period)
+    sync.publish_metrics(raw, run.sources, [run.period], run.databases["metrics"])
+    sync.publish_bars(run.databases["bars"], daily_bars.appended_bars(run.warehouse).read())
+
+
+def _publish_archives(run: Run) -> None:
+    """Write each filing's newest archive to the database, in place of its first document."""
+    run_time = dt.datetime.combine(run.date, dt.time())
+    sync.publish_archives(run.warehouse, run.sources, run.databases["filings"], run_time)
 
 
+def _fold_amendments(run: Run) -> None:
+    """Fold the rows that streams have written into their tables, which keeps reading fast."""
+    for table in STREAMED_TABLES:
+        table(run.warehouse).compact()
+
+
+STREAMED_TABLES = (
+    Warehouse.documents,
+    metrics.contributions,
+    prices.current_bars,
+    prices.intraday_bars,
+    prices.price_alerts,
+)
 JOBS: dict[str, Callable[[Run], None]] = {
+    "manifest": _manifest,
     "quarter": _quarter,
     "extract": _extract,
     "transform": _transform,
     "load": _load,
     "backfill": _backfill,
+    "refresh": _refresh,
     "ingest-market": _ingest_market,
     "export-json": _export_json,
     "restore-json": _restore_json,
@@ -175,6 +213,8 @@ JOBS: dict[str, Callable[[Run], None]] = {
     "merge-corrections": _merge_corrections,
     "check-prices": _check_prices,
     "sync": _sync,
+    "publish-archives": _publish_archives,
+    "fold-amendments": _fold_amendments,
 }
 
 
@@ -207,6 +247,9 @@ def _job_options() -> argparse.ArgumentParser:
     )
     options.add_argument("--json-dir", help="where documents are saved as JSON")
     options.add_argument("--database", help="the live database to sync with; default: JSON folders")
+    for kind in DATABASES:
+        options.add_argument(f"--{kind}-database", help=f"another database for the {kind}")
+    options.add_argument("--url-template", help="an address with {year}, {quarter} and {ticker}")
     inputs = options.add_argument_group("inputs", "A job needs only those that it reads.")
     inputs.add_argument("--data-dir", help="a folder of input tables, for the inputs not given")
     for name in INPUTS:
@@ -230,16 +273,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(warehouse: Warehouse, name: str | None) -> Database:
+    if name:
+        return ConnectedDatabase(warehouse.spark, name)
+    return FolderDatabase(warehouse.spark, warehouse.path("collections"))
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     defaults = Sources.in_folder(args.data_dir) if args.data_dir else Sources()
     given = {name: getattr(args, name) for name in INPUTS if getattr(args, name)}
-    if args.database:
-        database = ConnectedDatabase(spark, args.database)
-    else:
-        database = FolderDatabase(spark, warehouse.path("collections"))
+    databases = {
+        kind: _database(warehouse, getattr(args, f"{kind}_database") or args.database)
+        for kind in DATABASES
+    }
     sources = dataclasses.replace(defaults, **given)
-    run = Run(warehouse, sources, args.run_date, args.json_dir, database)
+    run = Run(warehouse, sources, args.run_date, args.json_dir, args.url_template, databases)
     if args.command != "stream":
         JOBS[args.command](run)
     elif args.every:

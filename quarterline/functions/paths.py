@@ -1,12 +1,13 @@
 """Where filings come from and land: `.../<tahun>/<triwulan>/<ticker>/<file name>`."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarterline.functions.periods import QUARTERS, YEAR_PATTERN
 
-# Takes tahun, triwulan and ticker, in that order; a percent sign of the address is doubled.
-FILING_URL = "https://filings.example/Tahun%%20%s/%s/%s/instance.zip"
+FILING_URL = "https://filings.example/Tahun%20{year}/TW{quarter}/{ticker}/instance.zip"
 
 _FILING_PATH = rf"(?:\A|/){YEAR_PATTERN}/(?:{'|'.join(QUARTERS)})/[^/]++/[^/]*+\z"
 
@@ -32,8 +33,15 @@ def path_filing(path: Column) -> dict[str, Column]:
 
 
 def filing_url(template: str = FILING_URL) -> Column:
-    """The address from which the row's filing is fetched."""
-    return F.format_string(template, "tahun", "triwulan", "ticker")
+    """The address of the row's filing: the template with `{year}`, the digit of the `{quarter}`
+    and `{ticker}` filled in. Nothing is escaped, and what is filled in is not searched again."""
+    fields = {
+        "{year}": F.col("tahun"),
+        "{quarter}": F.substring("triwulan", 3, 1),
+        "{ticker}": F.col("ticker"),
+    }
+    parts = re.split(r"(\{\w+\})", template)
+    return F.concat(*(fields.get(part, F.lit(part)) for part in parts))
 
 
 def json_name() -> Column:

@@ -45,8 +45,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "quarterline_end_of_file"
 
 
-def as_saved_documents(documents: DataFrame) -> DataFrame:
-    """Stored documents in the shape of `SAVED_DOCUMENT`, with their facts keyed."""
+def as_saved_documents(documents: DataFrame, *more: Column) -> DataFrame:
+    """Stored documents in the shape of `SAVED_DOCUMENT`, with any further members."""
 
     def member(fact: Column) -> Column:
         fields = {"value": "fact_value", "context": "context_ref", "name": "fact_name"}
@@ -58,6 +58,7 @@ def as_saved_documents(documents: DataFrame) -> DataFrame:
         *FILING,
         F.map_from_entries(F.transform(distinct_facts(F.col("facts")), member)).alias("facts"),
         F.struct(iso_timestamp(F.col("processed_at")).alias("$date")).alias("processed_date"),
+        *more,
     )
 
 

@@ -1,10 +1,11 @@
 """Keeping a document database in step: raw filings and metrics per quarter, bars per month.
 
-The collections are named like `filings2025TW1`, `filings_2025TW1_transformed` and `06_2025`. A
-document's `_id` follows from its key, so every step can be run again. Each step returns the
-number of documents that it wrote to each collection.
+The collections are named like `filings2025TW1`, `filings_2025TW1_transformed` and `06_2025`, and
+each kind may have a database of its own. Others use the raw collections too, so those are only ever
+changed document by document. Every step can be run again.
 """
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
@@ -18,20 +19,28 @@ from quarterline.functions.periods import (
     TARGET_NAME,
     Period,
     iso_midnight,
+    local_time,
     month_label,
     names_filing,
 )
 from quarterline.functions.prices import BAR, bar_day, bar_id
+from quarterline.operators.archives import FILE, as_documents, newest_archives
 from quarterline.operators.bars import MEASURE_NAMES, MEASURES, last_bars, with_default_actions
 from quarterline.operators.metrics import metric_table
+from quarterline.operators.newest import earliest
+from quarterline.operators.upsert import UpsertCounts
+from quarterline.plans.extract import set_aside, unpack_new_files, unpacked_files
 from quarterline.plans.json_files import SAVED_DOCUMENT, as_saved_documents, from_saved_documents
 from quarterline.plans.store import import_documents
 from quarterline.sources.database import Database
 from quarterline.sources.files import staged
+from quarterline.sources.landing import read_landing
 from quarterline.sources.warehouse import Sources, Warehouse
 
 logger = logging.getLogger(__name__)
 
+RAW_DOCUMENT = f"{SAVED_DOCUMENT}, archive_id bigint"
+
 
 def _publish(
     database: Database, documents: DataFrame, collection: Column, mode: str
@@ -49,34 +58,88 @@ def _publish(
     return counts
 
 
-def publish_filings(database: Database, documents: DataFrame) -> dict[str, int]:
-    """Replace the raw collections of the documents' quarters. Give one document per filing."""
-    saved = as_saved_documents(documents).withColumn("_id", F.concat_ws(" ", *FILING))
-    return _publish(database, saved, F.format_string(SOURCE_NAME, *PERIOD), "overwrite")
+def _saved_filings(database: Database, periods: Sequence[Period]) -> DataFrame:
+    """The documents of the quarters' raw collections that are filings of their own quarter."""
+    names = [period.source_name for period in periods]
+    saved = database.read(names, f"_id string, {RAW_DOCUMENT}")
+    return saved.where(names_filing() & (F.col("collection") == _raw_collection()))
+
+
+def _raw_collection() -> Column:
+    return F.format_string(SOURCE_NAME, *PERIOD)
+
+
+def replace_filings(database: Database, documents: DataFrame) -> dict[str, UpsertCounts]:
+    """Write documents, one per filing, to their quarters' raw collections; the counts of each.
+
+    A document replaces the filing's first one whole and keeps its id, or else is inserted. One that
+    is there already is not written again.
+    """
+    archive_id = F.col("archive_id") if "archive_id" in documents.columns else F.lit(None)
+    saved = as_saved_documents(documents, archive_id.cast("long").alias("archive_id"))
+    digest = F.sha2(F.to_json(F.struct(*saved.columns)), 256)
+    with staged(saved) as new:
+        periods = [Period(*row) for row in new.select(*PERIOD).distinct().collect()]
+        present = _saved_filings(database, periods).withColumns(
+            {"number": F.col("_id").try_cast("long"), "digest": digest}
+        )
+        first = earliest(present, FILING, ["number", "_id"], ["_id", "digest"])
+        changes = (
+            new.join(first, list(FILING), "left")
+            .where(~F.col("digest").eqNullSafe(digest))
+            .withColumns({"is_new": F.col("digest").isNull(), "collection": _raw_collection()})
+            .withColumn("_id", F.coalesce("_id", F.concat_ws(" ", *FILING)))
+        )
+        with staged(changes.hint("rebalance", "collection"), ["collection"]) as ready:
+            tallies = ready.groupBy("collection").agg(F.count_if("is_new"), F.count("digest"))
+            counts = {name: UpsertCounts(*numbers) for name, *numbers in sorted(tallies.collect())}
+            database.replace(ready.drop("digest", "is_new"), list(counts), FILING)
+    logger.info("filings written per collection: %s", counts or "none")
+    return counts
+
+
+def publish_archives(
+    warehouse: Warehouse, sources: Sources, database: Database, run_time: dt.datetime
+) -> dict[str, UpsertCounts]:
+    """Write each filing's newest readable archive to the database, whatever its ticker.
+
+    Files are opened once and failed ones set aside, as in the extract.
+    """
+    landed = read_landing(warehouse.spark, sources.path("landing"))
+    unpack_new_files(warehouse, landed, landed)
+    unpacked = unpacked_files(warehouse).read()
+    set_aside(warehouse, unpacked)
+    with staged(newest_archives(unpacked)) as winners:
+        chosen = unpacked.join(winners, FILE, "left_semi")
+        return replace_filings(database, as_documents(chosen, local_time(run_time)))
 
 
 def read_filings(database: Database, periods: Sequence[Period]) -> DataFrame:
     """The filings in the quarters' raw collections, in the store's shape."""
-    names = [period.source_name for period in periods]
-    saved = database.read(names, f"_id string, {SAVED_DOCUMENT}").where(
-        names_filing() & (F.col("collection") == F.format_string(SOURCE_NAME, *PERIOD))
-    )
-    documents = from_saved_documents(saved).withColumn("doc_id", F.xxhash64("_id"))
-    return documents.drop("_id", "collection")
+    documents = from_saved_documents(_saved_filings(database, periods))
+    return documents.withColumn("doc_id", F.xxhash64("_id")).drop("_id", "collection")
 
 
-def sync_filings(warehouse: Warehouse, database: Database, period: Period) -> dict[str, int]:
+def sync_filings(
+    warehouse: Warehouse, database: Database, period: Period
+) -> dict[str, UpsertCounts]:
     """Give the store and the quarter's raw collection the later document of each filing."""
-    stored = warehouse.documents().read().where(period.matches())
-    theirs = read_filings(database, [period]).join(stored, [*FILING, "processed_at"], "left_anti")
-    import_documents(warehouse, theirs)
-    return publish_filings(database, warehouse.documents().read().where(period.matches()))
+
+    def lacking(documents: DataFrame, others: DataFrame) -> DataFrame:
+        # As a struct, a document without a time matches another without one.
+        when = F.struct("processed_at").alias("when")
+        known = others.select(*FILING, when)
+        return documents.select("*", when).join(known, known.columns, "left_anti").drop("when")
+
+    store, theirs = warehouse.documents(), read_filings(database, [period])
+    import_documents(warehouse, lacking(theirs, store.read().where(period.matches())))
+    return replace_filings(database, lacking(store.read().where(period.matches()), theirs))
 
 
 def publish_metrics(
-    database: Database, sources: Sources, periods: Sequence[Period]
+    database: Database, sources: Sources, periods: Sequence[Period], target: Database | None = None
 ) -> dict[str, int]:
-    """Transform the quarters' raw collections into their metric collections.
+    """Transform the quarters' raw collections into metric collections, there or in a `target`.
 
     The ids start with the issuer, so a collection's index is in that order. A quarter without raw
     filings keeps the metrics that it has.
@@ -87,7 +150,7 @@ def publish_metrics(
         sources.read(database.spark, "metric_rules"),
     )
     keyed = metrics.withColumn("_id", F.concat_ws(" ", "emiten", *PERIOD))
-    return _publish(database, keyed, F.format_string(TARGET_NAME, *PERIOD), "overwrite")
+    return _publish(target or database, keyed, F.format_string(TARGET_NAME, *PERIOD), "overwrite")
 
 
 def publish_bars(database: Database, bars: DataFrame) -> dict[str, int]:

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterline.sources import files
-from quarterline.sources.tables import MARK_COMPLETE, no_rows
+from quarterline.sources.tables import COMPLETE, MARK_COMPLETE, no_rows
 
 
 class Database(Protocol):
@@ -24,6 +25,12 @@ class Database(Protocol):
     def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
         """`overwrite` or `append` to the collections, which are those that the documents name."""
 
+    def replace(self, documents: DataFrame, collections: Sequence[str], key: Sequence[str]) -> None:
+        """Put each document in the place of the first with its key, or else insert it.
+
+        Its `_id` is that of the document it replaces, or a new one. No other document is touched.
+        """
+
 
 def _with_collection(schema: str) -> StructType:
     return StructType.fromDDL(f"{schema}, collection string")
@@ -50,30 +57,77 @@ class ConnectedDatabase:
         nothing = no_rows(self.spark, _with_collection(schema))
         return reduce(DataFrame.unionByName, map(read_one, collections), nothing)
 
-    def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
+    def write(
+        self, documents: DataFrame, collections: Sequence[str], mode: str, **options: str
+    ) -> None:
         for collection in collections:
             part = documents.where(F.col("collection") == collection).drop("collection")
             writer = part.write.format(self.connector).mode(mode)
-            writer.save(database=self.name, collection=collection)
+            writer.save(database=self.name, collection=collection, **options)
+
+    def replace(self, documents: DataFrame, collections: Sequence[str], key: Sequence[str]) -> None:
+        # An id is read as text whatever its type, so the database is left to keep or make it.
+        options = {"operationType": "replace", "idFieldList": ",".join(key)}
+        self.write(documents.drop("_id"), collections, "append", upsertDocument="true", **options)
 
 
 @dataclass(frozen=True)
 class FolderDatabase:
-    """JSON lines, which databases import and export, in folders `collection=<name>`."""
+    """JSON lines, which databases import and export, in folders `collection=<name>`.
+
+    Documents that are written by key go to folders `revisions/revision=<n>/collection=<name>`. A
+    revision counts once it is complete, and then hides the earlier documents with its ids.
+    """
 
     spark: SparkSession
     root: str
 
+    def collections(self) -> list[str]:
+        """The names of all collections."""
+        return sorted({_value_of(folder) for folder in [*self._written(), *self._revised()]})
+
     def read(self, collections: Sequence[str], schema: str) -> DataFrame:
-        present, wanted = files.glob(self.spark, f"{self.root}/collection=*"), set(collections)
-        folders = [folder for folder in present if folder.rpartition("=")[2] in wanted]
-        if not folders:
-            return no_rows(self.spark, _with_collection(schema))
-        reader = self.spark.read.schema(_with_collection(schema)).option("basePath", self.root)
-        return reader.json(folders, mode="FAILFAST")
+        wanted, shown = set(collections), _with_collection(schema)
+        stored = schema if "_id" in shown.names else f"_id string, {schema}"
+
+        def read_folders(folders: list[str], root: str, columns: str) -> DataFrame:
+            folders = [folder for folder in folders if _value_of(folder) in wanted]
+            if not folders:
+                return no_rows(self.spark, _with_collection(columns))
+            reader = self.spark.read.schema(_with_collection(columns)).option("basePath", root)
+            return reader.json(folders, mode="FAILFAST")
+
+        written, document = read_folders(self._written(), self.root, stored), ["collection", "_id"]
+        revised = read_folders(self._revised(), self._revisions, f"{stored}, revision bigint")
+        last = revised.groupBy(*document).agg(F.max("revision").alias("revision"))
+        kept = written.join(last, document, "left_anti").select(*shown.names)
+        return kept.union(revised.join(last, last.columns, "left_semi").select(*shown.names))
 
     def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
         if collections:
             writer = documents.write.option("partitionOverwriteMode", "dynamic")
             writer = writer.option(MARK_COMPLETE, False).partitionBy("collection")
             writer.json(self.root, mode=mode, ignoreNullFields=False)
+
+    def replace(self, documents: DataFrame, collections: Sequence[str], key: Sequence[str]) -> None:
+        if collections:
+            begun = files.glob(self.spark, f"{self._revisions}/revision=*")
+            number = max((int(_value_of(folder)) for folder in begun), default=0) + 1
+            writer = documents.write.option(MARK_COMPLETE, True).partitionBy("collection")
+            writer.json(f"{self._revisions}/revision={number}", ignoreNullFields=False)
+
+    @property
+    def _revisions(self) -> str:
+        return f"{self.root}/revisions"
+
+    def _written(self) -> list[str]:
+        return files.glob(self.spark, f"{self.root}/collection=*")
+
+    def _revised(self) -> list[str]:
+        marks = set(files.glob(self.spark, f"{self._revisions}/revision=*/{COMPLETE}"))
+        folders = files.glob(self.spark, f"{self._revisions}/revision=*/collection=*")
+        return [folder for folder in folders if f"{folder.rpartition('/')[0]}/{COMPLETE}" in marks]
+
+
+def _value_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

@@ -10,7 +10,7 @@ periods AS (
 ),
 
 list_entries AS (
-    SELECT headed, list_name, regexp_replace(field, edges, '', 'g') AS ticker
+    SELECT headed, list_name, line_no, regexp_replace(field, edges, '', 'g') AS ticker
     FROM (
         SELECT *, CASE WHEN line LIKE '"%' THEN split_part(line, '"', 2)
                        ELSE split_part(line, ',', 1) END AS field

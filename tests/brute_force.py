@@ -381,3 +381,23 @@ def filing_json_import(data_dir):
     for row in {tuple(row[part] for part in FILING): row for row in good}.values():
         row["status"] = "current"
     return rows
+
+
+def document_replace_by_key(data_dir: str) -> list[dict]:
+    def written(doc_id: int | None, file: dict) -> tuple:
+        run_time, action = dt.datetime(2025, 7, 1), "insert" if doc_id is None else "replace"
+        sizes = len(file["xml"]), len(file["keyed"])
+        return doc_id, *file["filing"], action, file["archive_id"], run_time, *sizes
+
+    rows, unwritten = [], {file["filing"]: file for file in _ok_files(data_dir)}
+    for row in sorted(read_rows(data_dir, "filing_docs"), key=lambda row: row["doc_id"]):
+        filing = tuple(row[part] for part in FILING)
+        if filing in unwritten:
+            rows.append(written(row["doc_id"], unwritten.pop(filing)))
+            continue
+        keys = {fact["fact_key"] for fact in row["facts"] or [] if fact} - {None}
+        sizes = (row["file_info"] or {}).get("file_size"), len(keys)
+        rows.append((row["doc_id"], *filing, "keep", None, row["processed_at"], *sizes))
+    rows += [written(None, file) for file in unwritten.values()]
+    names = ("doc_id", *FILING, "action", "archive_id", "processed_at", "file_size", "n_facts")
+    return [dict(zip(names, row)) for row in rows]

@@ -8,6 +8,7 @@ import pytest
 
 from quarterline import cli
 from quarterline.catalog import all_queries
+from quarterline.plans.fetch_list import fetch_list, write_fetch_list
 from quarterline.plans.load import published_table
 from quarterline.plans.price_history import price_history
 from tests.market import RUN_DATE, land
@@ -43,6 +44,37 @@ def test_the_quarterly_tasks_run_one_by_one(run, warehouse):
     assert warehouse.documents().versions() == [1]
 
 
+def test_the_market_ingest_leaves_the_backup_alone(run, warehouse):
+    def backup():
+        files = Path(warehouse.path("json/filings")).rglob("*.json")
+        return {file: file.read_bytes() for file in files}
+
+    run("extract", "export-json")
+    before = backup()
+    run("ingest-market")
+    assert before and backup() == before
+
+
+def test_each_kind_of_collection_may_have_its_own_database(run, monkeypatch):
+    runs = []
+    monkeypatch.setitem(cli.JOBS, "sync", runs.append)
+    run("sync --database market --bars-database prices")
+    names = {kind: database.name for kind, database in runs[0].databases.items()}
+    assert names == {"filings": "market", "metrics": "market", "bars": "prices"}
+
+
+def test_a_manifest_needs_no_store_and_replaces_only_its_own_list(run, warehouse, sources):
+    other_day = RUN_DATE.replace(month=8)
+    assert write_fetch_list(warehouse, sources, other_day, "{ticker}") == 4
+    Path(sources.ticker_lists).write_text("\nZED\n{year}\nZED\nABE")
+    run("manifest --url-template old", "manifest --url-template x%20{year}/{quarter}/{ticker}{no}")
+    assert rows_of(fetch_list(warehouse, RUN_DATE), "fetch_no", "url", "already_stored") == [
+        (number, f"x%202025/1/{ticker}{{no}}", False)
+        for number, ticker in enumerate(["ZED", "{year}", "ABE"], 1)
+    ]
+    assert len(rows_of(fetch_list(warehouse, other_day))) == 4
+
+
 def test_the_price_tasks_build_one_history(run, warehouse):
     run("day", "compact", "merge-corrections")
     history = rows_of(price_history(warehouse), "ticker", "close_price", "correction")
@@ -70,7 +102,7 @@ def test_every_stream_catches_up_with_a_data_folder(warehouse, awkward_dir, tmp_
 def test_every_job_runs_on_a_data_folder(warehouse, awkward_dir):
     for name in cli.JOBS:
         folders = ["--warehouse", warehouse.root, "--data-dir", awkward_dir]
-        cli.main([name, "--run-date", str(RUN_DATE), *folders])
+        cli.main([name, "--run-date", str(RUN_DATE), "--url-template", "{ticker}", *folders])
     filings = rows_of(warehouse.documents(), "ticker", "tahun", "triwulan")
     assert filings and len(set(filings)) == len(filings)
 

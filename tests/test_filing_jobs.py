@@ -2,7 +2,10 @@
 
 import datetime as dt
 import json
+from contextlib import redirect_stdout
 from dataclasses import replace
+from io import StringIO
+from itertools import islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,17 +13,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterline.functions.periods import PERIOD, Period
+from quarterline.operators import archives
 from quarterline.operators.documents import current_documents, explode_facts, filing_documents
 from quarterline.operators.elements import filing_elements
-from quarterline.plans import json_files, quarterly, standalone, store, validation
+from quarterline.plans import (
+    fact_tables,
+    json_files,
+    quarterly,
+    refresh,
+    standalone,
+    store,
+    validation,
+)
 from quarterline.plans.extract import extract
 from quarterline.plans.load import load, published_table, with_row_numbers
 from quarterline.plans.transform import handoff_table
-from quarterline.sources.landing import read_json_files
+from quarterline.sources.landing import landed_files, read_json_files, read_landing
 from quarterline.sources.tickers import read_tickers
-from quarterline.sources.warehouse import Warehouse
+from quarterline.sources.warehouse import Sources, Warehouse
 from tests.market import RUN_DATE, land
-from tests.tables import MANY_TASKS, data_files, instance_zip, rows_of, settings
+from tests.tables import (
+    MANY_TASKS,
+    NO_BROADCAST,
+    data_files,
+    instance_zip,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 QUARTER = Period("2025", "TW1")
 EARLIER_RUN_DATE = dt.date(2025, 2, 1)
@@ -43,6 +63,14 @@ def test_the_caller_says_whether_a_list_has_a_header(spark, sources):
     assert tickers(headed=False) == {"emiten", "BANK", "SHOP", "LOST", "IDLE"}
 
 
+def test_a_blank_first_line_is_the_header_however_the_file_is_split(spark, sources):
+    tickers = [f"T{number}" for number in range(40)]
+    Path(sources.ticker_lists).write_text("\n".join(["", *tickers]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 30}):
+        found = read_tickers(spark, sources.ticker_lists).collect()
+    assert {row.ticker for row in found} == set(tickers)
+
+
 def test_a_missing_ticker_list_fails_the_extract(warehouse, sources):
     with pytest.raises(FileNotFoundError):
         extract(warehouse, replace(sources, ticker_lists=sources.ticker_lists + ".gone"), QUARTER)
@@ -104,6 +132,88 @@ def test_a_stopped_extract_goes_on_without_unpacking_again(warehouse, sources, m
     assert len(rows_of(warehouse.rejects())) == 2
 
 
+def test_a_stop_in_mid_unpacking_keeps_the_finished_slices(warehouse, sources, monkeypatch):
+    def stop_after_one(*arguments):
+        yield from islice(archives.in_slices(*arguments), 1)
+        raise InterruptedError
+
+    monkeypatch.setattr(archives, "FILES_PER_SLICE", 3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("quarterline.plans.extract.in_slices", stop_after_one)
+        extract(warehouse, sources, QUARTER)
+    assert extract(warehouse, sources, QUARTER) == (1, 2, 2, 0)
+
+    monkeypatch.delattr("quarterline.plans.extract.as_documents")
+    assert extract(warehouse, sources, QUARTER) == (0, 0, 0, 0)
+
+
+def test_slices_cover_all_files_and_never_shuffle_their_bytes(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(archives, "FILES_PER_SLICE", 70)
+    landed, sizes = landed_files(spark, awkward_dir), []
+    with settings(spark, NO_BROADCAST):
+        for files in archives.in_slices(landed, landed):
+            with redirect_stdout(StringIO()) as plan:
+                files.explain()
+            assert "Exchange hashpartitioning" not in plan.getvalue()
+            sizes.append(files.count())
+    assert sizes == [70, 70, 60]
+
+
+def test_an_absurd_exponent_fails_no_job_and_is_counted(warehouse, sources, caplog):
+    absurd = instance_zip(Cash_Now="1e2147483647", Reserve_Now="12e2147483646")
+    land(sources, "2025/TW1/BANK/instance.zip", absurd)
+    quarterly.run_quarter(warehouse, sources, RUN_DATE)
+    assert [row.cash for row in published_cash(warehouse)] == [None, 7]
+    fact_tables.write_typed_facts(warehouse, warehouse.documents().read())
+    assert "2 values are too large" in caplog.text
+
+
+def test_the_fact_table_of_archives_sets_failed_files_aside(spark, warehouse, sources):
+    fact_tables.write_archive_facts(warehouse, read_landing(spark, sources.landing))
+    assert rows_of(warehouse.rejects(), "status") == [("bad_zip",), ("error_page",)]
+
+
+def test_a_backfill_publishes_what_the_quarterly_runs_would(spark, warehouse, sources):
+    quarterly.run_quarter(warehouse, sources, RUN_DATE)
+    land(sources, "2025/TW1/BANK/instance.zip", instance_zip(Cash_Now=20), minute=5)
+    Path(sources.metric_rules).write_text("sector,metric,fact_key\nbanks,cash,Cash_Now\n")
+    quarterly.backfill(warehouse, sources)
+    one_by_one = Warehouse.scratch(spark)
+    for run_date in EARLIER_RUN_DATE, RUN_DATE:
+        quarterly.run_quarter(one_by_one, sources, run_date)
+    assert rows_of(published_table(warehouse)) == rows_of(published_table(one_by_one))
+    assert [row.cash for row in published_cash(warehouse)] == [1, 20, None]
+
+
+def test_a_refresh_touches_only_what_is_new_and_survives_a_stop(
+    warehouse, sources, tmp_path, monkeypatch
+):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    versions = [("BANK", "2024", 1, 1), ("BANK", "2025", 1, 2), ("SHOP", "2025", 1, 3)]
+    versions += [("BANK", "2025", 9, 4)]
+    elements = [
+        (ticker, tahun, "TW1", dt.datetime(2025, 5, day), 1, "Cash", "Now", None, str(cash))
+        for ticker, tahun, day, cash in versions
+    ]
+    log = Sources.in_folder(write_tables(tmp_path / "log", xbrl_elements=elements))
+    sources = replace(sources, xbrl_elements=log.xbrl_elements)
+    assert refresh.refresh_metrics(warehouse, sources, dt.datetime(2025, 5, 2)) == 3
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("quarterline.sources.tables.VersionedTable.replace_partitions", stop)
+        refresh.refresh_metrics(warehouse, sources)
+    refresh.refresh_metrics(warehouse, sources)
+
+    table, changes = refresh.refreshed_amounts(warehouse), refresh.metric_changes(warehouse)
+    assert rows_of(table, "amount") == [(1,), (3,), (4,)]
+    assert rows_of(changes, "new_amount", "old_amount")[2:] == [(3, None), (4, 2)]
+    assert ["tahun=2025" in folder for folder in table.superseded_folders()] == [True]
+    written = sorted(Path(warehouse.root).rglob("*"))
+    assert refresh.refresh_metrics(warehouse, sources) == 0
+    assert sorted(Path(warehouse.root).rglob("*")) == written
+
+
 def test_a_backfill_reports_every_period_and_can_be_repeated(warehouse, sources):
     land(sources, "stray.zip", b"PK")
     for _ in range(2):

@@ -1,5 +1,6 @@
 """Publishing to collections, in folders and through a connector that stands in for a database."""
 
+import datetime as dt
 import pickle
 import uuid
 from pathlib import Path
@@ -16,11 +17,12 @@ from quarterline.functions.periods import Period
 from quarterline.operators.bars import MEASURE_NAMES
 from quarterline.operators.documents import current_documents, filing_documents
 from quarterline.plans import daily_bars, sync
+from quarterline.plans.extract import extract
 from quarterline.plans.transform import METRIC_COLUMNS, sector_transform
 from quarterline.sources.database import ConnectedDatabase, FolderDatabase
 from quarterline.sources.warehouse import Sources
 from tests.expected import expected_rows
-from tests.tables import assert_same_rows
+from tests.tables import assert_same_rows, rows_of
 
 
 def pickle_connector(folder: Path) -> type[DataSource]:
@@ -34,7 +36,7 @@ def pickle_connector(folder: Path) -> type[DataSource]:
     class Collection(DataSourceReader, DataSourceWriter):
         def __init__(self, options, fields, overwrite=False):
             self.file = folder / f"{options['database']}.{options['collection']}"
-            self.fields, self.overwrite = fields, overwrite
+            self.fields, self.overwrite, self.key = fields, overwrite, options.get("idFieldList")
 
         def documents(self):
             return pickle.loads(self.file.read_bytes()) if self.file.exists() else []
@@ -47,7 +49,15 @@ def pickle_connector(folder: Path) -> type[DataSource]:
 
         def commit(self, messages):
             kept = [] if self.overwrite else self.documents()
-            self.file.write_bytes(pickle.dumps(kept + [d for m in messages for d in m.documents]))
+            for document in (document for rows in messages for document in rows.documents):
+                same = (place for place, old in enumerate(kept) if self.matches(old, document))
+                place = next(same, len(kept))
+                kept_id = kept[place]["_id"] if place < len(kept) else uuid.uuid4().hex
+                kept[place : place + 1] = [{"_id": kept_id, **document}]
+            self.file.write_bytes(pickle.dumps(kept))
+
+        def matches(self, old, new):
+            return self.key and all(old.get(name) == new[name] for name in self.key.split(","))
 
     class Connector(DataSource):
         @classmethod
@@ -78,7 +88,7 @@ def test_metrics_from_the_collections_equal_those_of_the_transform(spark, databa
     transformed = expected_rows(sector_transform, awkward_dir)
     expected = [row for row in transformed if row["tahun"] == period.tahun]
 
-    assert sync.publish_filings(database, documents) == {"filings2025TW1": len(expected)}
+    assert sync.replace_filings(database, documents) == {"filings2025TW1": (len(expected), 0)}
     for _ in range(2):
         written = sync.publish_metrics(database, Sources.in_folder(awkward_dir), [period, empty])
         assert written == {"filings_2025TW1_transformed": len(expected)}
@@ -99,3 +109,46 @@ def test_a_bar_is_published_once_whoever_stored_it(spark, database, warehouse, s
     assert database.read(["05_2025"], f"Date string, {measures}").collect() == [
         ("2025-05-01T00:00:00", 11, 13, 10, 12, 5e9, 0.5, 0, "05_2025")
     ]
+
+
+THEIR_COLUMNS = "_id string, ticker string, tahun string, triwulan string, remark string"
+THEIR_DOCUMENTS = [
+    ("9", "BANK", "2025", "TW1", "the first of its filing"),
+    ("10", "BANK", "2025", "TW1", "a second of that filing"),
+    ("11", "OTHER", "2025", "TW1", "a filing that only they have"),
+    ("12", "SHOP", "2025", "Audit", "no filing"),
+    ("13", "SHOP", "2025", "TW2", "in the wrong collection"),
+]
+
+
+@pytest.fixture
+def shared(spark, database):
+    theirs = spark.createDataFrame(THEIR_DOCUMENTS, THEIR_COLUMNS)
+    named = theirs.selectExpr("*", "'filings2025TW1' AS collection")
+    database.write(named, ["filings2025TW1"], "append")
+    return database
+
+
+def assert_only_the_first_was_replaced(database, n_inserted):
+    rows = database.read(["filings2025TW1"], THEIR_COLUMNS).drop("collection").collect()
+    assert {("9", "BANK", "2025", "TW1", None), *THEIR_DOCUMENTS[1:]} <= set(rows)
+    assert len(rows) == len(THEIR_DOCUMENTS) + n_inserted
+
+
+def test_a_sync_leaves_other_documents_members_and_ids_alone(shared, warehouse, sources):
+    period = Period("2025", "TW1")
+    extract(warehouse, sources, period)
+    assert sync.sync_filings(warehouse, shared, period) == {"filings2025TW1": (1, 1)}
+    assert sync.sync_filings(warehouse, shared, period) == {}
+    assert_only_the_first_was_replaced(shared, 1)
+    assert rows_of(warehouse.documents(), "ticker") == [("BANK",), ("OTHER",), ("SHOP",)]
+
+
+def test_archives_are_written_by_key_and_only_once(shared, warehouse, sources):
+    def publish():
+        return sync.publish_archives(warehouse, sources, shared, dt.datetime(2025, 7, 1))
+
+    assert publish() == {"filings2024TW4": (1, 0), "filings2025TW1": (2, 1)}
+    assert publish() == {}
+    assert_only_the_first_was_replaced(shared, 2)
+    assert rows_of(warehouse.rejects(), "status") == [("bad_zip",), ("error_page",)]

@@ -21,7 +21,7 @@ BAD_PERIODS += [("2024", "tw1"), ("2024\n", "TW1")]
 NUMBERS = ["0", "1", "1.0", "+1", "7", "-7", "100", "700", "0.07", "1e2", "2.5E3", "5.", ".5", "-0"]
 NUMBERS += [" 42 ", "\u00a042\u3000", "\n\t9\r\n", "0.00005", "-0.00004", "123456789012345678.9"]
 NOT_NUMBERS = ["", " ", "\u2003", "1,000", "(5)", "NaN", "5d", "1e", ".", "1 2", "\u0663", "1e40"]
-NOT_NUMBERS += ['say "\\n" \\', "two\nlines\u2028", "\U0001f600", "9" * 35]
+NOT_NUMBERS += ['say "\\n" \\', "two\nlines\u2028", "\U0001f600", "9" * 35, "1e2147483647"]
 
 BALANCES = ["TotalAssets", "TotalLiabilities", "TotalEquity", "SharesOutstanding", "CashOnHand"]
 BALANCES += ["LoansGross", "LoanLossAllowance", "DemandDeposits", "TimeDeposits", "BondsIssued"]
@@ -110,6 +110,24 @@ def _elements(rng: random.Random) -> list[tuple]:
     return _with_copies(rng, rows)
 
 
+def _units(rng: random.Random) -> dict[str, list[tuple]]:
+    ids = ["money", "money", "money", "u2", "Money", "money ", ""]
+    measures = ["cur:XTS"] * 4 + [" cur:XTS\n", "cur:XQA", "cur:xts", "x:shares", "", " ", None]
+    divisors = [None] * 5 + ["", "\u00a0", " x:shares"]
+    plain = sorted(set(_elements(rng)), key=lambda row: row[:5])
+    versions = sorted({row[:4] for row in plain})[5:] + [("NONE", *PERIODS[0], MOMENTS[0])]
+    declarations = [
+        (*version, pos, rng.choice(ids), rng.choice(measures), rng.choice(divisors))
+        for version in versions
+        for pos in range(4)
+    ]
+    elements = [(*row[:7], rng.choice([*ids, None]), row[8]) for row in plain]
+    return {
+        "unit_elements": _with_copies(rng, elements),
+        "unit_declarations": _with_copies(rng, declarations),
+    }
+
+
 def _instance(rng: random.Random, ticker: str) -> bytes:
     def element(name: str, ref: str) -> str:
         text = (_value(rng) or "").replace("&", "&amp;")
@@ -302,4 +320,5 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "bar_downloads": _downloads(rng),
         "stored_bars": _stored_bars(rng),
         "trade_ticks": _ticks(rng),
+        **_units(rng),
     }

@@ -1,14 +1,19 @@
 """What the plans must look like for large data, and that results hold on the large-data paths."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterline.catalog import all_queries
 from quarterline.functions.periods import Period
+from quarterline.operators import elements, joins
+from quarterline.plans import fact_tables
 from quarterline.plans.extract import warehouse_with_documents
+from quarterline.reports import versions
 from tests.expected import expected_rows
-from tests.tables import MANY_TASKS, NO_BROADCAST, assert_same_rows, settings
+from tests.tables import MANY_TASKS, NO_BROADCAST, arrow_table, assert_same_rows, settings
 
 QUERIES = all_queries()
 REPORTS = [name for name, query in QUERIES.items() if ".reports." in query.__module__]
@@ -16,6 +21,9 @@ WITH_LOOKUPS = [
     "quarterly_filings_etl",
     "build_filing_docs",
     "concept_rollup",
+    "fact_key_collisions",
+    "fact_unit_conflicts",
+    "fact_value_history",
     "peer_percentiles",
     "refiling_changes",
     "shared_archive_groups",
@@ -81,3 +89,25 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
     expected = expected_rows(QUERIES[name], awkward_dir)
     with settings(spark, NO_BROADCAST | MANY_TASKS):
         assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [(elements, "assemble_documents"), (fact_tables, "value_runs"), (versions, "diff_versions")],
+)
+def test_one_very_large_version_is_joined_by_many_tasks(spark, monkeypatch, module, job):
+    def counted_join(*arguments):
+        joined = joins.lookup_join(*arguments)
+        rows_by_task.update(joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    rows_by_task = {}
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(module, "lookup_join", counted_join)
+    rows = [
+        ("AAA", "2025", "TW1", dt.datetime(2025, 5, 2 - (pos == 0)), pos, f"N{pos}", "C", None, "1")
+        for pos in range(3_000)
+    ]
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
+        getattr(module, job)(spark.createDataFrame(arrow_table("xbrl_elements", rows)))
+    assert max(rows_by_task.values()) < 1_000 < sum(rows_by_task.values())

@@ -28,6 +28,8 @@ GRID_AXES = 8
 BLOCK_VECTORS = 4096
 
 _FAN_OUT = 8
+_ANALYSED_COMPONENTS = 1024
+_COMPONENTS_PER_BLOCK = 1 << 22
 _COMPARED_AT_ONCE = 512
 # Keeps rounding from skipping a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -43,21 +45,28 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
 
 
 def _principal_axes(vectors: DataFrame, n_dims: int) -> np.ndarray:
-    """The leading principal axes of all vectors, as columns. One matrix of sums is collected."""
+    """The leading principal axes of all vectors, as columns.
+
+    One matrix of sums is collected. To bound it, the axes of very long vectors are sought among
+    their first components; any orthonormal axes give the same links.
+    """
+    width = min(n_dims, _ANALYSED_COMPONENTS)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_dims + 1, n_dims + 1))
+        sums = np.zeros((width + 1, width + 1))
         for batch in batches:
-            extended = np.column_stack([_unit_vectors(batch["embedding"]), np.ones(len(batch))])
+            units = _unit_vectors(batch["embedding"])[:, :width]
+            extended = np.column_stack([units, np.ones(len(batch))])
             sums += extended.T @ extended
         if sums.any():
             yield pa.record_batch({"entry": np.arange(sums.size), "total": sums.ravel()})
 
     partial_sums = vectors.select("embedding").mapInArrow(add_up, "entry long, total double")
     totals = partial_sums.groupBy("entry").sum("total").toArrow().sort_by("entry")
-    sums = totals[1].to_numpy().reshape(n_dims + 1, n_dims + 1)
+    sums = totals[1].to_numpy().reshape(width + 1, width + 1)
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / sums[-1, -1]
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :GRID_AXES]
+    leading = np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :GRID_AXES]
+    return np.pad(leading, [(0, n_dims - width), (0, 0)])
 
 
 def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
@@ -150,6 +159,7 @@ def _grid_order_join(
     vectors: DataFrame, n_dims: int, n_vectors: int, threshold: float, block_vectors: int
 ) -> DataFrame:
     epsilon = math.sqrt(2 - 2 * threshold + _SLACK)
+    block_vectors = min(block_vectors, math.ceil(_COMPONENTS_PER_BLOCK / n_dims))
     axes = _principal_axes(vectors, n_dims)
     ordered = _in_grid_order(vectors, axes, epsilon)
     pairs = _close_blocks(ordered, n_vectors, axes.shape[1], block_vectors, epsilon)

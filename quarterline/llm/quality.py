@@ -104,10 +104,11 @@ class TextModel:
         return sum(terms, F.lit(self.bias))
 
 
-def _fit(described: DataFrame, max_rows: int) -> TextModel:
-    """Fit on the labelled rows with the least hashes. Labels of one kind give no evidence."""
-    labelled = described.where("label IS NOT NULL AND has_words")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+def _fit(described: DataFrame, n_labelled: int, max_rows: int) -> TextModel:
+    """Fit on labelled rows drawn by the hash of their id. Labels of one kind give no evidence."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(n_labelled, 1)))
+    drawn = described.where("label IS NOT NULL AND has_words").where(lot < max_rows)
+    sample = drawn.orderBy(lot, "doc_id").limit(max_rows)
     rows = sample.select("features", "label").toArrow()
     labels = rows["label"].to_numpy()
     if len(np.unique(labels)) < 2:
@@ -196,7 +197,7 @@ def score_quality(
 
     n_good, n_labelled = described.agg(F.sum("label"), F.count("label")).first()
     base_rate = F.lit(((n_good or 0) + 1) / (n_labelled + 2))
-    model = _fit(described, max_training_rows)
+    model = _fit(described, n_labelled, max_training_rows)
     votes = (
         described.withColumn("evidence", model.evidence(F.col("features")))
         .withColumn("text_score", _posterior(base_rate, F.col("evidence")))

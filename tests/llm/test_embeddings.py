@@ -52,5 +52,12 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
 
 
+def test_very_long_vectors_are_compared_whole(spark):
+    head = [1.0] * 2_000
+    vectors = [head + [1.0] * 30_000, head + [1.1] * 30_000, head + [-1.0] * 30_000]
+    found = embedding_components(spark.createDataFrame(list(enumerate(vectors)), SCHEMA))
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_components(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -180,9 +180,12 @@ def _publish_archives(run: Run) -> None:
 
 
 def _fold_amendments(run: Run) -> None:
-    """Fold the rows that streams have written into their tables, which keeps reading fast."""
-    for table in STREAMED_TABLES:
-        table(run.warehouse).compact()
+    """Fold the rows that streams wrote into their tables, and list the folders that may expire."""
+    for open_table in STREAMED_TABLES:
+        table = open_table(run.warehouse)
+        table.compact()
+        for folder in table.superseded_folders():
+            print(folder)
 
 
 STREAMED_TABLES = (

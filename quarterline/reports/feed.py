@@ -12,7 +12,6 @@ from quarterline.operators.bars import (
     dated_bars,
     is_usable,
     type_downloads,
-    with_growth,
 )
 from quarterline.sources.inputs import read_input
 

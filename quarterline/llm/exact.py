@@ -8,7 +8,9 @@ full, so not even a collision of digests can merge different texts.
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,7 @@ _STATE_ON_DISK = {
     # Otherwise each partition's store reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+_WORDS_PER_BROADCAST = 1_000_000
 _DOCUMENT = "doc_id long, text string"
 # `collision` is null, or else the text of a document that differs from the first with its digest.
 _DECISION = "doc_id long, digest string, first_id long, collision string"
@@ -40,19 +43,19 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _normalised_texts(files: DataFrame) -> DataFrame:
-    """Each document's text with A to Z in lower case, and its locator."""
+def _normalised() -> Column:
+    """The `text` with A to Z in lower case."""
     text = F.coalesce("text", F.lit(""))
-    # Both agree on ASCII, where the first is many times faster.
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return files.where("doc_id IS NOT NULL").select(
-        "doc_id",
-        lowered.alias("text"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    )
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On ASCII, lower() does the same and is many times faster.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(translated).alias("text")
+
+
+def _located(files: DataFrame) -> DataFrame:
+    """The documents of Parquet files, each with its locator."""
+    locator = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    return files.select("doc_id", "text", *locator).where("doc_id IS NOT NULL")
 
 
 def _literal(path: str) -> str:
@@ -61,18 +64,27 @@ def _literal(path: str) -> str:
 
 
 def _fetch(locators: DataFrame) -> DataFrame:
-    """The `text` at each locator. Other files are not opened, and a row costs one bit to name.
+    """The `text` at each locator. Other files are not opened, and other texts are not shuffled.
 
+    The wanted rows are bits in 64-bit words, which are broadcast for a group of files at a time.
     The list of files is no longer than the one that the stream itself keeps.
     """
-    word, bit = F.shiftright("row", 6).alias("word"), F.expr("shiftleft(1L, int(row % 64))")
-    paths = [_literal(unquote(row.file)) for row in locators.select("file").distinct().collect()]
-    if not paths:
-        return locators.withColumn("text", F.lit(""))
-    wanted = locators.groupBy("file", word).agg(F.bit_or(bit).alias("rows"))
-    texts = _normalised_texts(locators.sparkSession.read.schema(_DOCUMENT).parquet(*paths))
-    found = texts.select("*", word).join(wanted, ["file", "word"])
-    return found.where(F.col("rows").bitwiseAND(bit) != 0).select("file", "row", "text")
+    word = F.xxhash64("file").alias("file_hash"), F.shiftright("row", 6).alias("word")
+    bit, reader = F.expr("shiftleft(1L, int(row % 64))"), locators.sparkSession.read
+    wanted = locators.groupBy("file", *word).agg(F.bit_or(bit).alias("rows"))
+    groups, n_words = defaultdict(list), 0
+    for file, count in wanted.groupBy("file").count().collect():
+        groups[n_words // _WORDS_PER_BROADCAST].append(file)
+        n_words += count
+
+    def fetch(files: list[str]) -> DataFrame:
+        texts = reader.schema(_DOCUMENT).parquet(*(_literal(unquote(file)) for file in files))
+        words = F.broadcast(wanted.where(F.col("file").isin(files)).drop("file"))
+        found = _located(texts).select("*", *word).join(words, ["file_hash", "word"])
+        return found.where(F.col("rows").bitwiseAND(bit) != 0).select("file", "row", _normalised())
+
+    nothing = locators.withColumn("text", F.lit("")).limit(0)
+    return reduce(DataFrame.union, map(fetch, groups.values()), nothing)
 
 
 def _decide(batch: DataFrame, log: str) -> None:
@@ -120,7 +132,7 @@ def start_deduplication(
         source = f"{_literal(parent)}/{{{_literal(name)}}}"
     reader = spark.readStream.schema(_DOCUMENT).options(**WATCHING)
     files = reader.option("maxBytesPerTrigger", batch_bytes).parquet(source)
-    arrivals = _normalised_texts(files).withColumn("digest", digest(F.col("text"))).drop("text")
+    arrivals = _located(files).withColumn("digest", digest(_normalised())).drop("text")
     earliest = F.min(F.struct("seen_at", "doc_id", "file", "row")).alias("first")
     state = arrivals.withColumn("seen_at", F.current_timestamp()).groupBy("digest").agg(earliest)
     writer = (

@@ -5,13 +5,13 @@ new pre-token anyway, the library encodes only the stretches that are new to the
 ids of all others are copied by Arrow. That is several times faster than encoding each text.
 """
 
-from array import array
+import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from quarterline.llm.arrays import Ragged
 
@@ -20,6 +20,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 40
+_ENCODED_AT_ONCE = 256
+# No stretch holds this, since a text is cut at each of its spaces.
+_SEPARATOR = "\x01 ~"
 _PROBE = "It's one, two.  Three\nfour \n\n five,six... 7.5 é (x) 中文 end. "
 
 
@@ -55,43 +58,60 @@ class TextEncoder:
         # A worker keeps a broadcast value between tasks, and with it all that it remembers.
         self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
         self._end_id = end_id
-        self._cuts_texts = True
-        whole = self._tokenizer().encode(_PROBE, add_special_tokens=False).ids
-        self._cuts_texts = self.encode(pa.array([_PROBE])).values.tolist() == [*whole, end_id]
-        self.largest_id = max(end_id, *self._tokenizer().get_vocab().values())
+        probe = pa.array([_PROBE])
+        self._cuts_texts = np.array_equal(self._whole(probe).values, self._stretched(probe).values)
+        self.largest_id = max(end_id, self._tokenizer().token_to_id(_SEPARATOR) - 1)
 
     def _tokenizer(self) -> Tokenizer:
         shared = self._shared.value
         if "tokenizer" not in shared:
+            # A task has one core, on which the library's own threads only get in each other's way.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
             tokenizer.encode_special_tokens = True
+            tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
             tokenizer.no_truncation()
             tokenizer.no_padding()
         return shared["tokenizer"]
 
-    def _ids_of(self, stretches: np.ndarray) -> list[bytes]:
+    def _encode_apart(self, stretches: np.ndarray) -> np.ndarray:
+        """The packed ids of each stretch. One call for them all is far cheaper than one each."""
+        tokenizer = self._tokenizer()
+        text = _SEPARATOR.encode().join([*stretches, b""]).decode(errors="replace")
+        [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID)
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+        own = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return own.to_binary().to_numpy(zero_copy_only=False)
+
+    def _ids_of(self, stretches: np.ndarray) -> np.ndarray:
         known = self._shared.value["known"]
-        ids = list(map(known.get, stretches))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        for start in range(0, len(unknown), 1024):
-            places = unknown[start : start + 1024]
-            texts = [stretches[place].decode(errors="replace") for place in places]
-            encoded = self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encoded):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if len(known) < _REMEMBERED and len(stretches[place]) <= _LONGEST_REMEMBERED:
-                    known[stretches[place]] = ids[place]
+        ids = np.fromiter(map(known.get, stretches), object, len(stretches))
+        unknown = np.flatnonzero(np.equal(ids, None))
+        for start in range(0, len(unknown), _ENCODED_AT_ONCE):
+            places = unknown[start : start + _ENCODED_AT_ONCE]
+            ids[places] = self._encode_apart(stretches[places])
+            if len(known) < _REMEMBERED:
+                pairs = zip(stretches[places], ids[places])
+                known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
         return ids
 
-    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
-        """The ids of each text, followed by the end id."""
+    def _stretched(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         content, text_offsets = Ragged.of_binary(texts)
-        starts = _stretch_starts(content) & self._cuts_texts
+        starts = _stretch_starts(content)
         starts[text_offsets] = True
         cuts = np.flatnonzero(starts)
         stretches = Ragged(content, cuts).to_binary().dictionary_encode()
         distinct = self._ids_of(stretches.dictionary.to_numpy(zero_copy_only=False))
         ids = Ragged.of_binary(pa.array(distinct, pa.binary()).take(stretches.indices), TOKEN_ID)
-        offsets = ids.offsets[np.searchsorted(cuts, text_offsets)]
-        ended = np.insert(ids.values, offsets[1:], self._end_id)
-        return Ragged(ended, offsets + np.arange(len(offsets)))
+        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text_offsets)])
+
+    def _whole(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
+        encoded = self._tokenizer().encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        packed = (np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encoded)
+        return Ragged.of_binary(pa.array(packed, pa.large_binary()), TOKEN_ID)
+
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
+        """The ids of each text, followed by the end id."""
+        ids, offsets = self._stretched(texts) if self._cuts_texts else self._whole(texts)
+        return Ragged(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from quarterline.llm import token_store
 from quarterline.llm.arrays import scramble
@@ -21,12 +22,22 @@ TOKENIZER = "word_bpe_49k.json"
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_stretches_give_the_ids_of_whole_texts(spark, name):
-    parts = [*"    \n\t..,,'slAΣ1!é中́ \u0085 　\x1c", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\t..,,'slAΣ1!é中́ \u0085 　\x1c", "'ll", "<|endoftext|>", "\x01 ~"]
     texts = {n: "".join(random.Random(n).choices(parts, k=n % 40)) for n in range(3000)}
-    ids = TextEncoder(spark, tokenizer_file(name), 1).encode(pa.array(texts.values()))
+    encoder = TextEncoder(spark, tokenizer_file(name), 1)
+    ids = encoder.encode(pa.array(texts.values()))
+    assert encoder._cuts_texts
     assert {key: ids.row(key).tolist() for key in texts} == token_ids(texts, name)
 
 
+def test_a_tokenizer_that_cuts_would_change_gets_whole_texts(spark, tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), tmp_path / "t.json"
+    tokenizer.pre_tokenizer.add_prefix_space = True
+    tokenizer.save(str(path))
+    ids = TextEncoder(spark, str(path), 1).encode(pa.array(["one, two."]))
+    assert ids.values.tolist() == [*tokenizer.encode("one, two.").ids, 1]
+
+
 @pytest.mark.parametrize("n_keys", [1, 2, 3, 7, 100_000])
 def test_the_hash_is_minimal_and_perfect(n_keys):
     pilots, slots = token_store.build_perfect_hash(scramble(np.arange(n_keys) * 1024 - 5000))

@@ -37,13 +37,26 @@ _SLACK = 1e-9
 _FINDING = "vec_id long, n_links long, root long"
 
 
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
+def _scaled(embeddings: pa.Array) -> np.ndarray:
+    """The vectors times powers of two, which is exact and keeps extreme squares in range."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    # Scaling by a power of two is exact, and keeps the squares of extreme components in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
+    vectors = _scaled(embeddings)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _linked(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose cosine reaches the threshold. Clear misses are not divided."""
+    dots, a_norm, b_norm = a @ b.T, np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
+    hopeful = dots >= np.outer(a_norm * (threshold - _SLACK), b_norm)
+    i, j = np.divmod(np.flatnonzero(hopeful), len(b))
+    reaches = dots[i, j] / (a_norm[i] * b_norm[j]) >= threshold
+    return i[reaches], j[reaches]
+
+
 def _principal_axes(vectors: DataFrame, n_dims: int) -> np.ndarray:
     """The leading principal axes of all vectors, as columns.
 
@@ -110,7 +123,7 @@ def _close_blocks(
 
 
 def _join_intervals(
-    units: np.ndarray, points: np.ndarray, left: slice, right: slice, threshold: float
+    vectors: np.ndarray, points: np.ndarray, left: slice, right: slice, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked places i < j, with i in the left interval and j in the right, some at a time."""
     a, b = points[left], points[right]
@@ -118,7 +131,7 @@ def _join_intervals(
     if left.start >= right.stop or gaps @ gaps > 2 - 2 * threshold + _SLACK:
         return
     if max(len(a), len(b)) <= _COMPARED_AT_ONCE:
-        i, j = np.divmod(np.flatnonzero(units[left] @ units[right].T >= threshold), len(b))
+        i, j = _linked(vectors[left], vectors[right], threshold)
         i, j = i + left.start, j + right.start
         yield i[i < j], j[i < j]
         return
@@ -126,7 +139,7 @@ def _join_intervals(
     middle = (longer.start + longer.stop) // 2
     for half in slice(longer.start, middle), slice(middle, longer.stop):
         halves = (half, right) if len(a) >= len(b) else (left, half)
-        yield from _join_intervals(units, points, *halves, threshold)
+        yield from _join_intervals(vectors, points, *halves, threshold)
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:
@@ -142,11 +155,12 @@ def _join_blocks(blocks: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     """Join two blocks, or one with itself. Links are counted and connected here, not listed."""
     tables = [pa.ipc.open_stream(content.as_buffer()).read_all() for content in blocks["content"]]
     rows = pa.concat_tables(tables)
-    units, copies = _unit_vectors(rows["embedding"].combine_chunks()), rows["copies"].to_numpy()
+    embeddings, copies = rows["embedding"].combine_chunks(), rows["copies"].to_numpy()
+    vectors, points = _scaled(embeddings), _unit_vectors(embeddings) @ axes
     left, right = slice(0, len(tables[0])), slice(len(rows) - len(tables[-1]), len(rows))
     vec_id, n_links = rows["vec_id"].to_numpy(), np.zeros(len(rows), np.int64)
     forests = [(vec_id, vec_id)]
-    for i, j in _join_intervals(units, units @ axes, left, right, threshold):
+    for i, j in _join_intervals(vectors, points, left, right, threshold):
         np.add.at(n_links, i, copies[j])
         np.add.at(n_links, j, copies[i])
         forests.append(least_connected(vec_id[i], vec_id[j]))

@@ -70,6 +70,12 @@ def cut_out(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragg
     return Ragged(values[places], offsets)
 
 
+def items_at_each_byte(content: np.ndarray, dtype: str) -> np.ndarray:
+    """The item of the type that starts at each byte, without copying."""
+    count = max(0, len(content) - np.dtype(dtype).itemsize + 1)
+    return np.ndarray(count, dtype, content, strides=(1,))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The places at which any column differs from the place before, the first included."""
     changed = np.zeros(len(columns[0]), bool)

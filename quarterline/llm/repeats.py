@@ -15,6 +15,7 @@ Hashes only choose where windows meet. Whether they are equal is decided on thei
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterline.llm.arrays import Ragged, cut_out, run_starts, scramble
+from quarterline.llm.arrays import Ragged, cut_out, items_at_each_byte, run_starts, scramble
 from quarterline.llm.corpus import document_texts, one_per_id, read_corpus_table
 from quarterline.llm.steps import keeps_only_result, settle, spread
 from quarterline.llm.suffix_array import TASK_SYMBOLS, sort_suffixes, suffix_ranks
@@ -37,17 +38,11 @@ _LONGEST_PASSAGE = 1 << 16
 _RUN = "passage binary, first long, last long"
 
 
-def _views(content: np.ndarray, dtype: str) -> np.ndarray:
-    """The item of the type that starts at each byte, without copying."""
-    count = max(0, len(content) - np.dtype(dtype).itemsize + 1)
-    return np.ndarray(count, dtype, content, strides=(1,))
-
-
 def _seed_places(content: np.ndarray, choices: int, n_windows: int) -> np.ndarray:
     """For each window, which of its first `choices` places has the least hash: its minimizer."""
     places = np.arange(n_windows, dtype=np.uint32)
     if choices > 1:
-        words, step = _views(content, "<u8"), 1 << 15
+        words, step = items_at_each_byte(content, "<u8"), 1 << 15
         for start in range(0, n_windows, step):
             end = min(start + step, n_windows) + choices - 1
             least = words[start:end] * 0x9E3779B97F4A7C15 >> 32 << 32
@@ -71,7 +66,7 @@ def _seeds(texts: Ragged, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.nd
     starts, ends = cuts[:-1][within_text], cuts[1:][within_text]
 
     width = 8 if min_bytes >= 16 else 1
-    words, at = _views(texts.values, f"<u{width}"), places[starts].astype(np.int64)
+    words, at = items_at_each_byte(texts.values, f"<u{width}"), places[starts].astype(np.int64)
     fingerprints = np.zeros(len(starts), np.uint64)
     for offset in range(0, min_bytes - choices + 2 - width, width):
         fingerprints = scramble(fingerprints + words[at + offset])
@@ -141,8 +136,8 @@ def _compare_in_task(passages: pa.Table, min_bytes: int) -> pa.Table:
     order = sort_suffixes(text.values)
     order = order[is_window[order]]
 
-    prefixes, repeats = _views(text.values, f"V{min_bytes}"), np.zeros(len(is_window), bool)
-    word = f"u{math.gcd(min_bytes, 8)}"
+    prefixes, word = items_at_each_byte(text.values, f"V{min_bytes}"), f"u{math.gcd(min_bytes, 8)}"
+    repeats = np.zeros(len(is_window), bool)
     for start in range(0, len(order), 4096):
         suffixes = order[start : start + 4097]
         heads = prefixes[suffixes].view(word).reshape(len(suffixes), -1)
@@ -182,6 +177,27 @@ def _compare_across_tasks(
     )
 
 
+def _compare_strings(
+    passages: DataFrame, strings: Sequence[Column], min_bytes: int, task_bytes: int
+) -> DataFrame:
+    """Deal the passages into strings by the first key, and those of overlong ones by the next."""
+    dealt = passages.withColumn("string", strings[0])
+    sizes = dealt.groupBy("string").agg(F.sum("size").alias("bytes"))
+    too_long = settle(sizes.where(F.col("bytes") > task_bytes))
+    runs = (
+        spread(lookup_join(dealt, too_long, ["string"], ["passage"], "left_anti"), "string")
+        .groupBy("string")
+        .applyInArrow(lambda rows: _compare_in_task(rows, min_bytes), _RUN)
+    )
+    size = too_long.agg(F.sum("bytes")).first()[0]
+    if not size:
+        return runs
+    crowded = settle(lookup_join(dealt, too_long, ["string"], ["passage"], "left_semi"))
+    if strings[1:]:
+        return runs.union(_compare_strings(crowded, strings[1:], min_bytes, task_bytes))
+    return runs.union(_compare_across_tasks(crowded, size, min_bytes, task_bytes))
+
+
 def _repeated_windows(passages: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
     """The runs of repeated windows of each distinct passage."""
     distinct = settle(
@@ -190,21 +206,10 @@ def _repeated_windows(passages: DataFrame, min_bytes: int, task_bytes: int) -> D
         .withColumn("size", F.octet_length("content").cast("long"))
     )
     n_strings = math.ceil((distinct.agg(F.sum("size")).first()[0] or 1) * 8 / task_bytes)
-    dealt = distinct.withColumn("string", F.pmod(F.xxhash64("home"), F.lit(n_strings)))
-    sizes = dealt.groupBy("string").agg(F.sum("size").alias("bytes"))
-    too_long = settle(sizes.where(F.col("bytes") > task_bytes))
-
-    runs = (
-        spread(lookup_join(dealt, too_long, ["string"], ["passage"], "left_anti"), "string")
-        .groupBy("string")
-        .applyInArrow(lambda rows: _compare_in_task(rows, min_bytes), _RUN)
-    )
-    if size := too_long.agg(F.sum("bytes")).first()[0]:
-        crowded = lookup_join(dealt, too_long, ["string"], ["passage"], "left_semi")
-        runs = runs.union(_compare_across_tasks(crowded, size, min_bytes, task_bytes))
-    # A passage that was sorted once for several copies is its own neighbour throughout.
+    strings = F.pmod(F.xxhash64("home"), F.lit(n_strings)), F.col("home")
+    # A passage that is sorted once for several copies is its own neighbour throughout.
     copied = distinct.where("copies > 1").select("passage", F.lit(0), F.col("size") - min_bytes)
-    return runs.union(copied)
+    return _compare_strings(distinct, strings, min_bytes, task_bytes).union(copied)
 
 
 def _merge_spans(spans: DataFrame, key: str) -> DataFrame:

@@ -49,6 +49,12 @@ def test_regions_split_across_tasks_and_tiled_give_the_same_groups(spark):
     assert found == jaccard_groups(texts)
 
 
+def test_documents_larger_than_a_region_are_joined(spark):
+    texts = {1: prose(1, 3_000), 2: prose(1, 2_900), 3: prose(1, 2_000)}
+    found = groups(jaccard_components(as_documents(spark, texts.items()), region_bytes=4_000))
+    assert found == jaccard_groups(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = {1: "a b c d e f g h", 2: "a b c d e f g", 3: "a b c d e f"}
     found = groups(jaccard_components(as_documents(spark, texts.items())))

@@ -39,11 +39,6 @@ def if_less(*order: str) -> ReplaceRule:
     return ReplaceRule(order, operator.lt)
 
 
-def if_different(*columns: str) -> ReplaceRule:
-    """The incoming row wins if it differs in any of these columns; null equals null."""
-    return ReplaceRule(columns, operator.ne)
-
-
 def _changed_keys(
     stored: DataFrame, batch: DataFrame, keys: list[str], rule: ReplaceRule
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from quarterline.llm.arrays import Ragged, least_connected, run_starts, scramble
 from quarterline.llm.corpus import document_texts, read_corpus_table
 from quarterline.llm.steps import keeps_only_result, settle, spread
 from quarterline.llm.tallies import SHARD_BYTES, Tally, apply_with_tally, count_shards
-from quarterline.llm.words import split_words
+from quarterline.llm.words import hash_words
 from quarterline.operators.graphs import connected_components
 from quarterline.operators.joins import lookup_join
 from quarterline.operators.ordering import top_places
@@ -41,15 +41,15 @@ _MEMBER = "region long, side long, doc_id long, size long, shingles binary"
 
 def _shingle_sets(texts: pa.ChunkedArray, n_words: int) -> Ragged:
     """The sorted, distinct 64-bit fingerprints of each text's shingles."""
-    words = split_words(texts)
-    hashes, owner = words.fingerprints()[words.codes.values], words.codes.owners()
-    remaining = words.codes.offsets[1:][owner] - np.arange(len(owner))
+    words = hash_words(texts)
+    hashes, owner = words.values, words.owners()
+    remaining = words.offsets[1:][owner] - np.arange(len(owner))
     shingles = hashes.copy()
     for step in range(1, n_words):
         shingles = scramble(shingles)
         shingles[:-step] += hashes[step:] * (remaining[:-step] > step)
-    starts = remaining >= np.minimum(words.codes.lengths, n_words)[owner]
-    sets = Ragged.of_lengths(shingles[starts], words.codes.sums(starts))
+    starts = remaining >= np.minimum(words.lengths, n_words)[owner]
+    sets = Ragged.of_lengths(shingles[starts], words.sums(starts))
     for index in range(len(texts)):
         sets.row(index).sort()
     distinct = run_starts(sets.values, owner[starts])

@@ -16,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterline.llm.arrays import Ragged, cut_out
+from quarterline.llm.arrays import Ragged, cut_out, run_starts, scramble
 from quarterline.llm.corpus import document_texts, read_corpus_table, tokenizer_file
 from quarterline.llm.steps import settle
 from quarterline.llm.tallies import SHARD_BYTES, Tally, apply_with_tally, shard_weight
 from quarterline.llm.tokens import TextEncoder
-from quarterline.llm.words import split_words
+from quarterline.llm.words import hash_words
 
 # The usual BM25 constants: how fast repeats of a word saturate, and how much length counts.
 K1, B = 1.2, 0.75
 _TOPICS = 1 << 16
+# A posting's sort key has so many bits for the document, which is plenty for the largest shard.
+_DOC_BITS, _LARGEST_SHARD = 20, 128 << 20
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "score double, ids binary"
@@ -36,21 +38,25 @@ class InvertedIndex:
     """The weighted postings of a shard. Those of its commonest words are held as dense rows."""
 
     def __init__(self, n_docs: int, doc: np.ndarray, word: np.ndarray, weight: np.ndarray):
-        """Take one posting per document and word, sorted by document."""
+        """Take one posting per word and document, sorted by word."""
+
+        def by_document(chosen: np.ndarray, values: np.ndarray) -> Ragged:
+            holders = doc[chosen].astype(np.min_scalar_type(n_docs))
+            order = np.argsort(holders, kind="stable")
+            return Ragged.of_lengths(values[order], np.bincount(holders, minlength=n_docs))
+
         n_holders = np.bincount(word)
-        is_common = n_holders > n_docs // 16
-        common, row = is_common[word], np.cumsum(is_common) - 1
+        is_common = n_holders > n_docs // 24
+        common = np.flatnonzero(is_common[word])
+        row = np.cumsum(is_common)[word[common]] - 1
         self._dense = np.zeros((is_common.sum(), n_docs), np.float32)
-        self._dense[row[word[common]], doc[common]] = weight[common]
-        self._common_words = Ragged.of_lengths(
-            row[word[common]], np.bincount(doc[common], minlength=n_docs)
-        )
+        self._dense[row, doc[common]] = weight[common]
+        self._common_words = by_document(common, row)
 
-        rare = ~common & (n_holders[word] > 1)
-        doc, word, weight = doc[rare], word[rare], weight[rare]
+        rare = np.flatnonzero((~is_common & (n_holders > 1))[word])
         self._doc, self._weight = doc, weight
-        self._postings = Ragged.of_lengths(np.argsort(word, kind="stable"), np.bincount(word))
-        self._rare_words = Ragged.of_lengths(word, np.bincount(doc, minlength=n_docs))
+        self._postings = Ragged.of_lengths(rare, np.bincount(word[rare]))
+        self._rare_words = by_document(rare, word[rare])
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every other document for the query of all the seed's distinct words."""
@@ -79,17 +85,25 @@ def _fill_windows(
             start, room = start + length, room - length or window
 
 
+def _postings(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word's fingerprint, the document and the frequency of each posting, word by word."""
+    words = hash_words(texts)
+    keys = words.values << _DOC_BITS | words.owners().view(np.uint64)
+    keys, frequency = np.unique(keys, return_counts=True)
+    return scramble(keys >> _DOC_BITS), keys.view(np.int64) & (1 << _DOC_BITS) - 1, frequency
+
+
 def _held_words(rows: pa.Table) -> tuple[np.ndarray, None]:
-    words = split_words(rows["text"])
-    return words.fingerprints()[words.counted()[1]], None
+    return _postings(rows["text"])[0], None
 
 
 def _bm25_index(
     texts: pa.ChunkedArray, tally: Tally, n_docs: int, mean_bytes: float
 ) -> InvertedIndex:
-    words = split_words(texts)
-    doc, word, frequency = words.counted()
-    n_holders = np.minimum(tally.look_up(words.fingerprints())[0], n_docs)
+    fingerprint, doc, frequency = _postings(texts)
+    starts = run_starts(fingerprint)
+    word = Ragged(doc, np.append(starts, len(doc))).owners()
+    n_holders = np.minimum(tally.look_up(fingerprint[starts])[0], n_docs)
     rarity = np.log1p((n_docs - n_holders + 0.5) / (n_holders + 0.5))
     damping = K1 * (1 - B + B * Ragged.of_binary(texts).lengths / mean_bytes)
     weight = rarity[word] * frequency * (K1 + 1) / (frequency + damping[doc])
@@ -136,8 +150,8 @@ def pack_documents(
     A null or empty text is just the end id, and a long one fills as many windows as it needs. Null
     and repeated ids, other columns and empty tables are treated as everywhere in this package.
     """
-    if window < 1:
-        raise ValueError("a window must hold a token")
+    if window < 1 or not 0 < shard_bytes <= _LARGEST_SHARD:
+        raise ValueError(f"a window must hold a token, and a shard up to {_LARGEST_SHARD} bytes")
     least_hash = F.array_min(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
     texts = document_texts(documents).withColumn("topic", F.pmod(least_hash, F.lit(_TOPICS)))
     topics = settle(

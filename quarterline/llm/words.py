@@ -5,9 +5,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from quarterline.llm.arrays import Ragged
+from quarterline.llm.arrays import Ragged, items_at_each_byte, scramble
+
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -16,11 +17,6 @@ class Words(NamedTuple):
     codes: Ragged
     vocabulary: pa.Array
 
-    def fingerprints(self) -> np.ndarray:
-        """A 64-bit hash of each vocabulary entry, the same in every batch."""
-        entries = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
-
     def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, word and frequency of each distinct word of each text, in that order."""
         pairs, frequency = np.unique(
@@ -29,13 +25,34 @@ class Words(NamedTuple):
         return pairs >> 32, pairs & 0xFFFFFFFF, frequency
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+def split_words(texts: pa.Array) -> Words:
     """The words of texts that are not null."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = parts.flatten().dictionary_encode()
     codes = Ragged.of_lengths(coded.indices.to_numpy(), parts.value_lengths().to_numpy())
     # White space at either end of a text leaves an empty part.
     is_word = codes.values != coded.dictionary.index("").as_py()
     return Words(Ragged.of_lengths(codes.values[is_word], codes.sums(is_word)), coded.dictionary)
+
+
+def hash_words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+    """A 64-bit hash of each of those words, the same in every batch. It needs no vocabulary."""
+    content, offsets = Ragged.of_binary(pc.ascii_lower(texts))
+    in_word = np.pad((content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r"))), 1)
+    is_start, is_end = in_word[1:] & ~in_word[:-1], in_word[:-1] & ~in_word[1:]
+    is_start[offsets], is_end[offsets] = in_word[offsets + 1], in_word[offsets]
+    starts = np.flatnonzero(is_start)
+    lengths = np.flatnonzero(is_end) - starts
+    eights = items_at_each_byte(np.pad(content, (0, 8)), "<u8")
+
+    def piece(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Up to eight bytes, hashed together with their distance from the word's end."""
+        salt = length.view(np.uint64) * 0x9E3779B97F4A7C15
+        return scramble((eights[start] & _FIRST_BYTES.take(length, mode="clip")) + salt)
+
+    hashes, long = piece(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    word, first = np.repeat(long, n_more), np.cumsum(n_more) - n_more
+    skipped = 8 * (1 + np.arange(len(word)) - np.repeat(first, n_more))
+    hashes[long] += np.add.reduceat(piece(starts[word] + skipped, lengths[word] - skipped), first)
+    return Ragged(hashes, np.searchsorted(starts, offsets))

@@ -11,6 +11,7 @@ from quarterline.catalog import all_queries
 from quarterline.plans.fetch_list import fetch_list, write_fetch_list
 from quarterline.plans.load import published_table
 from quarterline.plans.price_history import price_history
+from quarterline.sources.database import FolderDatabase
 from tests.market import RUN_DATE, land
 from tests.tables import data_files, instance_zip, read_rows, rows_of
 
@@ -35,11 +36,8 @@ def run(warehouse, sources):
 def test_the_quarterly_tasks_run_one_by_one(run, warehouse):
     run("extract", "transform", "load", "day", "sync")
     assert rows_of(published_table(warehouse), "emiten", "cash") == [("BANK", 15), ("SHOP", 7)]
-    assert sorted(folder.name for folder in Path(warehouse.path("collections")).iterdir()) == [
-        "collection=05_2025",
-        "collection=filings2025TW1",
-        "collection=filings_2025TW1_transformed",
-    ]
+    database = FolderDatabase(warehouse.spark, warehouse.path("collections"))
+    assert database.collections() == ["05_2025", "filings2025TW1", "filings_2025TW1_transformed"]
     run("sync")
     assert warehouse.documents().versions() == [1]
 

@@ -5,6 +5,8 @@ A tree's paths are ranked by the mean score of their messages, and each chosen p
 one conversation with a loss mask. Texts are joined in only once the paths are chosen.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -66,18 +68,29 @@ def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         F.col("score").isNotNull().cast("long").alias("n_scored"),
         F.coalesce("score", F.lit(0.0)).alias("total"),
     )
-    jumps, n_unfinished = [], None
+    jumps, paths, n_unfinished = [], [], None
     while True:
-        progress = Observation()
+        progress, earlier_reach = Observation(), (1 << len(jumps)) // 2
         rows = settle(rows.observe(progress, F.count("above").alias("n")))
+        paths.append(rows.where(f"above IS NULL AND n_turns > {earlier_reach}"))
         if progress.get["n"] in (0, n_unfinished):
-            return jumps, rows.where("above IS NULL")
-        n_unfinished, unfinished = progress.get["n"], rows.where("above IS NOT NULL")
-        jumps.append(unfinished.select(*_MESSAGE, "above"))
-        onward = rows.selectExpr("conv_id", "message_id AS above", "struct(*) AS onward")
-        sums = ((F.col(name) + F.col("onward")[name]).alias(name) for name in _PATH_SUMS)
-        doubled = lookup_join(unfinished, onward, ["conv_id", "above"], ["message_id"])
-        rows = doubled.select(*_MESSAGE, "onward.above", *sums).union(rows.where("above IS NULL"))
+            return jumps, reduce(DataFrame.union, paths)
+        n_unfinished = progress.get["n"]
+        jumps.append(rows.where("above IS NOT NULL").select(*_MESSAGE, "above"))
+        rows = _doubled(rows)
+
+
+def _doubled(rows: DataFrame) -> DataFrame:
+    """Move each pointer on by the row that it points to. Trees that are finished drop out."""
+    unfinished = rows.where("above IS NOT NULL")
+    trees = unfinished.select("conv_id").distinct()
+    ends = lookup_join(rows.where("above IS NULL"), trees, ["conv_id"], ["message_id"], "left_semi")
+    onward = unfinished.unionByName(ends).selectExpr(
+        "conv_id", "message_id AS above", "struct(*) AS onward"
+    )
+    sums = ((F.col(name) + F.col("onward")[name]).alias(name) for name in _PATH_SUMS)
+    moved = lookup_join(unfinished, onward, ["conv_id", "above"], ["message_id"])
+    return moved.select(*_MESSAGE, "onward.above", *sums).unionByName(ends)
 
 
 def _best_branches(messages: DataFrame, paths: DataFrame, n_branches: int) -> DataFrame:

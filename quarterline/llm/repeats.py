@@ -1,8 +1,8 @@
 """Removing every passage that occurs twice in a corpus, by suffix arrays.
 
 A *window* is the `min_bytes` bytes from some place in a text. It repeats if its suffix shares that
-prefix with a neighbour in suffix order. One suffix array of a whole corpus would shuffle about a
-hundred bytes for each of its own, so the suffixes are first dealt into independent arrays:
+prefix with a neighbour in suffix order. One suffix array of a whole corpus would shuffle hundreds
+of bytes for each of its own, so the suffixes are first dealt into independent arrays:
 
 1. Each window chooses a *seed*, a long stretch within it, by its own content alone. Equal windows
    have equal seeds, so a window whose seed is unique in the corpus cannot repeat.

@@ -6,24 +6,26 @@ ids of all others are copied by Arrow. That is several times faster than encodin
 """
 
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quarterline.llm.arrays import Ragged
 
 # Token ids travel as binary columns of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED = 600_000
+_REMEMBERED = 900_000
 _LONGEST_REMEMBERED = 40
-_ENCODED_AT_ONCE = 256
+_JOINED, _ENCODED_AT_ONCE = 32, 2048
 # No stretch holds this, since a text is cut at each of its spaces.
 _SEPARATOR = "\x01 ~"
-_PROBE = "It's one, two.  Three\nfour \n\n five,six... 7.5 é (x) 中文 end. "
+_PROBE = "It's one, two.  Three\nfour \n\n five,six... 7.5 é (x) a-b!!c 中文 end. "
 
 
 def _byte_set(*spans: range | bytes) -> np.ndarray:
@@ -33,19 +35,32 @@ def _byte_set(*spans: range | bytes) -> np.ndarray:
 # The first bytes of UTF-8 characters that are certainly no white space.
 _VISIBLE = _byte_set(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5))
 _LETTER = _byte_set(range(0x41, 0x5B), range(0x61, 0x7B))
+_MARK = _byte_set(b'\t\n\r!"#$%&()*+,-./:;<=>?@')
+
+
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """Mark each space before a visible character."""
+    starts, spaces = np.zeros(len(content) + 1, bool), np.flatnonzero(content[:-1] == ord(" "))
+    starts[spaces] = _VISIBLE[content[1:][spaces]]
+    return starts
 
 
 def _stretch_starts(content: np.ndarray) -> np.ndarray:
-    """Mark each space before a visible character, and each stop, comma or break after a letter."""
-    starts = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    starts[spaces] = _VISIBLE[content[spaces + 1]]
-    later = content[1:]
-    marks = np.flatnonzero((later == ord(".")) | (later == ord(",")) | (later == ord("\n")))
-    starts[marks + 1] = _LETTER[content[marks]]
+    """Mark the starts of words, and each punctuation mark or break after a letter."""
+    starts, later = _word_starts(content), content[1:]
+    others = np.flatnonzero((later < ord("A")) & (later != ord(" ")))
+    starts[others + 1] = _LETTER[content[others]] & _MARK[later[others]]
     return starts
 
 
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
+    """By id, how many bytes of text a token stands for; None if the tokenizer changes the text."""
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return None
+    ids = tokenizer.get_vocab()
+    return np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int16)
+
+
 class TextEncoder:
     """A tokenizer for use in tasks. Special tokens in a text are ordinary text.
 
@@ -58,43 +73,59 @@ class TextEncoder:
         # A worker keeps a broadcast value between tasks, and with it all that it remembers.
         self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
         self._end_id = end_id
+        self._token_bytes = _bytes_per_token(self._tokenizer())
         probe = pa.array([_PROBE])
         self._cuts_texts = np.array_equal(self._whole(probe).values, self._stretched(probe).values)
-        self.largest_id = max(end_id, self._tokenizer().token_to_id(_SEPARATOR) - 1)
+        self.largest_id = max(end_id, *self._tokenizer().get_vocab().values())
 
-    def _tokenizer(self) -> Tokenizer:
-        shared = self._shared.value
-        if "tokenizer" not in shared:
+    def _tokenizer(self, separator: str = "") -> Tokenizer:
+        """The tokenizer, to which a separator, if any, is one more token."""
+        shared, name = self._shared.value, ("tokenizer", separator)
+        if name not in shared:
             # A task has one core, on which the library's own threads only get in each other's way.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
+            tokenizer = shared[name] = Tokenizer.from_str(shared["definition"])
             tokenizer.encode_special_tokens = True
-            tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            tokenizer.add_tokens([AddedToken(separator, normalized=False)] if separator else [])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-        return shared["tokenizer"]
-
-    def _encode_apart(self, stretches: np.ndarray) -> np.ndarray:
-        """The packed ids of each stretch. One call for them all is far cheaper than one each."""
-        tokenizer = self._tokenizer()
-        text = _SEPARATOR.encode().join([*stretches, b""]).decode(errors="replace")
-        [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID)
-        ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
-        own = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        return own.to_binary().to_numpy(zero_copy_only=False)
-
-    def _ids_of(self, stretches: np.ndarray) -> np.ndarray:
-        known = self._shared.value["known"]
+        return shared[name]
+
+    def _encode_joined(self, stretches: np.ndarray, separator: str = "") -> np.ndarray:
+        """The ids of the stretches, each followed by the separator. Few long texts cost the
+        library far less than many short ones."""
+        groups = (stretches[at : at + _JOINED].tolist() for at in range(0, len(stretches), _JOINED))
+        joined = (separator.encode().join([*group, b""]) for group in groups)
+        texts = [content.decode(errors="replace") for content in joined]
+        encoded = self._tokenizer(separator).encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), TOKEN_ID)
+
+    def _encode_apart(self, stretches: np.ndarray) -> Ragged:
+        ids = self._encode_joined(stretches, _SEPARATOR)
+        ends = np.flatnonzero(ids == self._tokenizer(_SEPARATOR).token_to_id(_SEPARATOR))
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_words(self, stretches: np.ndarray) -> Ragged:
+        """Words that start with their space need no separator if the tokens spell every byte."""
+        ids = self._encode_joined(stretches)
+        ends = np.cumsum([0, *map(len, stretches)])
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), ends, "right"))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        stretches, known = distinct.to_numpy(zero_copy_only=False), self._shared.value["known"]
         ids = np.fromiter(map(known.get, stretches), object, len(stretches))
         unknown = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unknown), _ENCODED_AT_ONCE):
-            places = unknown[start : start + _ENCODED_AT_ONCE]
-            ids[places] = self._encode_apart(stretches[places])
-            if len(known) < _REMEMBERED:
-                pairs = zip(stretches[places], ids[places])
-                known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-        return ids
+        content, offsets = Ragged.of_binary(distinct.take(unknown))
+        is_word = _word_starts(content)[offsets[:-1]] & (np.diff(offsets) > 1)
+        is_word &= self._token_bytes is not None
+        for encode, chosen in (self._encode_words, is_word), (self._encode_apart, ~is_word):
+            waiting = unknown[chosen]
+            for start in range(0, len(waiting), _ENCODED_AT_ONCE):
+                places = waiting[start : start + _ENCODED_AT_ONCE]
+                ids[places] = encode(stretches[places]).to_binary().to_numpy(zero_copy_only=False)
+        kept = unknown[np.diff(offsets) <= _LONGEST_REMEMBERED][: _REMEMBERED - len(known)]
+        known.update(zip(stretches[kept], ids[kept]))
+        return pa.array(ids, pa.binary())
 
     def _stretched(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         content, text_offsets = Ragged.of_binary(texts)
@@ -102,8 +133,7 @@ class TextEncoder:
         starts[text_offsets] = True
         cuts = np.flatnonzero(starts)
         stretches = Ragged(content, cuts).to_binary().dictionary_encode()
-        distinct = self._ids_of(stretches.dictionary.to_numpy(zero_copy_only=False))
-        ids = Ragged.of_binary(pa.array(distinct, pa.binary()).take(stretches.indices), TOKEN_ID)
+        ids = Ragged.of_binary(self._ids_of(stretches.dictionary).take(stretches.indices), TOKEN_ID)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text_offsets)])
 
     def _whole(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:

@@ -22,7 +22,7 @@ TOKENIZER = "word_bpe_49k.json"
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_stretches_give_the_ids_of_whole_texts(spark, name):
-    parts = [*"    \n\t..,,'slAΣ1!é中́ \u0085 　\x1c", "'ll", "<|endoftext|>", "\x01 ~"]
+    parts = [*"    \n\t..,,-:$'slAΣ1!é中́ \u0085 　\x1c", "'ll", "<|endoftext|>", "\x01 ~"]
     texts = {n: "".join(random.Random(n).choices(parts, k=n % 40)) for n in range(3000)}
     encoder = TextEncoder(spark, tokenizer_file(name), 1)
     ids = encoder.encode(pa.array(texts.values()))

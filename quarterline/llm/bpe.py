@@ -19,9 +19,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterline.llm.arrays import Ragged, size_groups, slices
+from quarterline.llm.arrays import SLICE_BYTES, Ragged, size_groups, slices
 from quarterline.llm.corpus import document_texts, read_corpus_table, tokenizer_file
-from quarterline.llm.steps import spread
+from quarterline.llm.steps import session_settings, settle, spread
 
 # The split pattern of the public 50k byte-level vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -209,6 +209,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
         }
     )
-    return decode_documents(described, ranks).select(
+    digests = decode_documents(described, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+    # A task feeds two Python workers here, and each holds a few batches at a time.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+        return settle(digests)

@@ -1,16 +1,20 @@
 """Telling each shard of a corpus how often its fingerprints occur in all shards.
 
 A shard adds up its own fingerprints and sends each distinct one to the bucket that owns it. The
-bucket adds up the shards' figures and answers only for those seen more than once. However common
-a fingerprint is, its bucket hears of it once per shard, so no key can become hot. Questions and
+bucket adds up the shards' figures and answers only for those seen more than once. Questions and
 answers travel as packed arrays, at a few bytes each.
 
+With millions of shards, such an array would hold a single fingerprint, and the bucket of a common
+one would hear from every shard. Questions then go through relays, which add them up on the way and
+hand the answers back. No task hears from more than `FAN_OUT` others, so no key can become hot.
+
 Within a bucket, fingerprints are told apart by 32 bits. About one in a thousand therefore shares
 its figures with another: a count is never too low, and it is the same for every shard.
 """
 
 import math
 from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +26,11 @@ from quarterline.llm.arrays import Ragged, run_starts
 from quarterline.llm.steps import spread
 
 SHARD_BYTES = 3 << 20
+# With shards of that size, one hop serves about 100 GB of text, and two serve 3 PB.
+FAN_OUT = 1 << 15
 # What a row weighs beyond its text, so that a shard of tiny texts has few rows as well.
 _ROW_BYTES = 256
-_MESSAGE = "shard long, bucket long, tags binary, counts binary, origins binary"
+_MESSAGE = "asker long, asked long, tags binary, counts binary, origins binary"
 
 
 class Tally(NamedTuple):
@@ -37,7 +43,10 @@ class Tally(NamedTuple):
 
     def look_up(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each fingerprint's count, and if that is above 1 its least `shard << 32 | place`."""
-        keys = _keys(fingerprints, self.n_buckets)
+        return self.of_keys(_keys(fingerprints, self.n_buckets))
+
+    def of_keys(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for fingerprints that have already been made keys."""
         at = np.searchsorted(self.keys, keys)
         at[np.append(self.keys, -1)[at] != keys] = len(self.keys)
         return np.append(self.counts, 1)[at], np.append(self.origins, -1)[at]
@@ -58,36 +67,119 @@ def _keys(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
     return (bucket << 32 | fingerprints & 0xFFFFFFFF).view(np.int64)
 
 
-def _pack(
-    shard: np.ndarray, keys: np.ndarray, counts: np.ndarray, origins: np.ndarray
-) -> pa.Table:
-    """One message for each run of entries with the same shard and bucket."""
-    starts = run_starts(shard, keys >> 32)
-    offsets = np.append(starts, len(keys))
-    packed = {"tags": keys.astype(np.uint32), "counts": counts, "origins": origins}
-    columns = {name: Ragged(values, offsets).to_binary() for name, values in packed.items()}
-    return pa.table({"shard": shard[starts], "bucket": keys[starts] >> 32, **columns})
+class _Entries(NamedTuple):
+    """The figures of some keys, each with the shard or relay that asks about it."""
+
+    asker: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    origins: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "_Entries":
+        return _Entries(*(column[rows] for column in self))
+
+    def added_up(self) -> tuple["_Entries", np.ndarray]:
+        """One entry for each run of equal keys, and the lengths of the runs."""
+        starts = run_starts(self.keys)
+        counts = np.add.reduceat(self.counts, starts)
+        origins = np.minimum.reduceat(self.origins, starts)
+        totals = _Entries(self.asker[starts], self.keys[starts], counts, origins)
+        return totals, np.diff(starts, append=len(self.keys))
 
 
-def _unpack(messages: pa.Table, figure: type) -> list[np.ndarray]:
-    """The shard, key, count and origin of all entries, sorted by key."""
-    tags = Ragged.of_binary(messages["tags"], np.uint32)
-    shard = np.repeat(messages["shard"].to_numpy(), tags.lengths)
-    keys = np.repeat(messages["bucket"].to_numpy() << 32, tags.lengths) | tags.values
-    figures = [Ragged.of_binary(messages[name], figure).values for name in ("counts", "origins")]
-    order = np.argsort(keys)
-    return [column[order].astype(np.int64, copy=False) for column in (shard, keys, *figures)]
+class _Hop(NamedTuple):
+    """One shuffle on the way from the shards to the buckets.
 
+    Shards, relays and buckets are numbered in base `radix`. A hop replaces the asker's digit of
+    value `unit` by the bucket's, from the highest digit down, so the last one ends at the bucket.
+    A message leaves out what its ends imply: the first hop's shard and the last hop's bucket.
+    """
 
-def _answer(questions: pa.Table) -> pa.Table:
-    shard, keys, counts, places = _unpack(questions, np.uint32)
-    starts = run_starts(keys)
-    askers = np.diff(starts, append=len(keys))
-    totals = np.repeat(np.add.reduceat(counts, starts), askers)
-    origins = np.repeat(np.minimum.reduceat(shard << 32 | places, starts), askers)
-    repeated = np.flatnonzero(totals > 1)
-    repeated = repeated[np.argsort(shard[repeated])]
-    return _pack(shard[repeated], keys[repeated], totals[repeated], origins[repeated])
+    n_buckets: int
+    radix: int
+    unit: int
+
+    @classmethod
+    def first(cls, n_shards: int, fan_out: int) -> "_Hop":
+        n_hops = next(n for n in count(1) if fan_out**n >= n_shards)
+        radix = next(radix for radix in count(1) if radix**n_hops >= n_shards)
+        return cls(radix**n_hops, radix, radix ** (n_hops - 1))
+
+    @property
+    def is_first(self) -> bool:
+        return self.unit * self.radix == self.n_buckets
+
+    @property
+    def is_last(self) -> bool:
+        return self.unit == 1
+
+    def _pack(self, entries: _Entries, figure: type) -> pa.Table:
+        """One message for each run of entries with the same two ends."""
+        digit = entries.keys // (self.unit << 32)
+        starts = run_starts(entries.asker, digit)
+        asker, offsets = entries.asker[starts], np.append(starts, len(digit))
+        asked = asker + (digit[starts] % self.radix - asker // self.unit % self.radix) * self.unit
+        packed = {
+            "tags": entries.keys.astype(np.uint32) if self.is_last else entries.keys,
+            "counts": entries.counts.astype(figure, copy=False),
+            "origins": entries.origins.astype(figure, copy=False),
+        }
+        columns = {name: Ragged(values, offsets).to_binary() for name, values in packed.items()}
+        return pa.table({"asker": asker, "asked": asked, **columns})
+
+    def _unpack(self, messages: pa.Table, figure: type) -> _Entries:
+        """The entries of all messages, sorted by key."""
+        tags = Ragged.of_binary(messages["tags"], np.uint32 if self.is_last else np.int64)
+        asker, keys = np.repeat(messages["asker"].to_numpy(), tags.lengths), tags.values
+        if self.is_last:
+            keys = np.repeat(messages["asked"].to_numpy() << 32, tags.lengths) | keys
+        figures = (Ragged.of_binary(messages[name], figure) for name in ("counts", "origins"))
+        counts, origins = (packed.values.astype(np.int64, copy=False) for packed in figures)
+        return _Entries(asker, keys, counts, origins).take(np.argsort(keys))
+
+    def questions(self, entries: _Entries) -> pa.Table:
+        """The messages for one asker's entries, which are sorted by key."""
+        return self._pack(entries, np.uint32 if self.is_first else np.int64)
+
+    def read_questions(self, messages: pa.Table) -> _Entries:
+        if not self.is_first:
+            return self._unpack(messages, np.int64)
+        entries = self._unpack(messages, np.uint32)
+        return entries._replace(origins=entries.asker << 32 | entries.origins)
+
+    def answers(self, asked: _Entries, counts: np.ndarray, origins: np.ndarray) -> pa.Table:
+        """The messages that give each asker the corpus-wide figures of its repeated keys."""
+        repeated = np.flatnonzero(counts > 1)
+        by_asker = repeated[np.argsort(asked.asker[repeated])]
+        return self._pack(asked._replace(counts=counts, origins=origins).take(by_asker), np.int64)
+
+    def read_answers(self, messages: pa.Table) -> Tally:
+        return Tally(*self._unpack(messages, np.int64)[1:], self.n_buckets)
+
+
+def _answers_to(questions: DataFrame, hop: _Hop) -> DataFrame:
+    """Answer the questions of a hop, by way of all later hops."""
+    onward = hop._replace(unit=hop.unit // hop.radix)
+
+    def answer(messages: pa.Table) -> pa.Table:
+        asked = hop.read_questions(messages)
+        totals, n_askers = asked.added_up()
+        return hop.answers(asked, totals.counts.repeat(n_askers), totals.origins.repeat(n_askers))
+
+    def pass_on(messages: pa.Table) -> pa.Table:
+        totals, _ = hop.read_questions(messages).added_up()
+        relay = np.full_like(totals.keys, messages["asked"][0].as_py())
+        return onward.questions(totals._replace(asker=relay))
+
+    def hand_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = hop.read_questions(messages)
+        return hop.answers(asked, *onward.read_answers(answers).of_keys(asked.keys))
+
+    received = spread(questions, "asked").groupBy("asked")
+    if hop.is_last:
+        return received.applyInArrow(answer, _MESSAGE)
+    answered = _answers_to(received.applyInArrow(pass_on, _MESSAGE), onward)
+    return received.cogroup(answered.groupBy("asker")).applyInArrow(hand_back, _MESSAGE)
 
 
 def apply_with_tally(
@@ -99,26 +191,27 @@ def apply_with_tally(
 ) -> DataFrame:
     """Apply a function to the rows of each `shard` and the tally of their fingerprints.
 
-    `fingerprints` gives a shard's 64-bit hashes and, if origins matter, the place of each in it.
+    Shards are numbered from 0. `fingerprints` gives a shard's 64-bit hashes and, if origins
+    matter, the place of each in it.
     """
+    hop = _Hop.first(n_shards, FAN_OUT)
 
     def ask(rows: pa.Table) -> pa.Table:
         hashes, places = fingerprints(rows)
-        keys = _keys(hashes, n_shards)
+        keys = _keys(hashes, hop.n_buckets)
         if places is None:
             keys, counts = np.unique(keys, return_counts=True)
-            places = np.zeros(len(keys))
+            places = np.zeros(len(keys), np.uint32)
         else:
             keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
             places = places[first]
         shard = np.full(len(keys), rows["shard"][0].as_py())
-        return _pack(shard, keys, counts.astype(np.uint32), places.astype(np.uint32))
+        return hop.questions(_Entries(shard, keys, counts, places))
 
     def use(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return apply(rows, Tally(*_unpack(answers, np.int64)[1:], n_shards))
+        return apply(rows, hop.read_answers(answers))
 
     # Both passes read one and the same shuffle of the texts.
     shards = spread(sharded, "shard").groupBy("shard")
-    questions = spread(shards.applyInArrow(ask, _MESSAGE), "bucket")
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _MESSAGE)
-    return shards.cogroup(answers.groupBy("shard")).applyInArrow(use, schema)
+    answers = _answers_to(shards.applyInArrow(ask, _MESSAGE), hop)
+    return shards.cogroup(answers.groupBy("asker")).applyInArrow(use, schema)

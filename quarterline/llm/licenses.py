@@ -1,9 +1,12 @@
 """Finding the licence of each file: its own notice, or else that of the nearest licence file.
 
-Every line and paragraph of a file, and the file as a whole, is a passage, so a notice is found
-wherever it stands. Passages are compared with the templates by the cosine of sparse TF-IDF vectors.
-The weights of the templates' terms come from all files. Any other word weighs as much as the
-passage's known words do on average, so only a table of the templates' size has to be shared.
+Every sentence, line and paragraph of a file, and the file as a whole, is a passage, so a notice is
+found wherever it stands. Passages are compared with the templates by the cosine of sparse TF-IDF
+vectors, in which every word is weighted by the number of all files that hold it.
+
+Tasks know only the weights of the templates' words. Those give a passage's product with each
+template and, as no IDF is below 1, a bound on its cosine. The few passages that the bound lets
+through get the weights of their other words by a join.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,15 +18,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterline.llm.arrays import Ragged, run_starts, size_groups, slices
+from quarterline.llm.arrays import Ragged, size_groups, slices
 from quarterline.llm.corpus import one_per_id
 from quarterline.llm.license_templates import RESERVED, TEMPLATES
-from quarterline.llm.steps import settle
+from quarterline.llm.steps import keeps_only_result, settle
 from quarterline.llm.words import Words, split_words
 from quarterline.operators.joins import lookup_join
 
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(-[^/]*|\.(txt|md|rst|lesser))?$"
 
+# Cosines are rounded to so many places, so that the order of a sum decides no tie.
+_PLACES = 9
+# A passage, its closest template, the squared norm of its template words, and its other words.
+_CANDIDATE = (
+    "doc_id long, passage long, license string, product double, squares double, "
+    "others array<struct<term:string,tf:double>>"
+)
+
 
 def _terms(passages: Ragged) -> Words:
     """The runs of letters and digits, so that comment marks and punctuation do not count."""
@@ -32,36 +43,40 @@ def _terms(passages: Ragged) -> Words:
     return split_words(Ragged(blanked, passages.offsets).to_binary().view(pa.string()))
 
 
-def _known_terms(passages: Ragged, vocabulary: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Each passage's terms of the vocabulary, and the offsets that all of its terms would have."""
-    words = _terms(passages)
-    places = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes.values]
-    known = np.flatnonzero(places >= 0)
-    return Ragged(places[known], np.searchsorted(known, words.codes.offsets)), words.codes.offsets
+def _passages(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
+    """Each text's words, and the offsets in them of sentences, lines, paragraphs and texts."""
+    content, text_offsets = Ragged.of_binary(texts)
+    line_offsets = np.union1d(text_offsets, np.flatnonzero(content == ord("\n")) + 1)
+    stops = np.flatnonzero(content[:-1] == ord(".")) + 1
+    cuts = np.union1d(line_offsets, stops[content[stops] == ord(" ")])
+    (codes, sentences), vocabulary = _terms(Ragged(content, cuts))
+    lines, wholes = (sentences[np.searchsorted(cuts, at)] for at in (line_offsets, text_offsets))
+    paragraphs = np.union1d(wholes, lines[1:][np.diff(lines) == 0])
+    levels = [np.unique(offsets) for offsets in (sentences, lines, paragraphs, wholes)]
+    return Words(Ragged(codes, wholes), vocabulary), levels
 
 
-def _inverse_frequencies(files: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed IDF of each term. Tasks send one count per term, and one of their files."""
+def _inverse_frequencies(files: DataFrame, n_files: int) -> DataFrame:
+    """The smoothed `idf` of every `term`. Tasks add up their own files before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in slices(batches):
-            known, _ = _known_terms(Ragged.of_binary(batch["text"]), vocabulary)
-            counts += np.bincount(Words(known, vocabulary).counted()[1], minlength=len(counts))
-            counts[-1] += len(batch)
-        yield pa.record_batch({"term": np.arange(len(counts)), "n": counts})
+            words = _terms(Ragged.of_binary(batch["text"]))
+            holders = np.bincount(words.counted()[1], minlength=len(words.vocabulary))
+            yield pa.record_batch({"term": words.vocabulary, "n": holders})
 
-    partial_counts = files.select("text").mapInArrow(count, "term long, n long")
-    totals = dict(partial_counts.groupBy("term").sum("n").collect())
-    counts = np.array([totals.get(term, 0) for term in range(len(vocabulary) + 1)])
-    return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
+    counts = files.select("text").mapInArrow(count, "term string, n long")
+    return counts.groupBy("term").agg((1 + F.log((1 + n_files) / (1 + F.sum("n")))).alias("idf"))
 
 
 @dataclass(frozen=True)
 class _Matcher:
-    """The templates as unit columns of TF-IDF weights, with a row for each term."""
+    """The templates as unit columns of TF-IDF weights, with a row for each of their terms.
+
+    A last row stands for all other words, with the least IDF that a word can have.
+    """
 
-    license_ids: np.ndarray
+    license_ids: pa.Array
     vocabulary: pa.Array
     idf: np.ndarray
     templates: np.ndarray
@@ -69,51 +84,85 @@ class _Matcher:
 
     @classmethod
     def fit(
-        cls, files: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
+        cls, terms: DataFrame, n_files: int, templates: Sequence[tuple[str, str]], threshold: float
     ) -> "_Matcher":
-        license_ids, wordings = zip(*sorted(templates))
-        words = _terms(Ragged.of_binary(pa.array(wordings)))
-        idf = _inverse_frequencies(files, words.vocabulary)
+        license_ids, wordings = map(pa.array, zip(*sorted(templates)))
+        words = _terms(Ragged.of_binary(wordings))
+        wanted, unseen = words.vocabulary.to_pylist(), 1 + np.log(1 + n_files)
+        seen = dict(terms.where(F.col("term").isin(wanted)).collect())
+        idf = np.array([*(seen.get(term, unseen) for term in wanted), 1])
         template, term, frequency = words.counted()
         weights = np.zeros((len(idf), len(wordings)))
         weights[term, template] = (1 + np.log(frequency)) * idf[term]
-        weights /= np.linalg.norm(weights, axis=0)
-        return cls(np.array(license_ids), words.vocabulary, idf, weights, threshold)
-
-    def _closest(self, known: Ragged, known_share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The closest template of each passage, and its cosine."""
-        passage, term, frequency = Words(known, self.vocabulary).counted()
-        weight, starts = (1 + np.log(frequency)) * self.idf[term], run_starts(passage)
-        products = np.add.reduceat(self.templates[term] * weight[:, None], starts)
-        norm = np.sqrt(np.add.reduceat(weight**2, starts) / known_share)
-        return products.argmax(axis=1), (products.max(axis=1) / norm).round(9)
-
-    def match(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The licence of each text's best passage and its cosine, or nulls."""
-        content, text_offsets = Ragged.of_binary(texts)
-        cuts = np.union1d(text_offsets, np.flatnonzero(content == ord("\n")) + 1)
-        lines, term_offsets = _known_terms(Ragged(content, cuts), self.vocabulary)
-        whole_texts = np.searchsorted(cuts, text_offsets)
-        paragraphs = np.union1d(whole_texts, np.flatnonzero(np.diff(term_offsets) == 0))
-
-        best, best_cosine, best_standing = np.zeros(len(texts), int), *np.zeros((2, len(texts)))
-        for borders in np.arange(len(cuts)), paragraphs, whole_texts:
-            known = Ragged(lines.values, lines.offsets[borders])
-            known_share = known.lengths / np.maximum(np.diff(term_offsets[borders]), 1)
-            # No cosine exceeds the root of the share of known terms.
-            hopeful = np.flatnonzero(known_share >= self.threshold**2)
-            for group in size_groups(known.lengths[hopeful], 1 << 14):
-                passages = hopeful[group]
-                template, cosine = self._closest(known.take(passages), known_share[passages])
-                text = np.searchsorted(whole_texts, borders[passages], "right") - 1
-                standing = cosine + (self.license_ids[template] != RESERVED)
-                standing[cosine < self.threshold] = 0
-                np.maximum.at(best_standing, text, standing)
-                wins = standing == best_standing[text]
-                best[text[wins]], best_cosine[text[wins]] = template[wins], cosine[wins]
-        unmatched = best_standing == 0
-        license_id = pa.array(self.license_ids[best], pa.string(), mask=unmatched)
-        return license_id, pa.array(best_cosine, mask=unmatched)
+        weights /= np.maximum(np.linalg.norm(weights, axis=0), 1)
+        return cls(license_ids, words.vocabulary, idf, weights, threshold - 10**-_PLACES)
+
+    def _hopeful(self, passages: Words, row_of: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The passages, none of them empty, whose cosine with a template may be high enough."""
+        passage, word, frequency = passages.counted()
+        tf, row = 1 + np.log(frequency), row_of[word]
+        weight, is_other = tf * self.idf[row], row == len(self.vocabulary)
+        needed = self.threshold * np.sqrt(np.bincount(passage, weight**2))
+        at_most = np.bincount(passage, weight * self.templates.max(axis=1)[row])
+        hopeful = np.flatnonzero(at_most >= needed)
+        entries = Ragged.of_lengths(word, np.bincount(passage))
+        known, others = (
+            Ragged.of_lengths(np.flatnonzero(kind), entries.sums(kind))
+            for kind in (~is_other, is_other)
+        )
+        for group in size_groups(known.lengths[hopeful], 1 << 14):
+            (at, offsets), rest = known.take(hopeful[group]), others.take(hopeful[group])
+            products = np.add.reduceat(self.templates[row[at]] * weight[at, None], offsets[:-1])
+            fields = [passages.vocabulary.take(word[rest.values]), tf[rest.values]]
+            other_words = pa.StructArray.from_arrays(fields, ["term", "tf"])
+            found = {
+                "start": passages.codes.offsets[hopeful[group]],
+                "license": self.license_ids.take(products.argmax(axis=1)),
+                "product": products.max(axis=1),
+                "squares": np.add.reduceat(weight[at] ** 2, offsets[:-1]),
+                "others": Ragged(other_words, rest.offsets).to_list(),
+            }
+            yield pa.record_batch(found).filter(found["product"] >= needed[hopeful[group]])
+
+    def candidates(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every passage that may match, numbered within its file by its start and its kind."""
+        for batch in slices(batches):
+            ((codes, wholes), vocabulary), levels = _passages(batch["text"])
+            row_of = pc.index_in(vocabulary, self.vocabulary).fill_null(len(self.vocabulary))
+            for level, offsets in enumerate(levels):
+                passages = Words(Ragged(codes, offsets), vocabulary)
+                for found in self._hopeful(passages, row_of.to_numpy()):
+                    start = found["start"].to_numpy()
+                    text = np.searchsorted(wholes, start, "right") - 1
+                    number = pa.array((start - wholes[text]) * len(levels) + level)
+                    numbered = found.set_column(0, "passage", number)
+                    yield numbered.add_column(0, "doc_id", batch["doc_id"].take(text))
+
+
+def _own_licenses(
+    files: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
+) -> DataFrame:
+    """The `license` and `similarity` of the best passage of each file that has a match."""
+    n_files = files.count()
+    terms = settle(_inverse_frequencies(files, n_files))
+    matcher = _Matcher.fit(terms, n_files, templates, threshold)
+    candidates = settle(files.select("doc_id", "text").mapInArrow(matcher.candidates, _CANDIDATE))
+
+    passage = ["doc_id", "passage", "license", "product"]
+    words = candidates.select(*passage, F.inline("others"))
+    weighted = lookup_join(words, terms, ["term"], ["doc_id", "passage"])
+    others = weighted.select(*passage, ((F.col("tf") * F.col("idf")) ** 2).alias("squares"))
+    cosine = F.round(F.col("product") / F.sqrt(F.sum("squares")), _PLACES)
+    rank = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
+    return (
+        others.unionByName(candidates.drop("others"))
+        .groupBy(*passage)
+        .agg(cosine.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+        .groupBy("doc_id")
+        .agg(F.min(rank).alias("best"))
+        .select("doc_id", "best.license", "best.similarity")
+    )
 
 
 def _directory_licenses(files: DataFrame) -> DataFrame:
@@ -137,6 +186,7 @@ def _directory_licenses(files: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.75
 ) -> DataFrame:
@@ -147,22 +197,16 @@ def scan_licenses(
     its directory inherits a null licence. Of several in one directory the best match counts, then
     the least id. Paths should start with their repository, or repositories share ancestors.
 
-    A null or empty text has no licence of its own, and a null path inherits none. Null and
-    repeated ids, other columns and empty tables are treated as everywhere in this package.
+    Equal cosines in one file go to the least licence id. A text of any length is searched whole, a
+    null or empty one has no licence of its own, and a null path inherits none. Null and repeated
+    ids, other columns and empty tables are treated as everywhere in this package.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     text = F.coalesce("text", F.lit("")).alias("text")
     rows = one_per_id(files.select(F.col("doc_id").cast("long"), "path", text))
-    matcher = _Matcher.fit(rows, templates, threshold)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            columns = [batch["doc_id"], batch["path"], *matcher.match(batch["text"])]
-            yield pa.record_batch(columns, ["doc_id", "path", "license", "similarity"])
-
     folders = F.split(F.regexp_replace("path", "(^|/)[^/]*$", ""), "/")
-    matches = rows.mapInArrow(match, "doc_id long, path string, license string, similarity double")
+    matches = rows.drop("text").join(_own_licenses(rows, templates, threshold), "doc_id", "left")
     matched = settle(
         matches.select(
             "doc_id",

@@ -1,10 +1,16 @@
 """Licence matching and inheritance. All files here are made up for the test."""
 
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from quarterline.llm.license_templates import RESERVED
+from quarterline.llm.license_templates import RESERVED, TEMPLATES
 from quarterline.llm.licenses import scan_licenses
-from tests.llm.samples import ODD_TEXTS, prose, rows_by
+from tests.llm.samples import ODD_TEXTS, as_documents, prose, rows_by
 
 MIT_FILE = """Copyright (c) 2020 Somebody
 All rights reserved.
@@ -42,6 +48,7 @@ def test_files_take_their_own_licence_or_the_nearest_above(spark):
         ("b/long", f"{prose(1, 9000)}\nLicensed under CC BY-NC 4.0.", ("CC-BY-NC-4.0", "own", 10)),
         (None, "All rights reserved.", (RESERVED, "own", 11)),
         (None, "Mit freundlichen Grüßen", (None, None, None)),
+        ("c/line", f"{prose(2, 40)}. Released under the MIT License. The end", ("MIT", "own", 13)),
     ]
     rows = [(key, path, text) for key, (path, text, _) in enumerate(files)]
     table = spark.createDataFrame(rows, "doc_id long, path string, text string")
@@ -49,6 +56,53 @@ def test_files_take_their_own_licence_or_the_nearest_above(spark):
     assert found.collect() == [expected for *_, expected in files]
 
 
+def plain_best_cosines(texts, wordings):
+    """Every passage of every text against every wording."""
+
+    def words(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    holders = Counter(word for text in texts for word in set(words(text)))
+
+    def unit_vector(text):
+        weights = {
+            word: (1 + math.log(count)) * (1 + math.log((1 + len(texts)) / (1 + holders[word])))
+            for word, count in Counter(words(text)).items()
+        }
+        return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+    def passages(text):
+        paragraphs = re.split(r"(?m)^\W*?\n", text)
+        return [*re.split(r"\. |\n", text), *text.split("\n"), *paragraphs, text]
+
+    templates = list(map(unit_vector, wordings))
+    return [
+        max(
+            sum(weight * template.get(word, 0) for word, weight in vector.items())
+            for vector in map(unit_vector, passages(text))
+            for template in templates
+        )
+        for text in texts
+    ]
+
+
+def test_cosines_weigh_every_word_by_the_whole_corpus(spark):
+    rng = random.Random(8)
+    templates = [template for template in TEMPLATES if template[0] != RESERVED]
+
+    def garbled(wording):
+        gaps = [*[" "] * 12, "\n", "\n\n", ". ", " often ", f" {prose(rng.random(), 1, 60)} "]
+        return "".join(word + rng.choice(gaps) for word in wording.split())
+
+    texts = [garbled(wording) for _, wording in templates * 2]
+    files = as_documents(spark, enumerate(texts))
+    found = {key: row.similarity for key, row in rows_by(scan_licenses(files, templates)).items()}
+    cosines = plain_best_cosines(texts, [wording for _, wording in templates])
+    expected = {key: pytest.approx(c) if c >= 0.75 else None for key, c in enumerate(cosines)}
+    assert 20 < list(found.values()).count(None) < len(texts) - 20
+    assert found == expected
+
+
 def test_odd_texts_have_no_licence(odd_documents):
     found = rows_by(scan_licenses(odd_documents.withColumn("path", F.substring("text", 1, 5))))
     assert {key: row.license for key, row in found.items()} == dict.fromkeys(ODD_TEXTS)

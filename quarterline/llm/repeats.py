@@ -11,12 +11,17 @@ of bytes for each of its own, so the suffixes are first dealt into independent a
 3. The passages of some homes form a string. Its suffixes are sorted by the difference-cover
    algorithm, in one task if they fit and across tasks if not, and adjacent prefixes are compared.
 
+A text that thousands of documents quote crowds its homes, since each brings it with other bytes
+around it. Such passages go through the steps once more, with the whole window as the seed. That
+trims the surroundings off, so that the quotations become equal and travel once.
+
 Hashes only choose where windows meet. Whether they are equal is decided on their bytes.
 """
 
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +39,17 @@ from quarterline.operators.ordering import sequence_values
 # A home is 2 ** 12 bytes of text, or less where its copies would add up to over 2 ** 19.
 _HOME_BITS, _HOME_COPIES_BITS = 12, 19
 _LONGEST_PASSAGE = 1 << 16
-# Windows from `first` to `last` of a passage repeat.
-_RUN = "passage binary, first long, last long"
+# Repeated windows cover a passage's bytes from `start` up to `end`.
+_SPAN = "passage binary, start long, end long"
+
+
+class _Search(NamedTuple):
+    """A window's size, among how many places it chooses its seed, and the sizes of the work."""
+
+    min_bytes: int
+    choices: int
+    task_bytes: int
+    shard_bytes: int
 
 
 def _seed_places(content: np.ndarray, choices: int, n_windows: int) -> np.ndarray:
@@ -53,9 +67,9 @@ def _seed_places(content: np.ndarray, choices: int, n_windows: int) -> np.ndarra
     return places
 
 
-def _seeds(texts: Ragged, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seeds(texts: Ragged, search: _Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, the end and the seed's fingerprint of each run of windows with one seed."""
-    choices = 1 << (min_bytes // 3).bit_length() - 1 if min_bytes >= 16 else 1
+    min_bytes, choices = search.min_bytes, search.choices
     n_windows = max(0, len(texts.values) - min_bytes + 1)
     places = _seed_places(texts.values, choices, n_windows)
     window_ends = np.maximum(texts.offsets[1:] - min_bytes + 1, texts.offsets[:-1])
@@ -67,8 +81,8 @@ def _seeds(texts: Ragged, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
     width = 8 if min_bytes >= 16 else 1
     words, at = items_at_each_byte(texts.values, f"<u{width}"), places[starts].astype(np.int64)
-    fingerprints = np.zeros(len(starts), np.uint64)
-    for offset in range(0, min_bytes - choices + 2 - width, width):
+    fingerprints, last_word = np.zeros(len(starts), np.uint64), min_bytes - choices + 1 - width
+    for offset in *range(0, last_word, width), last_word:
         fingerprints = scramble(fingerprints + words[at + offset])
     return starts, ends, fingerprints
 
@@ -78,16 +92,16 @@ def _in_order(blocks: pa.Table) -> pa.Table:
     return blocks.sort_by([("doc_id", "ascending"), ("at", "ascending")])
 
 
-def _seed_fingerprints(blocks: pa.Table, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    starts, _, fingerprints = _seeds(Ragged.of_binary(_in_order(blocks)["text"]), min_bytes)
+def _seed_fingerprints(blocks: pa.Table, search: _Search) -> tuple[np.ndarray, np.ndarray]:
+    starts, _, fingerprints = _seeds(Ragged.of_binary(_in_order(blocks)["text"]), search)
     return fingerprints, starts
 
 
-def _cut_passages(blocks: pa.Table, tally: Tally, min_bytes: int) -> pa.Table:
+def _cut_passages(blocks: pa.Table, tally: Tally, search: _Search) -> pa.Table:
     """The runs of windows that may repeat and have one home, each with all of its bytes."""
     blocks = _in_order(blocks)
     texts = Ragged.of_binary(blocks["text"])
-    starts, ends, fingerprints = _seeds(texts, min_bytes)
+    starts, ends, fingerprints = _seeds(texts, search)
     counts, origins = tally.look_up(fingerprints)
     starts, ends, origins, counts = (x[counts > 1] for x in (starts, ends, origins, counts))
     bits = np.clip(_HOME_COPIES_BITS - np.log2(counts).astype(np.int64), 0, _HOME_BITS)
@@ -96,7 +110,7 @@ def _cut_passages(blocks: pa.Table, tally: Tally, min_bytes: int) -> pa.Table:
     within_block = starts - texts.offsets[block]
     skipped = np.cumsum(starts - np.append(0, ends)[:-1])
     first = run_starts(home, block, skipped, within_block // _LONGEST_PASSAGE)
-    lengths = np.maximum.reduceat(ends, first) - starts[first] + min_bytes - 1
+    lengths = np.maximum.reduceat(ends, first) - starts[first] + search.min_bytes - 1
     return pa.table(
         {
             "doc_id": blocks["doc_id"].take(block[first]),
@@ -107,8 +121,9 @@ def _cut_passages(blocks: pa.Table, tally: Tally, min_bytes: int) -> pa.Table:
     )
 
 
-def _passages(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _passages(texts: DataFrame, search: _Search) -> DataFrame:
     """Every window that may repeat, in exactly one passage. Long texts span several shards."""
+    min_bytes, shard_bytes = search.min_bytes, search.shard_bytes
     n_shards, step = count_shards(texts, shard_bytes), max(1, shard_bytes // 4)
     last_window = F.octet_length("text").cast("long") - min_bytes
     blocks = (
@@ -121,9 +136,9 @@ def _passages(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     passages = apply_with_tally(
         blocks,
         n_shards,
-        partial(_seed_fingerprints, min_bytes=min_bytes),
-        partial(_cut_passages, min_bytes=min_bytes),
-        "doc_id long, at long, home long, content binary",
+        partial(_seed_fingerprints, search=search),
+        partial(_cut_passages, search=search),
+        f"{texts.select('doc_id').schema.toDDL()}, at long, home long, content binary",
     )
     return passages.withColumn("passage", F.unhex(F.sha2("content", 256)))
 
@@ -147,8 +162,8 @@ def _compare_in_task(passages: pa.Table, min_bytes: int) -> pa.Table:
     cuts = np.union1d(run_starts(repeats), text.offsets)
     starts, ends = cuts[:-1][repeats[cuts[:-1]]], cuts[1:][repeats[cuts[:-1]]]
     owner = np.searchsorted(text.offsets, starts, "right") - 1
-    first, last = starts - text.offsets[owner], ends - 1 - text.offsets[owner]
-    return pa.table({"passage": passages["passage"].take(owner), "first": first, "last": last})
+    start, end = starts - text.offsets[owner], ends - 1 + min_bytes - text.offsets[owner]
+    return pa.table({"passage": passages["passage"].take(owner), "start": start, "end": end})
 
 
 def _compare_across_tasks(
@@ -173,43 +188,57 @@ def _compare_across_tasks(
         "suffix.prefix = previous.prefix OR suffix.prefix = next.prefix"
     )
     return windows.join(repeated, "position", "left_semi").select(
-        "passage", offset.alias("first"), offset.alias("last")
+        "passage", offset.alias("start"), (offset + min_bytes).alias("end")
     )
 
 
-def _compare_strings(
-    passages: DataFrame, strings: Sequence[Column], min_bytes: int, task_bytes: int
-) -> DataFrame:
+def _compare_strings(passages: DataFrame, strings: Sequence[Column], search: _Search) -> DataFrame:
     """Deal the passages into strings by the first key, and those of overlong ones by the next."""
+    min_bytes, task_bytes = search.min_bytes, search.task_bytes
     dealt = passages.withColumn("string", strings[0])
     sizes = dealt.groupBy("string").agg(F.sum("size").alias("bytes"))
     too_long = settle(sizes.where(F.col("bytes") > task_bytes))
-    runs = (
+    spans = (
         spread(lookup_join(dealt, too_long, ["string"], ["passage"], "left_anti"), "string")
         .groupBy("string")
-        .applyInArrow(lambda rows: _compare_in_task(rows, min_bytes), _RUN)
+        .applyInArrow(lambda rows: _compare_in_task(rows, min_bytes), _SPAN)
     )
     size = too_long.agg(F.sum("bytes")).first()[0]
     if not size:
-        return runs
+        return spans
     crowded = settle(lookup_join(dealt, too_long, ["string"], ["passage"], "left_semi"))
     if strings[1:]:
-        return runs.union(_compare_strings(crowded, strings[1:], min_bytes, task_bytes))
-    return runs.union(_compare_across_tasks(crowded, size, min_bytes, task_bytes))
+        return spans.union(_compare_strings(crowded, strings[1:], search))
+    if search.choices == 1:
+        return spans.union(_compare_across_tasks(crowded, size, min_bytes, task_bytes))
+    texts = crowded.selectExpr("passage AS doc_id", "content AS text")
+    return spans.union(_repeated_spans(texts, search._replace(choices=1)))
 
 
-def _repeated_windows(passages: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
-    """The runs of repeated windows of each distinct passage."""
+def _spans_of_passages(passages: DataFrame, search: _Search) -> DataFrame:
+    """The spans that repeated windows cover in each distinct passage."""
     distinct = settle(
         passages.groupBy("passage", "home", "content")
         .agg(F.count("*").alias("copies"))
         .withColumn("size", F.octet_length("content").cast("long"))
     )
-    n_strings = math.ceil((distinct.agg(F.sum("size")).first()[0] or 1) * 8 / task_bytes)
+    n_strings = math.ceil((distinct.agg(F.sum("size")).first()[0] or 1) * 8 / search.task_bytes)
     strings = F.pmod(F.xxhash64("home"), F.lit(n_strings)), F.col("home")
     # A passage that is sorted once for several copies is its own neighbour throughout.
-    copied = distinct.where("copies > 1").select("passage", F.lit(0), F.col("size") - min_bytes)
-    return _compare_strings(distinct, strings, min_bytes, task_bytes).union(copied)
+    copied = distinct.where("copies > 1").select("passage", F.lit(0), "size")
+    return _compare_strings(distinct, strings, search).union(copied)
+
+
+def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
+    """Spans of each `doc_id`, from `start` to `end`, that cover its repeats. They may overlap."""
+    passages = settle(_passages(texts, search))
+    places = passages.select("passage", "doc_id", "at")
+    by_passage = settle(_merge_spans(_spans_of_passages(passages, search), "passage"))
+    return (
+        lookup_join(places, by_passage, ["passage"], ["doc_id", "at"])
+        .select("doc_id", "at", F.inline("spans"))
+        .select("doc_id", *((F.col("at") + F.col(end)).alias(end) for end in ("start", "end")))
+    )
 
 
 def _merge_spans(spans: DataFrame, key: str) -> DataFrame:
@@ -251,18 +280,9 @@ def find_repeats(
     """
     if min_bytes < 1 or not 0 < task_bytes <= TASK_SYMBOLS:
         raise ValueError(f"a window needs a byte, and a task holds 1 to {TASK_SYMBOLS} of them")
-    passages = settle(_passages(document_texts(documents), min_bytes, shard_bytes))
-    covered = _repeated_windows(passages, min_bytes, task_bytes).select(
-        "passage", F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end")
-    )
-    places = passages.select("passage", "doc_id", "at")
-    by_passage = settle(_merge_spans(covered, "passage"))
-    spans = (
-        lookup_join(places, by_passage, ["passage"], ["doc_id", "at"])
-        .select("doc_id", "at", F.inline("spans"))
-        .select("doc_id", *((F.col("at") + F.col(end)).alias(end) for end in ("start", "end")))
-    )
-    return _merge_spans(spans, "doc_id")
+    choices = 1 << (min_bytes // 3).bit_length() - 1 if min_bytes >= 16 else 1
+    search = _Search(min_bytes, choices, task_bytes, shard_bytes)
+    return _merge_spans(_repeated_spans(document_texts(documents), search), "doc_id")
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200, **plan: int) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import random
 from hashlib import sha256
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quarterline.llm import repeats
 from quarterline.llm.repeats import remove_repeats, repeated_passages, strip_repeats
 from quarterline.llm.suffix_array import sort_suffixes, suffix_ranks
 from tests.llm.brute_force import gaps, repeated_spans
@@ -63,6 +65,26 @@ def test_passages_too_long_for_a_task_give_the_same_spans(spark):
     assert_removed(as_documents(spark, texts.items()), texts, 26, task_bytes=900)
 
 
+@pytest.fixture
+def sort_across_tasks(monkeypatch):
+    watched = Mock(wraps=repeats._compare_across_tasks)
+    monkeypatch.setattr(repeats, "_compare_across_tasks", watched)
+    return watched
+
+
+def test_a_text_that_all_documents_quote_is_sorted_in_tasks(spark, sort_across_tasks):
+    texts = {n: f"{prose(n, 20)} {prose(-0.5, 80)} {prose(n + 0.5, 20)}" for n in range(8_000)}
+    assert_removed(as_documents(spark, texts.items()), texts, 200, task_bytes=200_000)
+    assert not sort_across_tasks.called
+
+
+def test_a_home_that_stays_too_long_is_sorted_across_tasks(spark, sort_across_tasks):
+    source = prose(5, 30)
+    texts = {n: f"<{n}{source[7 * n : 7 * n + 45]}{n}>" for n in range(12)}
+    assert_removed(as_documents(spark, texts.items()), texts, 26, task_bytes=400)
+    assert sort_across_tasks.called
+
+
 def test_odd_texts(odd_documents):
     assert_removed(odd_documents, ODD_TEXTS, 200)
 

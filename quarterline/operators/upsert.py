@@ -26,6 +26,14 @@ class UpsertCounts(NamedTuple):
     replaced: int = 0
 
 
+class Winners(NamedTuple):
+    """The `rows` of a batch that are new or win, their number, and the stored rows they replace."""
+
+    rows: DataFrame
+    n_rows: int
+    replaced: DataFrame
+
+
 ALWAYS = ReplaceRule((), lambda new, old: F.lit(True))
 
 
@@ -95,15 +103,16 @@ def upsert(
 
 
 @contextmanager
-def winning_rows(
-    table: KeyedTable, batch: DataFrame, rule: ReplaceRule
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The rows of a batch, one per key, that are new or win; and the stored rows they replace."""
-    arrived, partitions = Observation(), F.collect_set(F.struct(*table.partition_by))
-    with staged(batch.observe(arrived, partitions.alias("partitions"))) as incoming:
-        stored = table.read().where(table.in_partitions(arrived.get["partitions"]))
-        with staged(_changed_keys(stored, incoming, table.keys, rule)) as changed:
-            yield tuple(rows.join(changed, table.keys, "left_semi") for rows in (incoming, stored))
+def winning_rows(table: KeyedTable, batch: DataFrame, rule: ReplaceRule) -> Iterator[Winners]:
+    """What a batch with one row per key would change in the table."""
+    arrived, won = Observation(), Observation()
+    partitions = F.collect_set(F.struct(*table.partition_by)).alias("partitions")
+    with staged(batch.observe(arrived, partitions)) as incoming:
+        touched = arrived.get["partitions"]
+        changes = _changed_keys(table.look_up(incoming, touched), incoming, table.keys, rule)
+        with staged(changes.observe(won, F.count("*").alias("n"))) as changed:
+            rows = incoming.join(changed, table.keys, "left_semi")
+            yield Winners(rows, won.get["n"], table.look_up(changed, touched))
 
 
 def amend(table: KeyedTable, batch: DataFrame, rule: ReplaceRule) -> int:
@@ -113,5 +122,5 @@ def amend(table: KeyedTable, batch: DataFrame, rule: ReplaceRule) -> int:
     """
     if table.is_empty():
         return table.replace_partitions(batch)
-    with winning_rows(table, batch, rule) as (winners, _):
-        return 0 if winners.isEmpty() else table.amend(winners)
+    with winning_rows(table, batch, rule) as winners:
+        return table.amend(winners.rows) if winners.n_rows else 0

@@ -223,6 +223,19 @@ class KeyedTable(VersionedTable):
         current = amended.join(last, last.columns, "left_semi").select(*self.columns)
         return current.unionByName(rows.join(amended.select(*self.keys), self.keys, "left_anti"))
 
+    def look_up(self, keys: DataFrame, partitions: Iterable[Sequence[str]]) -> DataFrame:
+        """The rows with some keys, which lie in the given partitions.
+
+        Amendments are resolved for these keys alone. If they are few, Spark broadcasts them and
+        no other row is shuffled.
+        """
+        amended = self._amendments._read(self._open_amendments())
+        written = super().read().withColumn("version", F.lit(0)).unionByName(amended)
+        wanted = written.where(self.in_partitions(partitions)).join(keys, self.keys, "left_semi")
+        values = (name for name in amended.columns if name not in self.keys)
+        last = (F.max_by(name, "version").alias(name) for name in values)
+        return wanted.groupBy(*self.keys).agg(*last).select(*self.columns)
+
     def is_empty(self) -> bool:
         return super().is_empty() and not self._open_amendments()
 

@@ -93,13 +93,13 @@ def total_sector_metrics(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         arrived = _contributions_of(batch, sector_map, rules)
-        with winning_rows(filings, arrived, if_greater(*PROCESSING)) as (winners, replaced):
-            if winners.isEmpty():
+        with winning_rows(filings, arrived, if_greater(*PROCESSING)) as winners:
+            if not winners.n_rows:
                 return
             if totals.read().where(F.col("batch_id") == batch_id).isEmpty():
-                moved = _moved_totals(totals.read(), winners, replaced)
+                moved = _moved_totals(totals.read(), winners.rows, winners.replaced)
                 totals.replace_partitions(moved.withColumn("batch_id", F.lit(batch_id)))
-            filings.amend(winners)
+            filings.amend(winners.rows)
 
     return for_each_batch(documents.where(names_filing()), warehouse, "sector_metrics", write)
 

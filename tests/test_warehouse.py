@@ -88,6 +88,24 @@ def test_upsert_follows_its_rule_and_writes_only_what_changes(store, frame, rule
     assert data_files(store.path) == written
 
 
+def test_a_look_up_resolves_amendments_for_its_keys_alone(spark, warehouse):
+    schema = "key int, value string, part string"
+    table = warehouse.keyed("looked_up", schema, ["part"], ["key"])
+    table.replace_partitions(spark.createDataFrame([(n, "first", "a") for n in range(5)], schema))
+    table.amend(spark.createDataFrame([(0, "folded", "a")], schema))
+    table.compact()
+    table.amend(spark.createDataFrame([(1, "second", "a"), (4, "second", "a")], schema))
+    table.amend(spark.createDataFrame([(1, None, "a"), (7, "new", "b")], schema))
+    wanted = [(0, "a"), (1, "a"), (2, "a"), (7, "b"), (9, "b")]
+    found = table.look_up(spark.createDataFrame(wanted, "key int, part string"), [["a"], ["b"]])
+    assert {row.key: row.value for row in found.collect()} == {
+        0: "folded",
+        1: None,
+        2: "first",
+        7: "new",
+    }
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_go_afterwards(spark, frame):
     shared = Path(urlparse(spark.conf.get("spark.checkpoint.dir")).path)
     with files.staged(frame(("a", "01", 1))) as rows:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterline.llm.arrays import Ragged, cut_out, run_starts, scramble
+from quarterline.llm.arrays import Ragged, cut_out, run_starts, scramble, slices
 from quarterline.llm.corpus import document_texts, read_corpus_table, tokenizer_file
 from quarterline.llm.steps import settle
 from quarterline.llm.tallies import SHARD_BYTES, Tally, apply_with_tally, shard_weight
@@ -85,6 +85,19 @@ def _fill_windows(
             start, room = start + length, room - length or window
 
 
+def _with_topics(texts: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of the texts, and each one's `topic`. Texts without a word share topic 0."""
+
+    def add_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, topic = hash_words(batch["text"]), np.zeros(len(batch), np.int64)
+            worded = np.flatnonzero(words.lengths)
+            topic[worded] = np.minimum.reduceat(words.values, words.offsets[worded]) % _TOPICS
+            yield batch.select(columns).append_column("topic", pa.array(topic))
+
+    return texts.mapInArrow(add_topic, f"{texts.select(columns).schema.toDDL()}, topic long")
+
+
 def _postings(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word's fingerprint, the document and the frequency of each posting, word by word."""
     words = hash_words(texts)
@@ -152,14 +165,12 @@ def pack_documents(
     """
     if window < 1 or not 0 < shard_bytes <= _LARGEST_SHARD:
         raise ValueError(f"a window must hold a token, and a shard up to {_LARGEST_SHARD} bytes")
-    least_hash = F.array_min(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    texts = document_texts(documents).withColumn("topic", F.pmod(least_hash, F.lit(_TOPICS)))
+    texts = document_texts(documents)
+    sizes = {"weight": shard_weight(), "bytes": F.octet_length("text"), "docs": F.lit(1)}
     topics = settle(
-        texts.groupBy("topic").agg(
-            F.sum(shard_weight()).alias("weight"),
-            F.sum(F.octet_length("text")).alias("bytes"),
-            F.count("*").alias("docs"),
-        )
+        _with_topics(texts.withColumns(sizes), list(sizes))
+        .groupBy("topic")
+        .agg(*(F.sum(name).alias(name) for name in sizes))
     )
     totals = topics.agg(F.sum("weight"), F.sum("bytes"), F.sum("docs")).first()
     weight, n_bytes, n_docs = (total or 1 for total in totals)
@@ -168,8 +179,10 @@ def pack_documents(
     before = F.sum("weight").over(Window.orderBy("topic")) - F.col("weight")
     line = F.broadcast(topics.select("topic", "weight", before.alias("before")))
     place = F.col("before") + F.pmod(F.xxhash64("doc_id"), "weight")
-    sharded = texts.join(line, "topic", "left").select(
-        "doc_id", "text", F.floor(place / shard_bytes).alias("shard")
+    sharded = (
+        _with_topics(texts, texts.columns)
+        .join(line, "topic", "left")
+        .select("doc_id", "text", F.floor(place / shard_bytes).alias("shard"))
     )
     pack = partial(
         _pack_shard,

@@ -84,6 +84,18 @@ def test_copies_of_one_text_are_spread_over_shards(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
 
 
+def test_texts_of_one_vocabulary_share_shards_whatever_their_case_and_spacing(spark):
+    def text(key):
+        words = [f"subject{key % 4}term{(key + n) % 7}" for n in range(14)]
+        return "\n\t "[key % 3].join(words).upper() if key % 5 else " ".join(words)
+
+    documents = as_documents(spark, ((key, text(key)) for key in range(400)))
+    pieces = packed(documents, 2048, shard_bytes=20_000).collect()
+    subjects_in_shards = {(piece.sequence_id >> 32, piece.doc_id % 4) for piece in pieces}
+    # Only the three borders between subjects may fall within a shard.
+    assert len(subjects_in_shards) <= len({shard for shard, _ in subjects_in_shards}) + 3
+
+
 def test_the_query_pads_next_to_nothing(spark, sample_dir, sample_texts):
     pieces = packing.packed_pieces(spark, sample_dir).collect()
     assert_packed(pieces, sample_texts, 2048)

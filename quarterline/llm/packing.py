@@ -1,14 +1,20 @@
 """Packing lexically related documents into the same training sequences.
 
-Documents are routed to shards by topic, which is the least hash of their words: two documents have
-the same one about as often as their vocabularies overlap. Each shard holds an inverted index with
-BM25 weights from the statistics of the whole corpus. A seed document queries its shard with all of
-its words, and the best unused neighbours fill its window. The neighbour that overflows the window
-is cut, and its rest is the seed of the next. So only a shard's last sequence has any padding.
+A seed document queries the whole corpus with all of its words, and the unused documents with the
+best BM25 scores fill its window. The neighbour that overflows the window is cut, and its rest is
+the seed of a later one. Once the unused documents fill no window, the waiting rests count as
+unused too, so only the very last sequence has any padding.
+
+Many seeds are searched for at once, and then served in turn. One whose candidates have been taken
+by others asks again, so each neighbour is the best that was unused when its window was filled. The
+turns are taken where the job is submitted, which holds a few numbers per document and per piece.
+
+The index is built in shards, ordered by topic: the least hash of a document's words. That order
+only decides between equal scores.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +24,8 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.arrays import Ragged, cut_out, run_starts, scramble, slices
 from quarterline.llm.corpus import document_texts, read_corpus_table, tokenizer_file
-from quarterline.llm.steps import settle
+from quarterline.llm.neighbours import best_neighbours
+from quarterline.llm.steps import keeps_only_result, session_settings, settle
 from quarterline.llm.tallies import SHARD_BYTES, Tally, apply_with_tally, shard_weight
 from quarterline.llm.tokens import TextEncoder
 from quarterline.llm.words import hash_words
@@ -28,61 +35,101 @@ K1, B = 1.2, 0.75
 _TOPICS = 1 << 16
 # A posting's sort key has so many bits for the document, which is plenty for the largest shard.
 _DOC_BITS, _LARGEST_SHARD = 20, 128 << 20
+_INDEXED = "place long, doc_id long, doc_tokens long, n_words long, words binary, weights binary"
+# The index has wide rows, whose fingerprints repeat too far apart for the default codec.
+_INDEX_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+}
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "score double, ids binary"
 )
-
-
-class InvertedIndex:
-    """The weighted postings of a shard. Those of its commonest words are held as dense rows."""
-
-    def __init__(self, n_docs: int, doc: np.ndarray, word: np.ndarray, weight: np.ndarray):
-        """Take one posting per word and document, sorted by word."""
-
-        def by_document(chosen: np.ndarray, values: np.ndarray) -> Ragged:
-            holders = doc[chosen].astype(np.min_scalar_type(n_docs))
-            order = np.argsort(holders, kind="stable")
-            return Ragged.of_lengths(values[order], np.bincount(holders, minlength=n_docs))
-
-        n_holders = np.bincount(word)
-        is_common = n_holders > n_docs // 24
-        common = np.flatnonzero(is_common[word])
-        row = np.cumsum(is_common)[word[common]] - 1
-        self._dense = np.zeros((is_common.sum(), n_docs), np.float32)
-        self._dense[row, doc[common]] = weight[common]
-        self._common_words = by_document(common, row)
-
-        rare = np.flatnonzero((~is_common & (n_holders > 1))[word])
-        self._doc, self._weight = doc, weight
-        self._postings = Ragged.of_lengths(rare, np.bincount(word[rare]))
-        self._rare_words = by_document(rare, word[rare])
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every other document for the query of all the seed's distinct words."""
-        hits = self._postings.take(self._rare_words.row(seed)).values
-        rare = np.bincount(self._doc[hits], self._weight[hits], self._dense.shape[1])
-        return rare + self._dense[self._common_words.row(seed)].sum(axis=0)
-
-
-def _fill_windows(
-    index: InvertedIndex, lengths: list[int], window: int
-) -> Iterator[tuple[int, int, int, float]]:
-    """Yield document, start, length and score of each piece, in the order of the sequences."""
-    used, room = np.zeros(len(lengths), bool), window
-    seed, scores = 0, np.zeros(len(lengths))
-    for _ in lengths:
-        if scores is None:
-            scores = np.where(used, -1, index.scores(seed))
-        doc = int(scores.argmax())
-        score, scores[doc], used[doc] = scores[doc], -1, True
-        start = 0
-        while start < lengths[doc]:
-            if room == window:
-                seed, scores, score = doc, None, math.nan
-            length = min(room, lengths[doc] - start)
-            yield doc, start, length, score
-            start, room = start + length, room - length or window
+_PLANNED = np.dtype([("doc", "i8"), ("start", "i8"), ("length", "i8"), ("score", "f4")])
+# What one search may hold in memory. Seeds that do not fit wait for the next.
+_SEEDS, _QUERY_WORDS, _CANDIDATES = 1 << 13, 1 << 22, 1 << 21
+# A search fetches at least so many candidates for a seed; so few documents are ranked in full.
+_DEPTH, _FEW = 256, 1024
+
+_Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+
+
+class _Packer:
+    """Decides which piece goes where, from the documents' lengths and a search for neighbours."""
+
+    def __init__(self, lengths: np.ndarray, n_words: np.ndarray, window: int, search: _Search):
+        self._lengths, self._n_words, self._window, self._search = lengths, n_words, window, search
+        self._left, self._unused = lengths.copy(), np.ones(len(lengths), bool)
+        self._n_left = lengths.sum()
+
+    def pieces(self) -> Iterator[tuple[int, int, int, float]]:
+        """Yield document, start, length and score of each piece, in the order of the sequences."""
+        while self._left.any():
+            self._unused = self._left > 0
+            n_seeds, least_depth = min(max(self._unused.sum() // 32, _FEW // 4), _SEEDS), _DEPTH
+            while True:
+                n_left = self._n_left
+                yield from self._serve(*self._next_seeds(n_seeds, least_depth))
+                if self._left[self._unused].sum() < self._window:
+                    break
+                if self._n_left == n_left:
+                    least_depth *= 2
+
+    def _next_seeds(self, n_seeds: int, least_depth: int) -> tuple[np.ndarray, int]:
+        """The waiting rests, made up by unused documents, and how many candidates each needs."""
+        pool, rests = np.flatnonzero(self._unused), np.flatnonzero(~self._unused & (self._left > 0))
+        if len(pool) <= _FEW:
+            seeds, depth = np.append(rests[: len(pool)], pool), len(pool)
+        else:
+            n_fresh = np.clip(n_seeds - len(rests), 0, len(pool))
+            fresh = pool[np.linspace(0, len(pool), n_fresh, endpoint=False, dtype=int)]
+            seeds = np.append(rests[:n_seeds], fresh)
+            in_window = math.ceil(self._window / self._left[pool].mean())
+            depth = min(max(least_depth, 8 * in_window), len(pool))
+        n_fitting = np.searchsorted(np.cumsum(self._n_words[seeds]), _QUERY_WORDS)
+        return seeds[: max(1, min(n_fitting, _CANDIDATES // depth))], depth
+
+    def _serve(self, seeds: np.ndarray, depth: int) -> Iterator[tuple[int, int, int, float]]:
+        """Fill each seed's window, and go on with the document cut if that was searched for too."""
+        found = dict(zip(seeds.tolist(), zip(*self._search(self._unused, seeds, depth))))
+        for seed in seeds.tolist():
+            while seed in found and self._left[seed]:
+                members = self._members(seed, *found.pop(seed))
+                yield from self._place(members)
+                seed = members[-1][0] if members else None
+
+    def _place(self, members: list[tuple[int, float]]) -> Iterator[tuple[int, int, int, float]]:
+        """The pieces of one shared window, and of those that its first and last fill alone."""
+        room = self._window
+        for doc, score in members:
+            self._unused[doc] = False
+            if room < self._window:
+                length = min(room, self._left[doc])
+                yield self._cut(doc, length, score)
+                room -= length
+            while self._left[doc] >= self._window:
+                yield self._cut(doc, self._window)
+            if room == self._window and self._left[doc]:
+                room -= self._left[doc]
+                yield self._cut(doc, self._left[doc])
+
+    def _members(self, seed: int, docs: np.ndarray, scores: np.ndarray) -> list[tuple[int, float]]:
+        """The seed and the neighbours that fill its last window; nobody if too few are unused."""
+        room = -self._left[seed] % self._window
+        free = self._unused[docs] & (docs != seed)
+        docs, scores = docs[free], scores[free]
+        filled = np.append(0, np.cumsum(self._left[docs]))
+        if filled[-1] < room and self._left[seed] + filled[-1] < self._n_left:
+            return []
+        n_taken = np.searchsorted(filled, room)
+        return [(seed, math.nan), *zip(docs[:n_taken].tolist(), scores[:n_taken].tolist())]
+
+    def _cut(self, doc: int, length: int, score: float = math.nan) -> tuple[int, int, int, float]:
+        start = self._lengths[doc] - self._left[doc]
+        self._left[doc] -= length
+        self._n_left -= length
+        return doc, start, length, score
 
 
 def _with_topics(texts: DataFrame, columns: list[str]) -> DataFrame:
@@ -110,42 +157,95 @@ def _held_words(rows: pa.Table) -> tuple[np.ndarray, None]:
     return _postings(rows["text"])[0], None
 
 
-def _bm25_index(
-    texts: pa.ChunkedArray, tally: Tally, n_docs: int, mean_bytes: float
-) -> InvertedIndex:
-    fingerprint, doc, frequency = _postings(texts)
+def _index_shard(
+    rows: pa.Table, tally: Tally, encoder: TextEncoder, n_docs: int, mean_bytes: float
+) -> pa.Table:
+    rows = rows.sort_by([("topic", "ascending"), ("doc_id", "ascending")])
+    fingerprint, doc, frequency = _postings(rows["text"])
     starts = run_starts(fingerprint)
     word = Ragged(doc, np.append(starts, len(doc))).owners()
     n_holders = np.minimum(tally.look_up(fingerprint[starts])[0], n_docs)
     rarity = np.log1p((n_docs - n_holders + 0.5) / (n_holders + 0.5))
-    damping = K1 * (1 - B + B * Ragged.of_binary(texts).lengths / mean_bytes)
+    damping = K1 * (1 - B + B * Ragged.of_binary(rows["text"]).lengths / mean_bytes)
     weight = rarity[word] * frequency * (K1 + 1) / (frequency + damping[doc])
-    return InvertedIndex(len(texts), doc, word, weight)
-
-
-def _pack_shard(
-    rows: pa.Table, tally: Tally, encoder: TextEncoder, window: int, n_docs: int, mean_bytes: float
-) -> pa.Table:
-    rows = rows.sort_by("doc_id")
-    ids = encoder.encode(rows["text"])
-    index = _bm25_index(rows["text"], tally, n_docs, mean_bytes)
-    pieces = _fill_windows(index, ids.lengths.tolist(), window)
-    doc, start, length, score = map(np.array, zip(*pieces))
-    sequence, offset = np.divmod(np.cumsum(length) - length, window)
+    # A word that one document alone holds adds to no other's score.
+    shared = np.flatnonzero(n_holders[word] > 1)
+    order = shared[np.argsort(doc[shared].astype(np.min_scalar_type(len(rows))), kind="stable")]
+    words = Ragged.of_lengths(fingerprint[order], np.bincount(doc[shared], minlength=len(rows)))
     return pa.table(
         {
-            "doc_id": rows["doc_id"].take(doc),
-            "start": start,
-            "length": length,
-            "doc_tokens": ids.lengths[doc],
-            "sequence_id": rows["shard"][0].as_py() << 32 | sequence,
-            "offset": offset,
-            "score": pa.array(score, pa.float64(), mask=np.isnan(score)),
-            "ids": cut_out(ids.values, ids.offsets[doc] + start, length).to_binary(),
+            "place": rows["shard"][0].as_py() << 32 | np.arange(len(rows)),
+            "doc_id": rows["doc_id"],
+            "doc_tokens": encoder.encode(rows["text"]).lengths,
+            "n_words": words.lengths,
+            "words": words.to_binary(),
+            "weights": Ragged(weight[order].astype(np.float32), words.offsets).to_binary(),
         }
     )
 
 
+def _bm25_index(texts: DataFrame, encoder: TextEncoder, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each document's words, weighted by the whole corpus, and the number of shards."""
+    sizes = {"weight": shard_weight(), "bytes": F.octet_length("text"), "docs": F.lit(1)}
+    topics = settle(
+        _with_topics(texts.withColumns(sizes), list(sizes))
+        .groupBy("topic")
+        .agg(*(F.sum(name).alias(name) for name in sizes))
+    )
+    totals = topics.agg(F.sum("weight"), F.sum("bytes"), F.sum("docs")).first()
+    weight, n_bytes, n_docs = (total or 1 for total in totals)
+
+    # The topics lie side by side on a line that is cut into shards, so a large one spans many.
+    before = F.sum("weight").over(Window.orderBy("topic")) - F.col("weight")
+    line = F.broadcast(topics.select("topic", "weight", before.alias("before")))
+    place = F.col("before") + F.pmod(F.xxhash64("doc_id"), "weight")
+    sharded = (
+        _with_topics(texts, texts.columns)
+        .join(line, "topic", "left")
+        .select("doc_id", "text", "topic", F.floor(place / shard_bytes).alias("shard"))
+    )
+    n_shards = math.ceil(weight / shard_bytes)
+    index = partial(_index_shard, encoder=encoder, n_docs=n_docs, mean_bytes=n_bytes / n_docs)
+    return settle(apply_with_tally(sharded, n_shards, _held_words, index, _INDEXED)), n_shards
+
+
+@keeps_only_result
+def _plan_pieces(
+    texts: DataFrame, encoder: TextEncoder, window: int, shard_bytes: int
+) -> DataFrame:
+    """All pieces, without their ids."""
+    with session_settings(texts.sparkSession, _INDEX_SETTINGS):
+        index, n_shards = _bm25_index(texts, encoder, shard_bytes)
+        docs = index.select("place", "doc_id", "doc_tokens", "n_words").toArrow().sort_by("place")
+        places, doc_ids, lengths, n_words = (column.to_numpy() for column in docs.columns)
+        packer = _Packer(lengths, n_words, window, partial(best_neighbours, index, places))
+        pieces = np.fromiter(packer.pieces(), _PLANNED)
+    sequence, offset = np.divmod(np.cumsum(pieces["length"]) - pieces["length"], window)
+    shard, sequence = np.divmod(sequence, sequence.max(initial=0) // n_shards + 1)
+    planned = {
+        "doc_id": doc_ids[pieces["doc"]],
+        "start": pieces["start"],
+        "length": pieces["length"],
+        "doc_tokens": lengths[pieces["doc"]],
+        "sequence_id": shard << 32 | sequence,
+        "offset": offset,
+        "score": pa.array(pieces["score"].astype(float), mask=np.isnan(pieces["score"])),
+    }
+    return texts.sparkSession.createDataFrame(pa.table(planned))
+
+
+def _cut_ids(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        ids, pieces = encoder.encode(batch["text"]), batch["pieces"].flatten()
+        doc = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().to_numpy())
+        start, length = (pieces.field(name).to_numpy() for name in ("start", "length"))
+        yield (
+            pa.RecordBatch.from_struct_array(pieces)
+            .add_column(0, "doc_id", batch["doc_id"].take(doc))
+            .append_column("ids", cut_out(ids.values, ids.offsets[doc] + start, length).to_binary())
+        )
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str,
@@ -158,7 +258,8 @@ def pack_documents(
     A row is a piece: `length` ids from `start` of a document of `doc_tokens`, at `offset` in the
     sequence `sequence_id`, which is unique but not consecutive. `ids` holds them as little-endian
     32-bit integers. `score` is the piece's BM25 score for its sequence's seed, and null for the
-    seed itself. Equal scores go to the least id. Larger shards find closer neighbours.
+    seed itself. Equal scores go to the next document after the seed in the order of the index.
+    The high 32 bits of `sequence_id` cut the sequences into as many shards as the index has.
 
     A null or empty text is just the end id, and a long one fills as many windows as it needs. Null
     and repeated ids, other columns and empty tables are treated as everywhere in this package.
@@ -166,32 +267,11 @@ def pack_documents(
     if window < 1 or not 0 < shard_bytes <= _LARGEST_SHARD:
         raise ValueError(f"a window must hold a token, and a shard up to {_LARGEST_SHARD} bytes")
     texts = document_texts(documents)
-    sizes = {"weight": shard_weight(), "bytes": F.octet_length("text"), "docs": F.lit(1)}
-    topics = settle(
-        _with_topics(texts.withColumns(sizes), list(sizes))
-        .groupBy("topic")
-        .agg(*(F.sum(name).alias(name) for name in sizes))
-    )
-    totals = topics.agg(F.sum("weight"), F.sum("bytes"), F.sum("docs")).first()
-    weight, n_bytes, n_docs = (total or 1 for total in totals)
-
-    # The topics lie side by side on a line that is cut into shards, so a large one spans many.
-    before = F.sum("weight").over(Window.orderBy("topic")) - F.col("weight")
-    line = F.broadcast(topics.select("topic", "weight", before.alias("before")))
-    place = F.col("before") + F.pmod(F.xxhash64("doc_id"), "weight")
-    sharded = (
-        _with_topics(texts, texts.columns)
-        .join(line, "topic", "left")
-        .select("doc_id", "text", F.floor(place / shard_bytes).alias("shard"))
-    )
-    pack = partial(
-        _pack_shard,
-        encoder=TextEncoder(documents.sparkSession, tokenizer_path, end_id),
-        window=window,
-        n_docs=n_docs,
-        mean_bytes=n_bytes / n_docs,
-    )
-    return apply_with_tally(sharded, math.ceil(weight / shard_bytes), _held_words, pack, _PIECE)
+    encoder = TextEncoder(documents.sparkSession, tokenizer_path, end_id)
+    planned = _plan_pieces(texts, encoder, window, shard_bytes)
+    pieces = F.collect_list(F.struct(*planned.columns[1:])).alias("pieces")
+    by_document = planned.groupBy("doc_id").agg(pieces).hint("shuffle_hash")
+    return texts.join(by_document, "doc_id").mapInArrow(partial(_cut_ids, encoder=encoder), _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -78,6 +78,59 @@ def test_each_window_takes_its_seeds_best_unused_neighbours(spark):
     assert not unused
 
 
+def recall(pieces, texts):
+    """The share of the neighbours that plain BM25 ranks first among all unused documents."""
+    words = {key: Counter(text.split()) for key, text in texts.items()}
+    holders = Counter(word for own in words.values() for word in own)
+    mean = sum(map(len, texts.values())) / len(texts)
+
+    def bm25(seed, key):
+        damping = 1.2 * (0.25 + 0.75 * len(texts[key]) / mean)
+        return sum(
+            math.log((len(texts) + 1) / (holders[word] + 0.5)) * 2.2 * n / (n + damping)
+            for word, n in words[key].items()
+            if word in words[seed]
+        )
+
+    unused, unfinished, hits = set(), set(texts), []
+    for sequence in by_sequence(pieces).values():
+        seed = sequence[0].doc_id
+        for piece in sequence:
+            unused = unused or set(unfinished)
+            if piece.offset:
+                best = max(bm25(seed, key) for key in unused)
+                assert piece.score == pytest.approx(bm25(seed, piece.doc_id), rel=1e-5)
+                hits.append(piece.score >= best * (1 - 1e-5))
+            unused.discard(piece.doc_id)
+            if piece.start + piece.length == piece.doc_tokens:
+                unfinished.remove(piece.doc_id)
+    return sum(hits) / len(hits)
+
+
+def test_seeds_find_their_best_neighbours_in_any_shard(spark):
+    texts = {key: prose(key, 5 + key % 23 if key % 97 else 200) for key in range(1500)}
+    pieces = packed(as_documents(spark, texts.items()), 150, shard_bytes=20_000).collect()
+    assert_packed(pieces, texts, 150)
+    assert recall(pieces, texts) == 1
+    assert len(by_sequence(pieces)) == math.ceil(sum(piece.length for piece in pieces) / 150)
+
+
+@pytest.mark.parametrize("window", [1, 7, 64, 2048])
+@pytest.mark.parametrize("n_docs", [1, 2, 1030, 3000])
+def test_seeds_that_all_want_the_same_documents_still_fill_their_windows(window, n_docs):
+    lengths = np.sort(np.random.default_rng(window).choice([1, 1, 5, 64, 300], n_docs))
+
+    def shortest(unused, seeds, depth):
+        docs = np.tile(np.flatnonzero(unused)[:depth], (len(seeds), 1))
+        return docs, np.zeros(docs.shape)
+
+    packer = packing._Packer(lengths, lengths, window, shortest)
+    doc, _, length, score = map(np.array, zip(*packer.pieces()))
+    offset = (np.cumsum(length) - length) % window
+    assert np.array_equal(np.bincount(doc, length), lengths) and length.min() > 0
+    assert (offset + length).max() <= window and np.array_equal(np.isnan(score), offset == 0)
+
+
 def test_copies_of_one_text_are_spread_over_shards(spark):
     documents = as_documents(spark, ((key, prose(1, 50)) for key in range(600)))
     pieces = packed(documents, 2048, shard_bytes=30_000).where("start = 0").collect()

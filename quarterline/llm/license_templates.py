@@ -1,9 +1,13 @@
 """Wordings by which common licences are recognised.
 
-Each licence, under its SPDX id, has the names that a one-line notice calls it by, and the opening
-words of its published standard header or text.
+Each licence, under its SPDX id, has the names that a one-line notice calls it by, the opening
+words of its standard header or text, and its whole published text from `license_texts`. Older
+versions are there too, so that they are not taken for their successors.
 """
 
+from collections.abc import Iterator
+from importlib.resources import files
+
 _NOTICES = (
     "{}",
     "Licensed under {}",
@@ -81,6 +85,25 @@ _OPENINGS = {
     ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+# The whole texts of these are not included. Their titles tell them from their close relatives.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+}
+
+
+def _whole_texts() -> Iterator[tuple[str, str]]:
+    """Each published text, and its terms alone if an appendix follows that many copies omit."""
+    for file in files("quarterline.llm").joinpath("license_texts").iterdir():
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield license_id, text
+        terms, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+        if appendix.strip():
+            yield license_id, terms + end
+
+
+WHOLE_TEXTS = tuple(sorted(_whole_texts()))
+KNOWN_BY_TITLE = tuple(_TITLES)
 
 # Grants nothing, and stands above many a licence that does, so any other match outranks it.
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -94,6 +117,8 @@ TEMPLATES = (
     ),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
     *_OPENINGS.items(),
+    *_TITLES.items(),
+    *WHOLE_TEXTS,
     (RESERVED, "All rights reserved."),
     (RESERVED, "Copyright (c). All rights reserved."),
 )

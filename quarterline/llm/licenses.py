@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.arrays import Ragged, size_groups, slices
 from quarterline.llm.corpus import one_per_id
-from quarterline.llm.license_templates import RESERVED, TEMPLATES
+from quarterline.llm.license_templates import KNOWN_BY_TITLE, RESERVED, TEMPLATES
 from quarterline.llm.steps import keeps_only_result, settle
 from quarterline.llm.words import Words, split_words
 from quarterline.operators.joins import lookup_join
@@ -32,7 +32,7 @@ _PLACES = 9
 # A passage, its closest template, the squared norm of its template words, and its other words.
 _CANDIDATE = (
     "doc_id long, passage long, license string, product double, squares double, "
-    "others array<struct<term:string,tf:double>>"
+    "others array<struct<term:string,tf:double>>, is_whole boolean"
 )
 
 
@@ -110,9 +110,13 @@ class _Matcher:
             Ragged.of_lengths(np.flatnonzero(kind), entries.sums(kind))
             for kind in (~is_other, is_other)
         )
+        holds = self.templates > 0
+        least_shared = np.minimum(holds.sum(axis=0), 2)
         for group in size_groups(known.lengths[hopeful], 1 << 14):
             (at, offsets), rest = known.take(hopeful[group]), others.take(hopeful[group])
             products = np.add.reduceat(self.templates[row[at]] * weight[at, None], offsets[:-1])
+            # A lone word, however rare, names no licence.
+            products *= np.add.reduceat(holds[row[at]], offsets[:-1], dtype=int) >= least_shared
             fields = [passages.vocabulary.take(word[rest.values]), tf[rest.values]]
             other_words = pa.StructArray.from_arrays(fields, ["term", "tf"])
             found = {
@@ -135,7 +139,9 @@ class _Matcher:
                     start = found["start"].to_numpy()
                     text = np.searchsorted(wholes, start, "right") - 1
                     number = pa.array((start - wholes[text]) * len(levels) + level)
+                    is_whole = pa.array(np.full(len(start), level == len(levels) - 1))
                     numbered = found.set_column(0, "passage", number)
+                    numbered = numbered.append_column("is_whole", is_whole)
                     yield numbered.add_column(0, "doc_id", batch["doc_id"].take(text))
 
 
@@ -148,19 +154,23 @@ def _own_licenses(
     matcher = _Matcher.fit(terms, n_files, templates, threshold)
     candidates = settle(files.select("doc_id", "text").mapInArrow(matcher.candidates, _CANDIDATE))
 
-    passage = ["doc_id", "passage", "license", "product"]
+    passage = ["doc_id", "passage", "license", "product", "is_whole"]
     words = candidates.select(*passage, F.inline("others"))
     weighted = lookup_join(words, terms, ["term"], ["doc_id", "passage"])
     others = weighted.select(*passage, ((F.col("tf") * F.col("idf")) ** 2).alias("squares"))
     cosine = F.round(F.col("product") / F.sqrt(F.sum("squares")), _PLACES)
     rank = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
+    closest = F.min(rank)
+    as_whole = F.min(F.when(F.col("is_whole") & (F.col("license") != RESERVED), rank))
+    differs = closest["license"] != as_whole["license"]
+    by_title = F.when(differs & closest["license"].isin(*KNOWN_BY_TITLE), closest)
     return (
         others.unionByName(candidates.drop("others"))
         .groupBy(*passage)
         .agg(cosine.alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .groupBy("doc_id")
-        .agg(F.min(rank).alias("best"))
+        .agg(F.coalesce(by_title, as_whole, closest).alias("best"))
         .select("doc_id", "best.license", "best.similarity")
     )
 
@@ -197,6 +207,9 @@ def scan_licenses(
     its directory inherits a null licence. Of several in one directory the best match counts, then
     the least id. Paths should start with their repository, or repositories share ancestors.
 
+    A match needs two words in common with its template, if that has two. A match of the whole file
+    outranks that of a passage, unless the passage is closer and its licence is known by title only.
+
     Equal cosines in one file go to the least licence id. A text of any length is searched whole, a
     null or empty one has no licence of its own, and a null path inherits none. Null and repeated
     ids, other columns and empty tables are treated as everywhere in this package.

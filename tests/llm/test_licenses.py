@@ -1,4 +1,4 @@
-"""Licence matching and inheritance. All files here are made up for the test."""
+"""Licence matching and inheritance. Files are made up for the test, or published licences."""
 
 import math
 import random
@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quarterline.llm.license_templates import RESERVED, TEMPLATES
+from quarterline.llm.license_templates import RESERVED, TEMPLATES, WHOLE_TEXTS
 from quarterline.llm.licenses import scan_licenses
 from tests.llm.samples import ODD_TEXTS, as_documents, prose, rows_by
 
@@ -56,8 +56,42 @@ def test_files_take_their_own_licence_or_the_nearest_above(spark):
     assert found.collect() == [expected for *_, expected in files]
 
 
+def published(license_id):
+    return max((text for key, text in WHOLE_TEXTS if key == license_id), key=len)
+
+
+def test_whole_licence_files_are_recognised_and_inherited(spark):
+    def signed(license_id):
+        text = published(license_id).replace("<year> <owner>", "2020 Acme. All rights reserved.")
+        return text.replace("the copyright holder", "Acme Widgets Inc.").replace("HOLDER", "OWNER")
+
+    affero = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\n"
+    non_commercial = published("CC-BY-4.0").replace("Attribution 4", "Attribution-NonCommercial 4")
+    cases = [
+        *WHOLE_TEXTS,
+        ("Apache-2.0", published("Apache-2.0").split("APPENDIX")[0]),
+        ("BSD-2-Clause", signed("BSD-2-Clause")),
+        ("BSD-3-Clause", signed("BSD-3-Clause")),
+        ("BSD-3-Clause", signed("BSD-3-Clause") + "\nThe icons:\nMIT License\n"),
+        # Made up from the text of a close relative, under the licence's own title.
+        ("AGPL-3.0", affero + published("GPL-3.0").split("\n\n", 1)[1]),
+        ("CC-BY-NC-4.0", non_commercial),
+    ]
+    rows = [(key, f"{key}/LICENSE", text) for key, (_, text) in enumerate(cases)]
+    rows += [(len(cases) + key, f"{key}/main.c", prose(key, 30)) for key in range(len(cases))]
+    table = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    found = [row.license for row in scan_licenses(table).orderBy("doc_id").collect()]
+    assert found == [license_id for license_id, _ in cases] * 2
+
+
+def test_a_lone_word_names_no_licence(spark):
+    texts = ["Komm doch\nmit", "ISC", *(f"license {prose(key, 30)}" for key in range(20))]
+    found = rows_by(scan_licenses(as_documents(spark, enumerate(texts))))
+    assert {row.license for row in found.values()} == {None}
+
+
 def plain_best_cosines(texts, wordings):
-    """Every passage of every text against every wording."""
+    """Each whole text, or else all its passages, against every wording that shares two words."""
 
     def words(text):
         return re.findall("[a-z0-9]+", text.lower())
@@ -75,15 +109,19 @@ def plain_best_cosines(texts, wordings):
         paragraphs = re.split(r"(?m)^\W*?\n", text)
         return [*re.split(r"\. |\n", text), *text.split("\n"), *paragraphs, text]
 
-    templates = list(map(unit_vector, wordings))
-    return [
-        max(
-            sum(weight * template.get(word, 0) for word, weight in vector.items())
-            for vector in map(unit_vector, passages(text))
+    def closest(vector):
+        return max(
+            sum(vector[word] * template[word] for word in shared) * (len(shared) > 1)
             for template in templates
+            for shared in [vector.keys() & template.keys()]
         )
-        for text in texts
-    ]
+
+    def best(text):
+        whole = closest(unit_vector(text))
+        return whole if whole >= 0.75 else max(map(closest, map(unit_vector, passages(text))))
+
+    templates = list(map(unit_vector, wordings))
+    return list(map(best, texts))
 
 
 def test_cosines_weigh_every_word_by_the_whole_corpus(spark):

@@ -44,8 +44,13 @@ def element_facts(elements: DataFrame) -> DataFrame:
 
 
 def last_values(elements: DataFrame) -> DataFrame:
-    """One row per version and fact key, with the value of the key's last fact."""
-    return newest(element_facts(elements), VERSION_KEY, ["pos"], ["fact_value"])
+    """One row per version and fact key, with the value of the key's last fact.
+
+    The log compresses to a few bytes a row, so one split of a file is too many rows to sort. They
+    are rebalanced first, which also splits up a version with very many rows or copies.
+    """
+    facts = element_facts(elements).select(*VERSION_KEY, "pos", "fact_value")
+    return newest(facts.hint("rebalance", *VERSION), VERSION_KEY, ["pos"], ["fact_value"])
 
 
 def version_numbers(elements: DataFrame, keys: Mapping[str, str]) -> DataFrame:

@@ -11,6 +11,7 @@ from quarterline.operators.archives import all_archive_facts, unpack
 from quarterline.operators.documents import current_documents, explode_facts, filing_documents
 from quarterline.operators.elements import VERSION, filing_elements, last_values, version_sequence
 from quarterline.operators.joins import lookup_join
+from quarterline.operators.sizing import task_count
 from quarterline.plans.extract import set_aside
 from quarterline.sources.files import cached
 from quarterline.sources.landing import landed_files
@@ -68,7 +69,7 @@ def docs_to_typed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_typed_facts(Warehouse.scratch(spark), filing_documents(spark, data_dir)).read()
 
 
-def _join_adjacent(runs: DataFrame, scope: Column) -> DataFrame:
+def _join_adjacent(runs: DataFrame, scope: Column, n_tasks: int) -> DataFrame:
     """Merge the runs of one value that follow each other directly and share a scope.
 
     Along adjacent runs, a run's first version less the versions covered before it is constant.
@@ -78,6 +79,7 @@ def _join_adjacent(runs: DataFrame, scope: Column) -> DataFrame:
     covered = F.sum("n_versions").over(earlier.rowsBetween(Window.unboundedPreceding, 0))
     return (
         runs.withColumn("scope", scope)
+        .repartition(n_tasks, *same_value, "scope")
         .withColumn("island", F.col("version_no") + F.col("n_versions") - covered)
         .groupBy(*same_value, "scope", "island")
         .agg(
@@ -94,18 +96,19 @@ def value_runs(elements: DataFrame, chunk: int = _VERSIONS_PER_CHUNK) -> DataFra
 
     Runs are first found within chunks of versions; then those that touch a chunk's edge are
     joined up. No window therefore holds all versions of a filing that was sent very often.
+    A task both sorts and groups its rows, so the number of tasks follows that of the elements.
     """
-    versions = version_sequence(elements)
+    versions, n_tasks = version_sequence(elements), task_count(elements)
     steps = (
         lookup_join(last_values(elements), versions, VERSION, ["fact_key"])
         .withColumnsRenamed({"received_at": "valid_from", "next_at": "valid_to"})
         .withColumn("n_versions", F.lit(1))
     )
     first, end = F.col("version_no"), F.col("version_no") + F.col("n_versions")
-    runs = _join_adjacent(steps, F.floor(first / chunk))
+    runs = _join_adjacent(steps, F.floor(first / chunk), n_tasks)
     if not versions.where(first >= chunk).isEmpty():
         at_edge = ((first % chunk == 0) & (first > 0)) | (end % chunk == 0)
-        runs = _join_adjacent(runs, F.when(~at_edge, first))
+        runs = _join_adjacent(runs, F.when(~at_edge, first), n_tasks)
     return runs.select(*FILING, "fact_key", "valid_from", "valid_to", "fact_value", "n_versions")
 
 

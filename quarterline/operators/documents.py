@@ -9,6 +9,7 @@ from quarterline.functions.facts import KeyTest, distinct_facts, distinct_keys,
 from quarterline.functions.numbers import to_number
 from quarterline.functions.periods import FILING, names_filing
 from quarterline.operators.newest import newest
+from quarterline.operators.sizing import task_count
 from quarterline.sources.inputs import read_input
 
 PROCESSING = ("processed_at", "doc_id")
@@ -51,8 +52,13 @@ def explode_facts(documents: DataFrame) -> DataFrame:
 
 
 def current_facts(documents: DataFrame, keep: KeyTest | None = None) -> DataFrame:
-    """One row per filing and key of its newest document: fact_key, fact_value and `number`."""
-    facts = explode_facts(current_values(documents, keep=keep))
+    """One row per filing and key of its newest document: fact_key, fact_value and `number`.
+
+    Spark would size the tasks by the compressed documents, which are far smaller than their rows
+    of facts. The filings are therefore dealt out by the number of facts before they are unpacked.
+    """
+    n_tasks = task_count(documents, F.array_size("facts.fact_key"))
+    facts = explode_facts(current_values(documents, keep=keep).repartition(n_tasks, *FILING))
     return facts.withColumn("number", to_number(F.col("fact_value")))
 
 

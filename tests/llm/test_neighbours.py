@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quarterline.llm import neighbours
-from quarterline.llm.arrays import Ragged
+from quarterline.llm.arrays import Ragged, run_starts, scramble
 
 
 @pytest.mark.parametrize("n_seeds", [1, 255, 256, 700])
@@ -34,3 +34,46 @@ def test_a_seed_full_of_ties_does_not_make_the_others_sort():
 
 def test_a_task_without_unused_documents_sends_nothing():
     assert len(neighbours._Best(np.arange(100), 4).trimmed()) == 0
+
+
+def in_languages(random, n_texts):
+    """Which words some made-up texts hold: text i speaks language i % 3, with a few loan words."""
+    share = np.tile(60 / np.arange(60, 1060), 3) * random.uniform(0, 1, (n_texts, 1)) ** 0.5
+    foreign = np.arange(3000) // 1000 != np.arange(n_texts)[:, None] % 3
+    return random.random(share.shape) < np.where(foreign, share / 200, share)
+
+
+def words_of(texts):
+    return Ragged.of_lengths(scramble(np.nonzero(texts)[1]), texts.sum(axis=1))
+
+
+def grouped(asked):
+    group = neighbours._similar_groups(words_of(asked))
+    asked = asked[np.argsort(group)]
+    return asked, neighbours._Queries.of(words_of(asked), run_starts(np.sort(group))).in_floats()
+
+
+@pytest.mark.parametrize("n_seeds", [1, 4, 255, 256, 700])
+def test_words_count_in_every_group_of_seeds(n_seeds, monkeypatch):
+    monkeypatch.setattr(neighbours, "_HITS_AT_ONCE", 500)
+    random = np.random.default_rng(n_seeds)
+    asked, held = in_languages(random, n_seeds), in_languages(random, 60)
+    asked[0] = held[7] = False
+    weights = (random.integers(1, 100, held.shape) * held).astype(np.float32)
+    asked, queries = grouped(asked)
+    assert np.array_equal(queries.scores(words_of(held), weights[held]), weights @ asked.T)
+
+
+def test_a_document_is_multiplied_only_with_the_seeds_of_its_language():
+    pairs = []
+
+    class Counting(np.ndarray):
+        def __rmatmul__(self, held):
+            pairs.append(len(held) * self.shape[1])
+            return held @ np.asarray(self)
+
+    random = np.random.default_rng(0)
+    (_, queries), held = grouped(in_languages(random, 600)), in_languages(random, 90)
+    groups = [group._replace(holds=group.holds.view(Counting)) for group in queries.groups]
+    queries._replace(groups=groups).scores(words_of(held), np.ones(held.sum(), np.float32))
+    assert 0.25 < sum(pairs) / (600 * 90) < 0.4

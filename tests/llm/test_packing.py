@@ -115,6 +115,23 @@ def test_seeds_find_their_best_neighbours_in_any_shard(spark):
     assert len(by_sequence(pieces)) == math.ceil(sum(piece.length for piece in pieces) / 150)
 
 
+def test_later_searches_skip_packed_documents_and_lose_no_neighbour(spark, monkeypatch):
+    n_read, search = [], packing.best_neighbours
+
+    def counting(index, *arguments):
+        n_read.append(index.count())
+        return search(index, *arguments)
+
+    monkeypatch.setattr(packing, "best_neighbours", counting)
+    monkeypatch.setattr(packing, "_LEAST_SPARED", 1)
+    monkeypatch.setattr("quarterline.llm.neighbours._MANY_PAIRS", 1)
+    texts = {key: prose(key, 5 + key % 23 if key % 97 else 200) for key in range(1100)}
+    pieces = packed(as_documents(spark, texts.items()), 150, shard_bytes=20_000).collect()
+    assert_packed(pieces, texts, 150)
+    assert recall(pieces, texts) == 1
+    assert n_read[0] == len(texts) and n_read[-1] < len(texts) / 2
+
+
 @pytest.mark.parametrize("window", [1, 7, 64, 2048])
 @pytest.mark.parametrize("n_docs", [1, 2, 1030, 3000])
 def test_seeds_that_all_want_the_same_documents_still_fill_their_windows(window, n_docs):

@@ -53,6 +53,28 @@ def test_no_documents_give_no_rows(no_documents):
     assert packed(no_documents, 64).collect() == []
 
 
+def test_each_text_is_encoded_once_however_often_the_pieces_are_read(spark, monkeypatch):
+    n_encoded = spark.sparkContext.accumulator(0)
+
+    class Counting(packing.TextEncoder):
+        def encode(self, texts):
+            n_encoded.add(len(texts))
+            return super().encode(texts)
+
+    monkeypatch.setattr(packing, "TextEncoder", Counting)
+    texts = {key: prose(key, 30) for key in range(20)}
+    pieces = packed(as_documents(spark, texts.items()), 2048)
+    for _ in range(2):
+        assert_packed(pieces.collect(), texts, 2048)
+        assert n_encoded.value == len(texts)
+
+
+def test_ids_beyond_16_bits_are_stored_whole(spark):
+    texts = {1: prose(1, 30)}
+    (piece,) = packed(as_documents(spark, texts.items()), 2048, end_id=70_000).collect()
+    assert list(np.frombuffer(piece.ids, "<u4")) == [*token_ids(texts, TOKENIZER)[1][:-1], 70_000]
+
+
 def test_each_window_takes_its_seeds_best_unused_neighbours(spark):
     texts = {key: prose(key, 5 + key % 23, vocabulary=60 + 20 * key) for key in range(90)}
     words = {key: Counter(text.split()) for key, text in texts.items()}

upsert_change_log: shuffle the logged facts once

Symptom: upsert_change_log shuffled 506 MB to process 0.03 GB of input.
Evidence: Assembling the batch took 203 MB of that, because facts were shuffled separately to find large versions, to pick each key's last value and to gather each document.
Fix: Count each version's rows in the pass that finds the newest ones, then shuffle the facts once, by version, into tasks sized by that count. Versions too large for a task are reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 516 s, shuffle 4.88 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.85 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 269 MB; at 6 GB of input CPU 3309 -> 2471 s, shuffle 37.92 -> 22.22 GB, spill 5.58 -> 2.68 GB, read 4.95 -> 5.03 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 630 -> 594 s, shuffle 4.64 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 269 MB.

@@ -13,15 +13,21 @@ from quarterline.functions.facts import FACT_FIELDS, fact_key, local_name
 from quarterline.functions.numbers import to_number
 from quarterline.functions.periods import FILING, names_filing
 from quarterline.functions.text import strip_or_empty
-from quarterline.operators.joins import lookup_join
+from quarterline.operators import joins
+from quarterline.operators.joins import fits_broadcast, lookup_join
 from quarterline.operators.newest import newest
 from quarterline.operators.ordering import sequence_values
+from quarterline.operators.sizing import task_count
 from quarterline.sources.files import materialize
 from quarterline.sources.inputs import read_input
 
 VERSION = (*FILING, "received_at")
 VERSION_KEY = (*VERSION, "fact_key")
 
+_LOGGED_FACT = ("pos", "fact_name", "context_ref", "element_text")
+# Beyond the largest thousand versions, none can hold more than a thousandth of the rows.
+_LARGE_VERSIONS = 1_000
+
 
 def filing_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's logged elements that name a filing."""
@@ -84,23 +90,57 @@ def newest_versions(elements: DataFrame) -> DataFrame:
     return materialize(elements.groupBy(*FILING).agg(F.max("received_at").alias("received_at")))
 
 
+def version_sizes(elements: DataFrame) -> DataFrame:
+    """One row per version, with the number of its rows, copies included, as `n_rows`."""
+    return elements.groupBy(*VERSION).agg(F.count("*").alias("n_rows"))
+
+
 def assemble_documents(elements: DataFrame) -> DataFrame:
     """One row per filing: its newest version's `received_at` and `facts`, in order of key."""
-    return documents_of_versions(elements, newest_versions(elements))
+    sizes = materialize(version_sizes(elements))
+    return documents_of_versions(elements, newest_versions(sizes), sizes)
+
+
+def _last_facts(facts: DataFrame) -> DataFrame:
+    keyed = facts.withColumn("fact_key", fact_key(F.col("fact_name"), F.col("context_ref")))
+    return newest(keyed, VERSION_KEY, ["pos"], _LOGGED_FACT)
 
 
-def documents_of_versions(elements: DataFrame, versions: DataFrame) -> DataFrame:
+def _reduce_large_versions(facts: DataFrame, versions: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Of a version with too many rows for a task, leave each key's last fact if it is among the
+    `versions`, and else nothing. Many tasks share that work. Other versions pass as they are."""
+    too_large = sizes.where(F.col("n_rows") > joins.ROWS_PER_TASK)
+    large = F.broadcast(too_large.orderBy(F.desc("n_rows"), *VERSION).limit(_LARGE_VERSIONS))
+    last = _last_facts(facts.join(large, list(VERSION), "left_semi"))
+    reduced = lookup_join(last, versions, VERSION, ["fact_key"], "left_semi").drop("fact_key")
+    return facts.join(large, list(VERSION), "left_anti").unionByName(reduced)
+
+
+def documents_of_versions(
+    elements: DataFrame, versions: DataFrame, sizes: DataFrame | None = None
+) -> DataFrame:
     """One row for each of the given versions, with its `facts` in order of key.
 
-    Copies collapse in the first aggregation, so the list that is gathered is one document's. If
-    the versions are few enough to broadcast, Spark drops the others even before that.
+    Facts are shuffled once, by version, and that serves to pick each key's last, to join and to
+    gather the list. If the versions are few enough to broadcast, the others are dropped before it.
+    A caller that has the elements' `version_sizes` saves a pass by giving them as `sizes`.
     """
-    # Elements that are no facts stay under a null key, so that a version without facts does too.
-    keyed = _with_key(elements).withColumn("fact_key", F.when(_is_fact(), F.col("fact_key")))
-    last = newest(keyed, VERSION_KEY, ["pos"], ["fact_name", "context_ref", "element_text"])
+    if sizes is None:
+        sizes = materialize(version_sizes(elements))
+    if fits_broadcast(versions):
+        elements = elements.join(versions, list(VERSION), "left_semi")
+        sizes = sizes.join(versions, list(VERSION), "left_semi")
+    facts = _with_key(elements.where(_is_fact()))
+    dealt = (
+        _reduce_large_versions(facts.select(*VERSION, *_LOGGED_FACT), versions, sizes)
+        # Every version gets a row with a null key, so that one without facts stays.
+        .unionByName(sizes.select(*VERSION), allowMissingColumns=True)
+        .repartition(task_count(sizes, F.col("n_rows")), *VERSION)
+    )
     entry = F.when(F.col("fact_key").isNotNull(), F.struct(*FACT_FIELDS))
     return (
-        lookup_join(last, versions, VERSION, ["fact_key"], "left_semi")
+        _last_facts(dealt)
+        .join(versions, list(VERSION), "left_semi")
         .withColumn("fact_value", strip_or_empty(F.col("element_text")))
         .groupBy(*VERSION)
         .agg(F.sort_array(F.collect_list(entry)).alias("facts"))

published_metrics_refresh: drop unneeded rows before shuffling

Symptom: published_metrics_refresh shuffled 223 MB to process 0.01 GB of input.
Evidence: 198 MB of that assembled whole documents, though the metrics use only the rules' fact keys. Superseded versions and the whole change log were shuffled too.
Fix: Filter at the scans: keep only facts that a rule uses, and only facts and changes from the first unpublished version on. The list of versions comes from the unfiltered log, so a version without any such fact is still published.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 572 s, shuffle 2.48 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 436 -> 253 MB; at 6 GB of input CPU 3068 -> 1413 s, shuffle 23.08 -> 2.73 GB, spill 5.53 -> 0.00 GB, read 2.37 -> 2.55 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 906 -> 784 MB; with hot keys, at 1 GB of input CPU 642 -> 514 s, shuffle 2.23 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 253 MB.

@@ -123,7 +123,8 @@ def documents_of_versions(
 
     Facts are shuffled once, by version, and that serves to pick each key's last, to join and to
     gather the list. If the versions are few enough to broadcast, the others are dropped before it.
-    A caller that has the elements' `version_sizes` saves a pass by giving them as `sizes`.
+    A caller that has the elements' `version_sizes` saves a pass by giving them as `sizes`. It may
+    then leave out the facts that it does not need; a version with none left still gets its row.
     """
     if sizes is None:
         sizes = materialize(version_sizes(elements))

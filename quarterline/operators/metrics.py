@@ -59,6 +59,12 @@ def _used_by(rules: DataFrame) -> KeyTest | None:
     return lambda key: key.isin(keys)
 
 
+def may_be_term(key: Column, rules: DataFrame) -> Column:
+    """A filter that passes every fact key of the rules, and no other if they can be listed."""
+    is_used = _used_by(rules)
+    return is_used(key) if is_used else F.lit(True)
+
+
 def rule_terms(
     documents: DataFrame,
     sector_map: DataFrame,

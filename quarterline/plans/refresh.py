@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.numbers import AMOUNT
 from quarterline.functions.periods import FILING, PERIOD, local_time, names_filing
-from quarterline.operators.elements import VERSION, documents_of_versions
-from quarterline.operators.metrics import metric_amounts
+from quarterline.operators.elements import (
+    VERSION,
+    documents_of_versions,
+    element_facts,
+    version_sizes,
+)
+from quarterline.operators.metrics import may_be_term, metric_amounts
 from quarterline.sources.files import staged
 from quarterline.sources.tables import AppendTable, VersionedTable
 from quarterline.sources.warehouse import FILING_COLUMNS, Sources, Warehouse
@@ -41,8 +46,8 @@ def metric_changes(warehouse: Warehouse) -> AppendTable:
     return warehouse.log("metric_changes", f"{_FIGURE_COLUMNS}, {amounts}")
 
 
-def _unpublished_versions(elements: DataFrame, published: DataFrame) -> DataFrame:
-    newest = elements.groupBy(*FILING).agg(F.max("received_at").alias("received_at"))
+def _unpublished_versions(logged: DataFrame, published: DataFrame) -> DataFrame:
+    newest = logged.groupBy(*FILING).agg(F.max("received_at").alias("received_at"))
     known = published.groupBy(*FILING).agg(F.max("received_at").alias("published_at"))
     compared = newest.join(known, list(FILING), "left")
     return compared.where("published_at IS NULL OR received_at > published_at").select(*VERSION)
@@ -62,28 +67,38 @@ def refresh_metrics(
 ) -> int:
     """Recompute the filings that have a newer version than the published one; the changes logged.
 
-    Other periods are left as they are, and with nothing new, nothing is written.
+    Other periods are left as they are, and with nothing new, nothing is written. Facts that no rule
+    uses, and facts and changes from before the first new version, are dropped as they are read.
     """
     spark, table, changes = warehouse.spark, refreshed_amounts(warehouse), metric_changes(warehouse)
     elements = sources.read(spark, "xbrl_elements").where(names_filing())
     if received_before:
         elements = elements.where(F.col("received_at") < local_time(received_before))
-    with staged(_unpublished_versions(elements, published_versions(warehouse).read())) as versions:
-        periods = versions.select(*PERIOD).distinct().collect()
+    with (
+        staged(version_sizes(elements)) as sizes,
+        staged(_unpublished_versions(sizes, published_versions(warehouse).read())) as versions,
+    ):
+        scope = F.collect_set(F.struct(*PERIOD)), F.min("received_at")
+        periods, since = versions.agg(*scope).first()
         if not periods:
             return 0
         touched = table.in_partitions(periods)
-        documents = documents_of_versions(elements.where(touched), versions).withColumns(
+        recent = F.col("received_at") >= local_time(since) if since else F.lit(False)
+        sector_map, rules = sources.read(spark, "sector_map"), sources.read(spark, "metric_rules")
+        facts = element_facts(elements.where(touched & recent))
+        terms = facts.where(may_be_term(F.col("fact_key"), rules))
+        assembled = documents_of_versions(terms, versions, sizes.where(touched & recent))
+        documents = assembled.withColumns(
             {"processed_at": F.col("received_at"), "doc_id": F.lit(0)}
         )
-        formulas = sources.read(spark, "sector_map"), sources.read(spark, "metric_rules")
-        amounts = metric_amounts(documents, *formulas).withColumnRenamed("ticker", "emiten")
+        amounts = metric_amounts(documents, sector_map, rules).withColumnRenamed("ticker", "emiten")
         filings = versions.withColumnRenamed("ticker", "emiten")
         before = table.read().where(touched)
         with staged(amounts.select(*table.columns)) as new:
             old = before.join(filings, ISSUER_PERIOD, "left_semi")
             changed = _differences(old, new).join(filings, ISSUER_PERIOD)
-            unlogged = changed.join(changes.read(), [*FIGURE, "received_at"], "left_anti")
+            logged = changes.read().where(recent)
+            unlogged = changed.join(logged, [*FIGURE, "received_at"], "left_anti")
             n_changes = changes.append(unlogged)
             kept = before.join(filings, ISSUER_PERIOD, "left_anti")
             table.replace_partitions(kept.unionByName(new), sort_by=["emiten", "metric"])

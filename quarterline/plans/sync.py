@@ -7,9 +7,10 @@ changed document by document. Every step can be run again.
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterline.functions.periods import (
@@ -69,31 +70,52 @@ def _raw_collection() -> Column:
     return F.format_string(SOURCE_NAME, *PERIOD)
 
 
-def replace_filings(database: Database, documents: DataFrame) -> dict[str, UpsertCounts]:
+@contextmanager
+def _staged_with_periods(rows: DataFrame) -> Iterator[tuple[DataFrame, list[Period]]]:
+    """The rows, `staged`, and their periods, which are noted as the rows are written."""
+    seen = Observation()
+    with staged(rows.observe(seen, F.collect_set(F.struct(*PERIOD)).alias("periods"))) as written:
+        yield written, [Period(*row) for row in seen.get["periods"]]
+
+
+def _tally(period: Period) -> Column:
+    """Aggregate: the name of the period's collection, its new documents and its replaced ones."""
+    name = F.format_string(SOURCE_NAME, *map(F.lit, period))
+    is_new = F.when(F.col("collection") == name, F.col("is_new"))
+    return F.struct(name, F.count_if(is_new), F.count_if(~is_new))
+
+
+def replace_filings(
+    database: Database, documents: DataFrame, periods: Sequence[Period] | None = None
+) -> dict[str, UpsertCounts]:
     """Write documents, one per filing, to their quarters' raw collections; the counts of each.
 
     A document replaces the filing's first one whole and keeps its id, or else is inserted. One that
-    is there already is not written again.
+    is there already is not written again. A caller that knows all of the documents' `periods`
+    spares them being written out to find those.
     """
+    if periods is None:
+        with _staged_with_periods(documents) as (written, periods):
+            return replace_filings(database, written, periods)
     archive_id = F.col("archive_id") if "archive_id" in documents.columns else F.lit(None)
-    saved = as_saved_documents(documents, archive_id.cast("long").alias("archive_id"))
-    digest = F.sha2(F.to_json(F.struct(*saved.columns)), 256)
-    with staged(saved) as new:
-        periods = [Period(*row) for row in new.select(*PERIOD).distinct().collect()]
-        present = _saved_filings(database, periods).withColumns(
-            {"number": F.col("_id").try_cast("long"), "digest": digest}
-        )
-        first = earliest(present, FILING, ["number", "_id"], ["_id", "digest"])
-        changes = (
-            new.join(first, list(FILING), "left")
-            .where(~F.col("digest").eqNullSafe(digest))
-            .withColumns({"is_new": F.col("digest").isNull(), "collection": _raw_collection()})
-            .withColumn("_id", F.coalesce("_id", F.concat_ws(" ", *FILING)))
-        )
-        with staged(changes.hint("rebalance", "collection"), ["collection"]) as ready:
-            tallies = ready.groupBy("collection").agg(F.count_if("is_new"), F.count("digest"))
-            counts = {name: UpsertCounts(*numbers) for name, *numbers in sorted(tallies.collect())}
-            database.replace(ready.drop("digest", "is_new"), list(counts), FILING)
+    new = as_saved_documents(documents, archive_id.cast("long").alias("archive_id"))
+    digest = F.sha2(F.to_json(F.struct(*new.columns)), 256)
+    present = _saved_filings(database, periods).withColumns(
+        {"number": F.col("_id").try_cast("long"), "digest": digest}
+    )
+    first = earliest(present, FILING, ["number", "_id"], ["_id", "digest"])
+    changes = (
+        new.join(first, list(FILING), "left")
+        .where(~F.col("digest").eqNullSafe(digest))
+        .withColumns({"is_new": F.col("digest").isNull(), "collection": _raw_collection()})
+        .withColumn("_id", F.coalesce("_id", F.concat_ws(" ", *FILING)))
+    )
+    seen, tallies = Observation(), F.array(*map(_tally, periods)).alias("tallies")
+    counted = changes.hint("rebalance", "collection").observe(seen, tallies)
+    with staged(counted, ["collection"]) as ready:
+        tallied = sorted(seen.get["tallies"])
+        counts = {name: UpsertCounts(*numbers) for name, *numbers in tallied if any(numbers)}
+        database.replace(ready.drop("digest", "is_new"), list(counts), FILING)
     logger.info("filings written per collection: %s", counts or "none")
     return counts
 
@@ -109,9 +131,9 @@ def publish_archives(
     unpack_new_files(warehouse, landed, landed)
     unpacked = unpacked_files(warehouse).read()
     set_aside(warehouse, unpacked)
-    with staged(newest_archives(unpacked)) as winners:
+    with _staged_with_periods(newest_archives(unpacked)) as (winners, periods):
         chosen = unpacked.join(winners, FILE, "left_semi")
-        return replace_filings(database, as_documents(chosen, local_time(run_time)))
+        return replace_filings(database, as_documents(chosen, local_time(run_time)), periods)
 
 
 def read_filings(database: Database, periods: Sequence[Period]) -> DataFrame:

@@ -97,11 +97,19 @@ class FolderDatabase:
             reader = self.spark.read.schema(_with_collection(columns)).option("basePath", root)
             return reader.json(folders, mode="FAILFAST")
 
-        written, document = read_folders(self._written(), self.root, stored), ["collection", "_id"]
-        revised = read_folders(self._revised(), self._revisions, f"{stored}, revision bigint")
-        last = revised.groupBy(*document).agg(F.max("revision").alias("revision"))
-        kept = written.join(last, document, "left_anti").select(*shown.names)
-        return kept.union(revised.join(last, last.columns, "left_semi").select(*shown.names))
+        def read_revised(folders: set[str]) -> DataFrame:
+            revised = read_folders(sorted(folders), self._revisions, f"{stored}, revision bigint")
+            return revised.where(F.col("_id").isNotNull())
+
+        # Nothing can hide a collection's newest revision, so only what came before it is joined.
+        revisions, document = set(self._revised()), ["collection", "_id"]
+        newest = set({_value_of(f): f for f in sorted(revisions, key=_revision_of)}.values())
+        written = read_folders(self._written(), self.root, stored).withColumn("revision", F.lit(0))
+        earlier = written.unionByName(read_revised(revisions - newest))
+        last = read_revised(revisions).groupBy(*document).agg(F.max("revision").alias("last"))
+        same = [earlier[name] == last[name] for name in document]
+        kept = earlier.join(last, [*same, earlier["revision"] < last["last"]], "left_anti")
+        return kept.select(*shown.names).union(read_revised(newest).select(*shown.names))
 
     def write(self, documents: DataFrame, collections: Sequence[str], mode: str) -> None:
         if collections:
@@ -131,3 +139,7 @@ class FolderDatabase:
 
 def _value_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
+
+
+def _revision_of(folder: str) -> int:
+    return int(_value_of(folder.rpartition("/")[0]))

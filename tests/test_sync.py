@@ -3,6 +3,7 @@
 import datetime as dt
 import pickle
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -19,10 +20,12 @@ from quarterline.operators.documents import current_documents, filing_documents
 from quarterline.plans import daily_bars, sync
 from quarterline.plans.extract import extract
 from quarterline.plans.transform import METRIC_COLUMNS, sector_transform
+from quarterline.sources import files
 from quarterline.sources.database import ConnectedDatabase, FolderDatabase
+from quarterline.sources.inputs import SCHEMAS
 from quarterline.sources.warehouse import Sources
 from tests.expected import expected_rows
-from tests.tables import assert_same_rows, rows_of
+from tests.tables import NO_BROADCAST, assert_same_rows, rows_of, settings
 
 
 def pickle_connector(folder: Path) -> type[DataSource]:
@@ -152,3 +155,57 @@ def test_archives_are_written_by_key_and_only_once(shared, warehouse, sources):
     assert publish() == {}
     assert_only_the_first_was_replaced(shared, 2)
     assert rows_of(warehouse.rejects(), "status") == [("bad_zip",), ("error_page",)]
+
+
+def test_archives_are_staged_as_documents_only_once(shared, warehouse, sources, monkeypatch):
+    def noting(rows, *arguments):
+        columns.extend(rows.columns)
+        return files.staged(rows, *arguments)
+
+    columns = []
+    monkeypatch.setattr(sync, "staged", noting)
+    sync.publish_archives(warehouse, sources, shared, dt.datetime(2025, 7, 1))
+    assert columns.count("facts") == 1
+
+
+def test_documents_with_null_or_repeated_keys_are_written_and_counted(spark, tmp_path):
+    database = FolderDatabase(spark, str(tmp_path))
+    filings = [("AAA", "2025", "TW1")] * 2 + [(None, "2025", "TW1"), ("AAA", None, "TW1")]
+    rows = [(1, *filing, None, None, None) for filing in filings]
+    documents = spark.createDataFrame(rows, SCHEMAS["filing_docs"])
+    assert sync.replace_filings(database, documents.limit(0)) == {}
+    counts = sync.replace_filings(database, documents)
+    assert counts == {"filings2025TW1": (3, 0), "filingsnullTW1": (1, 0)}
+    assert database.read(list(counts), "ticker string").count() == 4
+
+
+def remarks(spark, *rows):
+    return spark.createDataFrame(rows, "_id string, remark string, collection string")
+
+
+@pytest.mark.parametrize("n_revisions", [1, 2])
+def test_revisions_are_read_once_for_their_ids_and_once_whole(spark, tmp_path, capsys, n_revisions):
+    database = FolderDatabase(spark, str(tmp_path))
+    database.write(remarks(spark, ("1", "old", "a")), ["a"], "append")
+    for _ in range(n_revisions):
+        database.replace(remarks(spark, ("1", "new", "a")), ["a"], ["_id"])
+    documents = database.read(["a"], "remark string")
+    assert documents.collect() == [("new", "a")]
+    documents.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan json") == 2 + n_revisions
+
+
+def test_the_last_revision_of_each_id_counts(spark, tmp_path):
+    database, names = FolderDatabase(spark, str(tmp_path)), ["a", "b"]
+    kept = [(None, "no id", "a"), ("3", "twice", "a"), ("3", "twice", "a")]
+    database.write(remarks(spark, *kept, *[("1", "written", "a")] * 2), names, "append")
+    (tmp_path / "revisions/revision=8").mkdir(parents=True)
+    ninth = [("2", "ninth", "a"), ("1", "ninth", "b")]
+    tenth = [("1", "tenth", "a")] * 2
+    for revision in [*ninth, ("1", "ninth", "a")], tenth:
+        database.replace(remarks(spark, *revision, (None, "revised", "a")), names, ["_id"])
+    for changed in {}, NO_BROADCAST:
+        with settings(spark, changed):
+            rows = database.read(names, "_id string, remark string").collect()
+        assert Counter(map(tuple, rows)) == Counter([*kept, *ninth, *tenth])
